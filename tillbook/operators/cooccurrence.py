@@ -1,0 +1,107 @@
+"""Exact counts of the product pairs that share at least a given number of baskets.
+
+Pairing up a basket costs the square of its size, so only small baskets are paired directly.
+Larger ones go through a prefix filter (Chaudhuri, Ganti and Kaushik, 2006), which proves most
+of their pairs too rare without forming them. No basket is cut short or left out.
+"""
+
+from pyspark.sql import DataFrame
+
+from tillbook.functions.expressions import named
+from tillbook.operators.joins import attach
+from tillbook.workspace import materialize
+
+# The most products that are gathered in one row and paired up there.
+BLOCK_SIZE = 256
+
+
+def frequent_pairs(items: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """From distinct ``order_id, product`` rows to ``a, b, orders``, with ``a < b``.
+
+    ``items`` is read several times and should be materialized.
+    """
+    oversized = materialize(
+        items.groupBy("order_id")
+        .agg(*named(basket_size="count(*)"))
+        .where(f"basket_size > {block_size}")
+    )
+    small_baskets = (
+        attach(items, oversized, ["order_id"], "left_anti")
+        .groupBy("order_id")
+        .agg(*named(firsts="collect_list(product)"))
+        .where("size(firsts) > 1")
+        .selectExpr("firsts", "firsts AS seconds")
+    )
+    if oversized.isEmpty():
+        pairs = _count_pairs(small_baskets)
+    else:
+        large_items = materialize(attach(items, oversized, ["order_id"]))
+        pairs = _count_with_large_baskets(small_baskets, large_items, min_baskets, block_size)
+    return pairs.where(f"orders >= {min_baskets}")
+
+
+def _count_pairs(tiles: DataFrame) -> DataFrame:
+    return (
+        tiles.selectExpr("explode(firsts) AS a", "seconds")
+        .selectExpr("a", "explode(seconds) AS b")
+        .where("a < b")
+        .groupBy("a", "b")
+        .agg(*named(orders="count(*)"))
+    )
+
+
+def _count_with_large_baskets(
+    small_baskets: DataFrame, large_items: DataFrame, min_baskets: int, block_size: int
+) -> DataFrame:
+    """Count pairs while each product sits out its ``min_baskets - 1`` largest baskets.
+
+    A frequent pair still meets in the smallest basket that it shares, since both products have
+    enough larger ones. The baskets sat out are then looked up for the pairs that did meet.
+    """
+    largest_first = "PARTITION BY product ORDER BY basket_size DESC, order_id"
+    sat_out = materialize(
+        large_items.selectExpr("*", f"row_number() OVER ({largest_first}) AS place")
+        .where(f"place < {min_baskets}")
+        .select("order_id", "product")
+    )
+    playing = large_items.join(sat_out, ["order_id", "product"], "left_anti")
+    met = materialize(_count_pairs(small_baskets.unionByName(_tiles(playing, block_size))))
+
+    missed = sat_out.groupBy("product").agg(*named(missed="count(*)"))
+    hopeful = met
+    for end in "ab":
+        counts = missed.selectExpr(f"product AS {end}", f"missed AS missed_{end}")
+        hopeful = attach(hopeful, counts, [end], "left")
+    hopeful = hopeful.where(
+        f"orders + coalesce(missed_a, 0) + coalesce(missed_b, 0) >= {min_baskets}"
+    ).select("a", "b")
+
+    def shared(absent: str, partner: str, partner_items: DataFrame) -> DataFrame:
+        baskets = attach(hopeful, sat_out.withColumnRenamed("product", absent), [absent])
+        holders = partner_items.selectExpr("order_id", f"product AS {partner}")
+        found = attach(baskets, holders, ["order_id", partner], "left_semi")
+        return found.selectExpr("a", "b", "1L AS orders")
+
+    # A basket that both products sat out is found by the first lookup only.
+    return (
+        met.unionByName(shared("a", "b", large_items))
+        .unionByName(shared("b", "a", playing))
+        .groupBy("a", "b")
+        .agg(*named(orders="sum(orders)"))
+    )
+
+
+def _tiles(items: DataFrame, block_size: int) -> DataFrame:
+    """Deal each basket into blocks and spread the pairs of blocks over the cluster."""
+    widths = items.groupBy("order_id").agg(*named(blocks=f"ceil(count(*) / {block_size})"))
+    blocks = (
+        attach(items, widths, ["order_id"])
+        .groupBy("order_id", "blocks", *named(block="pmod(xxhash64(product), blocks)"))
+        .agg(*named(products="collect_list(product)"))
+    )
+    firsts = blocks.selectExpr(
+        "order_id", "products AS firsts", "explode(sequence(0, blocks - 1)) AS block"
+    )
+    seconds = blocks.selectExpr("order_id", "block", "products AS seconds")
+    tasks = items.sparkSession.sparkContext.defaultParallelism
+    return firsts.join(seconds, ["order_id", "block"]).select("firsts", "seconds").repartition(tasks)

@@ -1,0 +1,72 @@
+"""Chains and connected components, in a number of passes logarithmic in their size."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from tillbook.functions.expressions import named
+from tillbook.operators.joins import attach
+from tillbook.workspace import materialize
+
+# Each pass multiplies the distance that a pointer spans by one more than this.
+JUMPS_PER_PASS = 3
+
+
+def follow_pointers(pointers: DataFrame) -> DataFrame:
+    """Follow ``node -> target`` pointers, at most one per node, to the end of each chain.
+
+    Returns ``node, root, hops``. A node whose chain runs into a loop is left out.
+    """
+    paths = materialize(pointers.selectExpr("node", "target", "1L AS hops", "false AS arrived"))
+    under_way = None
+    while True:
+        paths = materialize(_jump(paths))
+        before, under_way = under_way, paths.where("NOT arrived").count()
+        # While any chain with an end is unfinished, some node on it arrives in every pass.
+        if under_way in (0, before):
+            return paths.where("arrived").selectExpr("node", "target AS root", "hops")
+
+
+def _jump(paths: DataFrame) -> DataFrame:
+    onward = paths.selectExpr(
+        "node AS target", "target AS next_target", "hops AS next_hops", "arrived AS next_arrived"
+    )
+    moving = paths.where("NOT arrived")
+    for _ in range(JUMPS_PER_PASS):
+        moving = attach(moving, onward, ["target"], "left").selectExpr(
+            "node",
+            "coalesce(next_target, target) AS target",
+            "hops + coalesce(next_hops, 0) AS hops",
+            "coalesce(next_arrived, true) AS arrived",
+        )
+    return paths.where("arrived").unionByName(moving)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label the nodes of undirected edges ``a, b`` with the smallest node of their component.
+
+    Returns ``node, root`` for every node but the smallest ones themselves. In each pass, every
+    node hooks on to its smallest neighbour and each resulting tree shrinks to its root, which
+    at least halves the nodes every two passes. No list of neighbours is ever gathered.
+    """
+    forests = []
+    edges = _distinct_edges(edges)
+    while True:
+        hooks = edges.groupBy(*named(node="b")).agg(*named(target="min(a)"))
+        roots = follow_pointers(hooks).drop("hops")
+        forests.append(roots)
+        for end, other in ("ab", "ba"):
+            moved = attach(edges, roots.withColumnRenamed("node", end), [end], "left")
+            edges = moved.selectExpr(f"coalesce(root, {end}) AS {end}", other)
+        edges = _distinct_edges(edges)
+        if edges.isEmpty():
+            break
+    if len(forests) == 1:
+        return roots
+    all_hooks = reduce(DataFrame.unionByName, forests).withColumnRenamed("root", "target")
+    return follow_pointers(all_hooks).drop("hops")
+
+
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize(ordered.distinct())

@@ -1,0 +1,22 @@
+"""The lookup join that the library uses wherever one key may hold a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``lookup`` to ``rows`` on equally named keys, null matching null.
+
+    Spark broadcasts the lookup if it measures it to be small. Otherwise adaptive execution
+    splits a hot key over many tasks, but only in a join that has shuffles of its own on both
+    sides and whose partitioning nothing downstream relies on. A null-safe join always
+    qualifies, even between two aggregates on the same keys, where a plain join does not.
+    """
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    matches = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
+    joined = rows.join(lookup.withColumnsRenamed(aliases), F.expr(matches), how)
+    return joined.drop(*aliases.values())

@@ -1,0 +1,84 @@
+"""Row numbers, running totals and exact percentiles over groups of any size.
+
+A window function sorts each group in one task. Here the rows are cut into ranges of equal size
+instead, so a large group spans many tasks, and only the ranges' subtotals meet in a window.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.functions.expressions import named, quoted
+from tillbook.operators.joins import attach
+from tillbook.workspace import materialize
+
+
+def _cut_into_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Sort the rows and give each its ``_range`` and a ``_serial``, consecutive in the range."""
+    # Ordering last by the partition of origin lets even a run of equal rows span several ranges.
+    return materialize(
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .sortWithinPartitions(*order)
+        .select("*", *named(_range="spark_partition_id()", _serial="monotonically_increasing_id()"))
+        .drop("_origin")
+    )
+
+
+def number_rows(
+    rows: DataFrame,
+    order_by: Sequence[str | Column],
+    groups: Sequence[str] = (),
+    accumulate: str | None = None,
+) -> DataFrame:
+    """Add each row's ``position`` in its group, from 1, and the ``group_size``.
+
+    With ``accumulate``, also add that column's ``running_total`` and ``group_total``.
+    """
+    ranged = _cut_into_ranges(rows, [*groups, *order_by])
+    run = [*groups, "_range"]
+    group = f"PARTITION BY {', '.join(groups)}" if groups else ""
+
+    subtotals = {"_rows": "count(*)", "_last_serial": "max(_serial)"}
+    carried = {
+        "_shift": f"sum(_rows) OVER ({group} ORDER BY _range) - _last_serial",
+        "group_size": f"sum(_rows) OVER ({group})",
+    }
+    added = {"position": "_serial + _shift", "group_size": "group_size"}
+    if accumulate:
+        within_run = f"sum({accumulate}) OVER (PARTITION BY {', '.join(run)} ORDER BY _serial)"
+        subtotals["_amount"] = f"sum({accumulate})"
+        carried["_before"] = f"sum(_amount) OVER ({group} ORDER BY _range) - _amount"
+        carried["group_total"] = f"sum(_amount) OVER ({group})"
+        added.update(running_total=f"_before + {within_run}", group_total="group_total")
+
+    offsets = ranged.groupBy(*run).agg(*named(**subtotals)).select(*run, *named(**carried))
+    if not groups:
+        # There is then exactly one row for each shuffle partition.
+        offsets = F.broadcast(offsets)
+    return attach(ranged, offsets, run).select(*map(quoted, rows.columns), *named(**added))
+
+
+def exact_percentiles(
+    rows: DataFrame, groups: Sequence[str], value: str, fractions: Mapping[str, float]
+) -> DataFrame:
+    """Per group: ``group_size``, the ``mean`` of the non-null values and the named percentiles.
+
+    Fraction p lies at place p * (n - 1) of the sorted values, interpolated linearly.
+    """
+    values = rows.select(*groups, value).where(f"{value} IS NOT NULL")
+    percentiles = {}
+    for name, share in fractions.items():
+        distance = f"abs(position - 1 - {share}BD * (group_size - 1))"
+        percentiles[name] = f"sum(IF({distance} < 1, double({value}) * (1 - {distance}), NULL))"
+    return (
+        number_rows(values, [value], groups)
+        .groupBy(*groups)
+        .agg(*named(group_size="count(*)", mean=f"double(sum({value})) / count(*)", **percentiles))
+    )
+
+
+def assign_row_ids(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
+    """Prepend a ``row_id`` that runs from 1 to the row count in the given order."""
+    return number_rows(rows, order_by).selectExpr("position AS row_id", *map(quoted, rows.columns))

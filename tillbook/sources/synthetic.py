@@ -1,0 +1,160 @@
+"""Invented order lines of any volume, for demos and load tests.
+
+Every draw is a hash of the seed, the order and what is drawn, so executors generate their rows
+independently and the result doesn't depend on partitioning.
+"""
+
+from calendar import monthrange
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.functions.expressions import named
+from tillbook.operators.ranking import assign_row_ids
+from tillbook.schema import LINE_COLUMNS, MONEY
+
+# The shape of the invented business. Each mapping to a single number gives relative weights.
+YEARS = (2023, 2024, 2025)
+DAY_WEIGHT_BY_MONTH = {2: 0.75, 11: 1.6, 12: 1.6}
+SHIP_MODES = {"Standard Class": 0.60, "Second Class": 0.20, "First Class": 0.15, "Same Day": 0.05}
+SEGMENTS = {"Consumer": 0.52, "Corporate": 0.30, "Home Office": 0.18}
+CATEGORIES = {"Furniture": 0.22, "Office Supplies": 0.55, "Technology": 0.23}
+LINES_PER_ORDER = {1: 0.80, 2: 0.13, 3: 0.07}
+QUANTITIES = {1: 0.42, 2: 0.28, 3: 0.15, 4: 0.10, 5: 0.05}
+DISCOUNTS = {0.0: 0.45, 0.10: 0.20, 0.15: 0.14, 0.20: 0.11, 0.30: 0.07, 0.40: 0.03}
+
+# Its terms and unit economics. Deep discounts cost a further share of the list amount.
+SHIPPING_DAYS = {"Standard Class": 6, "Second Class": 4, "First Class": 2, "Same Day": 0}
+MEAN_PRICE = {"Furniture": 240, "Office Supplies": 35, "Technology": 410}
+COST_SHARE = {"Furniture": 0.78, "Office Supplies": 0.55, "Technology": 0.68}
+PRICE_SPREAD, LOWEST_PRICE = 0.35, 4
+DEEP_DISCOUNT, DEEP_DISCOUNT_COST = 0.30, 0.05
+FIRST_ORDER_NUMBER, ORDERS_PER_CUSTOMER = 1000, 26
+
+# Its made-up places and assortment.
+CITIES = {
+    "East": ("Aldermouth", "Brackwater", "Corvale", "Dunhythe"),
+    "West": ("Emberly", "Farrowgate", "Glenmarrow", "Highcombe"),
+    "Central": ("Ivelford", "Juniper Flats", "Kelmstead", "Larkmoor"),
+    "South": ("Marisol Bay", "Northolm", "Orchard Reach", "Peñaverde"),
+}
+SUB_CATEGORIES = {
+    "Furniture": ("Desks", "Lamps", "Seating", "Shelving"),
+    "Office Supplies": ("Boxes", "Envelopes", "Notepads", "Pens", "Staplers"),
+    "Technology": ("Headsets", "Monitors", "Printers", "Tablets"),
+}
+
+
+def _array(values: Sequence) -> str:
+    return f"array({', '.join(map(repr, values))})"
+
+
+def _lookup(table: Mapping, key: str) -> str:
+    entries = (f"{k!r}, {_array(v) if isinstance(v, tuple) else v}" for k, v in table.items())
+    return f"map({', '.join(entries)})[{key}]"
+
+
+def _uniform(purpose: str) -> str:
+    """A draw from [0, 1), fixed by the row's ``dice`` and the purpose."""
+    return f"(shiftrightunsigned(xxhash64(dice, '{purpose}'), 11) / {2**53})"
+
+
+def _below(limit: int | str, purpose: str) -> str:
+    return f"floor({_uniform(purpose)} * {limit})"
+
+
+def _any_of(options: str, purpose: str) -> str:
+    return f"{options}[int({_below(f'size({options})', purpose)})]"
+
+
+def _weighted(weights: Mapping, purpose: str) -> str:
+    total = sum(weights.values())
+    edges = [edge / total for edge in accumulate(weights.values())][:-1]
+    passed = f"size(filter({_array(edges)}, edge -> edge <= {_uniform(purpose)}))"
+    return f"{_array(list(weights))}[{passed}]"
+
+
+def synthesize_sales(spark: SparkSession, n_orders: int = 4200, seed: int = 42) -> DataFrame:
+    """Generate the raw lines of ``n_orders`` orders, with a busy holiday season."""
+    month_weights = {
+        f"{year}-{month:02d}-01": monthrange(year, month)[1] * DAY_WEIGHT_BY_MONTH.get(month, 1)
+        for year in YEARS
+        for month in range(1, 13)
+    }
+    customers = max(1, n_orders // ORDERS_PER_CUSTOMER)
+    orders = (
+        spark.range(n_orders)
+        .selectExpr("id AS order_number", f"xxhash64({seed}, id) AS dice")
+        .selectExpr("*", f"date({_weighted(month_weights, 'month')}) AS month")
+        .selectExpr(
+            "order_number",
+            "dice",
+            f"date_add(month, int({_below('day(last_day(month))', 'day')})) AS order_date",
+            f"{_below(customers, 'customer')} AS customer_number",
+        )
+    )
+    return _invent_lines(orders)
+
+
+def synthesize_like(fact: DataFrame, seed: int = 42) -> DataFrame:
+    """Generate a demo history with the order volume and the repeat customers of a real one.
+
+    Each real order becomes one invented order on the same day. Customers become pseudonyms,
+    which hide a name only while the seed is secret; all other values are invented.
+    """
+    real_orders = (
+        fact.where("order_id IS NOT NULL AND order_date IS NOT NULL")
+        .groupBy("order_id")
+        .agg(*named(order_date="min(order_date)", customer_name="min(customer_name)"))
+    )
+    orders = assign_row_ids(real_orders, ["order_date", "order_id"]).selectExpr(
+        "row_id - 1 AS order_number",
+        f"xxhash64({seed}, row_id) AS dice",
+        "order_date",
+        f"shiftrightunsigned(xxhash64({seed}, customer_name), 1) AS customer_number",
+    )
+    return _invent_lines(orders)
+
+
+def _invent_lines(orders: DataFrame) -> DataFrame:
+    order_draws = named(
+        order_id=f"'ORD-' || (order_number + {FIRST_ORDER_NUMBER})",
+        customer_name="'Customer ' || conv(customer_number, 10, 36)",
+        ship_mode=_weighted(SHIP_MODES, "mode"),
+        segment=_weighted(SEGMENTS, "segment"),
+        region=_any_of(_array(list(CITIES)), "region"),
+        category=_weighted(CATEGORIES, "category"),
+    )
+    shipping_days = f"{_lookup(SHIPPING_DAYS, 'ship_mode')} + int({_below(2, 'delay')})"
+    dependent_draws = named(
+        ship_date=f"date_add(order_date, {shipping_days})",
+        city=_any_of(_lookup(CITIES, "region"), "city"),
+        sub_category=_any_of(_lookup(SUB_CATEGORIES, "category"), "shelf"),
+        line_number=f"explode(sequence(1, {_weighted(LINES_PER_ORDER, 'lines')}))",
+    )
+    normal = f"sqrt(-2 * ln(1 - {_uniform('radius')})) * cos(2 * pi() * {_uniform('angle')})"
+    price = f"{_lookup(MEAN_PRICE, 'category')} * (1 + {PRICE_SPREAD} * {normal})"
+    line_draws = named(
+        product_name=f"sub_category || ' - Model ' || (100 + {_below(899, 'model')})",
+        quantity=f"bigint({_weighted(QUANTITIES, 'quantity')})",
+        discount=f"double({_weighted(DISCOUNTS, 'discount')})",
+        price=f"greatest({price}, {LOWEST_PRICE})",
+    )
+    cost_share = (
+        f"{_lookup(COST_SHARE, 'category')} "
+        f"+ IF(discount >= {DEEP_DISCOUNT}, {DEEP_DISCOUNT_COST}, 0)"
+    )
+    amounts = named(
+        sales=f"CAST(round(price * quantity * (1 - discount), 2) AS {MONEY})",
+        profit=f"CAST(round(price * quantity * (1 - discount - ({cost_share})), 2) AS {MONEY})",
+    )
+    lines = (
+        orders.select("*", *order_draws)
+        .select("*", *dependent_draws)
+        .selectExpr("* EXCEPT (dice)", "xxhash64(dice, line_number) AS dice")
+        .select("*", *line_draws)
+        .select("*", *amounts)
+        .selectExpr("order_number", "line_number", *LINE_COLUMNS[1:])
+    )
+    return assign_row_ids(lines, ["order_number", "line_number"]).selectExpr(*LINE_COLUMNS)

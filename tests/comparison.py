@@ -4,8 +4,10 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
+from tillbook.plans.directory import expected_sql
 from tillbook.schema import SOURCE_SCHEMAS
 
 
@@ -24,6 +26,11 @@ def query(data_dir: str, sql: str) -> pa.Table:
     return pa.table(connect(data_dir).sql(sql))
 
 
+def lines_of(data_dir: str) -> pd.DataFrame:
+    """The fact table of the order history, computed without Spark."""
+    return query(data_dir, expected_sql("build_fact_sales")).to_pandas()
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     floats_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in floats_last])

@@ -1,0 +1,131 @@
+"""The distributed building blocks against brute force, on data cut into many partitions."""
+
+import random
+from collections import Counter
+from itertools import accumulate, combinations
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from tests.builders import frame, line, tuples
+from tillbook.operators.baskets import frequent_product_bundles
+from tillbook.operators.cooccurrence import frequent_pairs
+from tillbook.operators.graphs import connected_components, follow_pointers
+from tillbook.operators.identity import group_customer_spellings
+from tillbook.operators.ranking import assign_row_ids, exact_percentiles, number_rows
+from tillbook.workspace import materialize
+
+
+def table(spark, rows, *columns):
+    return materialize(spark.createDataFrame(pa.table(dict(zip(columns, zip(*rows))))))
+
+
+def components(nodes, edges):
+    groups = {node: {node} for node in nodes}
+    for a, b in edges:
+        joined = groups[a] | groups[b]
+        groups.update(dict.fromkeys(joined, joined))
+    return groups
+
+
+@pytest.fixture(scope="module")
+def grouped_values():
+    dice = random.Random(3)
+    sizes = {"hot": 300, "one": 1, "two": 2, None: 40}
+    return {group: sorted(dice.choices(range(-5, 20), k=size)) for group, size in sizes.items()}
+
+
+def flattened(spark, grouped_values):
+    rows = [(group, value) for group, values in grouped_values.items() for value in values]
+    random.Random(4).shuffle(rows)
+    return table(spark, rows, "name", "amount")
+
+
+def test_positions_and_running_totals_continue_across_ranges(uncoalesced, grouped_values):
+    numbered = number_rows(flattened(uncoalesced, grouped_values), ["amount"], ["name"], "amount")
+    assert Counter(tuples(numbered)) == Counter(
+        (group, value, position, len(values), so_far, sum(values))
+        for group, values in grouped_values.items()
+        for position, (value, so_far) in enumerate(zip(values, accumulate(values)), start=1)
+    )
+
+
+def test_percentiles_equal_numpy(uncoalesced, grouped_values):
+    fractions = {"least": 0.0, "median": 0.5, "p99": 0.99, "most": 1.0}
+    result = exact_percentiles(flattened(uncoalesced, grouped_values), ["name"], "amount", fractions)
+    assert {group: rest for group, *rest in tuples(result, "name", *fractions)} == {
+        group: pytest.approx(np.quantile(values, list(fractions.values())))
+        for group, values in grouped_values.items()
+    }
+
+
+def test_equal_rows_get_consecutive_ids(uncoalesced):
+    rows = uncoalesced.range(0, 600, numPartitions=6).selectExpr("id % 3 = 0 AS flag")
+    numbered = sorted(tuples(assign_row_ids(rows, ["flag"])))
+    assert numbered == [(row_id, row_id > 400) for row_id in range(1, 601)]
+
+
+def test_long_chains_end_and_loops_are_left_out(spark):
+    chain = [(node, node + 1) for node in range(100)]
+    loops = [(200, 201), (201, 202), (202, 203), (203, 200), (199, 200), (300, 300)]
+    found = follow_pointers(table(spark, chain + loops, "node", "target"))
+    assert sorted(tuples(found)) == [(node, 100, 100 - node) for node in range(100)]
+
+
+def test_components_of_a_shuffled_path_a_star_and_noise(spark):
+    dice = random.Random(5)
+    path = dice.sample(range(60), 60)
+    edges = list(zip(path, path[1:])) + [(199, leaf) for leaf in range(100, 140)] + [(500, 500)]
+    edges += [(dice.randrange(200, 300), dice.randrange(200, 300)) for _ in range(50)]
+    groups = components({node for edge in edges for node in edge}, edges)
+    expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
+    assert sorted(tuples(connected_components(table(spark, edges, "a", "b")))) == sorted(expected)
+
+
+@pytest.fixture(scope="module")
+def baskets():
+    dice = random.Random(6)
+    sizes = [40, 25, 25, 14, 9, 6, 5] + dice.choices(range(1, 5), k=60)
+    return [sorted(dice.sample(range(40), size)) for size in sizes]
+
+
+@pytest.mark.parametrize("min_baskets", [1, 3, 5])
+def test_pairs_are_exact_when_baskets_exceed_the_block_size(spark, baskets, min_baskets):
+    items = [(order, product) for order, basket in enumerate(baskets) for product in basket]
+    found = frequent_pairs(table(spark, items, "order_id", "product"), min_baskets, block_size=4)
+    counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    expected = [(a, b, count) for (a, b), count in counts.items() if count >= min_baskets]
+    assert expected and sorted(tuples(found)) == sorted(expected)
+
+
+def test_bundles_equal_counting_every_subset(spark, baskets):
+    named = [[f"P{product:02d}" for product in basket] for basket in baskets]
+    lines = [line(0, order_id=str(n), product_name=p) for n, names in enumerate(named) for p in names]
+    found = frequent_product_bundles(frame(spark, lines * 2), max_size=4, min_baskets=4)
+    counts = Counter(s for names in named for size in (2, 3, 4) for s in combinations(names, size))
+    expected = [(" | ".join(s), len(s), count) for s, count in counts.items() if count >= 4]
+    assert {size for _, size, _ in expected} == {2, 3, 4}
+    assert sorted(tuples(found, "bundle", "bundle_size", "orders")) == sorted(expected)
+
+
+def one_edit_apart(a, b):
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    shorter, longer = sorted((a, b), key=len)
+    return any(longer[:i] + longer[i + 1 :] == shorter for i in range(len(longer)))
+
+
+def test_spellings_equal_comparing_every_pair(spark):
+    dice = random.Random(7)
+    names = sorted({"".join(dice.choices("abcdA", k=dice.randint(1, 6))) for _ in range(120)})
+    city = {name: dice.choice(["x", "y", None]) for name in names}
+    links = [
+        (a, b)
+        for a, b in combinations(names, 2)
+        if a.lower() == b.lower()
+        or (city[a] and city[a] == city[b] and one_edit_apart(a.lower(), b.lower()))
+    ]
+    expected = [(name, min(group), len(group)) for name, group in components(names, links).items()]
+    fact = frame(spark, [line(0, customer_name=name, city=city[name]) for name in names])
+    assert sorted(tuples(group_customer_spellings(fact).drop("group_revenue"))) == expected

@@ -1,0 +1,73 @@
+"""The generator of invented order lines."""
+
+import pytest
+
+from tests.builders import fact_of, line, tuples
+from tillbook.schema import LINE_TYPES
+from tillbook.sources import synthetic
+
+ORDERS = 20_000
+
+
+@pytest.fixture(scope="module")
+def lines(spark):
+    generated = synthetic.synthesize_sales(spark, ORDERS)
+    assert generated.dtypes == list(LINE_TYPES.items())
+    return generated.toArrow().to_pandas(date_as_object=False).astype({"sales": float, "profit": float})
+
+
+def shares(values):
+    return values.value_counts(normalize=True).to_dict()
+
+
+def test_row_ids_have_no_gaps_and_orders_agree_with_themselves(lines):
+    assert sorted(lines.row_id) == list(range(1, len(lines) + 1))
+    assert len(lines.loc[:, "order_id":"sub_category"].drop_duplicates()) == ORDERS
+    assert lines.notna().all().all()
+
+
+def test_draws_follow_their_weights(lines):
+    orders = lines.drop_duplicates("order_id")
+    for values, weights in (
+        (orders.ship_mode, synthetic.SHIP_MODES),
+        (orders.segment, synthetic.SEGMENTS),
+        (orders.category, synthetic.CATEGORIES),
+        (lines.order_id.value_counts(), synthetic.LINES_PER_ORDER),
+        (lines.quantity, synthetic.QUANTITIES),
+        (lines.discount, synthetic.DISCOUNTS),
+    ):
+        assert shares(values) == pytest.approx(weights, abs=0.015)
+
+
+def test_the_holidays_are_busy_and_shipping_follows_the_mode(lines):
+    months = shares(lines.order_date.dt.month)
+    assert months[12] / months[7] == pytest.approx(1.6, abs=0.15)
+    assert months[2] / months[7] == pytest.approx(0.75 * 28.3 / 31, abs=0.08)
+    assert set(lines.order_date.dt.year) == set(synthetic.YEARS)
+    days = (lines.ship_date - lines.order_date).dt.days
+    assert set(days - lines.ship_mode.map(synthetic.SHIPPING_DAYS)) == {0, 1}
+
+
+def test_the_business_has_the_intended_economics(lines):
+    assert lines.profit.sum() / lines.sales.sum() == pytest.approx(0.22, abs=0.01)
+    assert lines.sales.sum() / ORDERS == pytest.approx(400, rel=0.05)
+
+
+def test_output_depends_on_the_seed_but_not_on_partitioning(spark, uncoalesced):
+    uncoalesced.conf.set("spark.sql.leafNodeDefaultParallelism", "3")
+    first = sorted(tuples(synthetic.synthesize_sales(spark, 100)))
+    assert first == sorted(tuples(synthetic.synthesize_sales(uncoalesced, 100)))
+    assert first != sorted(tuples(synthetic.synthesize_sales(spark, 100, seed=1)))
+
+
+def test_a_demo_history_keeps_days_and_repeat_customers_but_no_names(spark):
+    real = [
+        line(1, order_id="X", order_date="2024-01-01", customer_name="Al"),
+        line(2, order_id="X", order_date="2024-01-01", customer_name="Al"),
+        line(3, order_id="Y", order_date="2024-01-02", customer_name=None),
+        line(4, order_id="Z", order_date="2024-01-03", customer_name="Al"),
+    ]
+    demo = synthetic.synthesize_like(fact_of(spark, real))
+    days, _, names = zip(*sorted(set(tuples(demo, "order_date", "order_id", "customer_name"))))
+    assert [day.day for day in days] == [1, 2, 3]
+    assert names[0] == names[2] != names[1] and "Al" not in names

@@ -62,7 +62,7 @@ def demand_curves(fact: DataFrame) -> DataFrame:
                 sub_category="min(sub_category)",
                 line_items="count(*)",
                 list_price=f"exp(avg(ln({LIST_UNIT_PRICE})))",
-                usual_units="avg(quantity)",
+                mean_units="avg(quantity)",
                 usual_discount="avg(discount)",
                 deepest_discount="max(discount)",
                 covariation="regr_sxy(ln(quantity), discount)",
@@ -77,10 +77,13 @@ def demand_curves(fact: DataFrame) -> DataFrame:
         )
     )
     slope = f"(covariation + {SEGMENT_PRIOR} * segment_slope) / (variation + {SEGMENT_PRIOR})"
+    # The curve is convex, so its mean over varied discounts exceeds its value at their mean.
+    convexity = "exp(pow(demand_slope, 2) * variation / line_items / 2)"
     return (
         attach(offers, segments, ["segment"])
         .selectExpr("*", f"{slope} AS demand_slope")
-        .drop("deepest_discount", "covariation", "variation", "segment_slope")
+        .selectExpr("*", f"mean_units / {convexity} AS usual_units")
+        .drop("mean_units", "deepest_discount", "covariation", "variation", "segment_slope")
     )
 
 

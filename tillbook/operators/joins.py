@@ -15,6 +15,8 @@ def attach(
     splits a hot key over many tasks, but only in a join that has shuffles of its own on both
     sides and whose partitioning nothing downstream relies on. A null-safe join always
     qualifies, even between two aggregates on the same keys, where a plain join does not.
+
+    A materialized lookup is measured beforehand, so a small one spares ``rows`` the shuffle.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())

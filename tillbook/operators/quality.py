@@ -79,7 +79,7 @@ def dropped_records(records: DataFrame) -> DataFrame:
             *fingerprint(RECORD_COLUMNS),
         )
     )
-    originals = (
+    originals = materialize(
         keyed.where("NOT malformed")
         .groupBy(*LINE_KEY)
         .agg(*named(copies="count(*)", original="min(struct(file_name, line_no))"))
@@ -125,7 +125,7 @@ def unit_price_outliers(fact: DataFrame, factor: float = 3, min_lines: int = 5)
             "row_id", "order_id", "product_name", f"{LIST_UNIT_PRICE} AS unit_price"
         )
     )
-    medians = (
+    medians = materialize(
         exact_percentiles(prices, ["product_name"], "unit_price", {"median_price": 0.5})
         .where(f"group_size >= {min_lines}")
         .select("product_name", "median_price")

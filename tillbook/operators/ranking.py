@@ -54,9 +54,8 @@ def number_rows(
         added.update(running_total=f"_before + {within_run}", group_total="group_total")
 
     offsets = ranged.groupBy(*run).agg(*named(**subtotals)).select(*run, *named(**carried))
-    if not groups:
-        # There is then exactly one row for each shuffle partition.
-        offsets = F.broadcast(offsets)
+    # Without groups there is one offset per shuffle partition; with them, the size is measured.
+    offsets = materialize(offsets) if groups else F.broadcast(offsets)
     return attach(ranged, offsets, run).select(*map(quoted, rows.columns), *named(**added))
 
 

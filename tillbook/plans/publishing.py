@@ -10,14 +10,12 @@ from tillbook.functions.expressions import named
 from tillbook.operators import measures
 from tillbook.operators.cleaning import build_fact
 from tillbook.operators.dimensions import PRODUCT_KEY
-from tillbook.operators.joins import attach
-from tillbook.operators.orders import sample_orders
 from tillbook.plans.inputs import history, raw_history, stored_history
 from tillbook.sources.csv_files import export_csv, read_export
 from tillbook.sources.synthetic import synthesize_like
 from tillbook.sources.tables import read_source
 from tillbook.warehouse import catalog, exports, lookups
-from tillbook.workspace import materialize, scratch_path
+from tillbook.workspace import scratch_path
 
 
 def export_kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,10 +107,7 @@ def product_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_orders_for_bi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw one order in twenty, write their weighted lines as CSV, and list the orders."""
-    sample = materialize(sample_orders(history(spark, data_dir, "order_id", "order_date", "sales")))
-    weights = sample.select("order_id", "weight")
-    drawn_lines = attach(raw_history(spark, data_dir), weights, ["order_id"])
-    export_csv(build_fact(drawn_lines), scratch_path(spark, "sample"))
+    sample = exports.export_order_sample(raw_history(spark, data_dir), scratch_path(spark, "sample"))
     return as_doubles(sample)
 
 

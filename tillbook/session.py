@@ -12,6 +12,15 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A table of a few hundred monthly folders is listed faster without a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # Recording the Python call site of every column makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# In one process, a throughput collector and a heap of some gigabytes suit these jobs best.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -23,7 +32,7 @@ def build_session(
     if local_cores:
         chosen["spark.master"] = f"local[{local_cores}]"
         chosen["spark.sql.shuffle.partitions"] = str(local_cores)
-        chosen["spark.ui.showConsoleProgress"] = "false"
+        chosen.update(LOCAL_SETTINGS)
     chosen.update(settings or {})
     return SparkSession.builder.appName("tillbook").config(map=chosen).getOrCreate()
 

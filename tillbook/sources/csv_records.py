@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.expressions import named
 from tillbook.operators.joins import attach
 from tillbook.schema import LINE_TYPES, MONEY
+from tillbook.workspace import materialize
 
 # Field values that stand for a missing value, in any column.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN", "None")
@@ -50,21 +50,28 @@ def _unquoted(field: str) -> str:
 
 
 def _typed(text: str, kind: str) -> str:
-    if kind == "string":
-        return text
     pattern, conversion = _CONVERSIONS[kind]
     return f"IF({text} RLIKE r'{pattern}', {conversion.format(text)}, NULL)"
 
 
+def _evaluated_once(**expressions: str) -> str:
+    """Compute columns through a one-row generator.
+
+    The optimizer would copy a projection's expressions into every later filter on them, and the
+    generated code would then grow too large for the JVM to compile.
+    """
+    return f"stack(1, {', '.join(expressions.values())}) AS ({', '.join(expressions)})"
+
+
 def _headers(text_lines: DataFrame) -> DataFrame:
-    """For each file, its number of fields and the place of each known column among them."""
-    places = ", ".join(f"nullif(int(array_position(names, '{c}')), 0)" for c in RECORD_COLUMNS)
-    return (
+    """For each file, its number of fields and the index of each known column, or -1."""
+    places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in RECORD_COLUMNS)
+    return materialize(
         text_lines.where("line_no = 1")
         .selectExpr("file_name", r"regexp_replace(line_text, r'^\x{FEFF}', '') AS header")
         .where("header <> ''")
         .selectExpr("file_name", f"transform({_fields('header')}, f -> {_unquoted('f')}) AS names")
-        .select("file_name", *named(width="array_size(names)", places=f"array({places})"))
+        .selectExpr("file_name", "array_size(names) AS width", f"array({places}) AS places")
     )
 
 
@@ -77,29 +84,29 @@ def parse_records(text_lines: DataFrame, null_tokens: Sequence[str] = NULL_TOKEN
     that a header lacks are null, unknown ones are ignored, and nothing is trimmed.
     """
     origin = ("file_name", "line_no", "line_text")
+    converted = {name: kind for name, kind in RECORD_TYPES.items() if kind != "string"}
+    texts = {
+        name: _unquoted(f"get(fields, get(places, {index}))")
+        for index, name in enumerate(RECORD_COLUMNS)
+    }
+    values = {f"typed_{name}": _typed(name, kind) for name, kind in converted.items()}
+    unfit = " OR ".join(f"({name} IS NOT NULL AND typed_{name} IS NULL)" for name in converted)
+
     records = text_lines.where("line_no > 1 AND line_text <> ''").selectExpr(
         *origin, f"{_fields('line_text')} AS fields"
     )
-    bound = attach(records, _headers(text_lines), ["file_name"], "left").selectExpr(
-        *origin,
-        "(array_size(fields) = width) IS NOT TRUE AS misshapen",
-        *(
-            f"{_unquoted(f'get(fields, places[{index}] - 1)')} AS {name}_text"
-            for index, name in enumerate(RECORD_COLUMNS)
-        ),
-    )
-    typed = bound.replace(
-        list(null_tokens), None, [f"{name}_text" for name in RECORD_COLUMNS]
-    ).selectExpr(
-        "*", *(f"{_typed(f'{name}_text', kind)} AS {name}" for name, kind in RECORD_TYPES.items())
-    )
-    unfit = " OR ".join(
-        f"({name}_text IS NOT NULL AND {name} IS NULL)"
-        for name, kind in RECORD_TYPES.items()
-        if kind != "string"
-    )
-    return typed.withColumn("malformed", F.expr(f"misshapen OR {unfit}")).selectExpr(
-        *origin, *RECORD_COLUMNS, "malformed"
+    tokens = F.lit(list(null_tokens))
+    present = {name: F.when(~F.array_contains(tokens, F.col(name)), F.col(name)) for name in texts}
+    return (
+        attach(records, _headers(text_lines), ["file_name"], "left")
+        .selectExpr(*origin, _evaluated_once(complete="array_size(fields) = width", **texts))
+        .withColumns(present)
+        .selectExpr("*", _evaluated_once(**values))
+        .selectExpr(
+            *origin,
+            *(f"typed_{name} AS {name}" if name in converted else name for name in RECORD_COLUMNS),
+            f"complete IS NOT TRUE OR {unfit} AS malformed",
+        )
     )
 
 

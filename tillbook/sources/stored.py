@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.expressions import quoted
 from tillbook.sources.files import Files
+from tillbook.workspace import materialize
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -105,8 +106,9 @@ class StoredTable:
         Only the key columns of the rows' own partitions are read. The semi join comes first so
         that, when ``rows`` is small enough to broadcast, the stored side is never shuffled.
         """
-        if not self.exists():
+        if not self.last_commit().folders:
             return rows
+        rows = materialize(rows)
         stored = self.read(self.partitions_of(rows)).select(*keys)
         known = stored.join(rows.select(*keys), list(keys), "left_semi")
         return rows.join(known, list(keys), "left_anti")

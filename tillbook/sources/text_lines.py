@@ -41,7 +41,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     """
     lines = materialize(scanned.selectExpr("*", "monotonically_increasing_id() AS serial"))
     split = ["file_name", "split_start"]
-    shifts = (
+    shifts = materialize(
         lines.groupBy(*split)
         .agg(*named(lines="count(*)", last_serial="max(serial)"))
         .selectExpr(

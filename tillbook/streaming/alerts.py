@@ -84,10 +84,9 @@ def track_loss_alerts(
     )
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        lines = materialize(rows.distinct())
-        known.append(known.unseen(lines, LINE_KEY))
-        touched = lines.select(*ALERT_KEY).distinct()
-        affected = attach(known.read(known.partitions_of(lines)), touched, ALERT_KEY, "left_semi")
+        known.append(known.unseen(rows.distinct(), LINE_KEY))
+        touched = materialize(rows.select(*ALERT_KEY).distinct())
+        affected = attach(known.read(known.partitions_of(touched)), touched, ALERT_KEY, "left_semi")
         loss_alerts(warehouse).upsert(first_breaches(affected, limit), batch)
 
     return start_stream(losses, warehouse, "loss_alerts", handle, interval)

@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.functions.expressions import named
 from tillbook.functions.rules import REJECTION_REASON
 from tillbook.operators.cleaning import conform
-from tillbook.schema import LINE_COLUMNS
+from tillbook.schema import LINE_COLUMNS, LINE_SCHEMA
 from tillbook.sources.stored import Batch
 from tillbook.sources.text_lines import number_lines, watch_text_files
 from tillbook.streaming.runner import start_stream
 from tillbook.warehouse.layout import Warehouse
-from tillbook.warehouse.loading import split_records
+from tillbook.warehouse.loading import admit_records, load_lines
 from tillbook.warehouse.maintenance import append_new_lines
 
 
@@ -36,9 +36,11 @@ def load_landing_files(
     """Load each CSV file that lands under ``folder``; bad records go to ``malformed_records``."""
 
     def handle(scanned: DataFrame, batch: Batch) -> None:
-        raw, malformed = split_records(number_lines(scanned))
-        warehouse.table("malformed_records").append(malformed, batch)
+        raw = admit_records(warehouse, number_lines(scanned), batch)
         append_new_lines(warehouse, raw, f"files-{batch.number}")
 
+    if not warehouse.fact_table.exists():
+        # Reports can then read the table even before the first file lands.
+        load_lines(warehouse, warehouse.spark.createDataFrame([], LINE_SCHEMA).limit(0))
     landing = watch_text_files(warehouse.spark, folder, files_per_batch)
     return start_stream(landing, warehouse, "load_landing_files", handle, interval)

@@ -6,35 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.dimensions import dim_customer, dim_date, dim_product
 
-# Only the date dimension, which has at most one row per day, is broadcast by request.
+# Lines are summed to the grain of a dimension before they are joined to it. Only the date
+# dimension, which has at most one row per day, is broadcast by request.
 QUARTERLY_STAR_REPORT = """
-    WITH quarterly AS (
+    WITH dated AS (
         SELECT /*+ BROADCAST(d) */
-            d.order_year, d.order_quarter,
-            f.category, f.sub_category, f.product_name,
-            f.customer_name, f.segment, f.region, f.city,
-            count(*) AS line_items, sum(f.sales) AS revenue, sum(f.profit) AS profit
+            d.order_year, d.order_quarter, f.category, f.sub_category, f.product_name,
+            f.customer_name, f.segment, f.region, f.city, f.sales, f.profit
         FROM fact_sales f
         JOIN dim_date d ON f.order_date <=> d.order_date
+    ),
+    by_product AS (
+        SELECT
+            order_year, order_quarter, region, category, sub_category, product_name,
+            count(*) AS line_items, sum(sales) AS revenue, sum(profit) AS profit
+        FROM dated
         GROUP BY ALL
+    ),
+    by_customer AS (
+        SELECT DISTINCT order_year, order_quarter, category, customer_name, segment, region, city
+        FROM dated
+    ),
+    matches AS (
+        SELECT
+            order_year, order_quarter, region, p.category, line_items, revenue, profit,
+            'product' AS dimension
+        FROM by_product f
+        JOIN dim_product p
+            ON f.category <=> p.category
+            AND f.sub_category <=> p.sub_category
+            AND f.product_name <=> p.product_name
+        UNION ALL
+        SELECT order_year, order_quarter, c.region, category, 0, 0, 0, 'customer'
+        FROM by_customer f
+        JOIN dim_customer c
+            ON f.customer_name <=> c.customer_name
+            AND f.segment <=> c.segment
+            AND f.region <=> c.region
+            AND f.city <=> c.city
     )
     SELECT
-        q.order_year, q.order_quarter, c.region, p.category,
-        sum(q.line_items) AS line_items,
-        sum(q.revenue) AS revenue,
-        sum(q.profit) AS profit,
-        count(DISTINCT struct(p.sub_category, p.product_name)) AS product_rows,
-        count(DISTINCT struct(c.customer_name, c.segment, c.city)) AS customer_rows
-    FROM quarterly q
-    JOIN dim_product p
-        ON q.category <=> p.category
-        AND q.sub_category <=> p.sub_category
-        AND q.product_name <=> p.product_name
-    JOIN dim_customer c
-        ON q.customer_name <=> c.customer_name
-        AND q.segment <=> c.segment
-        AND q.region <=> c.region
-        AND q.city <=> c.city
+        order_year, order_quarter, region, category,
+        sum(line_items) AS line_items,
+        sum(revenue) AS revenue,
+        sum(profit) AS profit,
+        count_if(dimension = 'product') AS product_rows,
+        count_if(dimension = 'customer') AS customer_rows
+    FROM matches
     GROUP BY ALL
 """
 

@@ -1,6 +1,6 @@
-"""The dashboard's KPIs as JSON: one snapshot document, or one payload per endpoint.
+"""Files for web pages and BI tools: the KPI snapshot, endpoint payloads and an order sample.
 
-Pass a stored fact table, so that all KPIs see the same lines and none repeats the load.
+Take KPIs from a stored fact table, so that all see the same lines and none repeats the load.
 """
 
 import json
@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import named
 from tillbook.operators import kpis
+from tillbook.operators.cleaning import build_fact, fact_columns
+from tillbook.operators.joins import attach
+from tillbook.operators.orders import sample_orders
+from tillbook.sources.csv_files import export_csv
 from tillbook.sources.files import Files
+from tillbook.workspace import materialize
 
 ENDPOINTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "summary": kpis.summary,
@@ -139,3 +144,11 @@ def snapshot_headlines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path, schema, multiLine=True).selectExpr(
         "summary.*", "bigint(size(array_compact(monthly_trend.order_ym))) AS months"
     )
+
+
+def export_order_sample(raw: DataFrame, path: str, one_in: int = 20) -> DataFrame:
+    """Write the cleaned lines of a sample of orders as CSV, with weights; return the orders."""
+    sample = materialize(sample_orders(fact_columns(raw, "order_id", "order_date", "sales"), one_in))
+    drawn_lines = attach(raw, sample.select("order_id", "weight"), ["order_id"])
+    export_csv(build_fact(drawn_lines), path)
+    return sample

@@ -26,7 +26,7 @@ def load_lines(warehouse: Warehouse, raw: DataFrame) -> None:
     warehouse.fact_table.replace(storable_lines(raw, "initial"))
 
 
-def split_records(text_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split_records(text_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse CSV lines once into raw order lines and the malformed records that are left over."""
     text_if_needed = F.expr("IF(malformed, line_text, NULL)")
     records = materialize(parse_records(text_lines).withColumn("line_text", text_if_needed))
@@ -34,6 +34,18 @@ def split_records(text_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return raw, records.where("malformed").select("file_name", "line_no", "line_text")
 
 
+def admit_records(
+    warehouse: Warehouse, text_lines: DataFrame, batch: Batch | None = None
+) -> DataFrame:
+    """Return the raw lines of a further delivery, and add the rest to ``malformed_records``."""
+    raw, malformed = _split_records(text_lines)
+    quarantine = warehouse.table("malformed_records")
+    if batch is None and quarantine.exists():
+        malformed = malformed.subtract(quarantine.read())
+    quarantine.append(malformed, batch)
+    return raw
+
+
 def load_csv(warehouse: Warehouse, text_lines: DataFrame, run: int | None = None) -> DataFrame:
     """Replace the fact table from CSV exports, publish it, and return the load's row counts.
 
@@ -43,7 +55,7 @@ def load_csv(warehouse: Warehouse, text_lines: DataFrame, run: int | None = None
     report = warehouse.table("load_report")
     batch = None if run is None else Batch("load", run)
     if not report.last_commit().includes(batch):
-        raw, malformed = split_records(text_lines)
+        raw, malformed = _split_records(text_lines)
         quarantine = warehouse.table("malformed_records")
         quarantine.replace(malformed)
         load_lines(warehouse, raw)

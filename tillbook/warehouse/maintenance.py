@@ -18,7 +18,7 @@ from tillbook.workspace import materialize
 def append_new_lines(warehouse: Warehouse, raw: DataFrame, batch: str) -> None:
     """Append the lines of a delivery that the table doesn't hold yet, labelled ``batch``."""
     table = warehouse.fact_table
-    table.append(table.unseen(materialize(storable_lines(raw, batch)), LINE_KEY))
+    table.append(table.unseen(storable_lines(raw, batch), LINE_KEY))
 
 
 def reload_months(warehouse: Warehouse, raw: DataFrame, batch: str) -> None:

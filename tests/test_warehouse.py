@@ -83,6 +83,14 @@ def test_an_older_change_in_a_later_merge_does_not_revive_a_line(spark, loaded):
     assert sorted(loaded.fact().inputFiles()) == files
 
 
+def test_corrections_can_be_merged_again_after_a_full_load(spark, loaded):
+    log = changes(spark, (5, "upsert", line(1, sales=70)))
+    maintenance.merge_corrections(loaded, log)
+    load_lines(loaded, frame(spark, [line(1)]))
+    maintenance.merge_corrections(loaded, log)
+    assert tuples(loaded.fact(), "row_id", "sales") == [(1, 70)]
+
+
 def test_reload_replaces_only_months_that_have_valid_lines(spark, loaded):
     before = january_files(loaded)
     export = [line(7, order_date=FEBRUARY), line(8, order_date=JANUARY, sales=0), line(9, order_date=None)]
@@ -158,6 +166,14 @@ def test_snapshot_is_one_ordered_document_with_its_nulls(uncoalesced, tmp_path):
     assert sums == {total: 6}
 
 
+def test_an_oversized_snapshot_fails_and_is_not_cut_short(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "MAX_SECTION_RECORDS", 2)
+    fact = fact_of(spark, [line(1, region=region) for region in "ABC"])
+    with pytest.raises(Exception, match="by_region has too many records"):
+        exports.write_snapshot(fact, str(tmp_path / "snapshot.json"))
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_payload_replaces_the_older_one(spark, tmp_path):
     folder = tmp_path / "mix"
     for segment in ("Business", None):

@@ -30,6 +30,9 @@ ENDPOINTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "discount-impact": lambda fact: kpis.discount_impact(fact).drop("line_items"),
 }
 
+# The snapshot is built in one piece, so its size is checked. Payloads can be of any size.
+MAX_SECTION_RECORDS = 100_000
+
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -84,11 +87,16 @@ def describe_payloads(
     )
 
 
-def _as_array(records: DataFrame) -> Column:
+def _section(name: str, records: DataFrame) -> Column:
+    """Sorted records as one array. One record more than fits is enough to fail on."""
+    in_order = "sort_array(collect_list(struct(place, record))).record"
+    refusal = f"raise_error('{name} has too many records for a snapshot; export its payload')"
     return (
-        records.selectExpr("monotonically_increasing_id() AS place", "struct(*) AS record")
-        .selectExpr("sort_array(collect_list(struct(place, record))).record")
+        records.limit(MAX_SECTION_RECORDS + 1)
+        .selectExpr("monotonically_increasing_id() AS place", "struct(*) AS record")
+        .selectExpr(f"IF(count(*) <= {MAX_SECTION_RECORDS}, {in_order}, {refusal})")
         .scalar()
+        .alias(name)
     )
 
 
@@ -99,7 +107,7 @@ def kpi_snapshot(fact: DataFrame) -> DataFrame:
     """
     sections = [kpis.summary(fact).selectExpr("struct(*)").scalar().alias("summary")]
     sections += [
-        _as_array(payload(fact)).alias(name.replace("-", "_"))
+        _section(name.replace("-", "_"), payload(fact))
         for name, payload in ENDPOINTS.items()
         if name != "summary"
     ]

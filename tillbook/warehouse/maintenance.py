@@ -1,6 +1,6 @@
 """Changes to the stored fact table that leave untouched months alone.
 
-Each job changes the table in a single commit, and changes nothing when it is run again.
+Each job changes the table in a single commit, and leaves the same lines when it is run again.
 """
 
 from pyspark.sql import DataFrame
@@ -39,7 +39,7 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     if applied.exists():
         changes = materialize(
             changes.join(applied.read(changes), "row_id", "left")
-            .where(f"({CHANGE_ORDER} <= last_change) IS NOT TRUE")
+            .where(f"({CHANGE_ORDER} < last_change) IS NOT TRUE")
             .drop("last_change")
         )
 
@@ -67,7 +67,12 @@ def apply_shipment_notices(warehouse: Warehouse, notices: DataFrame) -> None:
         dispatched_on IS NOT NULL
         AND (ship_date IS NULL OR (shipped_by_notice AND dispatched_on < ship_date))
     """
-    waiting = table.read().where("ship_date IS NULL OR shipped_by_notice")
+    waiting = (
+        table.read()
+        .where("ship_date IS NULL OR shipped_by_notice")
+        .select("order_ym", "order_id", "ship_date", "shipped_by_notice")
+        .distinct()
+    )
     months = table.partitions_of(attach(waiting, dispatches, ["order_id"]).where(applies))
     updated = attach(table.read(months), dispatches, ["order_id"], "left").withColumns(
         {

@@ -8,9 +8,11 @@ import io
 import random
 from datetime import date, datetime, timedelta
 
-from tillbook.schema import LINE_COLUMNS
+from tillbook.schema import LINE_COLUMNS, LINE_TYPES
 
-TEXTS = ("", " ", "N/A", 'a "b", c\\', "two\nlines", "cr\r\nlf\r", "\U0001f4e6", "\uff21", "x" * 600)
+LONG = "x" * 600
+NAN = float("nan")
+TEXTS = ("", " ", "N/A", 'a "b", c\\', "two\nlines", "cr\r\nlf\r", "\U0001f4e6", "\uff21", LONG)
 NAMES = (
     "Ana Ström",
     "Ana Ström",
@@ -36,7 +38,7 @@ CHOICES = {
     "sub_category": ("Racks", "Stools", "Scanners"),
     "product_name": tuple(f"Product {letter}" for letter in "ABCDEFGH"),
     "quantity": (1, 1, 1, 2, 2, 3, 7, 0, -1),
-    "discount": (0.0, -0.0, 0.1, 0.15, 0.05 * 3, 0.3, 0.1 * 3, 0.5, 1.0, 15.0, -0.05, 1e-7, float("nan")),
+    "discount": (0.0, -0.0, 0.1, 0.15, 0.05 * 3, 0.3, 0.1 * 3, 0.5, 1.0, 15.0, -0.05, 1e-7, NAN),
     "sales": ("32", "100", "100", "80.005", "99.995", "47.1234", "1000", "0.004", "0", "-5"),
     "profit": ("1", "20", "-10", "-10", "-60", "0", "-0.0001", "0.005", "-130.5"),
 }
@@ -58,7 +60,8 @@ FEED_START = datetime(2026, 3, 7, 20)
 
 
 def _line(dice: random.Random) -> dict:
-    ordered = date(2024, 11, 20) + timedelta(dice.choice((0, 0, 30, 200, -330)) + dice.randrange(45))
+    offset = dice.choice((0, 0, 30, 200, -330)) + dice.randrange(45)
+    ordered = date(2024, 11, 20) + timedelta(offset)
     row = {name: dice.choice(values) for name, values in CHOICES.items()}
     row.update(
         row_id=dice.randrange(400),
@@ -69,7 +72,7 @@ def _line(dice: random.Random) -> dict:
     for name in LINE_COLUMNS:
         if dice.random() < 0.05:
             row[name] = None
-        elif isinstance(row[name], str) and name not in ("sales", "profit") and dice.random() < 0.08:
+        elif LINE_TYPES[name] == "string" and dice.random() < 0.08:
             row[name] = dice.choice(TEXTS)
     return row
 
@@ -80,7 +83,7 @@ def _lines(dice: random.Random, count: int) -> list[dict]:
         rows += [row, {**row, "row_id": dice.randrange(400, 500)}]
     for row in dice.sample(rows, count // 20):
         rows += [{**row, "profit": None}, {**row, "profit": "0"}]
-        rows += [{**row, "discount": value} for value in (None, float("nan"), 0.0, -0.0)]
+        rows += [{**row, "discount": value} for value in (None, NAN, 0.0, -0.0)]
     return rows
 
 
@@ -141,7 +144,7 @@ def _corrections(dice: random.Random) -> list[dict]:
             **_line(dice),
             "row_id": dice.randrange(300, 520, 3),
             "change_id": change_id,
-            "changed_at": FEED_START + timedelta(hours=dice.randrange(5, 8)),
+            "changed_at": FEED_START + timedelta(hours=dice.choice((5, 6, 7, 700, 701, 1500))),
             "change_type": dice.choice(("upsert", "upsert", "delete", "UPSERT")),
         }
         for change_id in range(150)
@@ -166,7 +169,7 @@ def _slice(dice: random.Random, slice_id: int) -> dict:
         name: dice.choice((None, None, None, "", *CHOICES[name]))
         for name in ("region", "category", "segment")
     }
-    return {"slice_id": slice_id, "date_from": dice.choice(days), "date_to": dice.choice(days), **values}
+    return dict(values, slice_id=slice_id, date_from=dice.choice(days), date_to=dice.choice(days))
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:

@@ -53,7 +53,8 @@ def test_positions_and_running_totals_continue_across_ranges(uncoalesced, groupe
 
 def test_percentiles_equal_numpy(uncoalesced, grouped_values):
     fractions = {"least": 0.0, "median": 0.5, "p99": 0.99, "most": 1.0}
-    result = exact_percentiles(flattened(uncoalesced, grouped_values), ["name"], "amount", fractions)
+    rows = flattened(uncoalesced, grouped_values)
+    result = exact_percentiles(rows, ["name"], "amount", fractions)
     assert {group: rest for group, *rest in tuples(result, "name", *fractions)} == {
         group: pytest.approx(np.quantile(values, list(fractions.values())))
         for group, values in grouped_values.items()
@@ -101,7 +102,11 @@ def test_pairs_are_exact_when_baskets_exceed_the_block_size(spark, baskets, min_
 
 def test_bundles_equal_counting_every_subset(spark, baskets):
     named = [[f"P{product:02d}" for product in basket] for basket in baskets]
-    lines = [line(0, order_id=str(n), product_name=p) for n, names in enumerate(named) for p in names]
+    lines = [
+        line(0, order_id=str(number), product_name=name)
+        for number, names in enumerate(named)
+        for name in names
+    ]
     found = frequent_product_bundles(frame(spark, lines * 2), max_size=4, min_baskets=4)
     counts = Counter(s for names in named for size in (2, 3, 4) for s in combinations(names, size))
     expected = [(" | ".join(s), len(s), count) for s, count in counts.items() if count >= 4]

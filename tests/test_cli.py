@@ -72,6 +72,23 @@ def test_maintenance_commands_work_on_one_warehouse(warehouse, export, tmp_path)
     assert warehouse.table("malformed_records").read().count() == 1
 
 
+def test_other_sessions_see_each_published_state(spark, warehouse, export):
+    reader = spark.newSession()
+    export.write_text("row_id,order_date,quantity,sales\n1,2024-01-05,1,10\n2,,1,20\n")
+    cli("load", input=export, warehouse=warehouse.root)
+    cli("publish", warehouse=warehouse.root, database="shop")
+
+    export.write_text("row_id,order_date,quantity,sales\n3,2024-01-06,1,30\n")
+    cli("append", input=export, warehouse=warehouse.root, batch="second")
+    cli("compact", warehouse=warehouse.root)
+    assert sorted(tuples(reader.table("shop.fact_sales"), "row_id")) == [(1,), (2,)]
+
+    cli("publish", warehouse=warehouse.root, database="shop")
+    assert sorted(tuples(reader.table("shop.fact_sales"))) == sorted(tuples(warehouse.fact()))
+    dimensions = ("dim_product", "dim_customer", "dim_date")
+    assert [reader.table(f"shop.{name}").count() for name in dimensions] == [1, 1, 3]
+
+
 def test_generated_orders_load_and_export(warehouse, tmp_path):
     cli("generate", orders=50, output=tmp_path / "csv")
     cli("load-strict", input=tmp_path / "csv", warehouse=warehouse.root)

@@ -65,7 +65,7 @@ def test_frequent_products_are_all_found_and_nearly_exact(spark, data_dir, lines
 
 
 def test_frequent_products_hold_when_the_sketch_overflows(spark):
-    product = "CASE WHEN id % 500 = 0 THEN 'edge' WHEN id % 1100 = 1 THEN 'rare' ELSE string(id) END"
+    product = "IF(id % 500 = 0, 'edge', IF(id % 1100 = 1, 'rare', string(id)))"
     fact = spark.range(400_000).selectExpr("2024 AS order_year", f"{product} AS product_name")
     found = tuples(frequent_products(fact), "product_name", "approx_lines")
     assert found == [("edge", pytest.approx(800, abs=200))]

@@ -137,7 +137,8 @@ def test_amounts_given_as_doubles_become_decimals_and_nan_is_invalid(spark):
 
 
 def test_fingerprint_tells_shifted_values_apart(spark):
-    places = [("a", None), (None, "a"), ("ab", "c"), ("a", "bc"), ("", None), (None, ""), (None, None)]
+    places = [("a", None), (None, "a"), ("ab", "c"), ("a", "bc")]
+    places += [("", None), (None, ""), (None, None)]
     rows = frame(spark, [line(1, region=region, city=city) for region, city in places])
     assert len(set(tuples(cleaning.add_line_key(rows), *LINE_KEY))) == len(places)
 

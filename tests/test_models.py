@@ -5,7 +5,6 @@ from datetime import date
 from math import exp
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -69,7 +68,7 @@ def test_lateness_risk_is_discriminating_and_calibrated(spark, data_dir):
 
 def test_a_stored_lateness_model_scores_new_lines_and_ignores_later_ones(spark, tmp_path):
     days = ["2024-01-03"] * 20 + [CUTOFF] * 200
-    rows = frame(spark, [line(1, city=city, order_date=d) for city in ("Far", "Near") for d in days])
+    rows = frame(spark, [line(1, city=c, order_date=d) for c in ("Far", "Near") for d in days])
     labelled = rows.selectExpr("*", "(city = 'Far') = (year(order_date) = 2024) AS is_late")
     fit_lateness_model(labelled, CUTOFF).save(str(tmp_path / "m"))
     entered = frame(spark, [line(1, city=city) for city in ("Far", "Near", None)]).drop("ship_date")
@@ -100,8 +99,8 @@ def test_costs_fall_back_from_product_to_sub_category_to_overall(spark):
         line(2, product_name=None, sub_category="Racks", discount=0.5),
         line(3, product_name="Lamp", sub_category="Lamps", discount=15.0),
     ]
-    estimates = estimate_profit(frame(spark, entered), costs)
-    assert dict(tuples(estimates, "row_id", "estimated_profit")) == pytest.approx({1: 10, 2: 60, 3: 60})
+    estimates = tuples(estimate_profit(frame(spark, entered), costs), "row_id", "estimated_profit")
+    assert dict(estimates) == pytest.approx({1: 10, 2: 60, 3: 60})
 
 
 def test_lapse_risk_is_accurate_and_blind_to_the_future(spark, data_dir, lines):
@@ -116,7 +115,8 @@ def test_lapse_risk_is_accurate_and_blind_to_the_future(spark, data_dir, lines):
     assert scored.last_order_date.to_dict() == last_dates.to_dict()
     assert (scored.lapsed != scored.index.isin(dated[~earlier].customer_name)).all()
 
-    past = history(spark, data_dir, "customer_name", "order_date").where("order_date < '2025-07-01'")
+    visits = history(spark, data_dir, "customer_name", "order_date")
+    past = visits.where("order_date < '2025-07-01'")
     blind = predict_customer_lapse(past, predictions.LAST_HALF_YEAR)
     risks = dict(tuples(blind, "customer_name", "lapse_probability"))
     assert risks == pytest.approx(scored.lapse_probability.to_dict(), abs=1e-4)
@@ -140,7 +140,8 @@ def test_clusters_explain_most_of_the_spread(spark, data_dir, lines):
 def test_forecast_beats_last_years_monthly_mean(spark, data_root):
     larger = str(data_root / "sf0.1")
     found = predictions.forecast_monthly_revenue(spark, larger).toPandas()
-    last_year = lines_of(larger).dropna(subset="order_ym").query("'2024-07' <= order_ym <= '2025-06'")
+    dated = lines_of(larger).dropna(subset="order_ym")
+    last_year = dated.query("'2024-07' <= order_ym <= '2025-06'")
     flat = last_year.groupby(["region", "sub_category"]).sales.sum() / 12
     found = found.join(flat, on=["region", "sub_category"]).fillna(0)
     errors = found[["forecast_revenue", "sales"]].sub(found.actual_revenue, axis=0).abs().sum()
@@ -200,7 +201,9 @@ def test_a_constant_margin_has_a_flat_line_and_one_discount_has_none(spark):
 
 
 def test_the_recommended_discount_is_the_true_optimum(spark):
-    slopes, levels, dice = {"Eager": 2.5, "Indifferent": 0.2}, (0.0, 0.1, 0.2, 0.3, 0.4), random.Random(8)
+    slopes = {"Eager": 2.5, "Indifferent": 0.2}
+    levels = (0.0, 0.1, 0.2, 0.3, 0.4)
+    dice = random.Random(8)
     rows = []
     for segment, slope in slopes.items():
         for discount in dice.choices(levels, k=400):
@@ -219,19 +222,18 @@ def test_the_recommended_discount_is_the_true_optimum(spark):
 
 
 def test_planted_causes_of_a_margin_change_are_found_in_order(spark):
-    def profit(year, region, segment, product):
-        if year == 2025 and region is None and segment == "Business":
-            return -10
-        return 8 if year == 2025 and product == "P3" else 20
-
-    cells = pd.MultiIndex.from_product(
-        [(2024, 2025), ("North", "South", ""), ("Business", "Household"), [f"P{n}" for n in range(6)]]
-    )
     rows = [
-        line(1, order_date=date(y, 1, 1), region=r or None, segment=s, product_name=p)
-        | {"profit": profit(y, r or None, s, p)}
-        for y, r, s, p in cells
+        line(1, order_date=day, region=region, segment=segment, product_name=f"P{number}")
+        for day in ("2024-01-01", CUTOFF)
+        for region in ("North", "South", None)
+        for segment in ("Business", "Household")
+        for number in range(6)
     ]
+    for row in rows:
+        if row["order_date"] == CUTOFF and (row["region"], row["segment"]) == (None, "Business"):
+            row["profit"] = -10
+        elif row["order_date"] == CUTOFF and row["product_name"] == "P3":
+            row["profit"] = 8
     found = explain_margin_change(fact_of(spark, rows), 2024, 2025)
     assert tuples(found, "slice", "contribution_pts") == [
         ("region missing and segment = Business", pytest.approx(-30 * 6 / 36)),

@@ -64,7 +64,7 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, plan_of):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
     session.conf.set("spark.sql.shuffle.partitions", "40")
-    rows = session.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, NULL, id) AS k", "id")
+    rows = session.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, NULL, id) AS k", "id")
     totals = rows.groupBy("k").count()
     result = attach(rows, totals, ["k"]).groupBy("k").sum("id", "count").where("`sum(count)` > 1")
     assert tuples(result) == [(None, sum(range(0, 60_000, 3)), 20_000**2)]
@@ -72,7 +72,8 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, plan_of):
 
 
 def test_lookups_prune_folders_and_lose_no_line(spark, tmp_path, plan_of):
-    lines = [line(1), line(2, region="South"), line(3, region=None, category="x" * 999, order_date=None)]
+    odd = line(3, region=None, category="x" * 999, order_date=None)
+    lines = [line(1), line(2, region="South"), odd]
     clustered = write_fact_clustered(fact_of(spark, lines), str(tmp_path / "lookups"))
     assert look_up(clustered).count() == 3
 

@@ -46,6 +46,17 @@ def test_partitions_are_replaced_cleared_or_left_alone(spark, warehouse):
     assert sorted(table.read(["d", None]).inputFiles()) == sorted(untouched)
 
 
+@pytest.mark.parametrize(("partition_by", "folders"), [(["part"], 2), ([], 1)])
+def test_compaction_keeps_rows_and_batches(spark, warehouse, partition_by, folders):
+    table = warehouse.table("t", partition_by)
+    table.append(rows(spark, ("a", 1), (None, 2)))
+    for _ in range(2):
+        table.append(rows(spark, (None, 3)), Batch("tills", 0))
+        table.compact()
+    assert tuples(table.read().orderBy("n")) == [("a", 1), (None, 2), (None, 3)]
+    assert len(table.last_commit().folders) == folders
+
+
 def test_appending_may_add_a_column_but_not_change_a_type(spark, warehouse):
     table = warehouse.table("t")
     table.append(rows(spark, ("a", 1)))

@@ -153,7 +153,8 @@ def test_a_late_line_can_make_a_shipped_order_overdue(
 ):
     def run():
         fulfillment.track_fulfillment(feed.stream, notices.stream, warehouse).awaitTermination()
-        return tuples(fulfillment.order_fulfillment(warehouse).read(), "fulfillment_days", "overdue")
+        orders = fulfillment.order_fulfillment(warehouse).read()
+        return tuples(orders, "fulfillment_days", "overdue")
 
     notices = Inbox(spark, tmp_path, "shipment_notices")
     notices.deliver({"order_id": "ORD-1", "shipped_at": "2026-03-15 10:00"})
@@ -172,7 +173,8 @@ def test_a_late_line_revises_an_alert(feed, warehouse, stop_before_commit):
         return tuples(alerts.loss_alerts(warehouse).read().drop(*alerts.ALERT_KEY))
 
     first = message(1, sent="2026-03-08 09:00", profit=-60)
-    feed.deliver(first, first, message(2, profit=500), message(3, sent="2026-03-08 11:00", profit=-40))
+    second = message(2, sent="2026-03-08 11:00", profit=-40)
+    feed.deliver(first, first, second, message(3, profit=500))
     assert run() == [(datetime(2026, 3, 8, 11), 100, 2)]
     feed.deliver(first, *(message(n, sent="2026-03-08 10:00", profit=-45) for n in (4, 5)))
     with stop_before_commit("loss_alerts"):

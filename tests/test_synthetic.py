@@ -13,7 +13,8 @@ ORDERS = 20_000
 def lines(spark):
     generated = synthetic.synthesize_sales(spark, ORDERS)
     assert generated.dtypes == list(LINE_TYPES.items())
-    return generated.toArrow().to_pandas(date_as_object=False).astype({"sales": float, "profit": float})
+    collected = generated.toArrow().to_pandas(date_as_object=False)
+    return collected.astype({"sales": float, "profit": float})
 
 
 def shares(values):

@@ -93,7 +93,11 @@ def test_corrections_can_be_merged_again_after_a_full_load(spark, loaded):
 
 def test_reload_replaces_only_months_that_have_valid_lines(spark, loaded):
     before = january_files(loaded)
-    export = [line(7, order_date=FEBRUARY), line(8, order_date=JANUARY, sales=0), line(9, order_date=None)]
+    export = [
+        line(7, order_date=FEBRUARY),
+        line(8, order_date=JANUARY, sales=0),
+        line(9, order_date=None),
+    ]
     for _ in range(2):
         maintenance.reload_months(loaded, frame(spark, export), "export")
     assert sorted(tuples(loaded.fact(), "row_id")) == [(1,), (3,), (7,)]
@@ -136,7 +140,8 @@ def test_customer_keys_last_from_load_to_load(spark, warehouse):
 
 
 def test_publishing_again_replaces_all_four_names(spark):
-    catalog.register_views(fact_of(spark, [line(1), line(2, city=None, order_date=None, category="")]))
+    odd = line(2, city=None, order_date=None, category="")
+    catalog.register_views(fact_of(spark, [line(1), odd]))
     catalog.register_views(fact_of(spark, [line(3)]))
     names = ("fact_sales", "dim_product", "dim_customer", "dim_date")
     assert [spark.table(name).count() for name in names] == [1, 1, 1, 1]
@@ -177,7 +182,8 @@ def test_an_oversized_snapshot_fails_and_is_not_cut_short(spark, tmp_path, monke
 def test_a_payload_replaces_the_older_one(spark, tmp_path):
     folder = tmp_path / "mix"
     for segment in ("Business", None):
-        exports.export_kpi_json(fact_of(spark, [line(1, segment=segment)]), "segment-mix", str(folder))
+        fact = fact_of(spark, [line(1, segment=segment)])
+        exports.export_kpi_json(fact, "segment-mix", str(folder))
     written = "".join(path.read_text() for path in folder.glob("*.json"))
     assert json.loads(written) == {"segment": None, "revenue": 100, "pct_of_revenue": 100}
 

@@ -19,6 +19,7 @@ from tillbook.streaming.loading import load_landing_files
 from tillbook.warehouse import exports, loading, maintenance
 from tillbook.warehouse.catalog import run_sql
 from tillbook.warehouse.layout import Warehouse
+from tillbook.warehouse.metastore import publish_to_catalog
 
 logger = logging.getLogger(__name__)
 
@@ -98,6 +99,18 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     load_landing_files(args.input, warehouse, interval=args.interval).awaitTermination()
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that appends left in the fact table; list folders safe to expire."""
+    table = Warehouse(spark, args.warehouse).fact_table
+    table.compact()
+    print("\n".join(table.superseded_folders()))
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish fact_sales and its dimensions in the catalog, for other sessions and BI tools."""
+    publish_to_catalog(Warehouse(spark, args.warehouse), args.database)
+
+
 def snapshot(spark: SparkSession, args: Namespace) -> None:
     """Write the dashboard's KPIs as one JSON document."""
     exports.write_snapshot(Warehouse(spark, args.warehouse).fact(), args.output)
@@ -154,6 +167,8 @@ def _parser() -> argparse.ArgumentParser:
     command(ship, "input", "warehouse")
     command(watch, "input", "warehouse").add_argument("--interval", help="such as '5 minutes'")
 
+    command(compact, "warehouse")
+    command(publish, "warehouse").add_argument("--database", required=True)
     command(snapshot, "warehouse", "output")
     options = command(payloads, "warehouse", "output")
     endpoints = list(exports.ENDPOINTS)

@@ -19,6 +19,11 @@ def hour_start(instant: str) -> str:
     return f"make_timestamp_ntz({parts}, 0, 0)"
 
 
+def hours_between(start: str, end: str) -> str:
+    """The hours, with their fraction, from one timestamp without zone to another."""
+    return f"CAST({end} - {start} AS decimal(20,6)) / 3600D"
+
+
 def date_literal(day: date) -> str:
     """A date as an SQL constant."""
     return f"DATE '{day.isoformat()}'"

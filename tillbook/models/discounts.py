@@ -96,14 +96,16 @@ def recommend_discount_levels(
     order lines. No level is recommended that is deeper than the segment has ever been given.
     """
     trials = ", ".join(f"{float(level)}D, true" for level in levels)
+    choices = f"stack({len(levels) + 1}, usual_discount, false, {trials}) AS (discount, is_trial)"
+    units = "usual_units * exp(demand_slope * (discount - usual_discount))"
+    expected_line = named(
+        quantity=units, sales=f"{units} * list_price * (1 - discount)", order_date="date(NULL)"
+    )
     offers = (
         demand_curves(fact)
-        .selectExpr(
-            "*", f"stack({len(levels) + 1}, usual_discount, false, {trials}) AS (discount, is_trial)"
-        )
+        .selectExpr("*", choices)
         .where("NOT is_trial OR discount <= deepest_tried")
-        .selectExpr("*", "usual_units * exp(demand_slope * (discount - usual_discount)) AS quantity")
-        .selectExpr("*", "quantity * list_price * (1 - discount) AS sales", "date(NULL) AS order_date")
+        .select("*", *expected_line)
     )
     outcome = "struct(sales - expected_cost AS profit, discount, quantity)"
     return (

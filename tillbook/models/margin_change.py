@@ -105,11 +105,11 @@ def _most_telling(slices: DataFrame) -> Row | None:
     everything = slices.where(f"rolled_up = {2 ** len(DIMENSIONS) - 1}")
     surprise = "contribution - weight * rest.contribution / rest.weight"
     # Slices with the same cells differ only by float noise; the simplest of them should win.
-    score = f"float(pow({surprise}, 2) / weight)"
+    score = F.expr(f"float(pow({surprise}, 2) / weight)")
     return (
         slices.withColumn("rest", everything.selectExpr("struct(contribution, weight)").scalar())
         .where(f"abs({surprise}) > 1e-12")
-        .orderBy(F.expr(score).desc(), F.expr("bit_count(rolled_up)").desc(), "rolled_up", *DIMENSIONS)
+        .orderBy(score.desc(), F.bit_count("rolled_up").desc(), "rolled_up", *DIMENSIONS)
         .first()
     )
 
@@ -125,7 +125,8 @@ def _within(chosen: Row) -> Column:
 
 def _describe(chosen: DataFrame) -> DataFrame:
     conditions = ", ".join(
-        f"IF(getbit(rolled_up, {_bit(name)}) = 0, '{name}' || coalesce(' = ' || {name}, ' missing'), NULL)"
+        f"IF(getbit(rolled_up, {_bit(name)}) = 0, "
+        f"'{name}' || coalesce(' = ' || {name}, ' missing'), NULL)"
         for name in DIMENSIONS
     )
     return chosen.selectExpr(

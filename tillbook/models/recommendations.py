@@ -79,12 +79,10 @@ def recommend_products(fact: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
         .agg(*named(affinity="coalesce(sum(affinity), 0)", owned="bool_or(owned)"))
         .where("owned IS NULL")
     )
-    best_first = "PARTITION BY customer_name ORDER BY score DESC, product_name"
+    position = "row_number() OVER (PARTITION BY customer_name ORDER BY score DESC, product_name)"
     return (
         attach(candidates, chart, ["product_name"])
         .selectExpr("customer_name", "product_name", "affinity + popularity AS score")
-        .selectExpr(
-            "customer_name", f"row_number() OVER ({best_first}) AS position", "product_name", "score"
-        )
+        .selectExpr("customer_name", f"{position} AS position", "product_name", "score")
         .where(f"position <= {n}")
     )

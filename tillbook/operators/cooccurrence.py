@@ -103,5 +103,5 @@ def _tiles(items: DataFrame, block_size: int) -> DataFrame:
         "order_id", "products AS firsts", "explode(sequence(0, blocks - 1)) AS block"
     )
     seconds = blocks.selectExpr("order_id", "block", "products AS seconds")
-    tasks = items.sparkSession.sparkContext.defaultParallelism
-    return firsts.join(seconds, ["order_id", "block"]).select("firsts", "seconds").repartition(tasks)
+    tiles = firsts.join(seconds, ["order_id", "block"]).select("firsts", "seconds")
+    return tiles.repartition(items.sparkSession.sparkContext.defaultParallelism)

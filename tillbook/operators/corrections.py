@@ -1,28 +1,34 @@
 """Reading a change log of order lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from tillbook.functions.dates import year_month
 from tillbook.functions.expressions import named
+from tillbook.functions.rules import VALID_LINE
 from tillbook.operators.cleaning import conform, keep_valid_lines
+from tillbook.operators.joins import attach
 from tillbook.schema import LINE_COLUMNS
+from tillbook.workspace import materialize
 
 CHANGE_ORDER = "struct(changed_at, change_id)"
 
 
-def latest_changes(corrections: DataFrame) -> DataFrame:
-    """Keep the newest upsert or delete of each ``row_id``, from a table or a stream.
+def latest_changes(corrections: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Keep the newest upsert or delete of each ``row_id``, or of each ``per`` group in it.
 
-    This is an aggregate and not a window, so a line with very many changes is reduced before
-    the shuffle.
+    This is an aggregate and not a window, so it also works on a stream, and a line with very
+    many changes is reduced before the shuffle.
     """
     content = [name for name in LINE_COLUMNS if name != "row_id"]
     change = f"struct(change_id, changed_at, change_type, {', '.join(content)})"
     return (
         conform(corrections)
         .where("change_type IN ('upsert', 'delete') AND row_id IS NOT NULL")
-        .groupBy("row_id")
+        .groupBy("row_id", *per)
         .agg(*named(change=f"max_by({change}, {CHANGE_ORDER})"))
-        .select("row_id", "change.*")
+        .select("row_id", *per, "change.*")
     )
 
 
@@ -30,3 +36,43 @@ def upserted_lines(changes: DataFrame) -> DataFrame:
     """The valid lines that changes put in place of the old ones, with their ``change_id``."""
     upserts = changes.where("change_type = 'upsert'")
     return keep_valid_lines(upserts).selectExpr(*LINE_COLUMNS, "change_id")
+
+
+def prior_period_adjustments(fact: DataFrame, corrections: DataFrame) -> DataFrame:
+    """How the corrections of each month (``booked_ym``) moved the figures of each order month.
+
+    A line is compared from one month's end to the next, so its window is no longer than the
+    calendar, however many changes it has. An order month's adjustments add up to its whole
+    restatement.
+    """
+    month_ends = materialize(
+        latest_changes(
+            corrections.select("*", *named(booked_ym=year_month("date(changed_at)"))),
+            per=["booked_ym"],
+        ).selectExpr(
+            "row_id",
+            "booked_ym",
+            "lead(booked_ym) OVER (PARTITION BY row_id ORDER BY booked_ym) AS replaced_ym",
+            f"change_type = 'upsert' AND {VALID_LINE} AS is_line",
+            f"{year_month('order_date')} AS order_ym",
+            "sales",
+            "coalesce(profit, 0) AS profit",
+        )
+    )
+    first_changes = month_ends.groupBy("row_id").agg(*named(replaced_ym="min(booked_ym)"))
+    originals = attach(fact, materialize(first_changes), ["row_id"])
+    return (
+        month_ends.where("is_line")
+        .unionByName(originals, allowMissingColumns=True)
+        .selectExpr("*", "stack(2, booked_ym, 1, replaced_ym, -1) AS (month, sign)")
+        .where("month IS NOT NULL")
+        .groupBy(*named(booked_ym="month"), "order_ym")
+        .agg(
+            *named(
+                lines_added="count_if(sign = 1)",
+                lines_removed="count_if(sign = -1)",
+                revenue_change="sum(sign * sales)",
+                profit_change="sum(sign * profit)",
+            )
+        )
+    )

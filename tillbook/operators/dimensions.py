@@ -6,6 +6,9 @@ from tillbook.schema import DATE_PARTS
 
 PRODUCT_KEY = ("category", "sub_category", "product_name")
 CUSTOMER_KEY = ("customer_name", "segment", "region", "city")
+DATE_COLUMNS = ("order_date", *DATE_PARTS)
+
+DIMENSIONS = {"dim_product": PRODUCT_KEY, "dim_customer": CUSTOMER_KEY, "dim_date": DATE_COLUMNS}
 
 
 def dim_product(fact: DataFrame) -> DataFrame:
@@ -23,4 +26,4 @@ def dim_customer(fact: DataFrame) -> DataFrame:
 
 def dim_date(fact: DataFrame) -> DataFrame:
     """Every date that has orders, with its calendar columns."""
-    return fact.select("order_date", *DATE_PARTS).distinct()
+    return fact.select(*DATE_COLUMNS).distinct()

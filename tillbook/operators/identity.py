@@ -1,7 +1,6 @@
 """Which names are one customer. The name is the only identity that order lines carry."""
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import fingerprint, named
@@ -42,15 +41,11 @@ def resolve_customer_merges(fact: DataFrame, merges: DataFrame) -> DataFrame:
     return attach(resolved, accounts, ["final_name"])
 
 
-def normal_form(name: str) -> Column:
-    """A name in Unicode NFC and lower case, with single spaces and none at its ends."""
-
-    # Spark has no built-in Unicode normalisation.
-    @F.pandas_udf("string")
-    def composed_lower_case(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFC").str.lower()
-
-    return F.trim(F.regexp_replace(composed_lower_case(name), " +", " "))
+def normal_form(name: str) -> str:
+    """A non-null name in Unicode NFC and lower case, with single spaces and none at its ends."""
+    # Spark has no function for Unicode normalisation, but it ships with the ICU library.
+    composed = f"java_method('com.ibm.icu.text.Normalizer', 'compose', {name}, false)"
+    return f"trim(regexp_replace(lower({composed}), ' +', ' '))"
 
 
 def group_customer_spellings(fact: DataFrame) -> DataFrame:
@@ -63,7 +58,7 @@ def group_customer_spellings(fact: DataFrame) -> DataFrame:
         fact.where("trim(customer_name) <> ''")
         .groupBy("customer_name", "city")
         .agg(*named(lines="count(*)", revenue="sum(sales)"))
-        .withColumn("form", normal_form("customer_name"))
+        .select("*", *named(form=normal_form("customer_name")))
     )
     forms = materialize(
         by_city.select("form").distinct().withColumn("node", F.monotonically_increasing_id())

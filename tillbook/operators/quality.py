@@ -1,9 +1,12 @@
 """Checks on raw deliveries and on the lines that a load lets through."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import year_month
+from tillbook.functions.amounts import fraction
+from tillbook.functions.dates import hours_between, year_month
 from tillbook.functions.expressions import fingerprint, named
 from tillbook.functions.rules import (
     BAD_QUANTITY,
@@ -178,3 +181,61 @@ def reconcile_export(history: DataFrame, export: DataFrame) -> DataFrame:
             "row_id", f"{status} AS status", "warehouse_rows", "export_rows", "sales_difference"
         )
     )
+
+
+def feed_delay_report(feed: DataFrame) -> DataFrame:
+    """For each day of arrival: its messages, how late they came, and how many repeat a line."""
+    delay = hours_between("sent_at", "received_at")
+    counts = {
+        "messages": "count(*)",
+        "undated": "count_if(sent_at IS NULL)",
+        "clock_ahead": "count_if(delay_hours < 0)",
+        "over_an_hour": "count_if(delay_hours > 1)",
+        "over_a_day": "count_if(delay_hours > 24)",
+    }
+    first_arrival = f"min(received_on) OVER (PARTITION BY {', '.join(LINE_KEY)})"
+    return (
+        conform(feed)
+        .select("*", *named(received_on="date(received_at)", delay_hours=delay))
+        .groupBy("received_on", *fingerprint(LINE_COLUMNS))
+        .agg(*named(**counts, longest="max(delay_hours)"))
+        .selectExpr("*", f"received_on = {first_arrival} AS is_new")
+        .groupBy("received_on")
+        .agg(
+            *named(**{name: f"sum({name})" for name in counts}),
+            *named(repeats="sum(messages) - count_if(is_new)", longest_delay_hours="max(longest)"),
+        )
+    )
+
+
+def delivery_drift(usual: DataFrame, delivery: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Compare two sets of lines on the values of some text columns.
+
+    ``moved_share`` is the share of the delivery's lines that would have to change their value
+    for the distributions to agree, and ``unseen_share`` the share whose value is new.
+    """
+
+    def values(lines: DataFrame, is_new: bool) -> DataFrame:
+        stacked = lines.unpivot([], list(columns), "column_name", "value")
+        return stacked.withColumn("is_new", F.lit(is_new))
+
+    counts = materialize(
+        values(usual, False)
+        .unionByName(values(delivery, True))
+        .groupBy("column_name", "value")
+        .agg(*named(old="count_if(NOT is_new)", new="count_if(is_new)"))
+    )
+    totals = counts.groupBy("column_name").agg(*named(all_old="sum(old)", all_new="sum(new)"))
+    old_share, new_share = fraction("old", "all_old"), fraction("new", "all_new")
+    # There is one row of totals for each column.
+    return (
+        counts.join(F.broadcast(totals), "column_name")
+        .groupBy("column_name")
+        .agg(
+            *named(
+                moved_share=f"sum(abs({new_share} - {old_share})) / 2",
+                unseen_values="count_if(old = 0)",
+                unseen_share=fraction("sum(IF(old = 0, new, 0))", "sum(new)"),
+            )
+        )
+    )

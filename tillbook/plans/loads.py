@@ -11,7 +11,6 @@ from tillbook.plans.inputs import (
     raw_history,
     stored_history,
 )
-from tillbook.schema import DATE_PARTS
 from tillbook.sources.csv_records import well_formed
 from tillbook.sources.tables import read_source
 from tillbook.warehouse import exports, loading
@@ -86,4 +85,4 @@ def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that have orders, with their calendar columns."""
-    return dimensions.dim_date(history(spark, data_dir, "order_date", *DATE_PARTS))
+    return dimensions.dim_date(history(spark, data_dir, *dimensions.DATE_COLUMNS))

@@ -63,7 +63,7 @@ def store_fact_for_lookups(
     region: str = "Ostvale",
     category: str = "Devices",
 ) -> DataFrame:
-    """Arrange the fact table for lookups, then total a period, a region, a category and all three."""
+    """Store the fact for lookups, then total a period, a region, a category and all three."""
     fact = build_fact(raw_history(spark, data_dir))
     clustered = lookups.write_fact_clustered(fact, scratch_path(spark, "lookups"))
     matches = {
@@ -83,7 +83,8 @@ def measures_by(
     spark: SparkSession, data_dir: str, dims: tuple[str, ...] = ("order_year", "segment")
 ) -> DataFrame:
     """Revenue, profit and margin under any grouping; by default, by year and segment."""
-    return as_doubles(measures.measures_by(history(spark, data_dir, *dims, "sales", "profit"), dims))
+    fact = history(spark, data_dir, *dims, "sales", "profit")
+    return as_doubles(measures.measures_by(fact, dims))
 
 
 def measures_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +108,8 @@ def product_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_orders_for_bi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw one order in twenty, write their weighted lines as CSV, and list the orders."""
-    sample = exports.export_order_sample(raw_history(spark, data_dir), scratch_path(spark, "sample"))
-    return as_doubles(sample)
+    folder = scratch_path(spark, "sample")
+    return as_doubles(exports.export_order_sample(raw_history(spark, data_dir), folder))
 
 
 def synthesize_demo_sales(spark: SparkSession, data_dir: str) -> DataFrame:

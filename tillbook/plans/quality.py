@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.amounts import as_doubles
 from tillbook.operators import quality, sketches
+from tillbook.operators.cleaning import fact_columns
+from tillbook.operators.dimensions import CUSTOMER_KEY, PRODUCT_KEY
 from tillbook.plans.inputs import exported_records, history, raw_history
+from tillbook.schema import LINE_COLUMNS
 from tillbook.sources.csv_records import well_formed
 from tillbook.sources.tables import read_source
 
@@ -40,3 +43,16 @@ def reconcile_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row numbers that the CSV exports add to, lose from or change in the history."""
     export = well_formed(exported_records(spark, data_dir))
     return as_doubles(quality.reconcile_export(raw_history(spark, data_dir), export))
+
+
+def feed_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and how repetitive each day's till messages were, to set lateness limits by."""
+    return quality.feed_delay_report(read_source(spark, data_dir, "order_feed"))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed's mix of customers, places and products has moved from the history's."""
+    columns = ("ship_mode", *CUSTOMER_KEY, *PRODUCT_KEY)
+    feed = read_source(spark, data_dir, "order_feed").selectExpr(*LINE_COLUMNS)
+    usual = history(spark, data_dir, *columns)
+    return quality.delivery_drift(usual, fact_columns(feed, *columns), columns)

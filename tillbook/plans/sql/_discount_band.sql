@@ -1,3 +1,4 @@
+-- The upper edges and labels of the discount bands.
 CASE
     WHEN discount = 0 THEN 'No discount'
     WHEN discount <= 0.15::DOUBLE THEN 'Low (<=15%)'

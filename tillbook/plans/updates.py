@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.amounts import as_doubles
 from tillbook.functions.dates import date_literal
 from tillbook.functions.expressions import named
+from tillbook.operators import corrections
 from tillbook.operators.cleaning import keep_valid_lines
 from tillbook.operators.measures import LINE_TOTALS
 from tillbook.plans.inputs import exported_records, history, new_warehouse, raw_history
@@ -29,8 +30,9 @@ def append_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_source(spark, data_dir, "order_feed")
     for (month,) in sorted(feed.selectExpr("trunc(date(received_at), 'MM')").distinct().collect()):
         start = f"CAST({date_literal(month)} AS timestamp_ntz)"
-        delivery = feed.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH")
-        maintenance.append_new_lines(warehouse, delivery.selectExpr(*LINE_COLUMNS), f"{month:%Y-%m}")
+        arrived = f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH"
+        delivery = feed.where(arrived).selectExpr(*LINE_COLUMNS)
+        maintenance.append_new_lines(warehouse, delivery, f"{month:%Y-%m}")
     return as_doubles(warehouse.fact_table.read().selectExpr(*LINE_COLUMNS, "batch"))
 
 
@@ -66,10 +68,17 @@ def apply_shipment_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish monthly KPIs by region, then show how the corrections move each figure."""
     warehouse = new_warehouse(spark)
-    fact = materialize(history(spark, data_dir, *marts.MONTHLY_KPI_KEY, "row_id", "sales", "profit"))
+    fact = materialize(history(spark, data_dir, "row_id", "order_ym", "region", "sales", "profit"))
     marts.publish_monthly_kpis(warehouse, fact)
-    corrections = read_source(spark, data_dir, "line_corrections")
-    return as_doubles(marts.restate_monthly_kpis(warehouse, fact, corrections))
+    log = read_source(spark, data_dir, "line_corrections")
+    return as_doubles(marts.restate_monthly_kpis(warehouse, fact, log))
+
+
+def prior_period_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's corrections added to or took from each order month, for the books."""
+    fact = history(spark, data_dir, "row_id", "order_ym", "sales", "profit")
+    log = read_source(spark, data_dir, "line_corrections")
+    return as_doubles(corrections.prior_period_adjustments(fact, log))
 
 
 def upsert_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# In one process, a throughput collector and a heap of some gigabytes suit these jobs best.
+# For one process: a roomy heap, a throughput collector, and splits small enough for all cores.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.ui.showConsoleProgress": "false",
 }
 

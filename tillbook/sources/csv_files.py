@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import quoted
 from tillbook.schema import LINE_COLUMNS, LINE_TYPES
-from tillbook.sources.csv_records import NULL_TOKENS
+
+# How spreadsheets, databases and numeric libraries commonly spell a missing value.
+COMMON_NULL_TOKENS = (
+    *("", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None"),
+    *("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
 
 # A file with line breaks inside fields can't be split, so none is allowed to grow large.
 ROWS_PER_FILE = 1_000_000
@@ -38,7 +43,7 @@ def ingest_csv(
     spark: SparkSession,
     path: str,
     date_format: str = "yyyy-MM-dd",
-    null_tokens: Sequence[str] = NULL_TOKENS,
+    null_tokens: Sequence[str] = COMMON_NULL_TOKENS,
     multi_line: bool = False,
 ) -> DataFrame:
     """Read raw order lines, binding the 16 columns by name; extra columns follow as text.
@@ -63,7 +68,9 @@ def _read(
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     extra = [quoted(name) for name in text.columns if name not in LINE_TYPES]
-    return text.replace(list(null_tokens), None).select(
+    cells = {name: F.col(quoted(name)) for name in text.columns}
+    present = (F.when(~cell.isin(*null_tokens), cell).alias(name) for name, cell in cells.items())
+    return text.select(*present).select(
         *(_typed(name, date_format).alias(name) for name in LINE_COLUMNS), *extra
     )
 

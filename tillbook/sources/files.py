@@ -14,6 +14,10 @@ class Files:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str, pattern: str) -> list[str]:
         """List the names in a folder that match a glob pattern, in ascending order."""
         return [entry.getPath().getName() for entry in self._glob(folder, pattern)]

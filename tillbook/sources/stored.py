@@ -8,6 +8,7 @@ from its own rows. A table has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -133,6 +134,16 @@ class StoredTable:
         kept = [folder for folder in base.folders if _partition_of(folder) not in replaced]
         self._commit(base, _all_columns(base, rows), kept + written, None)
 
+    def compact(self) -> None:
+        """Rewrite what appends have left in several pieces, so that it is read from fewer files."""
+        folders = self.last_commit().folders
+        if self.partition_by:
+            pieces = Counter(map(_partition_of, folders))
+            if scattered := [partition for partition, count in pieces.items() if count > 1]:
+                self.replace_partitions(self.read(scattered))
+        elif len(folders) > 1:
+            self.replace(self.read())
+
     def superseded_folders(self) -> list[str]:
         """List the folders that the table no longer uses, for a retention job to expire.
 

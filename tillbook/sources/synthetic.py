@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.expressions import named
-from tillbook.operators.ranking import assign_row_ids
+from tillbook.operators.ranking import number_rows
 from tillbook.schema import LINE_COLUMNS, MONEY
 
 # The shape of the invented business. Each mapping to a single number gives relative weights.
@@ -69,9 +69,10 @@ def _any_of(options: str, purpose: str) -> str:
 
 
 def _weighted(weights: Mapping, purpose: str) -> str:
+    """One of the keys, drawn in proportion to its weight."""
     total = sum(weights.values())
-    edges = [edge / total for edge in accumulate(weights.values())][:-1]
-    passed = f"size(filter({_array(edges)}, edge -> edge <= {_uniform(purpose)}))"
+    edges = list(accumulate(weight / total for weight in weights.values()))[:-1]
+    passed = " + ".join(f"int({_uniform(purpose)} >= {edge}D)" for edge in edges)
     return f"{_array(list(weights))}[{passed}]"
 
 
@@ -85,16 +86,16 @@ def synthesize_sales(spark: SparkSession, n_orders: int = 4200, seed: int = 42)
     customers = max(1, n_orders // ORDERS_PER_CUSTOMER)
     orders = (
         spark.range(n_orders)
-        .selectExpr("id AS order_number", f"xxhash64({seed}, id) AS dice")
+        .selectExpr("id", f"xxhash64({seed}, id) AS dice")
         .selectExpr("*", f"date({_weighted(month_weights, 'month')}) AS month")
         .selectExpr(
-            "order_number",
+            "id",
             "dice",
             f"date_add(month, int({_below('day(last_day(month))', 'day')})) AS order_date",
             f"{_below(customers, 'customer')} AS customer_number",
         )
     )
-    return _invent_lines(orders)
+    return _invent_lines(orders, ["id"])
 
 
 def synthesize_like(fact: DataFrame, seed: int = 42) -> DataFrame:
@@ -103,23 +104,25 @@ def synthesize_like(fact: DataFrame, seed: int = 42) -> DataFrame:
     Each real order becomes one invented order on the same day. Customers become pseudonyms,
     which hide a name only while the seed is secret; all other values are invented.
     """
-    real_orders = (
+    orders = (
         fact.where("order_id IS NOT NULL AND order_date IS NOT NULL")
-        .groupBy("order_id")
-        .agg(*named(order_date="min(order_date)", customer_name="min(customer_name)"))
-    )
-    orders = assign_row_ids(real_orders, ["order_date", "order_id"]).selectExpr(
-        "row_id - 1 AS order_number",
-        f"xxhash64({seed}, row_id) AS dice",
-        "order_date",
-        f"shiftrightunsigned(xxhash64({seed}, customer_name), 1) AS customer_number",
+        .groupBy(*named(real_id="order_id"))
+        .agg(
+            *named(
+                dice=f"xxhash64({seed}, order_id)",
+                order_date="min(order_date)",
+                customer_number=f"min(shiftrightunsigned(xxhash64({seed}, customer_name), 1))",
+            )
+        )
     )
-    return _invent_lines(orders)
+    return _invent_lines(orders, ["order_date", "real_id"])
 
 
-def _invent_lines(orders: DataFrame) -> DataFrame:
+def _invent_lines(orders: DataFrame, booking_order: Sequence[str]) -> DataFrame:
+    """Number the orders while they are still narrow, then unfold each into its lines."""
+    sized = orders.select("*", *named(lines=_weighted(LINES_PER_ORDER, "lines")))
     order_draws = named(
-        order_id=f"'ORD-' || (order_number + {FIRST_ORDER_NUMBER})",
+        order_id=f"'ORD-' || (position + {FIRST_ORDER_NUMBER - 1})",
         customer_name="'Customer ' || conv(customer_number, 10, 36)",
         ship_mode=_weighted(SHIP_MODES, "mode"),
         segment=_weighted(SEGMENTS, "segment"),
@@ -131,7 +134,7 @@ def _invent_lines(orders: DataFrame) -> DataFrame:
         ship_date=f"date_add(order_date, {shipping_days})",
         city=_any_of(_lookup(CITIES, "region"), "city"),
         sub_category=_any_of(_lookup(SUB_CATEGORIES, "category"), "shelf"),
-        line_number=f"explode(sequence(1, {_weighted(LINES_PER_ORDER, 'lines')}))",
+        row_id="explode(sequence(running_total - lines + 1, running_total))",
     )
     normal = f"sqrt(-2 * ln(1 - {_uniform('radius')})) * cos(2 * pi() * {_uniform('angle')})"
     price = f"{_lookup(MEAN_PRICE, 'category')} * (1 + {PRICE_SPREAD} * {normal})"
@@ -149,12 +152,12 @@ def _invent_lines(orders: DataFrame) -> DataFrame:
         sales=f"CAST(round(price * quantity * (1 - discount), 2) AS {MONEY})",
         profit=f"CAST(round(price * quantity * (1 - discount - ({cost_share})), 2) AS {MONEY})",
     )
-    lines = (
-        orders.select("*", *order_draws)
+    return (
+        number_rows(sized, booking_order, accumulate="lines")
+        .select("*", *order_draws)
         .select("*", *dependent_draws)
-        .selectExpr("* EXCEPT (dice)", "xxhash64(dice, line_number) AS dice")
+        .selectExpr("* EXCEPT (dice)", "xxhash64(dice, row_id) AS dice")
         .select("*", *line_draws)
         .select("*", *amounts)
-        .selectExpr("order_number", "line_number", *LINE_COLUMNS[1:])
+        .selectExpr(*LINE_COLUMNS)
     )
-    return assign_row_ids(lines, ["order_number", "line_number"]).selectExpr(*LINE_COLUMNS)

@@ -92,6 +92,7 @@ def track_hourly_revenue(
     the sending time of its original, so a batch looks for repeats only on its own few days.
     """
     on_time = f"timestampadd(HOUR, {max_delay_hours}, sent_at) >= received_at"
+    hourly = warehouse.table("hourly_revenue")
     counted = warehouse.table("hourly_revenue_lines", ["sent_on"])
 
     def handle(messages: DataFrame, batch: Batch) -> None:
@@ -105,7 +106,7 @@ def track_hourly_revenue(
             *LINE_KEY, "sent_on", "hour_start", "region", "sales", "profit"
         )
         new_lines = materialize(counted.unseen(lines.distinct(), LINE_KEY))
-        _add_to_totals(warehouse.table("hourly_revenue"), new_lines, ["hour_start", "region"], batch)
+        _add_to_totals(hourly, new_lines, ["hour_start", "region"], batch)
         # This comes last, so that a repeated batch finds the same lines to be new.
         counted.append(new_lines.select(*LINE_KEY, "sent_on"))
 

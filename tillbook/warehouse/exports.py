@@ -156,7 +156,8 @@ def snapshot_headlines(spark: SparkSession, path: str) -> DataFrame:
 
 def export_order_sample(raw: DataFrame, path: str, one_in: int = 20) -> DataFrame:
     """Write the cleaned lines of a sample of orders as CSV, with weights; return the orders."""
-    sample = materialize(sample_orders(fact_columns(raw, "order_id", "order_date", "sales"), one_in))
+    fact = fact_columns(raw, "order_id", "order_date", "sales")
+    sample = materialize(sample_orders(fact, one_in))
     drawn_lines = attach(raw, sample.select("order_id", "weight"), ["order_id"])
     export_csv(build_fact(drawn_lines), path)
     return sample

@@ -9,11 +9,11 @@ import pyarrow as pa
 import pytest
 
 from tests.builders import frame, line, tuples
+from tillbook.distributed.cooccurrence import frequent_pairs
+from tillbook.distributed.graphs import connected_components, follow_pointers
+from tillbook.distributed.ranking import assign_row_ids, exact_percentiles, number_rows
 from tillbook.operators.baskets import frequent_product_bundles
-from tillbook.operators.cooccurrence import frequent_pairs
-from tillbook.operators.graphs import connected_components, follow_pointers
 from tillbook.operators.identity import group_customer_spellings
-from tillbook.operators.ranking import assign_row_ids, exact_percentiles, number_rows
 from tillbook.workspace import materialize
 
 

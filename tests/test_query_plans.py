@@ -6,8 +6,8 @@ from datetime import date
 import pytest
 
 from tests.builders import fact_of, line, tuples
+from tillbook.distributed.joins import attach
 from tillbook.operators import kpis
-from tillbook.operators.joins import attach
 from tillbook.plans import dashboard, loads, publishing
 from tillbook.plans.inputs import stored_history
 from tillbook.warehouse.lookups import look_up, write_fact_clustered
@@ -34,6 +34,13 @@ def test_a_kpi_shuffles_only_its_own_columns_and_the_fingerprint(spark, data_dir
     assert re.search(r"PushedFilters: .*GreaterThan\(sales,0", plan)
 
 
+@pytest.mark.parametrize("job", [dashboard.kpi_segment_mix, dashboard.region_revenue_index])
+def test_a_share_of_the_total_reuses_the_grouped_sums(spark, data_dir, plan_of, job):
+    result = job(spark, data_dir)
+    result.collect()
+    assert "ReusedExchange" in plan_of(result)
+
+
 def test_a_dimension_skips_de_duplication_and_unused_columns(spark, data_dir, plan_of):
     plan = plan_of(loads.dim_product(spark, data_dir))
     assert plan.count("hashpartitioning") == 1

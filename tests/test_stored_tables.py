@@ -25,9 +25,9 @@ def test_a_stopped_replace_leaves_the_previous_table(spark, warehouse, stop_befo
 
     table.replace(table.read().selectExpr("part", "n + 1 AS n"))
     assert tuples(table.read()) == [("a", 2)]
-    superseded = table.superseded_folders()
-    assert len(superseded) == 2
-    assert not any(Path(folder).name in table.read().inputFiles()[0] for folder in superseded)
+    superseded = [Path(path).name for path in table.superseded_paths()]
+    assert len(superseded) == 3 and superseded[-1] == "000000000001.json"
+    assert not any(name in table.read().inputFiles()[0] for name in superseded)
 
 
 def test_a_batch_is_taken_once_per_writer(spark, warehouse):

@@ -1,5 +1,6 @@
 """Streaming jobs across batches, restarts and stops between their commits."""
 
+from collections import Counter
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -7,9 +8,11 @@ import pytest
 
 from tests.builders import arrow_table, frame, line, tuples
 from tillbook.schema import SOURCE_SCHEMAS
+from tillbook.sources.files import Files
 from tillbook.streaming import alerts, corrections, fulfillment, leaderboard, loading, totals
 from tillbook.streaming.replay import replay
 from tillbook.streaming.runner import start_stream
+from tillbook.warehouse.layout import Warehouse
 
 
 class Inbox:
@@ -148,6 +151,41 @@ def test_an_older_upsert_does_not_revive_a_line(spark, warehouse, tmp_path, stop
     assert sorted(states) == [(1, "deleted", None), (2, "invalid", None), (3, "live", 100)]
 
 
+@pytest.mark.parametrize(
+    ("table", "track", "read"),
+    [
+        ("order_feed", totals.track_live_kpis, totals.live_kpis),
+        (
+            "line_corrections",
+            corrections.track_corrections,
+            lambda warehouse: corrections.corrected_lines(warehouse).read(),
+        ),
+    ],
+    ids=["live_kpis", "corrections"],
+)
+def test_state_survives_a_batch_that_is_repeated_after_its_table_was_written(
+    spark, warehouse, tmp_path, monkeypatch, table, track, read
+):
+    def change(row_id, day):
+        return line(row_id, change_id=day, changed_at=f"2026-01-0{day}", change_type="upsert")
+
+    def commit_and_stop(files, path, text):
+        create_text(files, path, text)
+        raise InterruptedError("stopped on purpose")
+
+    inbox, create_text = Inbox(spark, tmp_path, table), Files.create_text
+    inbox.deliver(change(1, 5))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(Files, "create_text", commit_and_stop)
+        track(inbox.stream, warehouse).awaitTermination()
+    inbox.deliver(change(1, 4), change(2, 4))
+    track(inbox.stream, warehouse).awaitTermination()
+
+    undisturbed = Warehouse(spark, str(tmp_path / "undisturbed"))
+    track(inbox.stream, undisturbed).awaitTermination()
+    assert Counter(tuples(read(warehouse))) == Counter(tuples(read(undisturbed)))
+
+
 def test_a_late_line_can_make_a_shipped_order_overdue(
     spark, feed, warehouse, tmp_path, stop_before_commit
 ):

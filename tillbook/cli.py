@@ -100,10 +100,11 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files that appends left in the fact table; list folders safe to expire."""
-    table = Warehouse(spark, args.warehouse).fact_table
-    table.compact()
-    print("\n".join(table.superseded_folders()))
+    """Merge the small files that appends have left, and list the paths that are safe to expire."""
+    for table in Warehouse(spark, args.warehouse).tables():
+        table.compact()
+        for path in table.superseded_paths():
+            print(path)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:

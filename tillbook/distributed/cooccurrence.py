@@ -7,8 +7,8 @@ of their pairs too rare without forming them. No basket is cut short or left out
 
 from pyspark.sql import DataFrame
 
+from tillbook.distributed.joins import attach
 from tillbook.functions.expressions import named
-from tillbook.operators.joins import attach
 from tillbook.workspace import materialize
 
 # The most products that are gathered in one row and paired up there.

@@ -4,8 +4,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from tillbook.distributed.joins import attach
 from tillbook.functions.expressions import named
-from tillbook.operators.joins import attach
 from tillbook.workspace import materialize
 
 # Each pass multiplies the distance that a pointer spans by one more than this.

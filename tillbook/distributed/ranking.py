@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.distributed.joins import attach
 from tillbook.functions.expressions import named, quoted
-from tillbook.operators.joins import attach
 from tillbook.workspace import materialize
 
 

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillbook.distributed.joins import attach
 from tillbook.functions.amounts import fraction
 from tillbook.functions.expressions import named
 from tillbook.functions.rules import LIST_UNIT_PRICE, PLAUSIBLE_DISCOUNT
 from tillbook.models.costs import CostModel
-from tillbook.operators.joins import attach
 from tillbook.workspace import materialize
 
 DISCOUNT_LEVELS = (0.0, 0.05, 0.10, 0.15, 0.20, 0.25, 0.30, 0.40, 0.50)

@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.distributed.joins import attach
 from tillbook.functions.dates import date_literal, month_number, year_month
 from tillbook.functions.expressions import named
-from tillbook.operators.joins import attach
 from tillbook.operators.trends import monthly_revenue
 from tillbook.workspace import materialize
 

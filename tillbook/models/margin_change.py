@@ -7,9 +7,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillbook.distributed.joins import attach
 from tillbook.functions.expressions import named
 from tillbook.operators.cleaning import add_discount_band
-from tillbook.operators.joins import attach
 from tillbook.workspace import materialize
 
 DIMENSIONS = ("region", "city", "segment", "product_name", "discount_band")

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.distributed.joins import attach
+from tillbook.distributed.ranking import number_rows
 from tillbook.functions.dates import date_literal
 from tillbook.functions.expressions import named
 from tillbook.operators.baskets import Baskets
-from tillbook.operators.joins import attach
-from tillbook.operators.ranking import number_rows
 from tillbook.workspace import materialize
 
 # What it takes for "buyers of this also take that" to count as a rule rather than as chance.

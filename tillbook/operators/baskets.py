@@ -8,10 +8,10 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.distributed.cooccurrence import frequent_pairs
+from tillbook.distributed.graphs import connected_components
+from tillbook.distributed.joins import attach
 from tillbook.functions.expressions import named
-from tillbook.operators.cooccurrence import frequent_pairs
-from tillbook.operators.graphs import connected_components
-from tillbook.operators.joins import attach
 from tillbook.workspace import materialize
 
 # Up to this many frequent sets, some tens of megabytes, are broadcast; more are shuffled.

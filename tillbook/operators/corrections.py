@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillbook.distributed.joins import attach
 from tillbook.functions.dates import year_month
 from tillbook.functions.expressions import named
 from tillbook.functions.rules import VALID_LINE
 from tillbook.operators.cleaning import conform, keep_valid_lines
-from tillbook.operators.joins import attach
 from tillbook.schema import LINE_COLUMNS
 from tillbook.workspace import materialize
 

@@ -9,10 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.distributed.ranking import number_rows
 from tillbook.functions.amounts import fraction
 from tillbook.functions.dates import date_literal, year_month
 from tillbook.functions.expressions import named
-from tillbook.operators.ranking import number_rows
 from tillbook.operators.trends import calendar_of, fill_calendar, monthly_revenue
 from tillbook.workspace import materialize
 

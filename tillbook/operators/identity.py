@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.distributed.graphs import connected_components, follow_pointers
+from tillbook.distributed.joins import attach
 from tillbook.functions.expressions import fingerprint, named
-from tillbook.operators.graphs import connected_components, follow_pointers
-from tillbook.operators.joins import attach
 from tillbook.schema import LINE_KEY
 from tillbook.workspace import materialize
 

@@ -78,7 +78,7 @@ def segment_mix(fact: DataFrame) -> DataFrame:
         pct_of_revenue=ratio("100 * sales", "all_sales", 1),
     )
     return (
-        segments.selectExpr("*", "sum(sales) OVER () AS all_sales")
+        segments.withColumn("all_sales", segments.selectExpr("sum(sales)").scalar())
         .select("segment", *shares)
         .orderBy(F.desc("revenue"), "segment")
     )
@@ -130,7 +130,7 @@ def region_revenue_index(fact: DataFrame) -> DataFrame:
     regions = fact.groupBy("region").agg(*named(sales="round(sum(sales), 2)"))
     index = named(revenue="double(sales)", pct_of_max=f"int({ratio('100 * sales', 'best', 0)})")
     return (
-        regions.selectExpr("*", "max(sales) OVER () AS best")
+        regions.withColumn("best", regions.selectExpr("max(sales)").scalar())
         .select("region", *index)
         .orderBy(F.desc("revenue"), "region")
     )

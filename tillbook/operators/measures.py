@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.distributed.joins import attach
 from tillbook.functions.amounts import fraction
 from tillbook.functions.expressions import named
 from tillbook.operators.dimensions import PRODUCT_KEY
-from tillbook.operators.joins import attach
 from tillbook.workspace import materialize
 
 MEASURES = {

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from tillbook.distributed.ranking import exact_percentiles, number_rows
 from tillbook.functions.dates import year_month
 from tillbook.functions.expressions import named
-from tillbook.operators.ranking import exact_percentiles, number_rows
 
 # What all lines of one order should agree on.
 ORDER_ATTRIBUTES = ("order_date", "ship_mode", "customer_name", "segment", "region", "city")

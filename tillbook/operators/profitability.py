@@ -6,11 +6,12 @@ from tillbook.functions.amounts import fraction
 from tillbook.functions.expressions import named
 from tillbook.functions.rules import PLAUSIBLE_DISCOUNT
 from tillbook.operators.cleaning import add_discount_band
+from tillbook.workspace import materialize
 
 
 def loss_drivers(fact: DataFrame) -> DataFrame:
     """The rate, amount and share of losses by sub-category and discount band."""
-    return (
+    groups = materialize(
         add_discount_band(fact)
         .groupBy("category", "sub_category", "discount_band")
         .agg(
@@ -21,7 +22,9 @@ def loss_drivers(fact: DataFrame) -> DataFrame:
                 loss_amount="sum(greatest(-profit, 0))",
             )
         )
-        .select("*", *named(share_of_losses=fraction("loss_amount", "sum(loss_amount) OVER ()")))
+    )
+    return groups.withColumn("all_losses", groups.selectExpr("sum(loss_amount)").scalar()).select(
+        *groups.columns, *named(share_of_losses=fraction("loss_amount", "all_losses"))
     )
 
 

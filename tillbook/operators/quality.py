@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.distributed.joins import attach
+from tillbook.distributed.ranking import exact_percentiles
 from tillbook.functions.amounts import fraction
 from tillbook.functions.dates import hours_between, year_month
 from tillbook.functions.expressions import fingerprint, named
@@ -21,8 +23,6 @@ from tillbook.operators.cleaning import (
     fill_missing_measures,
     keep_valid_lines,
 )
-from tillbook.operators.joins import attach
-from tillbook.operators.ranking import exact_percentiles
 from tillbook.schema import LINE_COLUMNS, LINE_KEY
 from tillbook.sources.csv_records import RECORD_COLUMNS
 from tillbook.workspace import materialize

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.distributed import ranking
 from tillbook.functions.amounts import as_doubles
-from tillbook.operators import cleaning, dimensions, orders, quality, ranking
+from tillbook.operators import cleaning, dimensions, orders, quality
 from tillbook.plans.inputs import (
     exported_records,
     history,

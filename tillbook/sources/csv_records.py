@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import attach
+from tillbook.distributed.joins import attach
 from tillbook.schema import LINE_TYPES, MONEY
 from tillbook.workspace import materialize
 

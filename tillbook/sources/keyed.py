@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import attach
+from tillbook.distributed.joins import attach
 from tillbook.sources.stored import Batch, StoredTable
 
 

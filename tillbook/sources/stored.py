@@ -38,6 +38,7 @@ class Commit:
 
     number: int = 0
     columns: list[dict] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
 
@@ -144,14 +145,15 @@ class StoredTable:
         elif len(folders) > 1:
             self.replace(self.read())
 
-    def superseded_folders(self) -> list[str]:
-        """List the folders that the table no longer uses, for a retention job to expire.
+    def superseded_paths(self) -> list[str]:
+        """List the folders and commit files that are no longer used, for a retention job.
 
         Call it while no job writes to the table: an uncommitted write is listed too.
         """
         live = {folder.partition("/")[0] for folder in self.last_commit().folders}
-        writes = self._files.names(self.path, "write=*")
-        return [f"{self.path}/{name}" for name in writes if name not in live]
+        writes = [name for name in self._files.names(self.path, "write=*") if name not in live]
+        commits = self._files.names(f"{self.path}/_commits", "*.json")[:-1]
+        return [f"{self.path}/{name}" for name in writes + [f"_commits/{c}" for c in commits]]
 
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"write=w{uuid.uuid4().hex}"
@@ -170,7 +172,7 @@ class StoredTable:
         self, base: Commit, columns: list[dict], folders: list[str], batch: Batch | None
     ) -> None:
         last_batches = base.last_batches | ({batch.writer: batch.number} if batch else {})
-        commit = Commit(base.number + 1, columns, folders, last_batches)
+        commit = Commit(base.number + 1, columns, list(self.partition_by), folders, last_batches)
         path = f"{self.path}/_commits/{commit.number:012d}.json"
         self._files.create_text(path, json.dumps(asdict(commit)))
 

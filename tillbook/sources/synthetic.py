@@ -10,8 +10,8 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.distributed.ranking import number_rows
 from tillbook.functions.expressions import named
-from tillbook.operators.ranking import number_rows
 from tillbook.schema import LINE_COLUMNS, MONEY
 
 # The shape of the invented business. Each mapping to a single number gives relative weights.

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.distributed.joins import attach
 from tillbook.functions.expressions import named
-from tillbook.operators.joins import attach
 from tillbook.sources.files import Files
 from tillbook.workspace import materialize
 

@@ -5,9 +5,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.distributed.joins import attach
 from tillbook.functions.expressions import fingerprint, named
 from tillbook.operators.cleaning import conform, keep_valid_lines
-from tillbook.operators.joins import attach
 from tillbook.schema import LINE_COLUMNS, LINE_KEY
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.stored import Batch

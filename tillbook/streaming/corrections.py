@@ -41,4 +41,4 @@ def track_corrections(
         )
     )
     upsert = corrected_lines(warehouse).upsert
-    return start_stream(states, warehouse, "corrected_lines", upsert, interval, "update")
+    return start_stream(states, warehouse, "corrected_lines", upsert, interval, stateful=True)

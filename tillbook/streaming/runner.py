@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.session import runs_locally
 from tillbook.sources.stored import Batch
 from tillbook.warehouse.layout import Warehouse
+from tillbook.workspace import materialize
 
 # State lives on disk rather than in the heap, and each batch checkpoints only what it changed.
 STATE_SETTINGS = {
@@ -41,19 +42,25 @@ def start_stream(
     name: str,
     handle: Callable[[DataFrame, Batch], None],
     interval: str | None = None,
-    output_mode: str = "append",
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Call ``handle`` for each micro-batch, checkpointing under ``name`` in the warehouse.
 
     After a stop Spark repeats the unfinished batch with the same rows and number, so each write
-    in ``handle`` must either be idempotent or pass the batch on to its table.
+    in ``handle`` must either be idempotent or pass the batch on to its table. A ``stateful``
+    stream hands over the rows that each batch updated.
     """
+
+    def on_batch(rows: DataFrame, number: int) -> None:
+        # State advances only when the rows are computed, even if a table then skips the batch.
+        handle(materialize(rows) if stateful else rows, Batch(name, number))
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _stream_defaults(stream.sparkSession):
         return (
-            stream.writeStream.outputMode(output_mode)
+            stream.writeStream.outputMode("update" if stateful else "append")
             .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
             .trigger(**trigger)
-            .foreachBatch(lambda rows, number: handle(rows, Batch(name, number)))
+            .foreachBatch(on_batch)
             .start()
         )

@@ -61,16 +61,13 @@ def track_live_kpis(
     lines = enrich(keep_valid_lines(conform(feed)).select("*", *fingerprint(LINE_COLUMNS)))
     new_lines = first_sightings(lines.select(*LINE_KEY, *BREAKDOWNS.values(), "sales", "profit"))
     labels = ", ".join(f"'{name}', {column}" for name, column in BREAKDOWNS.items())
-    labelled = new_lines.selectExpr(
-        f"stack({len(BREAKDOWNS) + 1}, 'total', string(NULL), {labels}) AS (breakdown, label)",
-        "sales",
-        "profit",
-    )
+    each_breakdown = f"stack({len(BREAKDOWNS) + 1}, 'total', string(NULL), {labels})"
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        _add_to_totals(warehouse.table("live_kpis"), rows, ["breakdown", "label"], batch)
+        labelled = rows.selectExpr(f"{each_breakdown} AS (breakdown, label)", "sales", "profit")
+        _add_to_totals(warehouse.table("live_kpis"), labelled, ["breakdown", "label"], batch)
 
-    return start_stream(labelled, warehouse, "live_kpis", handle, interval, "update")
+    return start_stream(new_lines, warehouse, "live_kpis", handle, interval, stateful=True)
 
 
 def live_kpis(warehouse: Warehouse) -> DataFrame:

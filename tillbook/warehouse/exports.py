@@ -11,10 +11,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.distributed.joins import attach
 from tillbook.functions.expressions import named
 from tillbook.operators import kpis
 from tillbook.operators.cleaning import build_fact, fact_columns
-from tillbook.operators.joins import attach
 from tillbook.operators.orders import sample_orders
 from tillbook.sources.csv_files import export_csv
 from tillbook.sources.files import Files

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import add_line_key, distinct_valid_lines, enrich
 from tillbook.schema import LINE_KEY
+from tillbook.sources.files import Files
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.stored import StoredTable
 from tillbook.warehouse.catalog import register_views
@@ -32,6 +33,16 @@ class Warehouse:
         """A table that is upserted by key."""
         return KeyedTable(self.spark, f"{self.root}/{name}", keys)
 
+    def tables(self) -> list[StoredTable]:
+        """Every table that has been written, partitioned as it is stored."""
+        names = Files(self.spark, self.root).names(self.root, "*")
+        commits = {name: self.table(name).last_commit() for name in names}
+        return [
+            self.table(name, commit.partition_by)
+            for name, commit in commits.items()
+            if commit.number > 0
+        ]
+
     @property
     def fact_table(self) -> StoredTable:
         """The fact table with its bookkeeping columns, one partition per order month."""

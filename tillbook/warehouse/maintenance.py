@@ -6,10 +6,10 @@ Each job changes the table in a single commit, and leaves the same lines when it
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.distributed.joins import attach
 from tillbook.functions.expressions import fingerprint, named
 from tillbook.operators.cleaning import add_fulfillment_days, enrich
 from tillbook.operators.corrections import CHANGE_ORDER, latest_changes, upserted_lines
-from tillbook.operators.joins import attach
 from tillbook.schema import LINE_COLUMNS, LINE_KEY
 from tillbook.warehouse.layout import Warehouse, storable_lines, with_bookkeeping
 from tillbook.workspace import materialize

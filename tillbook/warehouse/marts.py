@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.distributed.joins import attach
+from tillbook.distributed.ranking import number_rows
 from tillbook.functions.expressions import named
 from tillbook.operators.cleaning import enrich
 from tillbook.operators.corrections import latest_changes, upserted_lines
 from tillbook.operators.dimensions import CUSTOMER_KEY
-from tillbook.operators.joins import attach
-from tillbook.operators.ranking import number_rows
 from tillbook.warehouse.layout import Warehouse
 from tillbook.workspace import materialize
 

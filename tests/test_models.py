@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 
 from tests.builders import fact_of, frame, line, tuples
 from tests.comparison import lines_of
+from tillbook.models.clusters import cluster_customers
 from tillbook.models.costs import CostModel, estimate_profit
 from tillbook.models.discounts import fit_discount_margin, recommend_discount_levels
 from tillbook.models.forecast import forecast_monthly_revenue
@@ -137,6 +138,12 @@ def test_clusters_explain_most_of_the_spread(spark, data_dir, lines):
     assert (residuals**2).sum().sum() <= 0.45 * (points**2).sum().sum()
 
 
+@pytest.mark.parametrize("kinds", [1, 2, 3])
+def test_there_are_no_more_clusters_than_kinds_of_customer(spark, kinds):
+    rows = [line(n, customer_name=str(n), quantity=1 + n % kinds) for n in range(12)]
+    assert len(set(tuples(cluster_customers(frame(spark, rows)), "cluster_id"))) == kinds
+
+
 def test_forecast_beats_last_years_monthly_mean(spark, data_root):
     larger = str(data_root / "sf0.1")
     found = predictions.forecast_monthly_revenue(spark, larger).toPandas()

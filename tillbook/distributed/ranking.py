@@ -14,15 +14,24 @@ from tillbook.functions.expressions import named, quoted
 from tillbook.workspace import materialize
 
 
+def partition_in_order(
+    rows: DataFrame, order: Sequence[str | Column], partitions: int | None = None
+) -> DataFrame:
+    """Cut the rows into ranges of about equal size, even where very many of them are equal.
+
+    Ties are split by the partition that a row came from, which is the same when a task is retried.
+    """
+    count = [partitions] if partitions else []
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartitionByRange(*count, *order, "_origin").drop("_origin")
+
+
 def _cut_into_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Sort the rows and give each its ``_range`` and a ``_serial``, consecutive in the range."""
-    # Ordering last by the partition of origin lets even a run of equal rows span several ranges.
     return materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        partition_in_order(rows, order)
         .sortWithinPartitions(*order)
         .select("*", *named(_range="spark_partition_id()", _serial="monotonically_increasing_id()"))
-        .drop("_origin")
     )
 
 

@@ -33,15 +33,14 @@ def customer_profiles(fact: DataFrame) -> DataFrame:
 def cluster_customers(fact: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Add a ``cluster_id`` to each customer's profile, by k-means on standardised traits."""
     profiles = materialize(customer_profiles(fact))
-    customers, *scales = profiles.selectExpr(
-        "count(*)", *(f"struct(avg({trait}), stddev_pop({trait}))" for trait in _TRAITS)
-    ).first()
-    if customers == 0:
-        return profiles.withColumn("cluster_id", F.lit(0))
+    scales = profiles.selectExpr(*(f"struct(avg({t}), stddev_pop({t}))" for t in _TRAITS)).first()
     standardised = ", ".join(
-        f"({trait} - {mean}D) / {spread}D" if spread > _LEAST_SPREAD else "0D"
+        f"({trait} - {mean}D) / {spread}D"
         for trait, (mean, spread) in zip(_TRAITS, scales)
+        if (spread or 0) > _LEAST_SPREAD
     )
+    if not standardised:
+        return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.expr(f"array({standardised})")))
     model = KMeans(k=k, seed=seed, maxIter=30, tol=0.01, predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")

@@ -82,21 +82,16 @@ def dropped_records(records: DataFrame) -> DataFrame:
             *fingerprint(RECORD_COLUMNS),
         )
     )
-    originals = materialize(
+    originals = (
         keyed.where("NOT malformed")
         .groupBy(*LINE_KEY)
-        .agg(*named(copies="count(*)", original="min(struct(file_name, line_no))"))
-        .where("copies > 1")
+        .agg(*named(earliest="min(struct(file_name, line_no))"))
+        .selectExpr("earliest.*", "true AS is_original")
     )
-    reason = """
-        CASE
-            WHEN malformed THEN 'malformed'
-            WHEN original <> struct(file_name, line_no) THEN 'duplicate'
-            ELSE rejection
-        END
-    """
+    reason = "IF(malformed, 'malformed', IF(is_original, rejection, 'duplicate'))"
+    # Joining by place and not by content keeps the copies of one record spread out.
     return (
-        attach(keyed, originals, LINE_KEY, "left")
+        keyed.join(originals, ["file_name", "line_no"], "left")
         .select("file_name", "line_no", "line_text", *named(reason=reason))
         .where("reason IS NOT NULL")
     )

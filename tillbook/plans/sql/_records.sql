@@ -45,12 +45,14 @@ texts AS (
 judged AS (
     SELECT *, complete
         AND list_bool_and([
-            v IS NULL OR (regexp_full_match(v, '-?\d+(\.0+)?') AND try_cast(v AS BIGINT) IS NOT NULL)
+            v IS NULL
+            OR (regexp_full_match(v, '-?\d+(\.0+)?') AND try_cast(v AS BIGINT) IS NOT NULL)
             FOR v IN [row_id, quantity]
         ])
         AND list_bool_and([
             v IS NULL
-            OR (regexp_full_match(v, '\d{4}-\d\d-\d\d') AND v >= '0001' AND try_cast(v AS DATE) IS NOT NULL)
+            OR (regexp_full_match(v, '\d{4}-\d\d-\d\d') AND v >= '0001'
+                AND try_cast(v AS DATE) IS NOT NULL)
             FOR v IN [order_date, ship_date]
         ])
         AND list_bool_and([

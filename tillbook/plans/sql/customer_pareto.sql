@@ -1,9 +1,14 @@
 WITH $lines,
 customers AS (
-    SELECT customer_name, sum(sales) AS amount FROM lines WHERE customer_name IS NOT NULL GROUP BY ALL
+    SELECT customer_name, sum(sales) AS amount
+    FROM lines
+    WHERE customer_name IS NOT NULL
+    GROUP BY ALL
 ),
 ranked AS (
-    SELECT *, row_number() OVER best AS position, sum(amount) OVER best AS so_far, sum(amount) OVER () AS whole
+    SELECT
+        *, row_number() OVER best AS position, sum(amount) OVER best AS so_far,
+        sum(amount) OVER () AS whole
     FROM customers
     WINDOW best AS (ORDER BY amount DESC, customer_name)
 )

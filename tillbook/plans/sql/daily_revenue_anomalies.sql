@@ -13,8 +13,11 @@ compared AS (
         d.region, d.day AS order_date, d.revenue,
         avg(p.revenue) AS baseline, stddev_samp(p.revenue) AS spread
     FROM daily d
-    JOIN daily p ON p.region IS NOT DISTINCT FROM d.region AND p.day BETWEEN d.day - 28 AND d.day - 1
+    JOIN daily p ON p.region IS NOT DISTINCT FROM d.region AND p.day BETWEEN d.day - 28
+        AND d.day - 1
     GROUP BY ALL
     HAVING count(*) = 28
 )
-SELECT *, (revenue - baseline) / spread AS z_score FROM compared WHERE spread > 0 AND abs(z_score) > 3
+SELECT *, (revenue - baseline) / spread AS z_score
+FROM compared
+WHERE spread > 0 AND abs(z_score) > 3

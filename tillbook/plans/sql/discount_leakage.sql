@@ -1,5 +1,7 @@
 WITH $lines,
-listed AS (SELECT *, sales / (1 - discount) AS amount FROM lines WHERE discount >= 0 AND discount < 1)
+listed AS (
+    SELECT *, sales / (1 - discount) AS amount FROM lines WHERE discount >= 0 AND discount < 1
+)
 SELECT
     region, segment, category,
     sum(sales)::DOUBLE AS revenue,

@@ -5,5 +5,6 @@ SELECT
     position::INT AS position,
     field,
     CASE WHEN json_type(record, field) = 'VARCHAR' THEN record ->> field END AS text_value,
-    CASE WHEN json_type(record, field) <> 'VARCHAR' THEN (record ->> field)::DOUBLE END AS number_value
+    CASE WHEN json_type(record, field) <> 'VARCHAR' THEN (record ->> field)::DOUBLE END
+        AS number_value
 FROM cells

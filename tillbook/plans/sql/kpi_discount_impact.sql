@@ -5,7 +5,8 @@ banded AS (
 )
 SELECT
     discount_band,
-    sign(sum(points)) * ((2 * abs(sum(points)) + count(*)) // (2 * count(*))) / 100 AS avg_margin_pct,
+    sign(sum(points)) * ((2 * abs(sum(points)) + count(*)) // (2 * count(*))) / 100
+        AS avg_margin_pct,
     round(sum(sales), 2)::DOUBLE AS revenue,
     count(*) AS line_items
 FROM banded

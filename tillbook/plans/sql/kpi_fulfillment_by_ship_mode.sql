@@ -1,6 +1,7 @@
 WITH $lines,
 modes AS (
-    SELECT ship_mode, sum(fulfillment_days) AS days, count(fulfillment_days) AS n, count(*) AS orders
+    SELECT
+        ship_mode, sum(fulfillment_days) AS days, count(fulfillment_days) AS n, count(*) AS orders
     FROM lines
     GROUP BY ALL
 )

@@ -6,9 +6,12 @@ active AS (
     GROUP BY ALL
 ),
 months AS (
-    SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM active
+    SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
+    FROM active
+),
+carried AS (
+    SELECT customer_name, (month + INTERVAL 1 MONTH)::DATE AS month, true AS was_active FROM active
 ),
-carried AS (SELECT customer_name, (month + INTERVAL 1 MONTH)::DATE AS month, true AS was_active FROM active),
 states AS (
     SELECT *, month = min(month) OVER (PARTITION BY customer_name) AS is_new
     FROM active FULL JOIN carried USING (customer_name, month)

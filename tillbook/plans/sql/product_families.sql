@@ -9,4 +9,6 @@ reachable AS (
     UNION
     SELECT product_name, y FROM reachable JOIN links ON x = relative
 )
-SELECT product_name, min(relative) AS family_name, count(*) AS family_size FROM reachable GROUP BY ALL
+SELECT product_name, min(relative) AS family_name, count(*) AS family_size
+FROM reachable
+GROUP BY ALL

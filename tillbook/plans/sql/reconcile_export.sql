@@ -1,6 +1,8 @@
 WITH $lines, $records,
 fresh AS (
-    SELECT DISTINCT * EXCLUDE (memo) FROM csv_kept WHERE row_id IS NOT NULL AND order_date IS NOT NULL
+    SELECT DISTINCT * EXCLUDE (memo)
+    FROM csv_kept
+    WHERE row_id IS NOT NULL AND order_date IS NOT NULL
 ),
 stored AS (
     SELECT * FROM kept
@@ -13,11 +15,18 @@ differing AS (
 )
 SELECT
     row_id,
-    CASE WHEN w.n IS NULL THEN 'only_export' WHEN e.n IS NULL THEN 'only_warehouse' ELSE 'changed' END
-        AS status,
+    CASE
+        WHEN w.n IS NULL THEN 'only_export'
+        WHEN e.n IS NULL THEN 'only_warehouse'
+        ELSE 'changed'
+    END AS status,
     coalesce(w.n, 0) AS warehouse_rows,
     coalesce(e.n, 0) AS export_rows,
     (coalesce(e.sales, 0) - coalesce(w.sales, 0))::DOUBLE AS sales_difference
 FROM differing
-LEFT JOIN (SELECT row_id, count(*) AS n, sum(sales) AS sales FROM stored GROUP BY ALL) w USING (row_id)
-LEFT JOIN (SELECT row_id, count(*) AS n, sum(sales) AS sales FROM fresh GROUP BY ALL) e USING (row_id)
+LEFT JOIN (
+    SELECT row_id, count(*) AS n, sum(sales) AS sales FROM stored GROUP BY ALL
+) w USING (row_id)
+LEFT JOIN (
+    SELECT row_id, count(*) AS n, sum(sales) AS sales FROM fresh GROUP BY ALL
+) e USING (row_id)

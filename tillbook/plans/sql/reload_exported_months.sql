@@ -1,6 +1,7 @@
 WITH $lines, $records,
 exported AS (
-    SELECT $enriched FROM (SELECT DISTINCT * EXCLUDE (memo) FROM csv_kept WHERE order_date IS NOT NULL)
+    SELECT $enriched
+    FROM (SELECT DISTINCT * EXCLUDE (memo) FROM csv_kept WHERE order_date IS NOT NULL)
 ),
 stored AS (
     SELECT *, true AS reloaded FROM exported

@@ -6,7 +6,10 @@ notes AS (
     QUALIFY row_number() OVER (PARTITION BY old_name ORDER BY merged_on DESC, merge_id DESC) = 1
 ),
 customers AS (
-    SELECT customer_name, sum(sales) AS amount FROM lines WHERE customer_name IS NOT NULL GROUP BY ALL
+    SELECT customer_name, sum(sales) AS amount
+    FROM lines
+    WHERE customer_name IS NOT NULL
+    GROUP BY ALL
 ),
 walks AS (
     SELECT customer_name, customer_name AS reached, [customer_name] AS path FROM customers

@@ -5,7 +5,9 @@ visits AS (
     WHERE customer_name IS NOT NULL AND order_date IS NOT NULL
 ),
 days AS (SELECT generate_series(min(order_date), max(order_date), INTERVAL 1 DAY) FROM visits),
-grid AS (SELECT region, unnest((FROM days))::DATE AS as_of_date FROM (SELECT DISTINCT region FROM visits))
+grid AS (
+    SELECT region, unnest((FROM days))::DATE AS as_of_date FROM (SELECT DISTINCT region FROM visits)
+)
 SELECT
     g.region, as_of_date,
     count(DISTINCT customer_name) FILTER (order_date > as_of_date - 30) AS customers_30d,

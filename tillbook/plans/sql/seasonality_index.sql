@@ -1,5 +1,7 @@
 WITH $lines, $calendar,
-months AS (SELECT month(day)::INT AS order_month, count(*)::INT AS calendar_days FROM calendar GROUP BY ALL),
+months AS (
+    SELECT month(day)::INT AS order_month, count(*)::INT AS calendar_days FROM calendar GROUP BY ALL
+),
 grid AS (
     SELECT *, unnest((SELECT list(months) FROM months), recursive := true)
     FROM (SELECT category, sum(sales) AS whole FROM lines WHERE order_date IS NOT NULL GROUP BY ALL)

@@ -7,7 +7,8 @@ flagged AS (
         category = 'Devices' AS in_category
     FROM lines
 )
-SELECT lookup, count(sales) AS line_items, sum(sales)::DOUBLE AS revenue, sum(profit)::DOUBLE AS profit
+SELECT
+    lookup, count(sales) AS line_items, sum(sales)::DOUBLE AS revenue, sum(profit)::DOUBLE AS profit
 FROM (VALUES ('date'), ('region'), ('category'), ('combined')) AS lookups (lookup)
 LEFT JOIN flagged ON CASE lookup
     WHEN 'date' THEN in_period

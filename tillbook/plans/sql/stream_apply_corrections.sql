@@ -8,7 +8,10 @@ live AS (
 )
 SELECT
     row_id, change_id, changed_at,
-    CASE WHEN change_type = 'delete' THEN 'deleted' WHEN live.sales IS NULL THEN 'invalid' ELSE 'live' END
-        AS status,
+    CASE
+        WHEN change_type = 'delete' THEN 'deleted'
+        WHEN live.sales IS NULL THEN 'invalid'
+        ELSE 'live'
+    END AS status,
     live.* EXCLUDE (row_id)
 FROM winners LEFT JOIN live USING (row_id)

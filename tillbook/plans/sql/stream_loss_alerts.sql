@@ -5,7 +5,8 @@ losses AS (
     WHERE profit < 0 AND sent_at IS NOT NULL AND product_name IS NOT NULL
 ),
 running AS (
-    SELECT product_name, sent_at, -sum(profit) OVER so_far AS loss, count(*) OVER so_far AS line_count
+    SELECT
+        product_name, sent_at, -sum(profit) OVER so_far AS loss, count(*) OVER so_far AS line_count
     FROM losses
     WINDOW so_far AS (PARTITION BY product_name, sent_at::DATE ORDER BY sent_at)
 )

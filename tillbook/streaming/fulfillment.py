@@ -10,7 +10,6 @@ from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.stored import Batch
 from tillbook.streaming.runner import start_stream
 from tillbook.warehouse.layout import Warehouse
-from tillbook.workspace import materialize
 
 
 def order_fulfillment(warehouse: Warehouse) -> KeyedTable:
@@ -27,29 +26,37 @@ def track_fulfillment(
 ) -> StreamingQuery:
     """Keep ``order_fulfillment`` current; an order is overdue until it is seen to ship in time.
 
-    A late line can move an order's start back and so change which notice counts. A join of the
-    two streams could not take its answer back, so notices are kept in the ``dispatches`` table
-    and each batch decides afresh for the orders that it mentions.
+    A late line can move an order's start back and so change which notice counts, and a join of
+    the two streams could not take its answer back. Instead the state store holds each order's
+    start, and notices are kept by week in ``dispatches``. A batch decides afresh for the orders
+    that it mentions, from the weeks that their deadlines span.
     """
-    placements = (
-        keep_valid_lines(conform(feed)).selectExpr("order_id", "sent_at AS placed_at").dropna()
+    placements = keep_valid_lines(conform(feed)).selectExpr("order_id", "sent_at AS placed_at")
+    # A notice is also listed without its time, which makes the state hand over its order's start.
+    mentions = (
+        notices.select("order_id", "shipped_at")
+        .dropna()
+        .selectExpr("order_id", "explode(array(shipped_at, NULL)) AS shipped_at")
     )
-    events = placements.unionByName(
-        notices.select("order_id", "shipped_at").dropna(), allowMissingColumns=True
+    updates = (
+        placements.dropna()
+        .unionByName(mentions, allowMissingColumns=True)
+        .groupBy("order_id", "shipped_at")
+        .agg(*named(placed_at="min(placed_at)"))
     )
-    orders, dispatches = order_fulfillment(warehouse), warehouse.table("dispatches")
-    in_time = f"shipped_at BETWEEN placed_at AND timestampadd(HOUR, {deadline_hours}, placed_at)"
+    dispatches = warehouse.table("dispatches", ["week"])
+    deadline = f"timestampadd(HOUR, {deadline_hours}, placed_at)"
+    weeks = f"sequence({_week('placed_at')}, {_week(deadline)}, INTERVAL 7 DAYS)"
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        dispatches.append(rows.select("order_id", "shipped_at").dropna().distinct(), batch)
-        earliest = named(placed_at="min(placed_at)")
-        mentioned = rows.groupBy("order_id").agg(*earliest)
-        placed = materialize(
-            orders.with_current(mentioned).groupBy("order_id").agg(*earliest).dropna()
-        )
+        noticed = rows.where("shipped_at IS NOT NULL").drop("placed_at")
+        dispatches.append(noticed.select("*", *named(week=_week("shipped_at"))), batch)
+
+        placed = rows.where("placed_at IS NOT NULL").drop("shipped_at")
+        spanned = dispatches.partitions_of(placed.selectExpr(f"explode({weeks}) AS week"))
         shipped = (
-            attach(dispatches.read(), placed, ["order_id"])
-            .where(in_time)
+            attach(dispatches.read(spanned), placed, ["order_id"])
+            .where(f"shipped_at BETWEEN placed_at AND {deadline}")
             .unionByName(placed, allowMissingColumns=True)
             .groupBy("order_id", "placed_at")
             .agg(*named(shipped_at="min(shipped_at)"))
@@ -58,6 +65,10 @@ def track_fulfillment(
             fulfillment_days="datediff(date(shipped_at), date(placed_at))",
             overdue="shipped_at IS NULL",
         )
-        orders.upsert(shipped.select("*", *outcome), batch)
+        order_fulfillment(warehouse).upsert(shipped.select("*", *outcome), batch)
+
+    return start_stream(updates, warehouse, "order_fulfillment", handle, interval, stateful=True)
+
 
-    return start_stream(events, warehouse, "order_fulfillment", handle, interval)
+def _week(instant: str) -> str:
+    return f"trunc(date({instant}), 'WEEK')"

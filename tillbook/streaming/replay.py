@@ -5,6 +5,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
+from tillbook.distributed.ranking import partition_in_order
 from tillbook.sources.files import Files
 
 REPLAY_BATCHES = 3
@@ -22,7 +23,7 @@ def replay(archive: DataFrame, order: str, folder: str, batches: int = REPLAY_BA
     """Stream every row of ``archive``, unchanged and by the ``order`` column, via a new folder."""
     spark = archive.sparkSession
     file_count = batches * max(1, ceil(archive.rdd.getNumPartitions() / batches))
-    archive.repartitionByRange(file_count, order).write.parquet(folder)
+    partition_in_order(archive, [order], file_count).write.parquet(folder)
 
     # The file source goes by modification time, and the files were written side by side.
     files = Files(spark, folder)

@@ -52,8 +52,11 @@ def start_stream(
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        # State advances only when the rows are computed, even if a table then skips the batch.
-        handle(materialize(rows) if stateful else rows, Batch(name, number))
+        if stateful:
+            # State advances only when the rows are computed, even if a table then skips them.
+            # Reading them back in the warehouse's session also restores adaptive execution.
+            rows = materialize(rows, warehouse.spark)
+        handle(rows, Batch(name, number))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _stream_defaults(stream.sparkSession):

@@ -27,13 +27,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/tillbook-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into a scratch Parquet table, and return that table.
 
     Unlike a cache, the table survives the loss of executors and fixes values such as generated
     ids for good. Later reads prune its columns, and joins are planned from its true size.
+    It is read in the session of ``rows``, unless ``spark`` names another.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

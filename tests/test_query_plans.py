@@ -59,6 +59,13 @@ def test_csv_lines_are_parsed_once_and_not_shuffled(spark, data_dir, plan_of):
     assert plan.count("regexp_extract_all") == 1
 
 
+def test_the_csv_parser_is_small_enough_for_the_jvm_to_compile(spark, data_dir, capsys):
+    parsed = loads.ingest_order_files(spark, data_dir).where("sales > 0")
+    parsed.collect()
+    parsed.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_saved_filters_are_matched_by_equality(spark, data_dir, plan_of):
     plan = plan_of(publishing.measures_by_slice(spark, data_dir))
     assert "NestedLoop" not in plan and "Cartesian" not in plan

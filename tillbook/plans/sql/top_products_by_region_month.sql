@@ -3,8 +3,9 @@ ranked AS (
     SELECT
         region, order_ym, order_year * 12 + order_month AS month_number, product_name,
         sum(sales)::DOUBLE AS revenue,
-        (row_number() OVER (PARTITION BY region, order_ym ORDER BY sum(sales) DESC, product_name))::INT
-            AS position
+        (row_number() OVER (
+            PARTITION BY region, order_ym ORDER BY sum(sales) DESC, product_name
+        ))::INT AS position
     FROM lines
     WHERE order_date IS NOT NULL AND product_name IS NOT NULL
     GROUP BY 1, 2, 3, 4

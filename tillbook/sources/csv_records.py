@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import attach
+from tillbook.functions.expressions import named
 from tillbook.schema import LINE_TYPES, MONEY
 from tillbook.workspace import materialize
 
@@ -50,6 +51,8 @@ def _unquoted(field: str) -> str:
 
 
 def _typed(text: str, kind: str) -> str:
+    if kind not in _CONVERSIONS:
+        return text
     pattern, conversion = _CONVERSIONS[kind]
     return f"IF({text} RLIKE r'{pattern}', {conversion.format(text)}, NULL)"
 
@@ -84,29 +87,27 @@ def parse_records(text_lines: DataFrame, null_tokens: Sequence[str] = NULL_TOKEN
     that a header lacks are null, unknown ones are ignored, and nothing is trimmed.
     """
     origin = ("file_name", "line_no", "line_text")
-    converted = {name: kind for name, kind in RECORD_TYPES.items() if kind != "string"}
+    records = text_lines.where("line_no > 1 AND line_text <> ''").selectExpr(
+        *origin, f"{_fields('line_text')} AS fields"
+    )
     texts = {
-        name: _unquoted(f"get(fields, get(places, {index}))")
+        f"{name}_text": _unquoted(f"get(fields, get(places, {index}))")
         for index, name in enumerate(RECORD_COLUMNS)
     }
-    values = {f"typed_{name}": _typed(name, kind) for name, kind in converted.items()}
-    unfit = " OR ".join(f"({name} IS NOT NULL AND typed_{name} IS NULL)" for name in converted)
-
-    records = text_lines.where("line_no > 1 AND line_text <> ''").selectExpr(
-        *origin, f"{_fields('line_text')} AS fields"
+    tokens = F.lit(",".join(null_tokens))
+    present = {name: F.when(F.find_in_set(name, tokens) == 0, F.col(name)) for name in texts}
+    values = {name: _typed(f"{name}_text", kind) for name, kind in RECORD_TYPES.items()}
+    unfit = " OR ".join(
+        f"({name} IS NULL AND {name}_text IS NOT NULL)"
+        for name, kind in RECORD_TYPES.items()
+        if kind in _CONVERSIONS
     )
-    tokens = F.lit(list(null_tokens))
-    present = {name: F.when(~F.array_contains(tokens, F.col(name)), F.col(name)) for name in texts}
     return (
         attach(records, _headers(text_lines), ["file_name"], "left")
-        .selectExpr(*origin, _evaluated_once(complete="array_size(fields) = width", **texts))
+        .select(*origin, *named(fits_header="array_size(fields) = width", **texts))
         .withColumns(present)
-        .selectExpr("*", _evaluated_once(**values))
-        .selectExpr(
-            *origin,
-            *(f"typed_{name} AS {name}" if name in converted else name for name in RECORD_COLUMNS),
-            f"complete IS NOT TRUE OR {unfit} AS malformed",
-        )
+        .selectExpr("*", _evaluated_once(complete="fits_header", **values))
+        .selectExpr(*origin, *RECORD_COLUMNS, f"complete IS NOT TRUE OR {unfit} AS malformed")
     )
 
 

@@ -93,7 +93,7 @@ def test_generated_orders_load_and_export(warehouse, tmp_path):
     cli("generate", orders=50, output=tmp_path / "csv")
     cli("load-strict", input=tmp_path / "csv", warehouse=warehouse.root)
     cli("payloads", warehouse=warehouse.root, output=tmp_path / "api", endpoints="summary")
-    [payload] = (tmp_path / "api" / "summary").glob("*.json")
+    [payload] = (tmp_path / "api" / "summary").glob("*/*.json")
     assert json.loads(payload.read_text())["total_orders"] == 50
 
 

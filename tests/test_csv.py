@@ -109,12 +109,22 @@ def test_an_export_reads_back_in_spark_and_in_a_standard_reader(spark, tmp_path)
 
     assert sorted(tuples(read_export(spark, str(folder)))) == sorted(tuples(rows))
     cities = []
-    for path in folder.glob("*.csv"):
+    for path in (folder / (folder / "_CURRENT").read_text()).glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             cities += [record["city"] for record in csv.DictReader(file)]
     assert sorted(cities) == sorted(texts)
 
 
+def test_a_failed_export_leaves_the_previous_one_and_other_files_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    rows = frame(spark, [line(1)])
+    export_csv(rows, str(tmp_path))
+    with pytest.raises(Exception, match="failed on purpose"):
+        export_csv(rows.selectExpr("string(raise_error('failed on purpose')) AS x"), str(tmp_path))
+    assert tuples(read_export(spark, str(tmp_path))) == tuples(rows)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_strict_reader_binds_by_name_and_keeps_extra_columns(spark, tmp_path):
     row = line(1, order_date="3/5/2024", ship_date="N/A", quantity="2.0", **{"till.no": "7"})
     path = write_csv(tmp_path / "orders.csv", [row], ["till.no", *reversed(LINE_COLUMNS)])

@@ -184,7 +184,8 @@ def test_a_payload_replaces_the_older_one(spark, tmp_path):
     for segment in ("Business", None):
         fact = fact_of(spark, [line(1, segment=segment)])
         exports.export_kpi_json(fact, "segment-mix", str(folder))
-    written = "".join(path.read_text() for path in folder.glob("*.json"))
+    current = folder / (folder / "_CURRENT").read_text()
+    written = "".join(path.read_text() for path in current.glob("*.json"))
     assert json.loads(written) == {"segment": None, "revenue": 100, "pct_of_revenue": 100}
 
 

@@ -18,6 +18,11 @@ class Files:
         """The absolute form of a path, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def is_file(self, path: str) -> bool:
+        """Tell whether a file exists. Its parent may be missing or be a file itself."""
+        target = self._path(path)
+        return self._fs.isDirectory(target.getParent()) and self._fs.isFile(target)
+
     def names(self, folder: str, pattern: str) -> list[str]:
         """List the names in a folder that match a glob pattern, in ascending order."""
         return [entry.getPath().getName() for entry in self._glob(folder, pattern)]

@@ -17,6 +17,7 @@ from tillbook.operators import kpis
 from tillbook.operators.cleaning import build_fact, fact_columns
 from tillbook.operators.orders import sample_orders
 from tillbook.sources.csv_files import export_csv
+from tillbook.sources.editions import current_edition, new_edition
 from tillbook.sources.files import Files
 from tillbook.workspace import materialize
 
@@ -44,7 +45,7 @@ def endpoint_payload(fact: DataFrame, endpoint: str) -> DataFrame:
 
 
 def export_kpi_json(fact: DataFrame, endpoint: str, path: str) -> None:
-    """Write one endpoint's records as a folder of JSON Lines, in place of an older one."""
+    """Write one endpoint's records as JSON Lines, the new edition of the export at ``path``."""
     _write_payload(endpoint_payload(fact, endpoint), path)
 
 
@@ -64,7 +65,8 @@ def export_payloads(
 
 
 def _write_payload(records: DataFrame, path: str) -> None:
-    records.write.options(**_KEEP_NULLS).json(path, mode="overwrite")
+    with new_edition(records.sparkSession, path) as folder:
+        records.write.options(**_KEEP_NULLS).json(folder)
 
 
 def describe_payloads(
@@ -72,9 +74,10 @@ def describe_payloads(
 ) -> DataFrame:
     """Check written payloads: each endpoint's record count, field names and summed revenue."""
     amounts = "from_json(value, 'revenue decimal(30,2), total_revenue decimal(30,2)')"
-    records = spark.read.text([f"{folder}/{name}" for name in endpoints]).select(
+    editions = [current_edition(spark, f"{folder}/{name}") for name in endpoints]
+    records = spark.read.text(editions).select(
         *named(
-            endpoint="split_part(_metadata.file_path, '/', -2)",
+            endpoint="split_part(_metadata.file_path, '/', -3)",
             fields="array_join(sort_array(json_object_keys(value)), ',')",
             revenue=f"coalesce({amounts}.revenue, {amounts}.total_revenue)",
         )

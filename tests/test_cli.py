@@ -5,7 +5,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import line, tuples, write_tables
+from tests.builders import arrow_table, line, tuples, write_tables
 from tillbook.cli import main
 
 # A made-up export with one repeat, one invalid row and one malformed record.
@@ -97,6 +97,16 @@ def test_generated_orders_load_and_export(warehouse, tmp_path):
     assert json.loads(payload.read_text())["total_orders"] == 50
 
 
+def test_streamed_files_and_messages_reach_the_kpis(warehouse, export, tmp_path, capsys):
+    feed = tmp_path / "order_feed.parquet"
+    feed.mkdir()
+    pq.write_table(arrow_table("order_feed", [line(7)]), feed / "first.parquet")
+    cli("watch", input=export.parent, warehouse=warehouse.root)
+    cli("follow", "fact", input=tmp_path, warehouse=warehouse.root)
+    cli("kpi", "summary", warehouse=warehouse.root)
+    assert " 140.0|" in capsys.readouterr().out
+
+
 def test_a_ready_made_job_prints_a_preview(spark, tmp_path, capsys):
     cli("run", "kpi_by_region", input=write_tables(tmp_path, order_lines=[line(1)]))
     assert "North" in capsys.readouterr().out

@@ -8,7 +8,7 @@ from tests.awkward import awkward_tables
 from tests.builders import write_tables
 from tests.comparison import assert_same_table, query
 from tillbook.plans import dashboard
-from tillbook.plans.directory import all_jobs, expected_sql, jobs_with_sql
+from tillbook.plans.directory import all_jobs, expected_sql, jobs_with_fixed_rows, jobs_with_sql
 
 JOBS = all_jobs()
 WITHOUT_SQL = [name for name in JOBS if name not in jobs_with_sql()]
@@ -33,7 +33,7 @@ def results(request, spark, folders):
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
     pool = ThreadPoolExecutor(5)
-    yield {case: pool.submit(run, *case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
     pool.shutdown(cancel_futures=True)
 
 
@@ -45,6 +45,13 @@ def test_job_equals_its_sql(results, folders, name, tables):
     assert_same_table(results[name, tables].result(), expected, ordered=is_sorted)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("name", jobs_with_fixed_rows())
+def test_estimates_are_made_for_exactly_the_right_rows(results, folders, name, tables):
+    expected = query(folders[tables], expected_sql(f"rows_of_{name}"))
+    assert_same_table(results[name, tables].result().select(expected.column_names), expected)
+
+
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_estimates_are_finite(results, name, tables):

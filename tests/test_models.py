@@ -246,3 +246,4 @@ def test_planted_causes_of_a_margin_change_are_found_in_order(spark):
         ("region missing and segment = Business", pytest.approx(-30 * 6 / 36)),
         ("product_name = P3", pytest.approx(-12 * 5 / 36)),
     ]
+    assert found.first().overall_change_pts == pytest.approx(-240 / 36)

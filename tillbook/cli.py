@@ -8,14 +8,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators import kpis
 from tillbook.operators.quality import dataset_profile
 from tillbook.plans.directory import all_jobs
 from tillbook.schema import SOURCE_SCHEMAS
 from tillbook.session import build_session
 from tillbook.sources.csv_files import export_csv, ingest_csv
 from tillbook.sources.synthetic import synthesize_sales
+from tillbook.sources.tables import read_source, stream_source
 from tillbook.sources.text_lines import read_text_lines
-from tillbook.streaming.loading import load_landing_files
+from tillbook.streaming import alerts, corrections, fulfillment, leaderboard, totals
+from tillbook.streaming.loading import load_feed, load_landing_files
 from tillbook.warehouse import exports, loading, maintenance
 from tillbook.warehouse.catalog import run_sql
 from tillbook.warehouse.layout import Warehouse
@@ -25,6 +28,29 @@ logger = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 50
 
+KPIS = {
+    "summary": kpis.summary,
+    "monthly-trend": kpis.monthly_trend,
+    "by-region": kpis.by_region,
+    "by-category": kpis.by_category,
+    "top-customers": kpis.top_customers,
+    "segment-mix": kpis.segment_mix,
+    "discount-impact": kpis.discount_impact,
+    "fulfillment": kpis.fulfillment_by_ship_mode,
+    "loss-lines": kpis.loss_lines,
+}
+
+# Each streaming job and the source tables that it takes. Only the history is not streamed.
+STREAMS = {
+    "fact": (load_feed, ["order_feed"]),
+    "live-kpis": (totals.track_live_kpis, ["order_feed"]),
+    "hourly-revenue": (totals.track_hourly_revenue, ["order_feed"]),
+    "top-customers": (leaderboard.track_top_customers, ["order_lines", "order_feed"]),
+    "corrections": (corrections.track_corrections, ["line_corrections"]),
+    "fulfillment": (fulfillment.track_fulfillment, ["order_feed", "shipment_notices"]),
+    "loss-alerts": (alerts.track_loss_alerts, ["order_feed"]),
+}
+
 
 def _text_lines(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
@@ -83,8 +109,8 @@ def reload_months(spark: SparkSession, args: Namespace) -> None:
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet log of line corrections into the fact table."""
-    corrections = _parquet(spark, args.input, "line_corrections")
-    maintenance.merge_corrections(Warehouse(spark, args.warehouse), corrections)
+    changes = _parquet(spark, args.input, "line_corrections")
+    maintenance.merge_corrections(Warehouse(spark, args.warehouse), changes)
 
 
 def ship(spark: SparkSession, args: Namespace) -> None:
@@ -99,6 +125,16 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     load_landing_files(args.input, warehouse, interval=args.interval).awaitTermination()
 
 
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current from the Parquet files that land in a folder of source tables."""
+    start, inputs = STREAMS[args.stream]
+    tables = [
+        (read_source if name == "order_lines" else stream_source)(spark, args.input, name)
+        for name in inputs
+    ]
+    start(*tables, Warehouse(spark, args.warehouse), interval=args.interval).awaitTermination()
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that appends have left, and list the paths that are safe to expire."""
     for table in Warehouse(spark, args.warehouse).tables():
@@ -122,6 +158,11 @@ def payloads(spark: SparkSession, args: Namespace) -> None:
     exports.export_payloads(Warehouse(spark, args.warehouse).fact(), args.output, args.endpoints)
 
 
+def kpi(spark: SparkSession, args: Namespace) -> None:
+    """Compute one KPI from the stored fact table."""
+    _deliver(KPIS[args.name](Warehouse(spark, args.warehouse).fact()), args.output)
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a statement over fact_sales and its dimensions."""
     Warehouse(spark, args.warehouse).publish()
@@ -166,7 +207,12 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--batch", required=True, help="a label to store with the new lines")
     command(merge, "input", "warehouse")
     command(ship, "input", "warehouse")
-    command(watch, "input", "warehouse").add_argument("--interval", help="such as '5 minutes'")
+
+    how_often = "such as '5 minutes'; without it, the job handles what has arrived and ends"
+    command(watch, "input", "warehouse").add_argument("--interval", help=how_often)
+    options = command(follow, "input", "warehouse")
+    options.add_argument("stream", choices=STREAMS)
+    options.add_argument("--interval", help=how_often)
 
     command(compact, "warehouse")
     command(publish, "warehouse").add_argument("--database", required=True)
@@ -176,6 +222,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--endpoints", nargs="+", choices=endpoints, default=endpoints)
 
     whole_result = "a new folder for the whole result as Parquet; without it, a preview is shown"
+    options = command(kpi, "warehouse")
+    options.add_argument("name", choices=KPIS)
+    options.add_argument("--output", metavar="PATH", help=whole_result)
+
     options = command(sql, "warehouse")
     options.add_argument("statement")
     options.add_argument("params", nargs="*", help="a value for each ? in the statement")

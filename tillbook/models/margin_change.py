@@ -15,6 +15,7 @@ from tillbook.workspace import materialize
 DIMENSIONS = ("region", "city", "segment", "product_name", "discount_band")
 
 _AMOUNTS = ("old_sales", "old_profit", "new_sales", "new_profit")
+_EVERYTHING = f"rolled_up = {2 ** len(DIMENSIONS) - 1}"
 
 
 def explain_margin_change(
@@ -30,12 +31,13 @@ def explain_margin_change(
 
     Dimensions outside a slice are null, and ``slice`` spells the conditions out. Revenue and
     margins are those of the whole slice; ``contribution_pts`` leaves out cells that an earlier
-    slice has explained.
+    slice has explained. A slice may work against ``overall_change_pts``.
     """
     cells = _cells(fact, base_year, year)
     slices = materialize(
         _cube(cells, [*_AMOUNTS, "contribution", "weight"]).where(f"weight >= {min_weight}")
     )
+    overall_change = slices.where(_EVERYTHING).select("contribution").scalar()
     chosen = [slices.selectExpr("*", "0 AS position").limit(0)]
     for position in range(1, n + 1):
         best = _most_telling(slices)
@@ -47,7 +49,7 @@ def explain_margin_change(
             rest = _without(slices, cells.where(_within(best)))
             slices = materialize(rest.where(f"weight >= {min_weight}"))
             cells = cells.where(~_within(best))
-    return _describe(reduce(DataFrame.unionByName, chosen))
+    return _describe(reduce(DataFrame.unionByName, chosen).withColumn("overall", overall_change))
 
 
 def _cells(fact: DataFrame, base_year: int, year: int) -> DataFrame:
@@ -102,7 +104,7 @@ def _without(slices: DataFrame, explained: DataFrame) -> DataFrame:
 
 
 def _most_telling(slices: DataFrame) -> Row | None:
-    everything = slices.where(f"rolled_up = {2 ** len(DIMENSIONS) - 1}")
+    everything = slices.where(_EVERYTHING)
     surprise = "contribution - weight * rest.contribution / rest.weight"
     # Slices with the same cells differ only by float noise; the simplest of them should win.
     score = F.expr(f"float(pow({surprise}, 2) / weight)")
@@ -138,4 +140,5 @@ def _describe(chosen: DataFrame) -> DataFrame:
         "100 * try_divide(old_profit, old_sales) AS margin_pct_before",
         "100 * try_divide(new_profit, new_sales) AS margin_pct_after",
         "100 * contribution AS contribution_pts",
+        "100 * overall AS overall_change_pts",
     ).orderBy("position")

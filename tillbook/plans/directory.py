@@ -57,6 +57,11 @@ def jobs_with_sql() -> list[str]:
     return [name for name in all_jobs() if (_SQL / f"{name}.sql").is_file()]
 
 
+def jobs_with_fixed_rows() -> list[str]:
+    """The estimating jobs whose other columns are stated in SQL, as ``rows_of_<job>``."""
+    return [name for name in all_jobs() if (_SQL / f"_rows_of_{name}.sql").is_file()]
+
+
 def expected_sql(name: str) -> str:
     """A job's answer as a DuckDB query over the source tables.
 

@@ -8,3 +8,11 @@ from tillbook.schema import SOURCE_SCHEMAS
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one source table, a single file or a folder of files, with its declared schema."""
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def stream_source(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
+) -> DataFrame:
+    """Stream the files that land in a source table's folder, with its declared schema."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(SOURCE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

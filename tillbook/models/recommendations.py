@@ -38,6 +38,16 @@ def _association_rules(fact: DataFrame) -> DataFrame:
     )
 
 
+def _consequences(fact: DataFrame, chart: DataFrame) -> DataFrame:
+    """What buying a product implies: some others are suggested, and it is itself ``owned``."""
+    places = chart.selectExpr("product_name AS suggestion", "chart_place")
+    suggested = attach(_association_rules(fact), places, ["suggestion"]).selectExpr(
+        "product_name", "chart_place", "confidence", "false AS owned"
+    )
+    itself = chart.selectExpr("product_name", "chart_place", "0 AS confidence", "true AS owned")
+    return materialize(suggested.unionByName(itself))
+
+
 def recommend_products(fact: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
     """Each customer's ``n`` best products among those they had not bought before ``cutoff``.
 
@@ -54,34 +64,31 @@ def recommend_products(fact: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
             *named(liking="sqrt(count(DISTINCT order_date))")
         )
     )
-    by_rule = attach(purchases, materialize(_association_rules(past)), ["product_name"]).selectExpr(
-        "customer_name", "suggestion AS product_name", "liking * confidence AS affinity"
-    )
-
     buyers = purchases.groupBy("product_name").agg(*named(buyers="count(*)"))
     chart = materialize(
         number_rows(buyers, [F.desc("buyers"), "product_name"], accumulate="buyers").selectExpr(
             "product_name", "position AS chart_place", "buyers / group_total AS popularity"
         )
     )
-    places = (
+
+    # From here on a product goes by its place in the chart, which is cheaper to shuffle.
+    by_rule = attach(purchases, _consequences(past, chart), ["product_name"]).selectExpr(
+        "customer_name", "chart_place", "liking * confidence AS affinity", "owned"
+    )
+    by_popularity = (
         purchases.groupBy("customer_name")
         .agg(*named(bought="count(*)"))
-        .selectExpr("customer_name", f"explode(sequence(1, bought + {n})) AS chart_place")
+        .selectExpr("customer_name", f"explode(sequence(1, bought + {n}))", "0", "false")
     )
-    by_popularity = attach(places, chart, ["chart_place"]).select("customer_name", "product_name")
-
-    owned = purchases.selectExpr("customer_name", "product_name", "true AS owned")
     candidates = (
-        by_rule.unionByName(by_popularity, allowMissingColumns=True)
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy("customer_name", "product_name")
-        .agg(*named(affinity="coalesce(sum(affinity), 0)", owned="bool_or(owned)"))
-        .where("owned IS NULL")
+        by_rule.union(by_popularity)
+        .groupBy("customer_name", "chart_place")
+        .agg(*named(affinity="sum(affinity)", owned="bool_or(owned)"))
+        .where("NOT owned")
     )
     position = "row_number() OVER (PARTITION BY customer_name ORDER BY score DESC, product_name)"
     return (
-        attach(candidates, chart, ["product_name"])
+        attach(candidates, chart, ["chart_place"])
         .selectExpr("customer_name", "product_name", "affinity + popularity AS score")
         .selectExpr("customer_name", f"{position} AS position", "product_name", "score")
         .where(f"position <= {n}")

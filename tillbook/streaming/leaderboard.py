@@ -87,11 +87,11 @@ def track_top_customers(
 
     def handle(raw: DataFrame, batch: Batch) -> None:
         entries = materialize(counted.unseen(_entries(raw), LINE_KEY))
-        gains = _sum_by_account(entries)
+        gains = materialize(_sum_by_account(entries))
         accounts.upsert(_sum_by_account(accounts.with_current(gains)), batch)
-        contenders = gains.select(*ACCOUNT_KEY)
+        contenders = None
         if leaders.exists():
-            contenders = contenders.union(leaders.read().select(*ACCOUNT_KEY))
+            contenders = gains.select(*ACCOUNT_KEY).union(leaders.read().select(*ACCOUNT_KEY))
         leaders.replace(_leaders(accounts.read(contenders), n))
         # This comes last, so that a repeated batch finds the same entries to be new.
         counted.append(entries.select(*LINE_KEY, "shelf"))

@@ -101,6 +101,7 @@ def test_the_sample_has_exact_sizes_and_scales_back_to_all_revenue(spark, data_d
 
 def test_the_sample_is_repeatable_and_exports_whole_orders(spark, uncoalesced, tmp_path):
     rows = [line(n, order_id=f"ORD-{n // 2}") for n in range(100)]
+    rows += [line(n, order_id=f"Q{n // 2}", order_date=f"2023-0{n // 2}-01") for n in range(2, 12)]
     drawn = export_order_sample(frame(spark, rows * 2), str(tmp_path / "sample"))
     again = sample_orders(fact_of(uncoalesced, reversed(rows)))
     assert sorted(tuples(drawn)) == sorted(tuples(again))

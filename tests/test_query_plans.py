@@ -7,8 +7,9 @@ import pytest
 
 from tests.builders import fact_of, line, tuples
 from tillbook.distributed.joins import attach
+from tillbook.functions.dates import MAX_DATE_RANGES, in_months
 from tillbook.operators import kpis
-from tillbook.plans import dashboard, loads, publishing
+from tillbook.plans import dashboard, loads, publishing, quality, revenue
 from tillbook.plans.inputs import stored_history
 from tillbook.warehouse.lookups import look_up, write_fact_clustered
 
@@ -53,6 +54,19 @@ def test_worst_losses_are_filtered_in_the_scan_and_never_fully_sorted(spark, dat
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
 
 
+@pytest.mark.parametrize("job", [quality.reconcile_export, revenue.price_volume_mix])
+def test_a_period_is_filtered_in_the_scan(spark, data_dir, plan_of, job):
+    plan = plan_of(job(spark, data_dir))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_date", plan)
+
+
+@pytest.mark.parametrize("count", [0, 2, MAX_DATE_RANGES + 1])
+def test_a_filter_on_months_keeps_exactly_their_days(spark, count):
+    days = spark.range(36_500).selectExpr("date_add(DATE '2000-01-01', int(id)) AS day")
+    januaries = [date(2000 + number, 1, 1) for number in range(count)]
+    assert days.where(in_months("day", januaries)).count() == 31 * count
+
+
 def test_csv_lines_are_parsed_once_and_not_shuffled(spark, data_dir, plan_of):
     plan = plan_of(loads.ingest_order_files(spark, data_dir).where("sales > 0"))
     assert "hashpartitioning" not in plan and "Python" not in plan

@@ -1,7 +1,10 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
+from collections.abc import Iterable, Sequence
 from datetime import date
 
+MAX_DATE_RANGES = 48
+
 
 def year_month(day: str) -> str:
     """The ``yyyy-MM`` label of a date."""
@@ -27,3 +30,18 @@ def hours_between(start: str, end: str) -> str:
 def date_literal(day: date) -> str:
     """A date as an SQL constant."""
     return f"DATE '{day.isoformat()}'"
+
+
+def in_years(day: str, years: Iterable[int]) -> str:
+    """Test a date for some years, as ranges that a Parquet scan can skip by."""
+    ranges = (f"{day} BETWEEN DATE '{year}-01-01' AND DATE '{year}-12-31'" for year in years)
+    return f"({' OR '.join(ranges)})"
+
+
+def in_months(day: str, months: Sequence[date]) -> str:
+    """Test a date for some months, given as first days; as ranges too, unless there are many."""
+    starts = list(map(date_literal, months))
+    if len(starts) > MAX_DATE_RANGES:
+        return f"trunc({day}, 'MM') IN ({', '.join(starts)})"
+    ranges = (f"{day} BETWEEN {start} AND last_day({start})" for start in starts)
+    return f"({' OR '.join(ranges) or 'false'})"

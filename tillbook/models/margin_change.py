@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import attach
+from tillbook.functions.dates import in_years
 from tillbook.functions.expressions import named
 from tillbook.operators.cleaning import add_discount_band
 from tillbook.workspace import materialize
@@ -59,7 +60,7 @@ def _cells(fact: DataFrame, base_year: int, year: int) -> DataFrame:
         for amount in ("sales", "profit")
     }
     cells = materialize(
-        add_discount_band(fact.where(f"order_year IN ({base_year}, {year})"))
+        add_discount_band(fact.where(in_years("order_date", [base_year, year])))
         .groupBy(*DIMENSIONS)
         .agg(*named(**sums))
     )

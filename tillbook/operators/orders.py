@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from tillbook.distributed.joins import attach
 from tillbook.distributed.ranking import exact_percentiles, number_rows
 from tillbook.functions.dates import year_month
 from tillbook.functions.expressions import named
+from tillbook.workspace import materialize
 
 # What all lines of one order should agree on.
 ORDER_ATTRIBUTES = ("order_date", "ship_mode", "customer_name", "segment", "region", "city")
@@ -47,6 +49,11 @@ def order_value_percentiles(fact: DataFrame) -> DataFrame:
     ).withColumnsRenamed({"group_size": "orders", "mean": "mean_value"})
 
 
+def _ticket(seed: int) -> str:
+    """A number from -2^63 to 2^63 for each order. The lowest ones are drawn."""
+    return f"xxhash64({seed}, order_id)"
+
+
 def sample_orders(fact: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
     """Draw one in ``one_in`` of each month's orders, rounded up, with weights to scale back.
 
@@ -61,10 +68,27 @@ def sample_orders(fact: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame
             )
         )
     )
-    tickets = orders.selectExpr("*", f"xxhash64({seed}, order_id) AS ticket")
+    tickets = orders.selectExpr("*", f"{_ticket(seed)} AS ticket")
     return (
         number_rows(tickets, ["ticket", "order_id"], ["order_ym"])
         .selectExpr("*", f"(group_size + {one_in - 1}) div {one_in} AS drawn")
         .where("position <= drawn")
         .selectExpr(*orders.columns, "group_size / drawn AS weight")
     )
+
+
+def sampled_lines(
+    lines: DataFrame, sample: DataFrame, one_in: int = 20, seed: int = 0
+) -> DataFrame:
+    """Keep the lines of the orders that ``sample_orders`` drew, and add their ``weight``.
+
+    Nearly all drawn orders have one of the lowest ``2 / one_in`` of all tickets, so only that
+    share of the lines needs a large join. The rest are matched with the few drawn orders from
+    very quiet months, a table small enough to spare them the shuffle.
+    """
+    likely = f"{_ticket(seed)} / {2**64}D + 0.5 < 2 / {one_in}"
+    weights = sample.select("order_id", "weight")
+    exceptions = materialize(weights.where(f"NOT {likely}"))
+    return attach(lines.where(likely), weights.where(likely), ["order_id"]).unionByName(
+        attach(lines.where(f"NOT {likely}"), exceptions, ["order_id"])
+    )

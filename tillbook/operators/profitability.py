@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillbook.functions.amounts import fraction
+from tillbook.functions.dates import in_years
 from tillbook.functions.expressions import named
 from tillbook.functions.rules import PLAUSIBLE_DISCOUNT
 from tillbook.operators.cleaning import add_discount_band
@@ -50,7 +51,7 @@ def discount_leakage(fact: DataFrame) -> DataFrame:
 def price_volume_mix(fact: DataFrame, base_year: int, year: int) -> DataFrame:
     """Split each category's revenue change into price, volume, mix, new and lost products."""
     products = (
-        fact.where(f"order_year IN ({base_year}, {year})")
+        fact.where(in_years("order_date", [base_year, year]))
         .groupBy("category", "product_name")
         .agg(
             *named(

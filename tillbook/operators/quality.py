@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.distributed.joins import attach
 from tillbook.distributed.ranking import exact_percentiles
 from tillbook.functions.amounts import fraction
-from tillbook.functions.dates import hours_between, year_month
+from tillbook.functions.dates import hours_between, in_months, year_month
 from tillbook.functions.expressions import fingerprint, named
 from tillbook.functions.rules import (
     BAD_QUANTITY,
@@ -148,9 +148,8 @@ def reconcile_export(history: DataFrame, export: DataFrame) -> DataFrame:
         )
 
     fresh = materialize(comparable(export, True))
-    # Four-digit years make for at most 120,000 months.
-    months = F.broadcast(fresh.select("month").distinct())
-    stored = comparable(history, False).join(months, "month", "left_semi")
+    months = [month for (month,) in fresh.select("month").distinct().collect()]
+    stored = comparable(history.where(in_months("order_date", months)), False)
     status = """
         CASE
             WHEN warehouse_rows = 0 THEN 'only_export'

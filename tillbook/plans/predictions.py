@@ -51,7 +51,7 @@ def explain_margin_change(
     spark: SparkSession, data_dir: str, base_year: int = 2024, year: int = 2025
 ) -> DataFrame:
     """The five slices of the business that did most to move the margin between two years."""
-    columns = ("order_year", "region", "city", "segment", "product_name", "discount")
+    columns = ("order_date", "order_year", "region", "city", "segment", "product_name", "discount")
     fact = history(spark, data_dir, *columns, "sales", "profit")
     return margin_change.explain_margin_change(fact, base_year, year)
 

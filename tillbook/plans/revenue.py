@@ -47,7 +47,8 @@ def price_volume_mix(
     spark: SparkSession, data_dir: str, base_year: int = 2024, year: int = 2025
 ) -> DataFrame:
     """Why each category's revenue changed from one year to another."""
-    fact = history(spark, data_dir, "category", "product_name", "order_year", "quantity", "sales")
+    columns = ("category", "product_name", "order_date", "order_year", "quantity", "sales")
+    fact = history(spark, data_dir, *columns)
     return as_doubles(profitability.price_volume_mix(fact, base_year, year))
 
 

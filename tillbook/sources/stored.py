@@ -98,9 +98,10 @@ class StoredTable:
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return rows.selectExpr(*map(quoted, schema.names))
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """List the partitions that ``rows`` belong in."""
-        return [row[0] for row in rows.select(self.partition_by[0]).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
+        """Name the partitions that ``rows`` belong in."""
+        names = rows.selectExpr(f"string({self.partition_by[0]})").distinct()
+        return [name for (name,) in names.collect()]
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Keep the rows whose key is not stored yet. Equal keys must imply equal partitions.

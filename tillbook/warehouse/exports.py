@@ -11,11 +11,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import attach
 from tillbook.functions.expressions import named
 from tillbook.operators import kpis
 from tillbook.operators.cleaning import build_fact, fact_columns
-from tillbook.operators.orders import sample_orders
+from tillbook.operators.orders import sample_orders, sampled_lines
 from tillbook.sources.csv_files import export_csv
 from tillbook.sources.editions import current_edition, new_edition
 from tillbook.sources.files import Files
@@ -161,6 +160,5 @@ def export_order_sample(raw: DataFrame, path: str, one_in: int = 20) -> DataFram
     """Write the cleaned lines of a sample of orders as CSV, with weights; return the orders."""
     fact = fact_columns(raw, "order_id", "order_date", "sales")
     sample = materialize(sample_orders(fact, one_in))
-    drawn_lines = attach(raw, sample.select("order_id", "weight"), ["order_id"])
-    export_csv(build_fact(drawn_lines), path)
+    export_csv(build_fact(sampled_lines(raw, sample, one_in)), path)
     return sample

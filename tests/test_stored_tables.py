@@ -30,6 +30,16 @@ def test_a_stopped_replace_leaves_the_previous_table(spark, warehouse, stop_befo
     assert not any(name in table.read().inputFiles()[0] for name in superseded)
 
 
+def test_a_writer_that_was_overtaken_cannot_commit(spark, warehouse, monkeypatch):
+    slow, fast = warehouse.table("t"), warehouse.table("t")
+    stale = slow.last_commit()
+    monkeypatch.setattr(slow, "last_commit", lambda: stale)
+    fast.append(rows(spark, ("a", 1)))
+    with pytest.raises(FileExistsError):
+        slow.append(rows(spark, ("b", 2)))
+    assert tuples(fast.read()) == [("a", 1)]
+
+
 def test_a_batch_is_taken_once_per_writer(spark, warehouse):
     table = warehouse.table("t")
     for batch in (Batch("tills", 0), Batch("tills", 0), Batch("web", 0)):

@@ -2,7 +2,8 @@
 
 ``sources`` reads and writes files, ``operators`` turns DataFrames into reports, ``warehouse``
 loads and maintains the stored tables, ``streaming`` keeps them current, ``models`` learns from
-them, and ``plans`` wires all of these into jobs over a folder of source tables.
+them, and ``plans`` wires all of these into jobs over a folder of source tables. Underneath,
+``functions`` holds the shared expressions and ``distributed`` the steps that withstand skew.
 """
 
 __version__ = "0.1.0"

@@ -19,6 +19,9 @@ MIN_CONFIDENCE = 0.03
 # Confidence is damped as if each product were in this many further baskets on its own.
 CONFIDENCE_PRIOR = 10
 
+# Affinities are summed as whole numbers, so that ties fall the same way in every run.
+_AFFINITY_UNITS = 10**9
+
 
 def _association_rules(fact: DataFrame) -> DataFrame:
     both_ways = """
@@ -73,7 +76,10 @@ def recommend_products(fact: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
 
     # From here on a product goes by its place in the chart, which is cheaper to shuffle.
     by_rule = attach(purchases, _consequences(past, chart), ["product_name"]).selectExpr(
-        "customer_name", "chart_place", "liking * confidence AS affinity", "owned"
+        "customer_name",
+        "chart_place",
+        f"bigint(liking * confidence * {_AFFINITY_UNITS}) AS affinity",
+        "owned",
     )
     by_popularity = (
         purchases.groupBy("customer_name")
@@ -89,7 +95,7 @@ def recommend_products(fact: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
     position = "row_number() OVER (PARTITION BY customer_name ORDER BY score DESC, product_name)"
     return (
         attach(candidates, chart, ["chart_place"])
-        .selectExpr("customer_name", "product_name", "affinity + popularity AS score")
+        .selectExpr("*", f"affinity / {_AFFINITY_UNITS} + popularity AS score")
         .selectExpr("customer_name", f"{position} AS position", "product_name", "score")
         .where(f"position <= {n}")
     )

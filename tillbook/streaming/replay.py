@@ -22,7 +22,7 @@ def files_per_batch(files: int, batches: int = REPLAY_BATCHES) -> int:
 def replay(archive: DataFrame, order: str, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream every row of ``archive``, unchanged and by the ``order`` column, via a new folder."""
     spark = archive.sparkSession
-    file_count = batches * max(1, ceil(archive.rdd.getNumPartitions() / batches))
+    file_count = batches * max(1, archive.rdd.getNumPartitions())
     partition_in_order(archive, [order], file_count).write.parquet(folder)
 
     # The file source goes by modification time, and the files were written side by side.

@@ -109,7 +109,7 @@ def test_hourly_revenue_sets_aside_only_what_is_over_a_day_late(
     assert sorted(tuples(warehouse.table("late_messages").read(), "row_id")) == [(4,), (5,)]
 
 
-@pytest.mark.parametrize("stopped_at", ["top_customers", "customer_entries"])
+@pytest.mark.parametrize("stopped_at", ["top_customers", "customer_totals", "customer_entries"])
 def test_a_customer_climbs_into_the_leaders(spark, feed, warehouse, stop_before_commit, stopped_at):
     def run():
         leaderboard.track_top_customers(history, feed.stream, warehouse, n=2).awaitTermination()

@@ -13,6 +13,10 @@ _TRAITS = ("log1p(orders)", "log1p(revenue)", "avg_quantity", "avg_discount")
 # A trait that varies less than this is constant but for the noise of floating-point sums.
 _LEAST_SPREAD = 1e-12
 
+# K-means can get stuck, so it starts over if over this share of the spread stays within clusters.
+ACCEPTABLE_SPREAD = 0.4
+MAX_STARTS = 3
+
 
 def customer_profiles(fact: DataFrame) -> DataFrame:
     """Each named customer's orders, revenue, and mean quantity and discount per line."""
@@ -33,14 +37,22 @@ def customer_profiles(fact: DataFrame) -> DataFrame:
 def cluster_customers(fact: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Add a ``cluster_id`` to each customer's profile, by k-means on standardised traits."""
     profiles = materialize(customer_profiles(fact))
-    scales = profiles.selectExpr(*(f"struct(avg({t}), stddev_pop({t}))" for t in _TRAITS)).first()
-    standardised = ", ".join(
-        f"({trait} - {mean}D) / {spread}D"
+    customers, *scales = profiles.selectExpr(
+        "count(*)", *(f"struct(avg({trait}), stddev_pop({trait}))" for trait in _TRAITS)
+    ).first()
+    standardised = [
+        F.expr(f"({trait} - {mean}D) / {spread}D")
         for trait, (mean, spread) in zip(_TRAITS, scales)
         if (spread or 0) > _LEAST_SPREAD
-    )
+    ]
     if not standardised:
         return profiles.withColumn("cluster_id", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.expr(f"array({standardised})")))
-    model = KMeans(k=k, seed=seed, maxIter=30, tol=0.01, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
+
+    fits = []
+    for start in range(MAX_STARTS):
+        means = KMeans(k=k, seed=seed + start, maxIter=30, tol=0.01, predictionCol="cluster_id")
+        fits.append(means.fit(points))
+        if fits[-1].summary.trainingCost <= ACCEPTABLE_SPREAD * customers * len(standardised):
+            break
+    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.distributed.joins import attach
 from tillbook.functions.dates import year_month
 from tillbook.functions.expressions import fingerprint, named
 from tillbook.operators.cleaning import conform, keep_valid_lines
@@ -87,13 +88,15 @@ def track_top_customers(
 
     def handle(raw: DataFrame, batch: Batch) -> None:
         entries = materialize(counted.unseen(_entries(raw), LINE_KEY))
-        gains = materialize(_sum_by_account(entries))
-        accounts.upsert(_sum_by_account(accounts.with_current(gains)), batch)
-        contenders = None
+        changed = materialize(_sum_by_account(accounts.with_current(_sum_by_account(entries))))
+        contenders = changed
         if leaders.exists():
-            contenders = gains.select(*ACCOUNT_KEY).union(leaders.read().select(*ACCOUNT_KEY))
-        leaders.replace(_leaders(accounts.read(contenders), n))
-        # This comes last, so that a repeated batch finds the same entries to be new.
+            unchanged = attach(leaders.read().drop("position"), changed, ACCOUNT_KEY, "left_anti")
+            contenders = changed.unionByName(unchanged)
+        # Each table is written before those it was computed from, so a repeated batch computes
+        # the same rows for whichever tables it has not reached.
+        leaders.replace(_leaders(contenders, n), batch)
+        accounts.upsert(changed, batch)
         counted.append(entries.select(*LINE_KEY, "shelf"))
 
     if not counted.exists():

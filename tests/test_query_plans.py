@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from tests.builders import fact_of, line, tuples
-from tillbook.distributed.joins import attach
+from tillbook.distributed.joins import attach, broadcast_if_small
 from tillbook.functions.dates import MAX_DATE_RANGES, in_months
 from tillbook.operators import kpis
 from tillbook.plans import dashboard, loads, publishing, quality, revenue
@@ -99,6 +99,15 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, plan_of):
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (11, False)])
+def test_a_lookup_is_broadcast_only_up_to_its_bound(spark, plan_of, size, is_broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = attach(session.range(99), broadcast_if_small(session.range(size), 10), ["id"])
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast
+    assert joined.count() == size
+
+
 def test_lookups_prune_folders_and_lose_no_line(spark, tmp_path, plan_of):
     odd = line(3, region=None, category="x" * 999, order_date=None)
     lines = [line(1), line(2, region="South"), odd]

@@ -1,4 +1,4 @@
-"""The lookup join that the library uses wherever one key may hold a large share of the rows."""
+"""Lookup joins for rows among which one key may hold a large share."""
 
 from collections.abc import Sequence
 
@@ -22,3 +22,11 @@ def attach(
     matches = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
     joined = rows.join(lookup.withColumnsRenamed(aliases), F.expr(matches), how)
     return joined.drop(*aliases.values())
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Count a lookup of short rows and ask for a broadcast if it has few; else it is shuffled.
+
+    This is for lookups with so few keys that a shuffle by them would be skewed in any case.
+    """
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup

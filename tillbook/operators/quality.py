@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import attach
+from tillbook.distributed.joins import attach, broadcast_if_small
 from tillbook.distributed.ranking import exact_percentiles
 from tillbook.functions.amounts import fraction
 from tillbook.functions.dates import hours_between, in_months, year_month
@@ -56,7 +56,7 @@ def data_quality_report(raw: DataFrame, ship_terms: DataFrame) -> DataFrame:
     """Count each month's raw rows, its repeats and the rows that fail each check."""
     flagged = (
         add_line_key(conform(raw))
-        .join(ship_terms, "ship_mode", "left")
+        .join(broadcast_if_small(ship_terms), "ship_mode", "left")
         .groupBy(*LINE_KEY, *named(order_ym=year_month("order_date"), **QUALITY_CHECKS))
         .agg(*named(copies="count(*)"))
     )

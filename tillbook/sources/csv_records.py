@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import attach
+from tillbook.distributed.joins import attach, broadcast_if_small
 from tillbook.functions.expressions import named
 from tillbook.schema import LINE_TYPES, MONEY
 from tillbook.workspace import materialize
@@ -103,7 +103,7 @@ def parse_records(text_lines: DataFrame, null_tokens: Sequence[str] = NULL_TOKEN
         if kind in _CONVERSIONS
     )
     return (
-        attach(records, _headers(text_lines), ["file_name"], "left")
+        attach(records, broadcast_if_small(_headers(text_lines)), ["file_name"], "left")
         .select(*origin, *named(fits_header="array_size(fields) = width", **texts))
         .withColumns(present)
         .selectExpr("*", _evaluated_once(complete="fits_header", **values))

@@ -4,6 +4,7 @@ import time
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.distributed.ranking import partition_in_order
 from tillbook.sources.files import Files
@@ -23,7 +24,8 @@ def replay(archive: DataFrame, order: str, folder: str, batches: int = REPLAY_BA
     """Stream every row of ``archive``, unchanged and by the ``order`` column, via a new folder."""
     spark = archive.sparkSession
     file_count = batches * max(1, archive.rdd.getNumPartitions())
-    partition_in_order(archive, [order], file_count).write.parquet(folder)
+    # The hash spreads a burst of messages that all arrived in the same instant.
+    partition_in_order(archive, [order, F.xxhash64("*")], file_count).write.parquet(folder)
 
     # The file source goes by modification time, and the files were written side by side.
     files = Files(spark, folder)

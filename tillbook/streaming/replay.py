@@ -25,7 +25,8 @@ def replay(archive: DataFrame, order: str, folder: str, batches: int = REPLAY_BA
     spark = archive.sparkSession
     file_count = batches * max(1, archive.rdd.getNumPartitions())
     # The hash spreads a burst of messages that all arrived in the same instant.
-    partition_in_order(archive, [order, F.xxhash64("*")], file_count).write.parquet(folder)
+    content = F.xxhash64(*archive.columns)
+    partition_in_order(archive, [order, content], file_count).write.parquet(folder)
 
     # The file source goes by modification time, and the files were written side by side.
     files = Files(spark, folder)

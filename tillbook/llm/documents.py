@@ -66,15 +66,17 @@ def shingles_of(words: Column, length: int) -> Column:
     )
 
 
-def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``KEY`` that ``chosen`` holds."""
+def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
+    """Each distinct ``key`` with a ``row`` that has it, as a struct of all columns of ``docs``."""
     others = [quoted(name) for name in docs.columns if name != "text"]
-    rows = docs.select(
-        F.struct(*key_columns()).alias("key"),
-        F.struct(F.col("text").isNull(), *others).cast("string").alias("tie_break"),
-        F.struct("*").alias("row"),
-    )
+    tie_break = F.struct(F.col("text").isNull(), *others).cast("string")
+    rows = docs.select(key.alias("key"), tie_break.alias("tie_break"), F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy("key").orderBy("tie_break"))
-    firsts = rows.withColumn("copy", copy).where("copy = 1")
+    return rows.withColumn("copy", copy).where("copy = 1").select("key", "row")
+
+
+def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each ``KEY`` that ``chosen`` holds."""
     keys = chosen.select(F.struct(*KEY).alias("key")).distinct()
-    return firsts.join(keys, "key", "left_semi").select("row.*")
+    rows = one_row_per_key(docs, F.struct(*key_columns()))
+    return rows.join(keys, "key", "left_semi").select("row.*")

@@ -8,17 +8,38 @@ Files are written to ``output``, by default a new folder under ``spark.checkpoin
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm import warc_archive
 from tillbook.llm.exact_copies import find_exact_copies
+from tillbook.llm.lexicon import Lexicon
+from tillbook.llm.mixing import Mixture, mix_sources, repeating_weights
+from tillbook.llm.quality_rules import judge_quality
 from tillbook.llm.repeated_passages import remove_repeated_passages
+from tillbook.llm.sentence_pieces import encode_pieces
+from tillbook.llm.simhash import find_near_copies
 from tillbook.llm.token_shards import read_token_shards, write_token_shards
+from tillbook.llm.toxicity import learn_lexicon, score_toxicity
+from tillbook.llm.url_filter import judge_urls, write_url_rules
+from tillbook.llm.warc_source import read_warc
 from tillbook.workspace import scratch_path
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 0
 
+MIX_WEIGHTS = (5, 2, 1)
+MIX_SCALE = 1.5
+MIX_MAX_EPOCHS = 2
+
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the corpus tables."""
@@ -56,3 +77,87 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its SimHash fingerprint and the smallest id among its near copies."""
+    groups = find_near_copies(read_table(spark, data_dir, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id", "kept")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how repetitive it is and how far from what is usual in its language."""
+    return judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def is_held_out() -> Column:
+    """True for the fifth of the documents whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_lexicon(docs: DataFrame, data_dir: str) -> Lexicon:
+    """Learn a toxicity lexicon from those of ``docs`` that are labelled and not held out."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return learn_lexicon(docs, labels.where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, a toxicity score by a lexicon that never saw the held-out labels."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, training_lexicon(docs, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "matches")
+
+
+def standard_mixture(docs: DataFrame) -> Mixture:
+    """Mix one and a half times the corpus, by ``MIX_WEIGHTS``, using nothing more than twice."""
+    return mix_sources(docs, repeating_weights(docs, MIX_WEIGHTS), MIX_SCALE, MIX_MAX_EPOCHS)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its source's target and how many of its words the mix takes."""
+    documents = standard_mixture(read_table(spark, data_dir, "documents")).documents
+    return documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def piece_segmentations(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """For each document, its four best SentencePiece segmentations and whether it decodes back."""
+    docs = read_table(spark, data_dir, "documents")
+    return encode_pieces(docs, vocabulary_path(PIECE_MODEL_FILE, tokenizer_dir))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Index ``URL_RULES``; return for each page the rule that decides it, and the verdict."""
+    output = output or scratch_path(spark, "url-rules")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    write_url_rules(rules, output)
+    judged = judge_urls(read_table(spark, data_dir, "pages"), output)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all pages as WARC files; return each one's record, read back.
+
+    A response's size and digest are computed from its payload. A revisit has none, and states them.
+    """
+    output = output or scratch_path(spark, "warc")
+    warc_archive.write_warc(read_table(spark, data_dir, "pages"), output)
+    records = read_warc(spark, output).where(F.col("record_type").isin("response", "revisit"))
+    payload, is_response = F.col("payload"), F.col("record_type") == "response"
+
+    def number(header: str) -> Column:
+        return F.col("headers")[header.lower()].cast("long")
+
+    size = F.when(is_response, F.length(payload)).otherwise(number(warc_archive.PAYLOAD_LENGTH))
+    stated_digest = F.substring_index("payload_digest", ":", -1)
+    digest = F.when(is_response, warc_archive.base32_sha1(payload)).otherwise(stated_digest)
+    return records.select(
+        number(warc_archive.PAGE_ID).alias("page_id"),
+        size.alias("payload_bytes"),
+        digest.alias("payload_digest"),
+        "record_type",
+        number(warc_archive.REFERS_TO_PAGE_ID).alias("refers_to"),
+    )

@@ -18,6 +18,8 @@ from tillbook.workspace import materialize
 COMMON_WORDS = 24
 # A text that does not read like its stated language is also held against this many of the largest.
 OTHER_LANGUAGES = 8
+# Shares are rounded before their median is taken, which bounds the values that it has to count.
+SHARE_DIGITS = 4
 REPEAT_WINDOW = 3
 SYMBOLS = "[#*$%&|<>]"
 # Lower-case letters and blanks are classes as well, and so is whatever none of these matches.
@@ -41,8 +43,8 @@ class Limits:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.25
-    max_word_distance: float = 0.30
+    max_char_distance: float = 0.18
+    max_word_distance: float = 0.35
     min_characters: int = 200
     min_terms: int = 50
     chance_factor: float = 1.0
@@ -51,8 +53,9 @@ class Limits:
 def language_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
     """Learn from all texts, for each non-null ``lang``, the histograms that are usual in it.
 
-    Returns ``lang``, its number of ``terms``, the ``class_counts`` of its characters, its
-    ``common_words``, ties in code point order, and their ``word_counts``, then that of all others.
+    Returns ``lang``, its number of ``terms``, its ``common_words``, ties in code point order, and
+    their ``word_counts``, then that of all other words. ``class_shares`` has each character class's
+    median share of a text, which the junk in the corpus hardly moves.
     """
     texts = docs.where("lang IS NOT NULL").select("lang", text_or_empty().alias("text"))
     text = F.col("text")
@@ -67,11 +70,11 @@ def language_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> Da
         .agg(F.sort_array(F.collect_list(F.struct("rank", "term", "count"))).alias("common"))
     )
     classes = (
-        texts.select("lang", F.posexplode(_class_counts(text)))
+        texts.select("lang", F.posexplode(_shares(_class_counts(text))))
         .groupBy("lang", "pos")
-        .agg(F.sum("col").alias("count"))
+        .agg(F.median(F.round("col", SHARE_DIGITS)).alias("share"))
         .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "count")))["count"].alias("class_counts"))
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "share"))).share.alias("class_shares"))
     )
     totals = counts.groupBy("lang").agg(F.sum("count").alias("terms"))
     words = common.join(totals, "lang").select(
@@ -80,7 +83,7 @@ def language_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> Da
         F.col("common.term").alias("common_words"),
         _with_rest(F.col("common.count"), F.col("terms")).alias("word_counts"),
     )
-    return materialize(classes.join(words, "lang", "left").repartition(1))
+    return materialize(classes.join(words, "lang", "left"))
 
 
 def judge_quality(
@@ -102,7 +105,7 @@ def judge_quality(
     other columns are ignored, and an empty table gives no rows.
     """
     references = language_references(docs) if references is None else references
-    reference = F.struct("class_counts", "common_words", "word_counts")
+    reference = F.struct("class_shares", "common_words", "word_counts")
     largest = references.orderBy(F.desc("terms"), "lang").limit(OTHER_LANGUAGES)
     others = largest.agg(F.collect_list(reference)).scalar()
     text, words, terms = F.col("text"), F.col("words"), F.col("terms")
@@ -203,7 +206,7 @@ def _class_counts(text: Column) -> Column:
 
 
 def _char_distance(classes: Column, reference: Column) -> Column:
-    return jensen_shannon_distance(classes, reference.class_counts)
+    return jensen_shannon_distance(classes, reference.class_shares)
 
 
 def _word_distance(terms: Column, reference: Column) -> Column:

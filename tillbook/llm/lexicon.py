@@ -22,7 +22,7 @@ LENGTH_PRIOR_WORDS = 200
 STEM_MARK = "*"
 
 # Homoglyphs, then the soft hyphen, loose accents and characters without width.
-_LOOKALIKE = re.compile(f"[{''.join(HOMOGLYPHS)}­̀-ͯ​-‏⁠﻿]")
+_LOOKALIKE = re.compile(rf"[{''.join(HOMOGLYPHS)}\u00ad\u0300-\u036f\u200b-\u200f\u2060\ufeff]")
 _SUBSTITUTED = re.compile(r"[0134578@$!|]+")
 _SEPARATOR = re.compile(r"[^\w ]")
 

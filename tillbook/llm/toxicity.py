@@ -1,13 +1,16 @@
 """Toxicity scores from a weighted lexicon, and learning such a lexicon from labelled texts."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import named
 from tillbook.llm.documents import shingles_of, text_or_empty, words_of
 from tillbook.llm.lexicon import STEM_MARK, Lexicon, LexiconMatcher, fold
 from tillbook.llm.workers import prepare_workers
@@ -16,12 +19,15 @@ from tillbook.workspace import materialize
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 20_000
 STEM_LETTERS = (4, 5, 6, 7)
-# A term needs this many toxic texts, this share of toxic among its texts, and this G statistic.
-MIN_TEXTS = 3
-MIN_PRECISION = 0.7
-MIN_EVIDENCE = 10.0
-# A term's weight is the share of toxic among its texts, with this many clean ones imagined besides.
-WEIGHT_PRIOR_TEXTS = 3
+# A term must occur in this many toxic texts, have this share of its uses in them, and reach this
+# G statistic against the share of all words that those texts have.
+MIN_TOXIC_TEXTS = 3
+MIN_TOXIC_SHARE = 0.7
+MIN_EVIDENCE = 22.0
+# A word is harmless if fewer of the texts that hold it are toxic, however often those repeat it.
+HARMLESS_BELOW = 0.25
+# A term's weight is the toxic share of its uses, with this many clean uses imagined besides.
+WEIGHT_PRIOR_USES = 3
 
 # English phrases in which a common insult has its harmless meaning.
 HARMLESS_PHRASES = (
@@ -72,24 +78,29 @@ def learn_lexicon(
     examples of both kinds the lexicon is empty and matches nothing.
     """
     examples = _examples(docs, labels, max_examples)
-    toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    if not toxic or not clean:
+    words = F.size(words_of(F.col("text")))
+    toxic_words = F.sum(F.when(F.col("toxic"), words).otherwise(0))
+    base_share = examples.agg(F.try_divide(toxic_words, F.sum(words))).first()[0]
+    if base_share in (None, 0, 1):
         return Lexicon({}, tuple(exceptions))
 
     counts = _count_terms(examples)
-    hits, texts = F.col("hits"), F.col("texts")
-    evidence = _log_ratio(hits, texts * toxic / (toxic + clean))
-    evidence = 2 * (evidence + _log_ratio(texts - hits, texts * clean / (toxic + clean)))
-    telling = (hits / texts >= max(MIN_PRECISION, toxic / (toxic + clean))) & (hits >= MIN_TEXTS)
+    term, uses, toxic_uses = F.col("term"), F.col("uses"), F.col("toxic_uses")
+    evidence = 2 * (
+        _log_ratio(toxic_uses, uses * base_share)
+        + _log_ratio(uses - toxic_uses, uses * (1 - base_share))
+    )
+    is_harmless = F.col("toxic_texts") < HARMLESS_BELOW * F.col("texts")
     terms = (
-        counts.where(telling & (evidence >= MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "term")
+        counts.where((F.col("toxic_texts") >= MIN_TOXIC_TEXTS) & ~is_harmless)
+        .where((toxic_uses >= max(MIN_TOXIC_SHARE, base_share) * uses) & (evidence >= MIN_EVIDENCE))
+        .orderBy(evidence.desc(), term)
         .limit(max_terms)
-        .select("term", hits / (texts + WEIGHT_PRIOR_TEXTS))
+        .select(term, toxic_uses / (uses + WEIGHT_PRIOR_USES))
     )
     harmless = (
-        counts.where(~F.col("term").endswith(STEM_MARK) & (hits / texts < 1 - MIN_PRECISION))
-        .select(F.col("term").alias("word"), "texts", F.explode(_stems(F.col("term"))).alias("term"))
+        counts.where(is_harmless & ~term.endswith(STEM_MARK))
+        .select(term.alias("word"), "texts", F.explode(_stems(term)).alias("term"))
         .join(F.broadcast(terms), "term", "left_semi")
         .orderBy(F.desc("texts"), "word")
         .limit(max_terms)
@@ -136,24 +147,33 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _count_terms(examples: DataFrame) -> DataFrame:
-    """For each word and stem: the ``texts`` that hold it, and the ``hits`` among them."""
+    """For each word and stem: its ``uses``, the ``texts`` that hold it, and the toxic of both."""
     prepare_workers(examples.sparkSession)
 
-    @F.arrow_udf("array<string>")
-    def distinct_words(texts: pa.Array) -> pa.Array:
-        words = [list(set(fold(text).split())) for text in texts.to_pylist()]
-        return pa.array(words, pa.list_(pa.string()))
+    @F.arrow_udf("map<string, int>")
+    def uses_by_term(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_terms_of, texts.to_pylist()), pa.map_(pa.string(), pa.int32()))
 
-    terms = F.array_union("words", F.flatten(F.transform("words", _stems)))
+    counts = named(
+        texts="count(*)",
+        toxic_texts="count_if(toxic)",
+        uses="sum(uses)",
+        toxic_uses="sum(IF(toxic, uses, 0))",
+    )
     return materialize(
-        examples.select("toxic", distinct_words("text").alias("words"))
-        .select("toxic", F.explode(terms).alias("term"))
+        examples.select("toxic", F.explode(uses_by_term("text")).alias("term", "uses"))
         .groupBy("term")
-        .agg(F.count("*").alias("texts"), F.count_if("toxic").alias("hits"))
-        .where(F.col("texts") >= MIN_TEXTS)
+        .agg(*counts)
+        .where(F.col("texts") >= MIN_TOXIC_TEXTS)
     )
 
 
+def _terms_of(text: str) -> Counter:
+    words = fold(text).split()
+    stems = (word[:n] + STEM_MARK for n in STEM_LETTERS for word in words if n <= len(word))
+    return Counter(chain(words, stems))
+
+
 def _stems(word: Column) -> Column:
     lengths = F.filter(F.lit(list(STEM_LETTERS)), lambda letters: letters <= F.length(word))
     return F.transform(lengths, lambda letters: F.concat(F.left(word, letters), F.lit(STEM_MARK)))

@@ -7,6 +7,7 @@ Files are written to ``output``, by default a new folder under ``spark.checkpoin
 """
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,42 @@ URL_RULES = (
     ("org", "/fr/", "allow"),
 )
 
+# What two of the jobs return, stated independently for DuckDB.
+EXACT_COPIES_SQL = f"""
+    WITH folded AS (
+        SELECT doc_id, translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS text
+        FROM documents
+    )
+    SELECT
+        doc_id,
+        max(doc_id) OVER same AS keep_id,
+        count(*) OVER same AS group_size,
+        doc_id = max(doc_id) OVER same AS kept,
+        sha256(text) AS text_sha256
+    FROM folded
+    WINDOW same AS (PARTITION BY text)
+"""
+URL_VERDICTS_SQL = f"""
+    WITH rules(host, path, verdict) AS (VALUES {", ".join(map(repr, URL_RULES))}),
+    parts AS (
+        SELECT
+            page_id,
+            translate(
+                regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                '{ascii_uppercase}', '{ascii_lowercase}'
+            ) AS host,
+            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+        FROM pages
+    )
+    SELECT
+        page_id, p.host, p.path,
+        arg_max(r.host || r.path, length(r.host || r.path)) AS rule,
+        coalesce(arg_max(r.verdict, length(r.host || r.path)), 'allow') AS verdict
+    FROM parts p
+    LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
+    GROUP BY page_id, p.host, p.path
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the corpus tables."""

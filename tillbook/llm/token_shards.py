@@ -5,11 +5,12 @@ per file. The manifest is committed last, so a stopped job never leaves a readab
 """
 
 import os
+import re
 import struct
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import chain, pairwise
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -88,22 +89,32 @@ class TextEncoder:
     """Gives the ids that a ``tokenizers`` file gives to whole texts, without special tokens.
 
     A plain byte-level tokenizer always starts a token at a space that follows a visible character,
-    so its texts are cut there and each distinct word is encoded once. Others get uncut texts.
+    and at a stop or comma that follows a letter. Its texts are cut there, and each distinct word is
+    encoded once. Other tokenizers get uncut texts.
     """
 
     def __init__(self, tokenizer_path: str):
         self._tokenizer = tokenizer = Tokenizer.from_file(tokenizer_path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
         self._by_word = (
             tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
-            and not any(token.rstrip or " " in token.content for token in added)
+            and not splitter.add_prefix_space
+            and vocabulary.keys() >= set(splitter.alphabet())
+            and all(
+                re.fullmatch(r"[\w<>|/\[\]]+", token.content, re.ASCII)
+                and not (token.lstrip or token.rstrip)
+                for token in tokenizer.get_added_tokens_decoder().values()
+            )
         )
-        self._memo = WordMemo(self._encode_each)
-        self.vocabulary_size = tokenizer.get_vocab_size()
+        self.vocabulary_size = max(vocabulary.values()) + 1
+        # A byte-level token is written with one character for each of its bytes.
+        self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._memo = WordMemo(self._encode_words if self._by_word else self._encode_each)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets that delimit the texts."""
@@ -112,17 +123,33 @@ class TextEncoder:
         return ids, word_offsets[words.bounds]
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        after_visible = np.zeros(len(data), bool)
+        starts = np.zeros(len(data), bool)
         if self._by_word:
-            after_visible[1:] = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+            before, byte = data[:-1], data[1:]
+            visible = (before > ord(" ")) & (before <= ord("~"))
             # The two-byte characters from U+00C0 on, among which there is no white space.
-            after_visible[2:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-        return after_visible & (data == 0x20)
+            visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
+            letter = (before >= ord("a")) & (before <= ord("z"))
+            stop = (byte == ord(".")) | (byte == ord(","))
+            starts[1:] = visible & (byte == ord(" ")) | letter & stop
+        return starts
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("i", encoding.ids).tobytes() for encoding in encodings]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Words that keep their cuts side by side are encoded as one text, at half the cost."""
+        joinable = [word[0] == " " and not word[-1].isspace() for word in words]
+        joined = list(compress(words, joinable))
+        alone = [word for word, joins in zip(words, joinable) if not joins]
+        ids, *ids_alone = self._encode_each(["".join(joined), *alone])
+        token_ends = self._token_bytes[np.frombuffer(ids, np.int32)].cumsum()
+        word_ends = np.cumsum([0, *map(len, map(str.encode, joined))])
+        cuts = pairwise((4 * token_ends.searchsorted(word_ends, "right")).tolist())
+        results = {True: (ids[start:end] for start, end in cuts), False: iter(ids_alone)}
+        return [next(results[joins]) for joins in joinable]
+
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_path: str) -> TextEncoder:

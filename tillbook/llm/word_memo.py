@@ -41,7 +41,10 @@ def cut_into_words(texts: pa.Array, word_starts: Callable[[np.ndarray], np.ndarr
 
 
 class WordMemo:
-    """Remembers the bytes that ``encode`` gives for each word, and starts afresh when full."""
+    """Remembers the bytes that ``encode`` gives for each word.
+
+    When it is full it forgets the newer half: the frequent words are those that came first.
+    """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self._encode = encode
@@ -51,7 +54,8 @@ class WordMemo:
     def look_up(self, words: list[bytes]) -> pa.Array:
         """The encoded form of each of the distinct ``words``."""
         if self._bytes > MEMO_BYTES:
-            self._known, self._bytes = {}, 0
+            while self._bytes > MEMO_BYTES // 2:
+                self._bytes -= sum(map(len, self._known.popitem())) + ENTRY_OVERHEAD_BYTES
         found = list(map(self._known.get, words))
         missing = [place for place, value in enumerate(found) if value is None]
         for start in range(0, len(missing), WORDS_PER_CALL):

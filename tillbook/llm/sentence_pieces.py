@@ -131,7 +131,7 @@ class PieceCodec:
             closest = first + np.sort(leads[first:end].argsort(kind="stable")[: n_best - 1])
             paths = [(score, [])]
             for word in closest.tolist():
-                start, stop = offsets[word : word + 2].tolist()
+                start, stop = (offsets[word : word + 2] - offsets[first]).tolist()
                 paths += [
                     (total - loss, [*edits, (start, stop - start, other_ids)])
                     for total, edits in paths

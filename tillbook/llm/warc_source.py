@@ -60,14 +60,16 @@ def read_warc(
     lower-case names. ``payload`` is an HTTP message's body, or else the whole block.
 
     An absent header is null, a folder without archives gives no rows, and a damaged file fails the
-    job with its name. Call this once for each query: Spark keeps the conditions that it last pushed
-    into a Python source, even for a later query on the same DataFrame that has none.
+    job with its name. Spark keeps one set of pushed conditions for each DataFrame of a Python
+    source, so call this once for each side of a join or union that filters them differently.
     """
     prepare_workers(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
     reader = spark.read.format(WarcDataSource.name()).option("partitionBytes", partition_bytes)
-    return reader.schema(FULL_SCHEMA if payloads else HEADER_SCHEMA).load(qualified(spark, path))
+    records = reader.schema(FULL_SCHEMA if payloads else HEADER_SCHEMA).load(qualified(spark, path))
+    # With a condition in every query, each one replaces those that the query before it pushed.
+    return records.where("file IS NOT NULL")
 
 
 class WarcDataSource(source.DataSource):

@@ -66,17 +66,26 @@ def shingles_of(words: Column, length: int) -> Column:
     )
 
 
-def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
-    """Each distinct ``key`` with a ``row`` that has it, as a struct of all columns of ``docs``."""
+def fetch_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, str]:
+    """Join each row of ``wanted`` to one of the rows of ``docs`` whose ``key`` equals its own.
+
+    The result has the columns of ``docs`` and a struct of the wanted row, whose name is returned too.
+    """
+    spare = "_" * max(map(len, docs.columns))
+    own_key, copy, request = f"{spare}key", f"{spare}copy", f"{spare}request"
     others = [quoted(name) for name in docs.columns if name != "text"]
     tie_break = F.struct(F.col("text").isNull(), *others).cast("string")
-    rows = docs.select(key.alias("key"), tie_break.alias("tie_break"), F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("tie_break"))
-    return rows.withColumn("copy", copy).where("copy = 1").select("key", "row")
+    firsts = (
+        docs.withColumn(own_key, key)
+        .withColumn(copy, F.row_number().over(Window.partitionBy(own_key).orderBy(tie_break)))
+        .where(F.col(copy) == 1)
+    )
+    requests = wanted.select(F.col("key").alias(own_key), F.struct("*").alias(request))
+    return firsts.join(requests, own_key).drop(own_key, copy), request
 
 
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``KEY`` that ``chosen`` holds."""
     keys = chosen.select(F.struct(*KEY).alias("key")).distinct()
-    rows = one_row_per_key(docs, F.struct(*key_columns()))
-    return rows.join(keys, "key", "left_semi").select("row.*")
+    rows, request = fetch_rows(docs, F.struct(*key_columns()), keys)
+    return rows.drop(request)

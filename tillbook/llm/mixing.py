@@ -22,9 +22,9 @@ from tillbook.functions.expressions import named
 from tillbook.llm.documents import (
     BLANKS,
     KEY,
+    fetch_rows,
     key_columns,
     let,
-    one_row_per_key,
     text_or_empty,
     words_of,
 )
@@ -97,13 +97,13 @@ def mixed_blocks(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The training blocks: ``shard, slot, source`` and the array of ``tokens``."""
     stretch = F.struct("shard", "slot", "position", "first_word", "words")
     wanted = mixture.spans.groupBy(_span_key()).agg(F.collect_list(stretch).alias("spans"))
+    rows, request = fetch_rows(docs.select("doc_id", "source", "text"), _row_key(), wanted)
+    spans = F.col(request).spans
 
     def with_tokens(words: Column) -> Column:
-        return F.transform("spans", lambda span: span.withField("tokens", _stretch(words, span)))
+        return F.transform(spans, lambda span: span.withField("tokens", _stretch(words, span)))
 
-    pieces = _join_rows(wanted, docs).select(
-        "key.source", F.inline(let(words_of(F.col("row.text")), with_tokens))
-    )
+    pieces = rows.select("source", F.inline(let(words_of(F.col("text")), with_tokens)))
     in_order = F.sort_array(F.collect_list(F.struct("position", "tokens")))
     return pieces.groupBy("shard", "slot", "source").agg(F.flatten(in_order.tokens).alias("tokens"))
 
@@ -118,22 +118,22 @@ def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("spans"),
         (F.sum("words") == F.max("size")).alias("whole"),
     )
-    text = F.col("row.text")
+    rows, request = fetch_rows(docs, _row_key(), wanted)
+    text, spans = F.col("text"), F.col(request).spans
     excerpts = let(
         F.regexp_extract_all(text, F.lit(f"[^{BLANKS}]+[{BLANKS}]*"), 0),
-        lambda words: F.flatten(F.transform("spans", lambda span: _stretch(words, span))),
+        lambda words: F.flatten(F.transform(spans, lambda span: _stretch(words, span))),
     )
-    taken = F.when(F.col("whole"), text).otherwise(F.array_join(excerpts, ""))
-    rows = _join_rows(wanted, docs).select(F.col("row").withField("text", taken).alias("row"))
-    return rows.select("row.*")
+    taken = F.when(F.col(request).whole, text).otherwise(F.array_join(excerpts, ""))
+    return rows.withColumn("text", taken).drop(request)
 
 
 def _span_key() -> Column:
     return F.struct(*KEY, "source").alias("key")
 
 
-def _join_rows(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    return one_row_per_key(docs, F.struct(*key_columns(), "source")).join(wanted, "key")
+def _row_key() -> Column:
+    return F.struct(*key_columns(), "source")
 
 
 def _stretch(words: Column, span: Column) -> Column:

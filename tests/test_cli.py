@@ -5,8 +5,9 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import arrow_table, line, tuples, write_tables
+from tests.builders import arrow_table, frame, line, tuples, write_tables
 from tillbook.cli import main
+from tillbook.sources.csv_files import export_csv
 
 # A made-up export with one repeat, one invalid row and one malformed record.
 EXPORT = """\
@@ -89,8 +90,8 @@ def test_other_sessions_see_each_published_state(spark, warehouse, export):
     assert [reader.table(f"shop.{name}").count() for name in dimensions] == [1, 1, 3]
 
 
-def test_generated_orders_load_and_export(warehouse, tmp_path):
-    cli("generate", orders=50, output=tmp_path / "csv")
+def test_exported_orders_load_and_export(spark, warehouse, tmp_path):
+    export_csv(frame(spark, [line(n, order_id=str(n)) for n in range(50)]), str(tmp_path / "csv"))
     cli("load-strict", input=tmp_path / "csv", warehouse=warehouse.root)
     cli("payloads", warehouse=warehouse.root, output=tmp_path / "api", endpoints="summary")
     [payload] = (tmp_path / "api" / "summary").glob("*/*.json")

@@ -12,7 +12,6 @@ from tillbook.operators.cleaning import build_fact
 from tillbook.operators.dimensions import PRODUCT_KEY
 from tillbook.plans.inputs import history, raw_history, stored_history
 from tillbook.sources.csv_files import export_csv, read_export
-from tillbook.sources.synthetic import synthesize_like
 from tillbook.sources.tables import read_source
 from tillbook.warehouse import catalog, exports, lookups
 from tillbook.workspace import scratch_path
@@ -110,9 +109,3 @@ def sample_orders_for_bi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw one order in twenty, write their weighted lines as CSV, and list the orders."""
     folder = scratch_path(spark, "sample")
     return as_doubles(exports.export_order_sample(raw_history(spark, data_dir), folder))
-
-
-def synthesize_demo_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A demo history with the real one's daily orders and repeat customers, but invented values."""
-    fact = history(spark, data_dir, "order_id", "order_date", "customer_name")
-    return as_doubles(synthesize_like(fact))

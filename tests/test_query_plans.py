@@ -5,12 +5,13 @@ from datetime import date
 
 import pytest
 
-from tests.builders import fact_of, line, tuples
+from tests.builders import fact_of, frame, line, tuples
 from tillbook.distributed.joins import attach, broadcast_if_small
-from tillbook.functions.dates import MAX_DATE_RANGES, in_months
+from tillbook.functions.dates import in_months
 from tillbook.operators import kpis
+from tillbook.operators.quality import reconcile_export
 from tillbook.plans import dashboard, loads, publishing, quality, revenue
-from tillbook.plans.inputs import stored_history
+from tillbook.plans.inputs import raw_history, stored_history
 from tillbook.warehouse.lookups import look_up, write_fact_clustered
 
 
@@ -60,13 +61,22 @@ def test_a_period_is_filtered_in_the_scan(spark, data_dir, plan_of, job):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_date", plan)
 
 
-@pytest.mark.parametrize("count", [0, 2, MAX_DATE_RANGES + 1])
+@pytest.mark.parametrize("count", [0, 2, 60])
 def test_a_filter_on_months_keeps_exactly_their_days(spark, count):
     days = spark.range(36_500).selectExpr("date_add(DATE '2000-01-01', int(id)) AS day")
     januaries = [date(2000 + number, 1, 1) for number in range(count)]
     assert days.where(in_months("day", januaries)).count() == 31 * count
 
 
+@pytest.mark.parametrize(("step", "ranges"), [(1, 1), (2, 60)], ids=["adjacent", "scattered"])
+def test_sixty_months_are_still_filtered_in_the_scan(spark, data_dir, plan_of, step, ranges):
+    days = [date(2021 + n // 12, 1 + n % 12, 9) for n in range(0, 60 * step, step)]
+    export = frame(spark, [line(1, order_date=day) for day in days])
+    plan = plan_of(reconcile_export(raw_history(spark, data_dir), export))
+    [pushed] = re.findall(r"PushedFilters: .*order_date.*", plan)
+    assert pushed.count("GreaterThanOrEqual(order_date") == ranges
+
+
 def test_csv_lines_are_parsed_once_and_not_shuffled(spark, data_dir, plan_of):
     plan = plan_of(loads.ingest_order_files(spark, data_dir).where("sales > 0"))
     assert "hashpartitioning" not in plan and "Python" not in plan

@@ -1,9 +1,8 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
-
-MAX_DATE_RANGES = 48
+from itertools import groupby
 
 
 def year_month(day: str) -> str:
@@ -38,10 +37,11 @@ def in_years(day: str, years: Iterable[int]) -> str:
     return f"({' OR '.join(ranges)})"
 
 
-def in_months(day: str, months: Sequence[date]) -> str:
-    """Test a date for some months, given as first days; as ranges too, unless there are many."""
-    starts = list(map(date_literal, months))
-    if len(starts) > MAX_DATE_RANGES:
-        return f"trunc({day}, 'MM') IN ({', '.join(starts)})"
-    ranges = (f"{day} BETWEEN {start} AND last_day({start})" for start in starts)
+def in_months(day: str, months: Iterable[date]) -> str:
+    """Test a date for some months, given as first days; one range per run of adjacent months."""
+    numbered = enumerate(sorted(set(months)))
+    ranges = []
+    for _, run in groupby(numbered, key=lambda item: item[1].year * 12 + item[1].month - item[0]):
+        starts = [date_literal(month) for _, month in run]
+        ranges.append(f"{day} BETWEEN {starts[0]} AND last_day({starts[-1]})")
     return f"({' OR '.join(ranges) or 'false'})"

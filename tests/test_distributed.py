@@ -100,14 +100,15 @@ def test_pairs_are_exact_when_baskets_exceed_the_block_size(spark, baskets, min_
     assert expected and sorted(tuples(found)) == sorted(expected)
 
 
-def test_bundles_equal_counting_every_subset(spark, baskets):
+@pytest.mark.parametrize("block_size", [5, 256])
+def test_bundles_equal_counting_every_subset(spark, baskets, block_size):
     named = [[f"P{product:02d}" for product in basket] for basket in baskets]
     lines = [
         line(0, order_id=str(number), product_name=name)
         for number, names in enumerate(named)
         for name in names
     ]
-    found = frequent_product_bundles(frame(spark, lines * 2), max_size=4, min_baskets=4)
+    found = frequent_product_bundles(frame(spark, lines * 2), 4, 4, block_size=block_size)
     counts = Counter(s for names in named for size in (2, 3, 4) for s in combinations(names, size))
     expected = [(" | ".join(s), len(s), count) for s, count in counts.items() if count >= 4]
     assert {size for _, size, _ in expected} == {2, 3, 4}

@@ -15,16 +15,18 @@ from tillbook.workspace import materialize
 BLOCK_SIZE = 256
 
 
+def oversized_baskets(items: DataFrame, block_size: int) -> DataFrame:
+    """``order_id, basket_size`` of the baskets that are too large to gather in one row."""
+    sizes = items.groupBy("order_id").agg(*named(basket_size="count(*)"))
+    return materialize(sizes.where(f"basket_size > {block_size}"))
+
+
 def frequent_pairs(items: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """From distinct ``order_id, product`` rows to ``a, b, orders``, with ``a < b``.
 
     ``items`` is read several times and should be materialized.
     """
-    oversized = materialize(
-        items.groupBy("order_id")
-        .agg(*named(basket_size="count(*)"))
-        .where(f"basket_size > {block_size}")
-    )
+    oversized = oversized_baskets(items, block_size)
     small_baskets = (
         attach(items, oversized, ["order_id"], "left_anti")
         .groupBy("order_id")

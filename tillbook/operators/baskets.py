@@ -8,7 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.distributed.cooccurrence import frequent_pairs
+from tillbook.distributed.cooccurrence import BLOCK_SIZE, frequent_pairs, oversized_baskets
 from tillbook.distributed.graphs import connected_components
 from tillbook.distributed.joins import attach
 from tillbook.functions.expressions import named
@@ -17,6 +17,8 @@ from tillbook.workspace import materialize
 # Up to this many frequent sets, some tens of megabytes, are broadcast; more are shuffled.
 MAX_BROADCAST_SETS = 500_000
 
+_NO_STEM = "CAST(array() AS array<bigint>)"
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -95,36 +97,46 @@ def product_families(fact: DataFrame, min_baskets: int = 3, min_overlap: float =
 
 
 def frequent_product_bundles(
-    fact: DataFrame, max_size: int = 5, min_baskets: int = 5, min_support: float = 0.0001
+    fact: DataFrame,
+    max_size: int = 5,
+    min_baskets: int = 5,
+    min_support: float = 0.0001,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Every set of two to ``max_size`` products that enough baskets contain.
 
-    Sets grow one product at a time. A row holds a frequent set and the later products of a
-    basket that contains it, and only products known to extend that set frequently are kept.
-    A basket is first reduced to its frequent products, of which the whole table has at most
-    (mean basket size / ``min_support``), so rows stay bounded however large an order is.
+    Sets grow one product at a time. For a basket of up to ``block_size`` products, a row holds a
+    frequent set and the basket's later products. A larger basket is never gathered: it has a row
+    for each frequent set that it contains, and these grow by joins. Both ways count exactly.
     """
     baskets = Baskets.of(fact)
     basket_count = baskets.count()
     threshold = max(min_baskets, ceil(Fraction(str(min_support)) * basket_count))
     items = baskets.items(threshold)
+    pairs = materialize(frequent_pairs(items, threshold, block_size))
+    levels = [pairs.selectExpr("array(a) AS stem", "b AS last", "orders")]
 
-    pairs = frequent_pairs(items, threshold).selectExpr("array(a) AS stem", "b AS last", "orders")
-    levels = [materialize(pairs)]
+    oversized = oversized_baskets(items, block_size)
     occurrences = _extend_stems(
-        items.groupBy("order_id")
+        attach(items, oversized, ["order_id"], "left_anti")
+        .groupBy("order_id")
         .agg(*named(later="sort_array(collect_list(product))"))
         .where("size(later) > 2")
-        .selectExpr("CAST(array() AS array<bigint>) AS stem", "later", "1L AS orders")
+        .selectExpr(f"{_NO_STEM} AS stem", "later", "1L AS orders")
     )
+    in_large = attach(items, oversized, ["order_id"], "left_semi")
+    in_large = _grow(in_large.selectExpr("order_id", f"{_NO_STEM} AS stem", "product AS last"), pairs)
     for _ in range(3, max_size + 1):
         known_sets = levels[-1].count()
         if known_sets == 0:
             break
         occurrences = _extend_stems(_keep_frequent(occurrences, levels[-1], known_sets))
+        in_large = materialize(attach(in_large, levels[-1], ["stem", "last"], "left_semi"))
+        in_large = _grow(in_large, pairs)
         levels.append(
             materialize(
                 occurrences.selectExpr("stem", "explode(later) AS last", "orders")
+                .union(in_large.selectExpr("stem", "last", "1L"))
                 .groupBy("stem", "last")
                 .agg(*named(orders="sum(orders)"))
                 .where(f"orders >= {threshold}")
@@ -147,6 +159,14 @@ def frequent_product_bundles(
     )
 
 
+def _grow(held: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Join two sets of one basket that differ only in their last products, if those are a pair."""
+    partners = pairs.selectExpr("a AS last", "b AS partner")
+    siblings = held.withColumnRenamed("last", "partner")
+    grown = attach(attach(held, partners, ["last"]), siblings, siblings.columns, "left_semi")
+    return grown.selectExpr("order_id", "array_append(stem, last) AS stem", "partner AS last")
+
+
 def _extend_stems(occurrences: DataFrame) -> DataFrame:
     """Move each later product in turn into the stem, keeping those that follow it."""
     return (

@@ -172,6 +172,12 @@ def _slice(dice: random.Random, slice_id: int) -> dict:
     return dict(values, slice_id=slice_id, date_from=dice.choice(days), date_to=dice.choice(days))
 
 
+def _offers(dice: random.Random) -> list[dict]:
+    rows = [{**_line(dice), "offer_id": number} for number in range(400)]
+    rows = [{**row, "units": dice.choice((0, 0, 0, 1, 3, -1, None))} for row in rows]
+    return rows + dice.sample(rows, 30)
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of every source table."""
     dice = random.Random(seed)
@@ -188,4 +194,6 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             {"ship_mode": "Ground", "promised_days": 7},
             {"ship_mode": "Express", "promised_days": 3},
         ],
+        "later_lines": [{**row, "order_date": date(2026, 5, 1)} for row in _lines(dice, 150)],
+        "discount_offers": _offers(dice),
     }

@@ -20,6 +20,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session(local_cores=8, settings=settings)
@@ -31,6 +32,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

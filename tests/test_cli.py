@@ -7,7 +7,10 @@ import pytest
 
 from tests.builders import arrow_table, frame, line, tuples, write_tables
 from tillbook.cli import main
+from tillbook.models.risks import RiskModels
 from tillbook.sources.csv_files import export_csv
+from tillbook.streaming.scoring import PROBABILITIES, scored_lines
+from tillbook.warehouse.steps import load_log
 
 # A made-up export with one repeat, one invalid row and one malformed record.
 EXPORT = """\
@@ -60,8 +63,8 @@ def test_maintenance_commands_work_on_one_warehouse(warehouse, export, tmp_path)
         line_corrections=[line(9, **change)],
         shipment_notices=[{"order_id": "A", "shipped_at": "2024-01-07"}],
     )
-    cli("append", input=export, warehouse=warehouse.root, batch="one")
-    cli("reload-months", input=export, warehouse=warehouse.root, batch="two")
+    cli("append", input=export, warehouse=warehouse.root)
+    cli("reload-months", input=export, warehouse=warehouse.root)
     cli("merge", input=f"{tables}/line_corrections.parquet", warehouse=warehouse.root)
     cli("ship", input=f"{tables}/shipment_notices.parquet", warehouse=warehouse.root)
     statement = "SELECT row_id, fulfillment_days FROM fact_sales WHERE sales >= ? ORDER BY 1"
@@ -71,30 +74,68 @@ def test_maintenance_commands_work_on_one_warehouse(warehouse, export, tmp_path)
         "fulfillment_days": [2, None, 3],
     }
     assert warehouse.table("malformed_records").read().count() == 1
+    logged = tuples(load_log(warehouse), "action", "rows_in", "rows_dropped")
+    assert logged == [("append", 4, 2), ("reload-months", 4, 2), ("merge", 1, None), ("ship", 1, None)]
 
 
-def test_other_sessions_see_each_published_state(spark, warehouse, export):
-    reader = spark.newSession()
-    export.write_text("row_id,order_date,quantity,sales\n1,2024-01-05,1,10\n2,,1,20\n")
-    cli("load", input=export, warehouse=warehouse.root)
-    cli("publish", warehouse=warehouse.root, database="shop")
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [("refresh", "order_lines"), ("load", "ship_terms"), ("merge", "order_lines")],
+)
+def test_a_table_with_other_columns_is_refused_before_any_write(spark, tmp_path, command, table):
+    path = f"{write_tables(tmp_path, order_lines=[line(1)])}/{table}.parquet"
+    output = {"output": tmp_path / "new" / "snapshot.json"} if command == "refresh" else {}
+    with pytest.raises(ValueError, match="it lacks"):
+        cli(command, input=path, warehouse=tmp_path / "new", **output)
+    assert not (tmp_path / "new").exists()
 
-    export.write_text("row_id,order_date,quantity,sales\n3,2024-01-06,1,30\n")
-    cli("append", input=export, warehouse=warehouse.root, batch="second")
-    cli("compact", warehouse=warehouse.root)
-    assert sorted(tuples(reader.table("shop.fact_sales"), "row_id")) == [(1,), (2,)]
 
+def test_other_sessions_see_every_change_through_the_catalog(spark, warehouse, export, tmp_path):
+    def assert_shown(row_ids, dates):
+        assert sorted(tuples(reader.table("shop.fact_sales"))) == sorted(tuples(warehouse.fact()))
+        assert sorted(tuples(reader.table("shop.fact_sales"), "row_id")) == list(zip(row_ids))
+        assert reader.table("shop.dim_date").count() == dates
+
+    reader = spark.newSession()
+    tables = write_tables(
+        tmp_path,
+        order_lines=[line(7, region="A"), line(8, region="B"), line(9, order_date=None)],
+        line_corrections=[{"change_id": 1, "change_type": "delete", "row_id": 7}],
+        order_feed=[line(5, order_date="2026-01-01")],
+    )
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 1)
+    cli("load", input=f"{tables}/order_lines.parquet", warehouse=warehouse.root)
+    spark.conf.unset("spark.sql.files.maxRecordsPerFile")
     cli("publish", warehouse=warehouse.root, database="shop")
-    assert sorted(tuples(reader.table("shop.fact_sales"))) == sorted(tuples(warehouse.fact()))
-    dimensions = ("dim_product", "dim_customer", "dim_date")
-    assert [reader.table(f"shop.{name}").count() for name in dimensions] == [1, 1, 3]
+    assert_shown([7, 8, 9], dates=2)
+    cli("merge", input=f"{tables}/line_corrections.parquet", warehouse=warehouse.root)
+    assert_shown([8, 9], dates=2)
+    cli("follow", "fact", input=tables, warehouse=warehouse.root)
+    assert_shown([5, 8, 9], dates=3)
+    cli("refresh", input=export, warehouse=warehouse.root, output=tmp_path / "snapshot.json")
+    assert_shown([1, 2], dates=2)
+    for name in ("dim_product", "dim_customer", "dim_date", "fact_orders"):
+        assert all(f"/{name}/" in file for file in reader.table(f"shop.{name}").inputFiles())
+
+
+def test_a_later_run_scores_with_the_stored_models(warehouse, tmp_path, monkeypatch):
+    history = [line(n, sales=60 + n, profit=n - 20) for n in range(40)]
+    feed = [line(1, sales=60), line(1, sales=60, profit=-9, ship_date=None), line(2, sales=100)]
+    tables = write_tables(tmp_path, order_lines=history, order_feed=feed * 2)
+    cli("train", input=tables, warehouse=warehouse.root)
+    monkeypatch.delattr(RiskModels, "fit")
+    for _ in range(2):
+        cli("run", "stream_score_lines", input=tables, warehouse=warehouse.root)
+    scores = sorted(tuples(scored_lines(warehouse).read(), "row_id", *PROBABILITIES))
+    assert len(scores) == 3 and scores[0] == scores[1]
+    assert scores[0][1] > 0.9 and scores[2][1] < 0.1
 
 
 def test_exported_orders_load_and_export(spark, warehouse, tmp_path):
     export_csv(frame(spark, [line(n, order_id=str(n)) for n in range(50)]), str(tmp_path / "csv"))
     cli("load-strict", input=tmp_path / "csv", warehouse=warehouse.root)
     cli("payloads", warehouse=warehouse.root, output=tmp_path / "api", endpoints="summary")
-    [payload] = (tmp_path / "api" / "summary").glob("*/*.json")
+    [payload] = (tmp_path / "api" / "summary").glob("*.json")
     assert json.loads(payload.read_text())["total_orders"] == 50
 
 

@@ -109,7 +109,7 @@ def test_an_export_reads_back_in_spark_and_in_a_standard_reader(spark, tmp_path)
 
     assert sorted(tuples(read_export(spark, str(folder)))) == sorted(tuples(rows))
     cities = []
-    for path in (folder / (folder / "_CURRENT").read_text()).glob("*.csv"):
+    for path in folder.rglob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             cities += [record["city"] for record in csv.DictReader(file)]
     assert sorted(cities) == sorted(texts)
@@ -123,6 +123,7 @@ def test_a_failed_export_leaves_the_previous_one_and_other_files_alone(spark, tm
         export_csv(rows.selectExpr("string(raise_error('failed on purpose')) AS x"), str(tmp_path))
     assert tuples(read_export(spark, str(tmp_path))) == tuples(rows)
     assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert not list(tmp_path.glob("_staged*"))
 
 
 def test_strict_reader_binds_by_name_and_keeps_extra_columns(spark, tmp_path):

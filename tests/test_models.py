@@ -5,6 +5,7 @@ from datetime import date
 from math import exp
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -12,6 +13,7 @@ from tests.builders import fact_of, frame, line, tuples
 from tests.comparison import lines_of
 from tillbook.models.clusters import cluster_customers
 from tillbook.models.costs import CostModel, estimate_profit
+from tillbook.models.demand import CURVE_KEY, demand_curves
 from tillbook.models.discounts import fit_discount_margin, recommend_discount_levels
 from tillbook.models.forecast import forecast_monthly_revenue
 from tillbook.models.lapse import predict_customer_lapse
@@ -21,6 +23,7 @@ from tillbook.models.margin_change import explain_margin_change
 from tillbook.models.recommendations import recommend_products
 from tillbook.plans import predictions
 from tillbook.plans.inputs import history
+from tillbook.sources.tables import read_source
 
 CUTOFF = date(2025, 1, 1)
 
@@ -241,9 +244,56 @@ def test_planted_causes_of_a_margin_change_are_found_in_order(spark):
             row["profit"] = -10
         elif row["order_date"] == CUTOFF and row["product_name"] == "P3":
             row["profit"] = 8
-    found = explain_margin_change(fact_of(spark, rows), 2024, 2025)
+    found = explain_margin_change(fact_of(spark, rows), CUTOFF, n=2)
     assert tuples(found, "slice", "contribution_pts") == [
         ("region missing and segment = Business", pytest.approx(-30 * 6 / 36)),
         ("product_name = P3", pytest.approx(-12 * 5 / 36)),
+        ("price outliers", pytest.approx(0)),
+        ("remainder", pytest.approx(0)),
     ]
     assert found.first().overall_change_pts == pytest.approx(-240 / 36)
+
+
+def test_a_broad_shift_is_found_although_some_prices_are_off_by_ten(spark):
+    dice, rows = random.Random(9), []
+    for row_id in range(6000):
+        day, region = dice.choice([date(2024, 1, 1), CUTOFF]), dice.choice("ABCD")
+        product = dice.randrange(1, 40)
+        cost = round(product * dice.gauss(80, 4)) + 3 * product * (day == CUTOFF and region == "B")
+        sales = 100 * product * (10 if dice.random() < 0.005 else 1)
+        place = {"region": region, "city": dice.choice("xyz"), "product_name": str(product)}
+        rows.append(line(row_id, order_date=day, sales=sales, profit=sales - cost, **place))
+    found = explain_margin_change(fact_of(spark, rows), CUTOFF, n=3).toPandas()
+    assert found.slice[found.beyond_chance.eq(True)].tolist() == ["region = B"]
+    assert found.contribution_pts[0] == pytest.approx(-3 / 4, abs=0.15)
+    totals = pd.DataFrame(rows).groupby("order_date")[["profit", "sales"]].sum()
+    change = 100 * (totals.profit / totals.sales).diff().iloc[-1]
+    assert found.contribution_pts.sum() == pytest.approx(change)
+
+
+def test_a_small_noisy_segment_stays_near_the_overall_slope(spark):
+    dice, rows = np.random.default_rng(3), []
+    # The small segment buys in lots of five, which makes its own steep slope a noisy one.
+    for name, slope, count, lot in [("A", 1.2, 30_000, 1), ("B", 0.8, 30_000, 1), ("Small", 3.3, 100, 5)]:
+        discounts = dice.choice([0, 0.1, 0.2, 0.3], count)
+        units = lot * dice.poisson(2 / lot * np.exp(slope * discounts))
+        rows.append(pd.DataFrame({"segment": name, "discount": discounts, "units": units}))
+    occasions = pd.concat(rows).assign(sub_category="Stools", product_name="Stool A")
+    curves = demand_curves(spark.createDataFrame(occasions)).toPandas().set_index("segment")
+    assert curves.demand_slope[["A", "B"]].tolist() == pytest.approx([1.2, 0.8], abs=0.1)
+    assert curves.demand_slope["Small"] == pytest.approx(1, abs=0.4)
+    assert curves.slope_error["Small"] > 2 * curves.slope_error["A"]
+
+
+@pytest.mark.parametrize("source", ["order_lines", "discount_offers"])
+def test_demand_curves_beat_flat_ones_on_the_following_year(spark, data_dir, source):
+    names = {"quantity": "units", "order_date": "offered_on"}
+    rows = read_source(spark, data_dir, source).distinct().withColumnsRenamed(names)
+    rows = rows.selectExpr("'all' AS sub_category", "segment", "product_name", "discount", *names.values())
+    rows = rows.dropna().where("discount >= 0 AND discount < 1 AND units >= 0")
+    curves = demand_curves(rows.where(f"offered_on < '{CUTOFF}'")).toPandas()
+    seen = rows.toPandas()
+    flat = seen[seen.offered_on < CUTOFF].groupby(list(CURVE_KEY)).units.mean().rename("flat")
+    later = seen[seen.offered_on >= CUTOFF].merge(curves).join(flat, on=list(CURVE_KEY))
+    expected = later.full_price_units * np.exp(later.demand_slope * later.discount)
+    assert ((later.units - expected) ** 2).sum() < ((later.units - later.flat) ** 2).sum()

@@ -1,8 +1,9 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import fact_of, frame, line, tuples
@@ -11,7 +12,7 @@ from tillbook.functions.dates import in_months
 from tillbook.operators import kpis
 from tillbook.operators.quality import reconcile_export
 from tillbook.plans import dashboard, loads, publishing, quality, revenue
-from tillbook.plans.inputs import raw_history, stored_history
+from tillbook.plans.inputs import loaded_warehouse, raw_history
 from tillbook.warehouse.lookups import look_up, write_fact_clustered
 
 
@@ -50,7 +51,7 @@ def test_a_dimension_skips_de_duplication_and_unused_columns(spark, data_dir, pl
 
 
 def test_worst_losses_are_filtered_in_the_scan_and_never_fully_sorted(spark, data_dir, plan_of):
-    plan = plan_of(kpis.loss_lines(stored_history(spark, data_dir)))
+    plan = plan_of(kpis.loss_lines(loaded_warehouse(raw_history(spark, data_dir)).fact()))
     assert re.search(r"PushedFilters: .*LessThan\(profit,0", plan)
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
 
@@ -128,3 +129,18 @@ def test_lookups_prune_folders_and_lose_no_line(spark, tmp_path, plan_of):
     assert tuples(found, "row_id") == [(1,)]
     [pruning] = re.findall(r"PartitionFilters: .*", plan_of(found))
     assert {"order_year", "region_bucket", "category_bucket"} == set(re.findall(r"(\w+)#", pruning))
+
+
+def test_two_weeks_overlap_few_files_of_a_large_partition(uncoalesced, tmp_path):
+    uncoalesced.conf.set("spark.sql.shuffle.partitions", "30")
+    year = [line(n, order_date=date(2024, 1, 1) + timedelta(n % 366)) for n in range(3000)]
+    files = write_fact_clustered(fact_of(uncoalesced, year), str(tmp_path)).inputFiles()
+    days = [pq.ParquetFile(file).read(["order_date"])[0].to_pylist() for file in files]
+    overlapping = [d for d in days if min(d) <= date(2024, 12, 8) and max(d) >= date(2024, 11, 25)]
+    assert len(files) == 30 and len(overlapping) <= 3
+
+
+def test_the_star_report_reads_stored_dimensions(spark, data_dir):
+    tables = [file.split("/write=")[0] for file in publishing.publish_star_model(spark, data_dir).inputFiles()]
+    names = {table.rpartition("/")[2] for table in tables}
+    assert names == {"fact_sales", "dim_product", "dim_customer", "dim_date"}

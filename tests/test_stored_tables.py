@@ -7,8 +7,8 @@ import pytest
 
 from tests.builders import tuples
 from tillbook.sources.keyed import KeyedTable
-from tillbook.sources.stored import Batch
-from tillbook.workspace import scratch_path
+from tillbook.sources.stored import Batch, StoredTable
+from tillbook.workspace import materialize, scratch_path, scratch_scope
 
 
 def rows(spark, *values):
@@ -82,23 +82,58 @@ def test_reading_a_table_that_was_never_written_fails(warehouse):
 
 
 def test_upserts_survive_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "t"), ["part"], max_writes=3)
+    table = KeyedTable(spark, str(tmp_path / "t"), ["part"], max_writes=2)
     for n, part in enumerate(["a", None, "a", "b", None]):
         table.upsert(rows(spark, (part, n)), Batch("writer", n))
     table.upsert(rows(spark, ("a", 99)), Batch("writer", 2))
     assert set(tuples(table.read())) == {("a", 2), ("b", 3), (None, 4)}
     assert tuples(table.read(rows(spark, (None, 0)))) == [(None, 4)]
-    assert len(table.versions.last_commit().folders) < 3
+    assert set(table.versions.writes_by_partition().values()) == {1}
+
+
+def test_no_upsert_rewrites_more_than_one_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["id"], max_writes=2)
+    table.upsert(spark.range(500))
+    for _ in range(3):
+        before = set(table.versions.last_commit().folders)
+        table.upsert(spark.range(500))
+        rewritten = before - set(table.versions.last_commit().folders)
+        assert len({folder.partition("/")[2] for folder in rewritten}) == 1
+    assert table.read().count() == 500
+
+
+def test_single_files_are_replaced_in_partitions_of_any_name(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "a table"), ["part"])
+    table.replace(rows(spark, ("b/c %", 1), (None, 2), ("d", 3)))
+    files = table.files_holding(lambda stored: stored.where("n < 3"))
+    table.replace_files(files, table.read_files(files).selectExpr("part", "-n AS n"))
+    assert set(tuples(table.read())) == {("b/c %", -1), (None, -2), ("d", 3)}
+
+
+def test_a_batch_from_another_checkpoint_is_refused(spark, warehouse):
+    table = warehouse.table("t")
+    table.append(rows(spark, ("a", 1)), Batch("tills", 5, "first"))
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        table.append(rows(spark, ("b", 2)), Batch("tills", 0, "second"))
+
+
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [inner] = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert outer.count() == 3 and not Path(inner.removeprefix("file://")).exists()
 
 
 def cluster_session(**settings):
+    settings.setdefault("spark.sql.warehouse.dir", "file:/opt/job/spark-warehouse")
     session = Mock(conf={"spark.master": "yarn", "spark.app.id": "app-1", **settings})
     session.sparkContext.getCheckpointDir.return_value = None
     return session
 
 
-def test_scratch_space_lies_in_the_shared_folder():
-    session = cluster_session(**{"spark.checkpoint.dir": "hdfs:///shared/"})
+@pytest.mark.parametrize("setting", ["spark.checkpoint.dir", "spark.sql.warehouse.dir"])
+def test_scratch_space_lies_in_the_shared_folder(setting):
+    session = cluster_session(**{setting: "hdfs:///shared/"})
     assert scratch_path(session, "step").startswith("hdfs:///shared/tillbook-app-1/step-")
 
 

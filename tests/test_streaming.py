@@ -2,6 +2,8 @@
 
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
+from shutil import copytree, ignore_patterns
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +15,8 @@ from tillbook.streaming import alerts, corrections, fulfillment, leaderboard, lo
 from tillbook.streaming.replay import replay
 from tillbook.streaming.runner import start_stream
 from tillbook.warehouse.layout import Warehouse
+from tillbook.warehouse.maintenance import merge_corrections
+from tillbook.workspace import scratch_path
 
 
 class Inbox:
@@ -70,6 +74,36 @@ def test_landing_files_are_loaded_once_each(warehouse, tmp_path, stop_before_com
     assert tuples(malformed, "line_no", "line_text") == [(4, "5,one,3")]
 
 
+@pytest.mark.parametrize("source", ["feed", "files"])
+def test_a_replayed_line_does_not_undo_its_correction(spark, feed, warehouse, tmp_path, source):
+    def deliver(name):
+        if source == "feed":
+            feed.deliver(message(1))
+            loading.load_feed(feed.stream, warehouse).awaitTermination()
+        else:
+            (landing / name).write_text("row_id,quantity,sales\n1,1,100\n")
+            loading.load_landing_files(str(landing), warehouse).awaitTermination()
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    deliver("a.csv")
+    change = line(1, sales=70, change_id=1, change_type="upsert")
+    merge_corrections(warehouse, frame(spark, [change], "line_corrections"))
+    scratch = Path(scratch_path(spark, "any")).parent
+    before = set(scratch.iterdir())
+    deliver("b.csv")
+    assert tuples(warehouse.fact(), "row_id", "sales") == [(1, 70)]
+    assert set(scratch.iterdir()) == before
+
+
+def test_a_stream_whose_checkpoint_is_lost_is_refused(feed, warehouse, tmp_path):
+    feed.deliver(message(1))
+    loading.load_feed(feed.stream, warehouse).awaitTermination()
+    copytree(warehouse.root, tmp_path / "copy", ignore=ignore_patterns("_checkpoints"))
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        loading.load_feed(feed.stream, Warehouse(warehouse.spark, str(tmp_path / "copy")))
+
+
 def test_live_kpis_count_a_line_once_across_batches(feed, warehouse, stop_before_commit):
     def run():
         totals.track_live_kpis(feed.stream, warehouse).awaitTermination()
@@ -109,7 +143,7 @@ def test_hourly_revenue_sets_aside_only_what_is_over_a_day_late(
     assert sorted(tuples(warehouse.table("late_messages").read(), "row_id")) == [(4,), (5,)]
 
 
-@pytest.mark.parametrize("stopped_at", ["top_customers", "customer_totals", "customer_entries"])
+@pytest.mark.parametrize("stopped_at", ["top_customers", "customer_totals"])
 def test_a_customer_climbs_into_the_leaders(spark, feed, warehouse, stop_before_commit, stopped_at):
     def run():
         leaderboard.track_top_customers(history, feed.stream, warehouse, n=2).awaitTermination()

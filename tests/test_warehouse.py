@@ -4,11 +4,17 @@ import json
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import fact_of, frame, line, tuples
-from tillbook.warehouse import catalog, exports, maintenance, marts
+from tillbook.operators.cleaning import build_fact
+from tillbook.sources.csv_files import export_csv
+from tillbook.warehouse import catalog, exports, maintenance, marts, steps
+from tillbook.warehouse.layout import FACT_ORDER, Warehouse
 from tillbook.warehouse.loading import load_lines
+from tillbook.warehouse.snapshot import write_snapshot
 
 JANUARY, FEBRUARY, MARCH = "2024-01-10", "2024-02-10", "2024-03-10"
 
@@ -57,7 +63,7 @@ def test_append_adds_only_unseen_lines(spark, loaded, stop_before_commit):
     assert january_files(loaded) == before
 
 
-@pytest.mark.parametrize("stopped_at", ["fact_sales", "applied_changes"])
+@pytest.mark.parametrize("stopped_at", ["retired_lines", "fact_sales", "applied_changes"])
 def test_merge_moves_and_deletes_lines_after_a_stop(spark, loaded, stop_before_commit, stopped_at):
     before = january_files(loaded)
     log = changes(
@@ -83,6 +89,47 @@ def test_an_older_change_in_a_later_merge_does_not_revive_a_line(spark, loaded):
     assert sorted(loaded.fact().inputFiles()) == files
 
 
+def test_a_repeated_delivery_does_not_undo_a_merge_or_a_reload(spark, warehouse):
+    delivery = frame(spark, [line(1), line(2), line(3, order_date=JANUARY)])
+    maintenance.append_new_lines(warehouse, delivery, "first")
+    log = changes(spark, (5, "delete", {"row_id": 1}), (6, "upsert", line(2, sales=70)))
+    maintenance.merge_corrections(warehouse, log)
+    maintenance.reload_months(warehouse, frame(spark, [line(4, order_date=JANUARY)]), "export")
+    maintenance.append_new_lines(warehouse, delivery, "again")
+    assert sorted(tuples(warehouse.fact(), "row_id", "sales")) == [(2, 70), (4, 100)]
+
+    load_lines(warehouse, frame(spark, []))
+    maintenance.append_new_lines(warehouse, delivery, "after a full load")
+    assert warehouse.fact().count() == 3
+
+
+def test_a_change_rewrites_only_the_file_that_holds_its_line(uncoalesced, tmp_path):
+    warehouse = Warehouse(uncoalesced, str(tmp_path))
+    month = [line(n, order_id=str(n), region=str(n % 20), ship_date=None) for n in range(200)]
+    load_lines(warehouse, frame(uncoalesced, month))
+    notices = frame(uncoalesced, [{"order_id": "0", "shipped_at": MARCH}], "shipment_notices")
+    log = changes(uncoalesced, (5, "delete", {"row_id": 9}))
+    for change, rows in [(steps.CHANGES["ship"], notices), (steps.CHANGES["merge"], log)]:
+        before = set(warehouse.fact().inputFiles())
+        change(warehouse, rows)
+        assert len(before) >= 8 and len(before - set(warehouse.fact().inputFiles())) == 1
+    assert tuples(warehouse.fact().selectExpr("count(*)", "count(ship_date)")) == [(199, 1)]
+    for file in warehouse.fact().inputFiles():
+        keys = pq.ParquetFile(file).read(list(FACT_ORDER))
+        assert keys.equals(keys.sort_by([(name, "ascending") for name in FACT_ORDER]))
+
+
+@pytest.mark.parametrize("stopped_at", ["fact_sales", "dim_date", "load_log"])
+def test_a_stopped_step_is_finished_and_logged_once(spark, loaded, stop_before_commit, stopped_at):
+    delivery = frame(spark, [line(1, order_date=JANUARY), line(4, order_date=MARCH)])
+    with stop_before_commit(stopped_at):
+        steps.run_step(loaded, "append", delivery, step=1)
+    for _ in range(2):
+        steps.run_step(loaded, "append", delivery, step=1)
+    logged = ("step", "rows_in", "rows_dropped", "line_items", "date_rows", "order_rows")
+    assert tuples(steps.load_log(loaded), *logged) == [(1, 2, 1, 4, 4, 2)]
+
+
 def test_corrections_can_be_merged_again_after_a_full_load(spark, loaded):
     log = changes(spark, (5, "upsert", line(1, sales=70)))
     maintenance.merge_corrections(loaded, log)
@@ -160,7 +207,7 @@ def test_snapshot_is_one_ordered_document_with_its_nulls(uncoalesced, tmp_path):
     path.write_text("an older document")
     regions = [(None, 50), ("East", 70), ("Süd", 10), ("West", 50)]
     lines = [line(n, region=region, sales=sales) for n, (region, sales) in enumerate(regions)]
-    exports.write_snapshot(fact_of(uncoalesced, lines), str(path))
+    write_snapshot(fact_of(uncoalesced, lines), str(path))
 
     document = json.loads(path.read_text(encoding="utf-8"))
     assert list(document) == [name.replace("-", "_") for name in exports.ENDPOINTS]
@@ -171,12 +218,30 @@ def test_snapshot_is_one_ordered_document_with_its_nulls(uncoalesced, tmp_path):
     assert sums == {total: 6}
 
 
-def test_an_oversized_snapshot_fails_and_is_not_cut_short(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(exports, "MAX_SECTION_RECORDS", 2)
-    fact = fact_of(spark, [line(1, region=region) for region in "ABC"])
-    with pytest.raises(Exception, match="by_region has too many records"):
-        exports.write_snapshot(fact, str(tmp_path / "snapshot.json"))
-    assert not list(tmp_path.iterdir())
+def test_a_snapshot_of_any_size_is_complete_and_ordered(uncoalesced, tmp_path):
+    count, path = 150_000, tmp_path / "snapshot.json"
+    numbers = frame(uncoalesced, [line(1)]).withColumn("sales", F.expr(f"explode(sequence(1, {count}))"))
+    write_snapshot(build_fact(numbers.withColumn("sub_category", F.hex("sales"))), str(path))
+    records = json.loads(path.read_text())["by_category"]
+    assert [record["revenue"] for record in records] == list(range(count, 0, -1))
+
+
+@pytest.mark.parametrize(
+    ("export", "kind"),
+    [
+        (export_csv, "csv"),
+        (exports.export_order_sample, "csv"),
+        (lambda raw, path: exports.export_kpi_json(build_fact(raw), "by-region", path), "json"),
+    ],
+    ids=["lines", "sample", "payload"],
+)
+def test_any_reader_sees_only_the_newest_export(spark, tmp_path, export, kind):
+    for region in ("Old", "New"):
+        export(frame(spark, [line(1, region=region)]), str(tmp_path))
+    for recursive in (False, True):
+        reader = spark.read.options(header=True, recursiveFileLookup=recursive).format(kind)
+        assert tuples(reader.load(str(tmp_path)), "region") == [("New",)]
+    assert not any("Old" in path.read_text() for path in tmp_path.rglob(f"*.{kind}"))
 
 
 def test_a_payload_replaces_the_older_one(spark, tmp_path):
@@ -184,8 +249,7 @@ def test_a_payload_replaces_the_older_one(spark, tmp_path):
     for segment in ("Business", None):
         fact = fact_of(spark, [line(1, segment=segment)])
         exports.export_kpi_json(fact, "segment-mix", str(folder))
-    current = folder / (folder / "_CURRENT").read_text()
-    written = "".join(path.read_text() for path in current.glob("*.json"))
+    written = "".join(path.read_text() for path in folder.glob("*.json"))
     assert json.loads(written) == {"segment": None, "revenue": 100, "pct_of_revenue": 100}
 
 

@@ -8,21 +8,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.models.risks import RiskModels
 from tillbook.operators import kpis
 from tillbook.plans.directory import all_jobs
-from tillbook.schema import SOURCE_SCHEMAS
 from tillbook.session import build_session
 from tillbook.sources.csv_files import ingest_csv
-from tillbook.sources.tables import read_source, stream_source
+from tillbook.sources.tables import read_as, read_source, stream_source
 from tillbook.sources.text_lines import read_text_lines
-from tillbook.streaming import alerts, corrections, fulfillment, leaderboard, totals
+from tillbook.streaming import alerts, corrections, fulfillment, leaderboard, scoring, totals
 from tillbook.streaming.loading import load_feed, load_landing_files
-from tillbook.warehouse import exports, loading, maintenance
+from tillbook.warehouse import exports, loading, star, steps
 from tillbook.warehouse.catalog import run_sql
 from tillbook.warehouse.layout import Warehouse
-from tillbook.warehouse.metastore import publish_to_catalog
-
-logger = logging.getLogger(__name__)
+from tillbook.warehouse.snapshot import write_snapshot
+from tillbook.workspace import scratch_scope
 
 PREVIEW_ROWS = 50
 
@@ -47,17 +46,34 @@ STREAMS = {
     "corrections": (corrections.track_corrections, ["line_corrections"]),
     "fulfillment": (fulfillment.track_fulfillment, ["order_feed", "shipment_notices"]),
     "loss-alerts": (alerts.track_loss_alerts, ["order_feed"]),
+    "scores": (scoring.score_feed, ["order_feed"]),
 }
 
 
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _is_typed(spark: SparkSession, path: str) -> bool:
+    """Tell typed order lines from CSV files, and from a Parquet archive of their text lines."""
+    return _is_parquet(path) and "line_text" not in spark.read.parquet(path).columns
+
+
 def _text_lines(spark: SparkSession, path: str) -> DataFrame:
-    if path.rstrip("/").endswith(".parquet"):
-        return _parquet(spark, path, "order_csv_lines")
+    if _is_parquet(path):
+        return read_as(spark, path, "order_csv_lines")
     return read_text_lines(spark, path)
 
 
-def _parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(path)
+def _delivery(warehouse: Warehouse, path: str) -> DataFrame:
+    if _is_typed(warehouse.spark, path):
+        return read_as(warehouse.spark, path, "order_lines")
+    return loading.admit_records(warehouse, _text_lines(warehouse.spark, path))
+
+
+def _log_csv_load(warehouse: Warehouse, report: DataFrame) -> None:
+    counts, step = report.first(), steps.last_step(warehouse) + 1
+    steps.finish_step(warehouse, step, "load", counts.rows_in, counts.rows_dropped)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -68,46 +84,59 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
-    """Replace the fact table from CSV exports, setting malformed records aside."""
-    loading.load_csv(Warehouse(spark, args.warehouse), _text_lines(spark, args.input))
+    """Replace the fact table from typed lines, or from CSV exports less their malformed records."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if _is_typed(spark, args.input):
+        steps.run_step(warehouse, "load", read_as(spark, args.input, "order_lines"))
+    else:
+        _log_csv_load(warehouse, loading.load_csv(warehouse, _text_lines(spark, args.input)))
 
 
 def load_strict(spark: SparkSession, args: Namespace) -> None:
     """Replace the fact table from CSV files of one layout, failing on any malformed record."""
     raw = ingest_csv(spark, args.input, args.date_format, multi_line=args.multi_line)
-    loading.load_lines(Warehouse(spark, args.warehouse), raw)
+    steps.run_step(Warehouse(spark, args.warehouse), "load", raw)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Load CSV exports, then write the KPI snapshot."""
-    warehouse = Warehouse(spark, args.warehouse)
-    loading.refresh(warehouse, _text_lines(spark, args.input), args.output, args.run)
+    warehouse, text_lines = Warehouse(spark, args.warehouse), _text_lines(spark, args.input)
+    _log_csv_load(warehouse, loading.refresh(warehouse, text_lines, args.output, args.run))
 
 
 def append(spark: SparkSession, args: Namespace) -> None:
-    """Add the lines of CSV exports that the fact table doesn't hold yet."""
+    """Add the typed lines, or those of CSV exports, that the fact table has never held."""
     warehouse = Warehouse(spark, args.warehouse)
-    raw = loading.admit_records(warehouse, _text_lines(spark, args.input))
-    maintenance.append_new_lines(warehouse, raw, args.batch)
+    steps.run_step(warehouse, "append", _delivery(warehouse, args.input))
 
 
 def reload_months(spark: SparkSession, args: Namespace) -> None:
-    """Replace the months of the fact table that CSV exports cover."""
+    """Replace the months of the fact table that typed lines or CSV exports cover."""
     warehouse = Warehouse(spark, args.warehouse)
-    raw = loading.admit_records(warehouse, _text_lines(spark, args.input))
-    maintenance.reload_months(warehouse, raw, args.batch)
+    steps.run_step(warehouse, "reload-months", _delivery(warehouse, args.input))
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet log of line corrections into the fact table."""
-    changes = _parquet(spark, args.input, "line_corrections")
-    maintenance.merge_corrections(Warehouse(spark, args.warehouse), changes)
+    changes = read_as(spark, args.input, "line_corrections")
+    steps.run_step(Warehouse(spark, args.warehouse), "merge", changes)
 
 
 def ship(spark: SparkSession, args: Namespace) -> None:
     """Fill in ship dates from a Parquet table of dispatch notices."""
-    notices = _parquet(spark, args.input, "shipment_notices")
-    maintenance.apply_shipment_notices(Warehouse(spark, args.warehouse), notices)
+    notices = read_as(spark, args.input, "shipment_notices")
+    steps.run_step(Warehouse(spark, args.warehouse), "ship", notices)
+
+
+def log(spark: SparkSession, args: Namespace) -> None:
+    """Show each load or change of the warehouse, with its row counts."""
+    _deliver(steps.load_log(Warehouse(spark, args.warehouse)), args.output)
+
+
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Learn the loss and lateness models from a folder of source tables, and store them."""
+    history, terms = (read_source(spark, args.input, n) for n in ("order_lines", "ship_terms"))
+    RiskModels.fit(history, terms).save(Warehouse(spark, args.warehouse))
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -135,13 +164,15 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish fact_sales and its dimensions in the catalog, for other sessions and BI tools."""
-    publish_to_catalog(Warehouse(spark, args.warehouse), args.database)
+    """Publish the fact, order and dimension tables in the catalog, now and after every change."""
+    warehouse = Warehouse(spark, args.warehouse)
+    star.store_derived_tables(warehouse)
+    star.publish(warehouse, args.database)
 
 
 def snapshot(spark: SparkSession, args: Namespace) -> None:
     """Write the dashboard's KPIs as one JSON document."""
-    exports.write_snapshot(Warehouse(spark, args.warehouse).fact(), args.output)
+    write_snapshot(Warehouse(spark, args.warehouse).fact(), args.output)
 
 
 def payloads(spark: SparkSession, args: Namespace) -> None:
@@ -155,14 +186,18 @@ def kpi(spark: SparkSession, args: Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a statement over fact_sales and its dimensions."""
-    Warehouse(spark, args.warehouse).publish()
+    """Run a statement over fact_sales, fact_orders and the dimensions."""
+    star.publish(Warehouse(spark, args.warehouse))
     _deliver(run_sql(spark, args.statement, args.params), args.output)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job over a folder of source tables."""
-    _deliver(all_jobs()[args.job](spark, args.input), args.output)
+    job = all_jobs()[args.job]
+    stores = "location" in inspect.signature(job).parameters
+    if args.warehouse and not stores:
+        raise SystemExit(f"{args.job} stores nothing, so it takes no --warehouse")
+    _deliver(job(spark, args.input, **{"location": args.warehouse} if stores else {}), args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -189,11 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     options = command(refresh, "input", "warehouse", "output")
     options.add_argument("--run", type=int, help="a rising number; a restart skips a finished load")
 
-    for delivery in (append, reload_months):
-        options = command(delivery, "input", "warehouse")
-        options.add_argument("--batch", required=True, help="a label to store with the new lines")
-    command(merge, "input", "warehouse")
-    command(ship, "input", "warehouse")
+    for action in (append, reload_months, merge, ship, train):
+        command(action, "input", "warehouse")
 
     how_often = "such as '5 minutes'; without it, the job handles what has arrived and ends"
     command(watch, "input", "warehouse").add_argument("--interval", help=how_often)
@@ -209,6 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--endpoints", nargs="+", choices=endpoints, default=endpoints)
 
     whole_result = "a new folder for the whole result as Parquet; without it, a preview is shown"
+    command(log, "warehouse").add_argument("--output", metavar="PATH", help=whole_result)
     options = command(kpi, "warehouse")
     options.add_argument("name", choices=KPIS)
     options.add_argument("--output", metavar="PATH", help=whole_result)
@@ -221,6 +254,8 @@ def _parser() -> argparse.ArgumentParser:
     jobs = all_jobs()
     options = command(run, "input")
     options.add_argument("job", choices=jobs, metavar="JOB")
+    kept = "where the job keeps its tables, models and exports; without it, they are discarded"
+    options.add_argument("--warehouse", metavar="PATH", help=kept)
     options.add_argument("--output", metavar="PATH", help=whole_result)
     options.epilog = "\n".join(f"{name}: {inspect.getdoc(job)}" for name, job in jobs.items())
     return parser
@@ -231,4 +266,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or build_session(args.local_cores), args)
+    spark = SparkSession.getActiveSession() or build_session(args.local_cores)
+    with scratch_scope(spark):
+        args.action(spark, args)

@@ -31,6 +31,11 @@ def date_literal(day: date) -> str:
     return f"DATE '{day.isoformat()}'"
 
 
+def before(day: str, cutoff: date | None) -> str:
+    """Test that a date is known and, if there is a cutoff, earlier than it."""
+    return f"{day} IS NOT NULL" if cutoff is None else f"{day} < {date_literal(cutoff)}"
+
+
 def in_years(day: str, years: Iterable[int]) -> str:
     """Test a date for some years, as ranges that a Parquet scan can skip by."""
     ranges = (f"{day} BETWEEN DATE '{year}-01-01' AND DATE '{year}-12-31'" for year in years)

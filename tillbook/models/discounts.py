@@ -9,14 +9,11 @@ from tillbook.functions.amounts import fraction
 from tillbook.functions.expressions import named
 from tillbook.functions.rules import LIST_UNIT_PRICE, PLAUSIBLE_DISCOUNT
 from tillbook.models.costs import CostModel
+from tillbook.models.demand import demand_curves
 from tillbook.workspace import materialize
 
 DISCOUNT_LEVELS = (0.0, 0.05, 0.10, 0.15, 0.20, 0.25, 0.30, 0.40, 0.50)
 
-# The weight of a segment's demand slope in that of each of its products, as a sum of squared
-# discount deviations: about that of 200 lines whose discounts spread by ten points.
-SEGMENT_PRIOR = 2.0
-
 
 def fit_discount_margin(fact: DataFrame) -> DataFrame:
     """Per sub-category, the least-squares line of margin on discount and where it reaches zero."""
@@ -47,82 +44,77 @@ def fit_discount_margin(fact: DataFrame) -> DataFrame:
     )
 
 
-def demand_curves(fact: DataFrame) -> DataFrame:
-    """Per product and segment, the usual line and the slope of its log units on discount.
+def recommend_discount_levels(
+    fact: DataFrame, levels: Sequence[float] = DISCOUNT_LEVELS
+) -> DataFrame:
+    """For each product and segment, the level with the most expected profit per line.
+
+    Demand is the size of a line: orders that a discount would newly attract can't be seen in
+    order lines. For those, see ``recommend_offers``.
+    """
+    best = _best_levels(fact, fact.withColumnRenamed("quantity", "units"), levels, "line")
+    return best.withColumnRenamed("occasions", "line_items")
+
+
+def recommend_offers(
+    fact: DataFrame, offers: DataFrame, levels: Sequence[float] = DISCOUNT_LEVELS
+) -> DataFrame:
+    """For each sold product and segment of a price test, the level that earns most per offer.
 
-    A product with little evidence takes the slope of its segment. That slope compares each
-    product only with itself, so it is not misled by which products tend to be discounted.
+    ``offers`` were made at random discounts, and many led to no order, so they show the whole effect
+    of a discount. Repeats count once and lost outcomes are left out. ``fact`` gives prices and costs.
     """
-    offers = materialize(
-        fact.dropna(subset=["product_name", "segment"])
-        .where(PLAUSIBLE_DISCOUNT)
-        .groupBy("product_name", "segment")
+    distinct = offers.select("offer_id", "segment", "product_name", "discount", "units").distinct()
+    return _best_levels(fact, distinct, levels, "offer").withColumnRenamed("occasions", "offers")
+
+
+def _best_levels(
+    fact: DataFrame, occasions: DataFrame, levels: Sequence[float], occasion: str
+) -> DataFrame:
+    """No level is recommended that is deeper than the segment has ever been given."""
+    products = materialize(
+        fact.where(f"product_name IS NOT NULL AND {PLAUSIBLE_DISCOUNT}")
+        .groupBy("product_name")
         .agg(
             *named(
-                sub_category="min(sub_category)",
-                line_items="count(*)",
+                sub_category="mode(sub_category, true)",
                 list_price=f"exp(avg(ln({LIST_UNIT_PRICE})))",
-                mean_units="avg(quantity)",
-                usual_discount="avg(discount)",
-                deepest_discount="max(discount)",
-                covariation="regr_sxy(ln(quantity), discount)",
-                variation="regr_sxx(ln(quantity), discount)",
             )
         )
     )
-    segments = offers.groupBy("segment").agg(
-        *named(
-            segment_slope="sum(covariation) / (sum(variation) + 1e-6)",
-            deepest_tried="max(deepest_discount)",
-        )
-    )
-    slope = f"(covariation + {SEGMENT_PRIOR} * segment_slope) / (variation + {SEGMENT_PRIOR})"
-    # The curve is convex, so its mean over varied discounts exceeds its value at their mean.
-    convexity = "exp(pow(demand_slope, 2) * variation / line_items / 2)"
-    return (
-        attach(offers, segments, ["segment"])
-        .selectExpr("*", f"{slope} AS demand_slope")
-        .selectExpr("*", f"mean_units / {convexity} AS usual_units")
-        .drop("mean_units", "deepest_discount", "covariation", "variation", "segment_slope")
-    )
-
-
-def recommend_discount_levels(
-    fact: DataFrame, levels: Sequence[float] = DISCOUNT_LEVELS
-) -> DataFrame:
-    """For each product and segment, the level with the most expected profit per line.
+    seen = occasions.select("segment", "product_name", "discount", "units").dropna()
+    curves = demand_curves(attach(seen, products, ["product_name"]))
+    curves = materialize(attach(curves, products.drop("sub_category"), ["product_name"]))
+    tried = curves.groupBy("segment").agg(*named(deepest_tried="max(deepest_discount)"))
 
-    Demand is the size of a line: orders that a discount would newly attract can't be seen in
-    order lines. No level is recommended that is deeper than the segment has ever been given.
-    """
     trials = ", ".join(f"{float(level)}D, true" for level in levels)
     choices = f"stack({len(levels) + 1}, usual_discount, false, {trials}) AS (discount, is_trial)"
-    units = "usual_units * exp(demand_slope * (discount - usual_discount))"
-    expected_line = named(
-        quantity=units, sales=f"{units} * list_price * (1 - discount)", order_date="date(NULL)"
-    )
-    offers = (
-        demand_curves(fact)
+    units = "full_price_units * exp(demand_slope * discount)"
+    one_unit = named(quantity="1", sales="list_price * (1 - discount)", order_date="date(NULL)")
+    candidates = (
+        attach(curves, tried, ["segment"])
         .selectExpr("*", choices)
-        .where("NOT is_trial OR discount <= deepest_tried")
-        .select("*", *expected_line)
+        .where("NOT is_trial OR discount <= round(deepest_tried, 9)")
+        .select("*", *one_unit, *named(units=units))
     )
-    outcome = "struct(sales - expected_cost AS profit, discount, quantity)"
+    profit = "units * (sales - expected_cost)"
+    outcome = f"struct({profit} AS profit, -discount AS saving, discount, units)"
+    shown = ("product_name", "segment", "occasions", "usual_discount", "demand_slope", "slope_error")
     return (
         CostModel.fit(fact)
-        .add_expected_cost(offers)
-        .groupBy("product_name", "segment", "line_items", "usual_discount", "demand_slope")
+        .add_expected_cost(candidates)
+        .groupBy(*shown)
         .agg(
             *named(
                 best=f"max({outcome}) FILTER (WHERE is_trial)",
-                usual_profit="max(sales - expected_cost) FILTER (WHERE NOT is_trial)",
+                usual_profit=f"max({profit}) FILTER (WHERE NOT is_trial)",
             )
         )
         .selectExpr(
-            "* EXCEPT (best, usual_profit)",
+            *shown,
             "best.discount AS recommended_discount",
-            "best.quantity AS expected_units",
-            "best.profit AS expected_profit_per_line",
-            "best.profit - usual_profit AS expected_gain_per_line",
+            "best.units AS expected_units",
+            f"best.profit AS expected_profit_per_{occasion}",
+            f"best.profit - usual_profit AS expected_gain_per_{occasion}",
         )
     )

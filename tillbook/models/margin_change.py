@@ -1,145 +1,204 @@
-"""Finding the few slices of the business that account for a change in its margin."""
+"""Finding the few slices of the business that account for a change in its margin.
 
+A line contributes its profit above the old overall margin, as a share of its period's revenue; with
+the earlier lines counted negatively, contributions add up to the change. Each has two parts: ``mix``
+is what the line would earn at its product's usual cost, so it moves with what is sold and at what
+discount, and ``cost`` is the rest. Apart, neither drowns in the noise of the other.
+"""
+
+import math
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
+from itertools import product
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import attach
-from tillbook.functions.dates import in_years
+from tillbook.functions.dates import date_literal
 from tillbook.functions.expressions import named
+from tillbook.functions.rules import PLAUSIBLE_DISCOUNT
 from tillbook.operators.cleaning import add_discount_band
 from tillbook.workspace import materialize
 
-DIMENSIONS = ("region", "city", "segment", "product_name", "discount_band")
-
-_AMOUNTS = ("old_sales", "old_profit", "new_sales", "new_profit")
+PRODUCT_LEVELS = ("category", "sub_category", "product_name")
+DIMENSIONS = ("region", "city", "segment", *PRODUCT_LEVELS, "discount_band")
+FACT_COLUMNS = (*DIMENSIONS[:-1], "order_date", "quantity", "discount", "sales", "profit")
+EFFECTS = ("cost", "mix")
+# A unit price this many times above or below its product's median is taken for a slip.
+OUTLIER_FACTOR = 3
+# The lines of an order move together, so chance reaches this much further than with separate ones.
+CLUSTERING_ALLOWANCE = 1.5
+
+# Every combination of the dimensions, with the product at no more than one of its levels.
+_GROUPINGS = [
+    [name for name in chosen if name]
+    for chosen in product(
+        *([name, None] for name in DIMENSIONS if name not in PRODUCT_LEVELS), [*PRODUCT_LEVELS, None]
+    )
+]
 _EVERYTHING = f"rolled_up = {2 ** len(DIMENSIONS) - 1}"
+_AMOUNTS = {
+    f"{age}_{amount}": f"double(sum(IF({period}, {amount}, 0)))"
+    for age, period in (("old", "NOT is_new"), ("new", "is_new"))
+    for amount in ("sales", "profit")
+}
 
 
-def explain_margin_change(
-    fact: DataFrame, base_year: int, year: int, n: int = 5, min_weight: float = 0.001
-) -> DataFrame:
-    """Up to ``n`` slices, over all combinations of ``DIMENSIONS``, that best explain the change.
+def explain_margin_change(fact: DataFrame, cutoff: date, n: int = 5) -> DataFrame:
+    """Split the change in margin, from the lines before ``cutoff`` to the others, into parts.
 
-    Each cell contributes the change in its profit above the old overall margin, relative to the
-    year's revenue; contributions add up to the change in margin. Its weight is the mean of its
-    shares of revenue and of all movement. As in a regression tree, the best slice is the one
-    whose contribution departs most from what its weight would suggest. Its cells are then set
-    aside, so later slices explain something else. Slices under ``min_weight`` are immaterial.
+    Up to ``n`` slices come first. Every slice is scored, by how many standard errors one of its
+    ``EFFECTS`` lies from both nothing and its share of the whole, so no few lines can win however
+    large they are. The best is set aside before the next is sought. ``beyond_chance`` tells whether
+    its ``evidence`` is more than the best of so many slices would reach by chance.
 
-    Dimensions outside a slice are null, and ``slice`` spells the conditions out. Revenue and
-    margins are those of the whole slice; ``contribution_pts`` leaves out cells that an earlier
-    slice has explained. A slice may work against ``overall_change_pts``.
+    Two last rows hold the lines with slipped prices and the remainder, so ``contribution_pts`` adds
+    up to ``overall_change_pts``. Without sound lines in both periods there are no rows.
     """
-    cells = _cells(fact, base_year, year)
-    slices = materialize(
-        _cube(cells, [*_AMOUNTS, "contribution", "weight"]).where(f"weight >= {min_weight}")
-    )
-    overall_change = slices.where(_EVERYTHING).select("contribution").scalar()
-    chosen = [slices.selectExpr("*", "0 AS position").limit(0)]
-    for position in range(1, n + 1):
-        best = _most_telling(slices)
-        if best is None:
-            break
-        is_best = (F.col("rolled_up") == best.rolled_up) & _within(best)
-        chosen.append(slices.where(is_best).withColumn("position", F.lit(position)))
-        if position < n:
-            rest = _without(slices, cells.where(_within(best)))
-            slices = materialize(rest.where(f"weight >= {min_weight}"))
-            cells = cells.where(~_within(best))
-    return _describe(reduce(DataFrame.unionByName, chosen).withColumn("overall", overall_change))
-
-
-def _cells(fact: DataFrame, base_year: int, year: int) -> DataFrame:
-    sums = {
-        f"{age}_{amount}": f"double(sum(IF(order_year = {period}, {amount}, 0)))"
-        for age, period in (("old", base_year), ("new", year))
-        for amount in ("sales", "profit")
-    }
-    cells = materialize(
-        add_discount_band(fact.where(in_years("order_date", [base_year, year])))
-        .groupBy(*DIMENSIONS)
-        .agg(*named(**sums))
+    lines = _priced_lines(fact, cutoff)
+    totals = lines.rollup("is_outlier").agg(*named(**_AMOUNTS)).collect()
+    totals = {row.is_outlier: row for row in totals}
+    sound = totals.get(False)
+    if not (sound and sound.old_sales and sound.new_sales):
+        return _describe(fact.sparkSession, [], 0.0)
+
+    cells = materialize(_cells(lines.where("NOT is_outlier"), sound))
+    figures = [name for effect in EFFECTS for name in _figures(effect)]
+    slices = materialize(_slices(cells, [*_AMOUNTS, *figures]))
+    by_chance = CLUSTERING_ALLOWANCE * math.sqrt(2 * math.log(len(EFFECTS) * slices.count()))
+    parts = []
+    while len(parts) < n and (best := _most_telling(slices)):
+        parts.append({**best.asDict(), "beyond_chance": best.evidence > by_chance})
+        if len(parts) < n:
+            slices, cells = _set_aside(best, slices, cells)
+    overall, explained = _change(totals[None]), sum(part["contribution"] for part in parts)
+    parts.append({"label": "price outliers", "contribution": overall - _change(sound)})
+    parts.append({"label": "remainder", "contribution": _change(sound) - explained})
+    return _describe(fact.sparkSession, parts, overall)
+
+
+def _change(totals: Row) -> float:
+    return totals.new_profit / totals.new_sales - totals.old_profit / totals.old_sales
+
+
+def _figures(effect: str) -> tuple[str, str, str]:
+    """An effect's sum, the sum of its squares, and the share of revenue that is not set aside."""
+    return effect, f"{effect}_squares", f"{effect}_weight"
+
+
+def _priced_lines(fact: DataFrame, cutoff: date) -> DataFrame:
+    """The dated lines with ``is_new``, ``is_outlier`` and their ``usual_cost``."""
+    list_sales = f"double(sales) / IF({PLAUSIBLE_DISCOUNT}, 1 - discount, 1)"
+    lines = materialize(
+        add_discount_band(fact.where("order_date IS NOT NULL")).select(
+            "*", *named(is_new=f"order_date >= {date_literal(cutoff)}", list_sales=list_sales)
+        )
     )
-    totals = cells.select(F.struct(*named(**{name: f"sum({name})" for name in _AMOUNTS}))).scalar()
-
-    def excess(age: str) -> str:
-        old_margin = "try_divide(total.old_profit, total.old_sales)"
-        return f"try_divide({age}_profit - {old_margin} * {age}_sales, total.{age}_sales)"
-
-    moved = cells.withColumn("total", totals).selectExpr(
-        *cells.columns,
-        f"{excess('new')} - {excess('old')} AS contribution",
-        "(old_sales + new_sales) / (total.old_sales + total.new_sales) AS revenue_share",
+    # Rounding bounds the distinct values that a median has to count.
+    usual = named(
+        usual_log_price="median(round(ln(list_sales / quantity), 2))",
+        usual_cost_share="median(round(greatest(-9, least(9, (sales - profit) / list_sales)), 3))",
     )
-    movement = moved.selectExpr("sum(abs(contribution))").scalar()
-    return materialize(
-        moved.withColumn("movement", movement).selectExpr(
-            *cells.columns,
-            "contribution",
-            "(revenue_share + try_divide(abs(contribution), movement)) / 2 AS weight",
-        )
+    products = materialize(lines.groupBy("product_name").agg(*usual))
+    slipped = f"abs(ln(list_sales / quantity) - usual_log_price) > ln({OUTLIER_FACTOR})"
+    return attach(lines, products, ["product_name"]).selectExpr(
+        "*",
+        f"product_name IS NOT NULL AND {slipped} AS is_outlier",
+        "list_sales * usual_cost_share AS usual_cost",
     )
 
 
-def _cube(cells: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    sums = {name: f"sum({name})" for name in amounts}
-    return cells.cube(*DIMENSIONS).agg(*named(rolled_up="grouping_id()", **sums))
-
-
-def _without(slices: DataFrame, explained: DataFrame) -> DataFrame:
-    """Take the explained cells out of every slice's contribution and weight."""
-    taken = _cube(explained, ["contribution", "weight"]).withColumnsRenamed(
-        {"contribution": "contribution_taken", "weight": "weight_taken"}
-    )
-    return attach(slices, taken, ["rolled_up", *DIMENSIONS], "left").selectExpr(
-        "rolled_up",
-        *DIMENSIONS,
-        *_AMOUNTS,
-        "contribution - coalesce(contribution_taken, 0) AS contribution",
-        "weight - coalesce(weight_taken, 0) AS weight",
-    )
+def _cells(lines: DataFrame, totals: Row) -> DataFrame:
+    old_sales, new_sales = totals.old_sales, totals.new_sales
+    excess = {
+        "cost": "usual_cost - (sales - profit)",
+        "mix": f"{1 - totals.old_profit / old_sales}D * sales - usual_cost",
+    }
+    sums = dict(_AMOUNTS)
+    for effect in EFFECTS:
+        part = f"({excess[effect]}) / IF(is_new, {new_sales}D, {-old_sales}D)"
+        weight = f"sum(sales) / {old_sales + new_sales}D"
+        sums.update(zip(_figures(effect), (f"sum({part})", f"sum(pow({part}, 2))", weight)))
+    return lines.groupBy(*DIMENSIONS).agg(*named(**sums))
+
+
+def _slices(cells: DataFrame, figures: Sequence[str]) -> DataFrame:
+    sums = {name: f"sum({name})" for name in figures}
+    # Each cell is about to be counted in every grouping, so even few cells are worth spreading.
+    spread = cells.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.groupingSets(_GROUPINGS, *DIMENSIONS).agg(*named(rolled_up="grouping_id()", **sums))
+
+
+def _set_aside(best: Row, slices: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Take the chosen effect of the chosen cells out of all slices and cells."""
+    figures, key = _figures(best.effect), ["rolled_up", *DIMENSIONS]
+    taken = _slices(cells.where(_within(best)), figures).select(*key, F.struct(*figures).alias("taken"))
+    less = {name: F.expr(f"{name} - coalesce(taken.{name}, 0)") for name in figures}
+    rest = attach(slices, taken, key, "left").withColumns(less).drop("taken")
+    emptied = {name: F.when(_within(best), 0.0).otherwise(F.col(name)) for name in figures}
+    return materialize(rest), cells.withColumns(emptied)
+
+
+def _evidence(effect: str) -> str:
+    total, squares, weight = _figures(effect)
+    share = f"({weight} / greatest(whole.{weight}, 1e-9))"
+    variance = f"{squares} * pow(1 - {share}, 2) + (whole.{squares} - {squares}) * pow({share}, 2)"
+    from_share = f"abs({total} - {share} * whole.{total}) / sqrt(abs({variance}) + 1e-18)"
+    from_nothing = f"abs({total}) / sqrt(abs({squares}) + 1e-18)"
+    # Slices with the same cells differ only by float noise; the simplest of them should win.
+    return f"round(least({from_share}, {from_nothing}), 4)"
 
 
 def _most_telling(slices: DataFrame) -> Row | None:
-    everything = slices.where(_EVERYTHING)
-    surprise = "contribution - weight * rest.contribution / rest.weight"
-    # Slices with the same cells differ only by float noise; the simplest of them should win.
-    score = F.expr(f"float(pow({surprise}, 2) / weight)")
+    effects = ", ".join(f"'{effect}', {effect}, {_evidence(effect)}" for effect in EFFECTS)
     return (
-        slices.withColumn("rest", everything.selectExpr("struct(contribution, weight)").scalar())
-        .where(f"abs({surprise}) > 1e-12")
-        .orderBy(score.desc(), F.bit_count("rolled_up").desc(), "rolled_up", *DIMENSIONS)
+        slices.withColumn("whole", slices.where(_EVERYTHING).selectExpr("struct(*)").scalar())
+        .selectExpr("*", f"stack({len(EFFECTS)}, {effects}) AS (effect, contribution, evidence)")
+        .select("rolled_up", *DIMENSIONS, *_AMOUNTS, "effect", "contribution", "evidence")
+        .where(f"evidence > 0 AND NOT {_EVERYTHING}")
+        .orderBy(F.desc("evidence"), F.bit_count("rolled_up").desc(), "rolled_up", *DIMENSIONS)
         .first()
     )
 
 
-def _bit(dimension: str) -> int:
-    return len(DIMENSIONS) - 1 - DIMENSIONS.index(dimension)
+def _fixed(rolled_up: int) -> list[str]:
+    """The dimensions that a slice sets a condition on."""
+    flags = f"{rolled_up:0{len(DIMENSIONS)}b}"
+    return [name for name, flag in zip(DIMENSIONS, flags) if flag == "0"]
 
 
 def _within(chosen: Row) -> Column:
-    fixed = [name for name in DIMENSIONS if not chosen.rolled_up >> _bit(name) & 1]
-    return reduce(and_, (F.col(name).eqNullSafe(chosen[name]) for name in fixed))
+    return reduce(and_, (F.col(name).eqNullSafe(chosen[name]) for name in _fixed(chosen.rolled_up)))
 
 
-def _describe(chosen: DataFrame) -> DataFrame:
-    conditions = ", ".join(
-        f"IF(getbit(rolled_up, {_bit(name)}) = 0, "
-        f"'{name}' || coalesce(' = ' || {name}, ' missing'), NULL)"
-        for name in DIMENSIONS
+def _label(part: dict) -> str:
+    conditions = (
+        f"{name} missing" if part[name] is None else f"{name} = {part[name]}"
+        for name in _fixed(part["rolled_up"])
     )
-    return chosen.selectExpr(
+    return " and ".join(conditions)
+
+
+def _describe(spark: SparkSession, parts: list[dict], overall: float) -> DataFrame:
+    texts, numbers = ["slice", "effect", *DIMENSIONS], [*_AMOUNTS, "contribution", "evidence"]
+    columns = [f"{name} string" for name in texts] + [f"{name} double" for name in numbers]
+    rows = [
+        {**part, "position": position, "slice": part.get("label") or _label(part)}
+        for position, part in enumerate(parts, start=1)
+    ]
+    schema = ", ".join(["position int", "beyond_chance boolean", *columns])
+    return spark.createDataFrame(rows, schema).selectExpr(
         "position",
-        f"concat_ws(' and ', {conditions}) AS slice",
-        *DIMENSIONS,
+        *texts,
         "old_sales AS revenue_before",
         "new_sales AS revenue_after",
         "100 * try_divide(old_profit, old_sales) AS margin_pct_before",
         "100 * try_divide(new_profit, new_sales) AS margin_pct_after",
         "100 * contribution AS contribution_pts",
-        "100 * overall AS overall_change_pts",
-    ).orderBy("position")
+        f"{100 * overall}D AS overall_change_pts",
+        "evidence",
+        "beyond_chance",
+    )

@@ -10,6 +10,11 @@ from tillbook.operators.cleaning import add_discount_band
 ROUNDED_TOTALS = {"revenue": money("sales"), "profit": money("profit")}
 MARGIN_PCT = ratio("100 * sum(profit)", "sum(sales)", 2)
 ORDER_COUNT = "count(DISTINCT order_id)"
+PCT_OF_REVENUE = ratio("100 * sales", "all_sales", 1)
+# Line margins have four places, so their sum is exact when taken in basis points.
+MEAN_LINE_MARGIN_PCT = ratio(
+    "sum(CAST(rint(profit_margin * 10000) AS decimal(24,0)))", "100 * count(profit_margin)", 2
+)
 
 LOSS_LINE_COLUMNS = (
     "order_id",
@@ -73,10 +78,7 @@ def top_customers(fact: DataFrame, n: int = 10) -> DataFrame:
 def segment_mix(fact: DataFrame) -> DataFrame:
     """Each segment's revenue and its percentage of all revenue."""
     segments = fact.groupBy("segment").agg(*named(sales="sum(sales)"))
-    shares = named(
-        revenue="double(round(sales, 2))",
-        pct_of_revenue=ratio("100 * sales", "all_sales", 1),
-    )
+    shares = named(revenue="double(round(sales, 2))", pct_of_revenue=PCT_OF_REVENUE)
     return (
         segments.withColumn("all_sales", segments.selectExpr("sum(sales)").scalar())
         .select("segment", *shares)
@@ -86,12 +88,10 @@ def segment_mix(fact: DataFrame) -> DataFrame:
 
 def discount_impact(fact: DataFrame) -> DataFrame:
     """Margin, revenue and line count by discount band. The margin is a plain mean over lines."""
-    # Line margins have four places, so their sum is exact when taken in basis points.
-    basis_points = "sum(CAST(rint(profit_margin * 10000) AS decimal(24,0)))"
     return _breakdown(
         add_discount_band(fact),
         "discount_band",
-        avg_margin_pct=ratio(basis_points, "100 * count(profit_margin)", 2),
+        avg_margin_pct=MEAN_LINE_MARGIN_PCT,
         revenue=money("sales"),
         line_items="count(*)",
     )

@@ -10,30 +10,25 @@ from tillbook.workspace import materialize
 
 # What all lines of one order should agree on.
 ORDER_ATTRIBUTES = ("order_date", "ship_mode", "customer_name", "segment", "region", "city")
-
+_DISAGREEMENT = " OR ".join(f"min({name}) <> max({name})" for name in ORDER_ATTRIBUTES)
+
+ORDER_FIGURES = {
+    "order_date": "min(order_date)",
+    "ship_date": "max(ship_date)",
+    "customer_name": "min(customer_name)",
+    "line_items": "count(*)",
+    "units": "sum(quantity)",
+    "revenue": "sum(sales)",
+    "profit": "sum(profit)",
+    "is_loss": "sum(profit) < 0",
+    "conflicting": f"({_DISAGREEMENT}) IS TRUE",
+}
 ORDER_VALUE_PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
 def order_fact(fact: DataFrame) -> DataFrame:
     """One row per order, flagged as ``conflicting`` if its lines disagree."""
-    disagree = " OR ".join(f"min({name}) <> max({name})" for name in ORDER_ATTRIBUTES)
-    return (
-        fact.where("order_id IS NOT NULL")
-        .groupBy("order_id")
-        .agg(
-            *named(
-                order_date="min(order_date)",
-                ship_date="max(ship_date)",
-                customer_name="min(customer_name)",
-                line_items="count(*)",
-                units="sum(quantity)",
-                revenue="sum(sales)",
-                profit="sum(profit)",
-                is_loss="sum(profit) < 0",
-                conflicting=f"({disagree}) IS TRUE",
-            )
-        )
-    )
+    return fact.where("order_id IS NOT NULL").groupBy("order_id").agg(*named(**ORDER_FIGURES))
 
 
 def order_value_percentiles(fact: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Ready-made jobs. Each is a function of a session and a folder of source tables.
 
-A job returns a DataFrame with amounts as doubles. What it stores along the way goes to a new
-folder under ``spark.checkpoint.dir``; to keep tables for good, call ``warehouse`` and
-``streaming`` with a folder of your own. Jobs with an exact answer have an independent statement
-of it in ``sql/<job>.sql``, which the tests run on DuckDB.
+A job returns a DataFrame with amounts as doubles. One that stores tables, models or exports takes
+the ``location`` of a warehouse to keep them in; without it they go to the scratch space.
+Jobs with an exact answer have an independent statement of it in ``sql/<job>.sql``, which the tests
+run on DuckDB.
 """

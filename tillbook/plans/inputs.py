@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.cleaning import build_fact, fact_columns
+from tillbook.operators.cleaning import fact_columns
+from tillbook.schema import LINE_COLUMNS
 from tillbook.sources.csv_records import parse_records
 from tillbook.sources.tables import read_source
 from tillbook.warehouse.layout import Warehouse
-from tillbook.warehouse.loading import write_fact
+from tillbook.warehouse.loading import load_lines
 from tillbook.workspace import scratch_path
 
 
@@ -20,16 +21,18 @@ def history(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return fact_columns(raw_history(spark, data_dir), *columns)
 
 
-def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole fact table of the order history, stored so that it can be read many times."""
-    return write_fact(build_fact(raw_history(spark, data_dir)), scratch_path(spark, "fact_sales"))
-
-
 def exported_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the archived CSV exports, parsed."""
     return parse_records(read_source(spark, data_dir, "order_csv_lines"))
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in the scratch space."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"))
+def warehouse_at(spark: SparkSession, location: str | None) -> Warehouse:
+    """The warehouse at ``location`` or, without one, an empty one in the scratch space."""
+    return Warehouse(spark, location or scratch_path(spark, "warehouse"))
+
+
+def loaded_warehouse(raw: DataFrame, location: str | None = None) -> Warehouse:
+    """The warehouse at ``location``, after its fact table has been replaced by ``raw`` lines."""
+    warehouse = warehouse_at(raw.sparkSession, location)
+    load_lines(warehouse, raw.selectExpr(*LINE_COLUMNS))
+    return warehouse

@@ -8,13 +8,14 @@ from tillbook.operators import cleaning, dimensions, orders, quality
 from tillbook.plans.inputs import (
     exported_records,
     history,
-    new_warehouse,
+    loaded_warehouse,
     raw_history,
-    stored_history,
+    warehouse_at,
 )
 from tillbook.sources.csv_records import well_formed
 from tillbook.sources.tables import read_source
-from tillbook.warehouse import exports, loading
+from tillbook.warehouse import loading
+from tillbook.warehouse.snapshot import snapshot_headlines
 
 
 def ingest_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,40 +23,42 @@ def ingest_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(well_formed(exported_records(spark, data_dir)))
 
 
-def quarantine_dropped_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_dropped_records(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Store each CSV record that a load would drop, and why, so the source can be mended."""
-    table = new_warehouse(spark).table("dropped_records")
+    table = warehouse_at(spark, location).table("dropped_records")
     table.replace(quality.dropped_records(exported_records(spark, data_dir)))
     return table.read()
 
 
-def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the CSV exports into a warehouse, publish it, and return its fact table."""
-    warehouse = new_warehouse(spark)
+    warehouse = warehouse_at(spark, location)
     loading.load_csv(warehouse, read_source(spark, data_dir, "order_csv_lines"))
     return as_doubles(warehouse.fact())
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Go from the CSV exports to the snapshot; return the load's counts and the headlines."""
-    warehouse = new_warehouse(spark)
-    snapshot = f"{warehouse.root}/snapshot.json"
+    warehouse = warehouse_at(spark, location)
+    snapshot = f"{warehouse.root}/exports/snapshot.json"
     counts = loading.refresh(warehouse, read_source(spark, data_dir, "order_csv_lines"), snapshot)
-    headlines = exports.snapshot_headlines(spark, snapshot).selectExpr("struct(*)").scalar()
+    headlines = snapshot_headlines(spark, snapshot).selectExpr("struct(*)").scalar()
     return counts.withColumn("headlines", headlines).select(
         "rows_malformed", "rows_in", "rows_out", "headlines.*"
     )
 
 
-def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_fact_sales(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Clean, enrich and store the order history, and return the stored 24 columns."""
-    return as_doubles(stored_history(spark, data_dir))
+    return as_doubles(loaded_warehouse(raw_history(spark, data_dir), location).fact())
 
 
-def build_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_order_fact(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store one row per order, marking those whose lines contradict each other."""
     columns = ("order_id", "ship_date", "quantity", "sales", "profit", *orders.ORDER_ATTRIBUTES)
-    table = new_warehouse(spark).table("fact_orders")
+    table = warehouse_at(spark, location).table("fact_orders")
     table.replace(orders.order_fact(history(spark, data_dir, *columns)))
     return as_doubles(table.read())
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.amounts import as_doubles
-from tillbook.functions.dates import date_literal
+from tillbook.functions.dates import date_literal, in_years
 from tillbook.models import (
     clusters,
     costs,
@@ -17,23 +17,15 @@ from tillbook.models import (
     margin_change,
     recommendations,
 )
-from tillbook.plans.inputs import history
+from tillbook.models.costs import COST_COLUMNS
+from tillbook.operators.cleaning import fact_columns
+from tillbook.plans.inputs import history, raw_history, warehouse_at
 from tillbook.sources.tables import read_source
-from tillbook.workspace import materialize, scratch_path
+from tillbook.workspace import materialize
 
 LAST_YEAR = date(2025, 1, 1)
 LAST_HALF_YEAR = date(2025, 7, 1)
 
-_COST_COLUMNS = (
-    "order_date",
-    "sub_category",
-    "product_name",
-    "quantity",
-    "discount",
-    "sales",
-    "reported_profit",
-)
-
 
 def fit_discount_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each sub-category's margin falls with discount, and where it breaks even."""
@@ -43,17 +35,29 @@ def fit_discount_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_discount_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discount that is expected to earn the most, for each product and segment."""
-    fact = materialize(history(spark, data_dir, "segment", *_COST_COLUMNS))
+    fact = materialize(history(spark, data_dir, "segment", *COST_COLUMNS))
     return discounts.recommend_discount_levels(fact)
 
 
-def explain_margin_change(
-    spark: SparkSession, data_dir: str, base_year: int = 2024, year: int = 2025
-) -> DataFrame:
-    """The five slices of the business that did most to move the margin between two years."""
-    columns = ("order_date", "order_year", "region", "city", "segment", "product_name", "discount")
-    fact = history(spark, data_dir, *columns, "sales", "profit")
-    return margin_change.explain_margin_change(fact, base_year, year)
+def recommend_offer_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discount that earns most per offer in the standing price test, by product and segment."""
+    fact = materialize(history(spark, data_dir, *COST_COLUMNS))
+    return discounts.recommend_offers(fact, read_source(spark, data_dir, "discount_offers"))
+
+
+def explain_margin_change(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """The five slices of the business that best explain a year's change in margin, and the rest."""
+    fact = history(spark, data_dir, *margin_change.FACT_COLUMNS)
+    both_years = fact.where(in_years("order_date", [year - 1, year]))
+    return margin_change.explain_margin_change(both_years, date(year, 1, 1))
+
+
+def explain_later_margins(spark: SparkSession, data_dir: str, year: int = 2026) -> DataFrame:
+    """Where the margins of the later lines depart from those of the history's last year."""
+    raw = raw_history(spark, data_dir).union(read_source(spark, data_dir, "later_lines"))
+    both_years = raw.where(in_years("order_date", [year - 1, year]))
+    fact = fact_columns(both_years, *margin_change.FACT_COLUMNS)
+    return margin_change.explain_margin_change(fact, date(year, 1, 1))
 
 
 def forecast_monthly_revenue(
@@ -64,11 +68,13 @@ def forecast_monthly_revenue(
     return as_doubles(forecast.forecast_monthly_revenue(fact, cutoff))
 
 
-def predict_loss_lines(spark: SparkSession, data_dir: str, cutoff: date = LAST_YEAR) -> DataFrame:
+def predict_loss_lines(
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_YEAR, location: str | None = None
+) -> DataFrame:
     """Learn and store a model of which lines lose money, and score the later lines."""
-    fact = materialize(history(spark, data_dir, "row_id", "order_id", "is_loss", *_COST_COLUMNS))
+    fact = materialize(history(spark, data_dir, "row_id", "order_id", "is_loss", *COST_COLUMNS))
     model = losses.LossModel.fit(fact, cutoff)
-    model.save(scratch_path(spark, "loss_model"))
+    warehouse_at(spark, location).store_model(f"loss_before_{cutoff}", model.save)
     later = fact.where(f"reported_profit IS NOT NULL AND order_date >= {date_literal(cutoff)}")
     return model.score(later).select(
         "row_id", "order_id", "product_name", "discount", "is_loss", "loss_probability"
@@ -76,14 +82,14 @@ def predict_loss_lines(spark: SparkSession, data_dir: str, cutoff: date = LAST_Y
 
 
 def predict_late_shipments(
-    spark: SparkSession, data_dir: str, cutoff: date = LAST_YEAR
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_YEAR, location: str | None = None
 ) -> DataFrame:
     """Learn and store a model of which lines ship late, and score the later lines."""
     shown = ("row_id", "order_id", "order_date", "ship_mode")
     fact = history(spark, data_dir, *shown, "region", "city", "fulfillment_days")
     labelled = lateness.label_lateness(fact, read_source(spark, data_dir, "ship_terms"))
     model = lateness.fit_lateness_model(labelled, cutoff)
-    model.save(scratch_path(spark, "lateness_model"))
+    warehouse_at(spark, location).store_model(f"lateness_before_{cutoff}", model.save)
     later = labelled.where(f"order_date >= {date_literal(cutoff)}")
     return lateness.score_lateness(later, model).select(*shown, "is_late", "late_probability")
 
@@ -92,7 +98,7 @@ def estimate_missing_profit(
     spark: SparkSession, data_dir: str, cutoff: date = LAST_YEAR
 ) -> DataFrame:
     """Estimate the profit of lines that lack one, and of the later lines as a check."""
-    fact = materialize(history(spark, data_dir, "row_id", "order_id", *_COST_COLUMNS))
+    fact = materialize(history(spark, data_dir, "row_id", "order_id", *COST_COLUMNS))
     wanted = fact.where(f"reported_profit IS NULL OR order_date >= {date_literal(cutoff)}")
     estimates = costs.estimate_profit(wanted, costs.CostModel.fit(fact, cutoff))
     shown = ("row_id", "order_id", "product_name", "sales", "reported_profit AS profit")

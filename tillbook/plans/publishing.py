@@ -9,38 +9,47 @@ from tillbook.functions.amounts import as_doubles
 from tillbook.functions.expressions import named
 from tillbook.operators import measures
 from tillbook.operators.cleaning import build_fact
-from tillbook.operators.dimensions import PRODUCT_KEY
-from tillbook.plans.inputs import history, raw_history, stored_history
+from tillbook.operators.dimensions import DIMENSIONS, PRODUCT_KEY
+from tillbook.plans.inputs import history, loaded_warehouse, raw_history, warehouse_at
 from tillbook.sources.csv_files import export_csv, read_export
 from tillbook.sources.tables import read_source
-from tillbook.warehouse import catalog, exports, lookups
-from tillbook.workspace import scratch_path
+from tillbook.warehouse import catalog, exports, lookups, snapshot, star
 
 
-def export_kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_kpi_snapshot(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Write the dashboard's JSON document and return its fields, read back."""
-    path = f"{scratch_path(spark, 'export')}/snapshot.json"
-    exports.write_snapshot(stored_history(spark, data_dir), path)
-    return exports.read_snapshot(spark, path)
+    warehouse = loaded_warehouse(raw_history(spark, data_dir), location)
+    path = f"{warehouse.root}/exports/snapshot.json"
+    snapshot.write_snapshot(warehouse.fact(), path)
+    return snapshot.read_snapshot(spark, path)
 
 
-def export_kpi_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_kpi_payloads(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Write every endpoint's JSON records and describe what was written."""
-    folder = scratch_path(spark, "payloads")
-    exports.export_payloads(stored_history(spark, data_dir), folder)
+    warehouse = loaded_warehouse(raw_history(spark, data_dir), location)
+    folder = f"{warehouse.root}/exports/payloads"
+    exports.export_payloads(warehouse.fact(), folder)
     return as_doubles(exports.describe_payloads(spark, folder))
 
 
-def export_order_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_order_csv(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the raw lines as CSV for BI tools and return them, read back."""
-    folder = scratch_path(spark, "csv")
+    folder = f"{warehouse_at(spark, location).root}/exports/order_lines"
     export_csv(raw_history(spark, data_dir), folder)
     return as_doubles(read_export(spark, folder))
 
 
-def publish_star_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_star_model(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Publish the star model, then report by quarter, region and category through its joins."""
-    catalog.register_views(stored_history(spark, data_dir))
+    warehouse = loaded_warehouse(raw_history(spark, data_dir), location)
+    star.store_derived_tables(warehouse, DIMENSIONS)
+    star.publish(warehouse)
     return as_doubles(catalog.run_sql(spark, catalog.QUARTERLY_STAR_REPORT))
 
 
@@ -61,10 +70,12 @@ def store_fact_for_lookups(
     dates: tuple[date, date] = (date(2024, 11, 25), date(2024, 12, 8)),
     region: str = "Ostvale",
     category: str = "Devices",
+    location: str | None = None,
 ) -> DataFrame:
     """Store the fact for lookups, then total a period, a region, a category and all three."""
     fact = build_fact(raw_history(spark, data_dir))
-    clustered = lookups.write_fact_clustered(fact, scratch_path(spark, "lookups"))
+    path = f"{warehouse_at(spark, location).root}/fact_for_lookups"
+    clustered = lookups.write_fact_clustered(fact, path)
     matches = {
         "date": lookups.look_up(clustered, dates=dates),
         "region": lookups.look_up(clustered, region=region),
@@ -105,7 +116,9 @@ def product_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(measures.product_hierarchy_rollup(fact))
 
 
-def sample_orders_for_bi(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_orders_for_bi(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Draw one order in twenty, write their weighted lines as CSV, and list the orders."""
-    folder = scratch_path(spark, "sample")
+    folder = f"{warehouse_at(spark, location).root}/exports/order_sample"
     return as_doubles(exports.export_order_sample(raw_history(spark, data_dir), folder))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.amounts import as_doubles
 from tillbook.operators import orders, profitability, sketches, trends
-from tillbook.plans.inputs import history, new_warehouse
+from tillbook.plans.inputs import history, warehouse_at
 
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +63,11 @@ def approx_line_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.line_quantiles(history(spark, data_dir, "sub_category", "sales", "profit"))
 
 
-def approx_orders_and_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_orders_and_customers(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Store daily sketches, then estimate each period's orders and customers from them alone."""
     fact = history(spark, data_dir, "region", "order_date", "order_id", "customer_name", "sales")
-    table = new_warehouse(spark).table("daily_summaries")
+    table = warehouse_at(spark, location).table("daily_summaries")
     table.replace(sketches.daily_summaries(fact))
     return as_doubles(sketches.period_estimates(table.read()))

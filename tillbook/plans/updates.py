@@ -8,25 +8,44 @@ from tillbook.functions.expressions import named
 from tillbook.operators import corrections
 from tillbook.operators.cleaning import keep_valid_lines
 from tillbook.operators.measures import LINE_TOTALS
-from tillbook.plans.inputs import exported_records, history, new_warehouse, raw_history
+from tillbook.plans.inputs import (
+    exported_records,
+    history,
+    loaded_warehouse,
+    raw_history,
+    warehouse_at,
+)
 from tillbook.schema import LINE_COLUMNS
 from tillbook.sources.csv_records import well_formed
 from tillbook.sources.tables import read_source
-from tillbook.warehouse import maintenance, marts
-from tillbook.warehouse.layout import Warehouse
-from tillbook.warehouse.loading import load_lines
+from tillbook.warehouse import maintenance, marts, steps
 from tillbook.workspace import materialize
 
-
-def _warehouse_of(raw: DataFrame) -> Warehouse:
-    warehouse = new_warehouse(raw.sparkSession)
-    load_lines(warehouse, raw.selectExpr(*LINE_COLUMNS))
-    return warehouse
-
-
-def append_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+# Each step's action and source table. The feed comes twice, as a delivery that is sent again.
+MAINTENANCE_STEPS = (
+    ("load", "order_lines"),
+    ("append", "order_feed"),
+    ("merge", "line_corrections"),
+    ("ship", "shipment_notices"),
+    ("append", "order_feed"),
+)
+
+
+def maintain_warehouse(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Take a warehouse through load, append, corrections and shipments; return its load log."""
+    warehouse = warehouse_at(spark, location)
+    tables = {table: read_source(spark, data_dir, table) for _, table in MAINTENANCE_STEPS}
+    for step, (action, table) in enumerate(MAINTENANCE_STEPS, start=1):
+        columns = LINE_COLUMNS if action in steps.DELIVERIES else ["*"]
+        steps.run_step(warehouse, action, tables[table].selectExpr(*columns), step)
+    return as_doubles(steps.load_log(warehouse).drop("action", "finished_at"))
+
+
+def append_new_lines(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the history, then append the feed one month of arrivals at a time."""
-    warehouse = _warehouse_of(raw_history(spark, data_dir))
+    warehouse = loaded_warehouse(raw_history(spark, data_dir), location)
     feed = read_source(spark, data_dir, "order_feed")
     for (month,) in sorted(feed.selectExpr("trunc(date(received_at), 'MM')").distinct().collect()):
         start = f"CAST({date_literal(month)} AS timestamp_ntz)"
@@ -36,17 +55,21 @@ def append_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(warehouse.fact_table.read().selectExpr(*LINE_COLUMNS, "batch"))
 
 
-def merge_line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_line_corrections(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Load the history, then merge in the log of changed, added and deleted lines."""
-    warehouse = _warehouse_of(raw_history(spark, data_dir))
+    warehouse = loaded_warehouse(raw_history(spark, data_dir), location)
     maintenance.merge_corrections(warehouse, read_source(spark, data_dir, "line_corrections"))
     stored = warehouse.fact_table.read()
     return as_doubles(stored.selectExpr(*LINE_COLUMNS, "order_ym", "is_loss", "change_id"))
 
 
-def reload_exported_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_exported_months(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Load the history, swap in the months that the CSV exports cover, and total each month."""
-    warehouse = _warehouse_of(raw_history(spark, data_dir))
+    warehouse = loaded_warehouse(raw_history(spark, data_dir), location)
     exported = well_formed(exported_records(spark, data_dir)).selectExpr(*LINE_COLUMNS)
     maintenance.reload_months(warehouse, exported, "export")
     return as_doubles(
@@ -56,18 +79,22 @@ def reload_exported_months(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def apply_shipment_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_shipment_notices(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Load the feed, then fill in ship dates from the dispatch notices."""
-    warehouse = _warehouse_of(read_source(spark, data_dir, "order_feed"))
+    warehouse = loaded_warehouse(read_source(spark, data_dir, "order_feed"), location)
     maintenance.apply_shipment_notices(warehouse, read_source(spark, data_dir, "shipment_notices"))
     shown = ("row_id", "order_id", "order_date", "ship_mode", "sales", "ship_date")
     stored = warehouse.fact_table.read()
     return as_doubles(stored.selectExpr(*shown, "fulfillment_days", "shipped_by_notice AS updated"))
 
 
-def restate_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def restate_monthly_kpis(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Publish monthly KPIs by region, then show how the corrections move each figure."""
-    warehouse = new_warehouse(spark)
+    warehouse = warehouse_at(spark, location)
     fact = materialize(history(spark, data_dir, "row_id", "order_ym", "region", "sales", "profit"))
     marts.publish_monthly_kpis(warehouse, fact)
     log = read_source(spark, data_dir, "line_corrections")
@@ -81,9 +108,11 @@ def prior_period_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(corrections.prior_period_adjustments(fact, log))
 
 
-def upsert_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_customer_dimension(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Give the history's customers lasting keys, then add those of the feed."""
-    warehouse = new_warehouse(spark)
+    warehouse = warehouse_at(spark, location)
     feed = read_source(spark, data_dir, "order_feed")
     marts.upsert_customer_dimension(warehouse, keep_valid_lines(raw_history(spark, data_dir)), 1)
     return marts.upsert_customer_dimension(warehouse, keep_valid_lines(feed), 2)

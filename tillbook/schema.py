@@ -49,4 +49,9 @@ SOURCE_SCHEMAS = {
         "region string, category string, segment string"
     ),
     "ship_terms": "ship_mode string, promised_days int",
+    "later_lines": LINE_SCHEMA,
+    "discount_offers": (
+        "offer_id bigint, offered_on date, segment string, product_name string, "
+        "discount double, units bigint"
+    ),
 }

@@ -1,7 +1,9 @@
 """A Spark session tuned for the library's jobs. Any other session gives the same results."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -42,3 +44,12 @@ def runs_locally(spark: SparkSession) -> bool:
     """Tell whether the whole application lives in one process."""
     master = spark.conf.get("spark.master")
     return master == "local" or master.startswith("local[")
+
+
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
+    """Run independent Spark actions at the same time. If any fails, raise once all have ended."""
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+        outcomes = [pool.submit(in_session(action)) for action in actions]
+    for outcome in outcomes:
+        outcome.result()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import quoted
 from tillbook.schema import LINE_COLUMNS, LINE_TYPES
-from tillbook.sources.editions import current_edition, new_edition
+from tillbook.sources.editions import new_edition
 
 # How spreadsheets, databases and numeric libraries commonly spell a missing value.
 COMMON_NULL_TOKENS = (
@@ -64,7 +64,7 @@ def _read(
     spark: SparkSession, path: str, date_format: str, null_tokens: Sequence[str], **options
 ) -> DataFrame:
     reader = spark.read.options(**_DIALECT, **options, mode="FAILFAST", enforceSchema=False)
-    text = reader.csv(current_edition(spark, path))
+    text = reader.csv(path)
     missing = [name for name in LINE_COLUMNS if name not in text.columns]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
@@ -77,7 +77,7 @@ def _read(
 
 
 def export_csv(rows: DataFrame, path: str) -> None:
-    """Write headed UTF-8 files with ISO dates as the new edition of the export at ``path``.
+    """Write headed UTF-8 files with ISO dates to ``path``, in place of an earlier export.
 
     Nulls, NaN and empty text become empty fields; all other values read back unchanged.
     """

@@ -1,31 +1,38 @@
-"""Export folders in which each new edition takes the place of the last.
+"""Export folders in which each new edition takes the place of the last, for any reader.
 
-Spark's overwrite mode would wipe whatever the target folder holds, and show half an export
-while it writes. Instead every edition gets a sub-folder, and ``_CURRENT`` names the newest
-complete one.
+Spark's overwrite mode would wipe whatever the target folder holds, and lose the old export if the
+new one fails. Here an edition is written out of sight, and its files are moved in once it is whole.
 """
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from tillbook.sources.files import Files
 
-POINTER = "_CURRENT"
+# Only files with this prefix belong to an export. All others in its folder are left alone.
+FILE_PREFIX = "tillbook-part-"
+COMPLETE_MARK = "_SUCCESS"
+SUPERSEDED = "_superseded"
 
 
 @contextmanager
 def new_edition(spark: SparkSession, path: str) -> Iterator[str]:
-    """Name a new folder to write to, and make it the current edition once that has succeeded."""
-    name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    yield f"{path}/{name}"
-    Files(spark, path).replace_text(f"{path}/{POINTER}", name)
-
-
-def current_edition(spark: SparkSession, path: str) -> str:
-    """The folder of the current edition at ``path``, or ``path`` itself if it has no editions."""
-    files, pointer = Files(spark, path), f"{path}/{POINTER}"
-    return f"{path}/{files.read_text(pointer)}" if files.is_file(pointer) else path
+    """Name a new folder to write to, and publish its files in ``path`` once that has succeeded.
+
+    ``_SUCCESS`` is absent while files are being exchanged. Earlier editions are kept for a retention
+    job in ``_superseded``, under names that no reader takes for data.
+    """
+    files, edition = Files(spark, path), uuid.uuid4().hex
+    staged, superseded = f"{path}/_staged-{edition}", f"{path}/{SUPERSEDED}/{edition}"
+    try:
+        yield staged
+        for name in files.names(path, COMPLETE_MARK) + files.names(path, f"{FILE_PREFIX}*"):
+            files.move(f"{path}/{name}", f"{superseded}/{name}.old")
+        for name in files.names(staged, "part-*"):
+            files.move(f"{staged}/{name}", f"{path}/{FILE_PREFIX}{name.removeprefix('part-')}")
+        files.create_text(f"{path}/{COMPLETE_MARK}", "")
+    finally:
+        files.remove(staged)

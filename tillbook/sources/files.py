@@ -1,10 +1,19 @@
 """Small files and listings on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Excerpt(NamedTuple):
+    """The first ``length`` bytes of a file."""
+
+    path: str
+    length: int
+
+
 class Files:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
@@ -32,13 +41,15 @@ class Files:
         entries = self._glob(folder, pattern)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
+    def excerpts(self, folder: str, pattern: str) -> list[Excerpt]:
+        """The whole of each file that matches a glob pattern, in ascending order of path."""
+        entries = self._glob(folder, pattern)
+        return [Excerpt(entry.getPath().toString(), entry.getLen()) for entry in entries]
+
     def read_text(self, path: str) -> str:
         """Read a small UTF-8 file."""
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, path: str, text: str) -> None:
         """Write a new file that appears whole or not at all."""
@@ -46,13 +57,23 @@ class Files:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(path)
 
-    def replace_text(self, path: str, text: str) -> None:
+    def replace_text(self, path: str, *pieces: str | Excerpt) -> None:
         """Write a file in place of its previous version, so that nobody reads half of it."""
         hadoop = self._jvm.org.apache.hadoop.fs
         options = self._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
         context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
-        context.rename(self._draft(path, text), self._path(path), options)
+        context.rename(self._draft(path, *pieces), self._path(path), options)
+
+    def move(self, path: str, new_path: str) -> None:
+        """Move a file to an unused name, creating the folder of that."""
+        target = self._path(new_path)
+        if not (self._fs.mkdirs(target.getParent()) and self._fs.rename(self._path(path), target)):
+            raise OSError(f"{path} could not be moved to {new_path}")
+
+    def remove(self, path: str) -> None:
+        """Remove a folder that this run has created under a new, random name."""
+        self._fs.delete(self._path(path), True)
 
     def set_modified(self, path: str, epoch_seconds: int) -> None:
         """Set a file's modification time, where the file system supports it."""
@@ -61,11 +82,18 @@ class Files:
     def _glob(self, folder: str, pattern: str):
         return self._fs.globStatus(self._path(folder, pattern)) or []
 
-    def _draft(self, path: str, text: str):
+    def _draft(self, path: str, *pieces: str | Excerpt):
         draft = self._path(self._path(path).getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        with closing(self._fs.create(draft, False)) as stream:
+            for piece in pieces:
+                if isinstance(piece, Excerpt):
+                    self._copy(piece, stream)
+                else:
+                    stream.write(piece.encode())
         return draft
+
+    def _copy(self, excerpt: Excerpt, stream) -> None:
+        path = self._path(excerpt.path)
+        copy_bytes = getattr(self._jvm, "org.apache.commons.io.IOUtils").copyLarge
+        with closing(path.getFileSystem(self._fs.getConf()).open(path)) as source:
+            copy_bytes(source, stream, 0, excerpt.length)

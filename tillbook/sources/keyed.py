@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from tillbook.distributed.joins import attach
 from tillbook.sources.stored import Batch, StoredTable
 
+BUCKETS = 16
+
 
 class KeyedTable:
     """An upsert writes only the changed rows, and a read takes the newest row of each key.
 
-    The table is compacted once ``max_writes`` have piled up, which also bounds how many
-    versions of a key a read has to choose from.
+    Keys are hashed to ``BUCKETS`` partitions. An upsert compacts at most one of them, once
+    ``max_writes`` have piled up there, which also bounds the versions that a read chooses from.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_writes: int = 16):
         self.keys = tuple(keys)
         self.max_writes = max_writes
-        self.versions = StoredTable(spark, path)
+        self.versions = StoredTable(spark, path, ["key_bucket"])
 
     def exists(self) -> bool:
         """Tell whether any upsert has been committed."""
@@ -30,12 +32,7 @@ class KeyedTable:
         rows = self.versions.read()
         if matching is not None:
             rows = attach(rows, matching.select(*self.keys), self.keys, "left_semi")
-        newest_first = f"PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC"
-        return (
-            rows.selectExpr("*", f"row_number() OVER ({newest_first}) AS _age")
-            .where("_age = 1")
-            .drop("_version", "_age")
-        )
+        return self._newest(rows).drop("_version", "key_bucket")
 
     def with_current(self, rows: DataFrame) -> DataFrame:
         """Add to ``rows`` the stored rows of the same keys, ready to be aggregated together."""
@@ -43,8 +40,13 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
-        base = self.versions.last_commit()
-        version = F.lit(base.number).cast("bigint")
-        self.versions.append(rows.withColumn("_version", version), batch)
-        if len(base.folders) + 1 >= self.max_writes:
-            self.versions.replace(self.read().withColumn("_version", version))
+        version = F.lit(self.versions.last_commit().number).cast("bigint")
+        bucket = F.pmod(F.xxhash64(*self.keys), BUCKETS)
+        self.versions.append(rows.withColumns({"_version": version, "key_bucket": bucket}), batch)
+        for fullest, writes in self.versions.writes_by_partition().most_common(1):
+            if writes >= self.max_writes:
+                self.versions.replace_partitions(self._newest(self.versions.read([fullest])))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC)"
+        return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")

@@ -9,7 +9,7 @@ from its own rows. A table has one writer at a time.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.distributed.ranking import partition_in_order
 from tillbook.functions.expressions import quoted
 from tillbook.sources.files import Files
 from tillbook.workspace import materialize
@@ -26,29 +27,49 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Batch(NamedTuple):
-    """A numbered change by a named writer. A table takes each batch only once."""
+    """A numbered change by a named writer. A table takes each batch only once.
+
+    A stream also gives the id of its checkpoint, since a new one numbers its batches from 0 again.
+    """
 
     writer: str
     number: int
+    stream_id: str | None = None
 
 
 @dataclass(frozen=True)
 class Commit:
-    """The state of a table after ``number`` changes."""
+    """The state of a table after ``number`` changes.
+
+    ``folders`` holds its data; one that has had files replaced is listed by those that are left.
+    """
 
     number: int = 0
     columns: list[dict] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
+    sort_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
+    stream_ids: dict[str, str | None] = field(default_factory=dict)
 
     def includes(self, batch: Batch | None) -> bool:
         """Tell whether the batch has been applied already."""
-        return batch is not None and self.last_batches.get(batch.writer, -1) >= batch.number
+        if batch is None:
+            return False
+        self.check_stream(batch.writer, batch.stream_id)
+        return self.last_batches.get(batch.writer, -1) >= batch.number
+
+    def check_stream(self, writer: str, stream_id: str | None) -> None:
+        """Refuse a writer that comes with another checkpoint than before."""
+        if self.stream_ids.get(writer, stream_id) != stream_id:
+            raise RuntimeError(
+                f"The stream {writer} wrote to this warehouse from another checkpoint. "
+                "Restore that checkpoint, or start the stream in a new warehouse."
+            )
 
 
 def _partition_of(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+    return unquote(folder.split("/")[1].partition("=")[2])
 
 
 def _partition_names(values: Iterable) -> set[str]:
@@ -56,7 +77,10 @@ def _partition_names(values: Iterable) -> set[str]:
 
 
 class StoredTable:
-    """A table at ``path``. Its partitions are the values of the first ``partition_by`` column."""
+    """A table at ``path``. Its partitions are the values of the first ``partition_by`` column.
+
+    With ``sort_by``, each file of a write holds one range of those columns, in their order.
+    """
 
     def __init__(
         self,
@@ -85,18 +109,29 @@ class StoredTable:
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """Read the table as it is now, or only some partitions. Later changes don't show."""
         commit = self.last_commit()
-        if commit.number == 0:
-            raise FileNotFoundError(f"No table has been stored at {self.path}")
         folders = commit.folders
         if partitions is not None:
             wanted = _partition_names(partitions)
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        schema = StructType.fromJson({"fields": commit.columns})
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows.selectExpr(*map(quoted, schema.names))
+        return self._scan(commit, folders)
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        """Read only the files that ``files_holding`` has named."""
+        return self._scan(self.last_commit(), files)
+
+    def stream(self) -> DataFrame:
+        """Stream an unpartitioned table that is written only once."""
+        [folder] = self.last_commit().folders
+        return self.spark.readStream.schema(self.read().schema).parquet(f"{self.path}/{folder}")
+
+    def files_holding(self, choose: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Name the files with rows that ``choose`` keeps. It must pass their ``_file`` on."""
+        commit = self.last_commit()
+        if not commit.folders:
+            return []
+        file = "'write=' || substring_index(_metadata.file_path, '/write=', -1) AS _file"
+        found = choose(self._scan(commit, commit.folders, file)).select("_file").distinct()
+        return [unquote(name) for (name,) in found.collect()]
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """Name the partitions that ``rows`` belong in."""
@@ -136,14 +171,28 @@ class StoredTable:
         kept = [folder for folder in base.folders if _partition_of(folder) not in replaced]
         self._commit(base, _all_columns(base, rows), kept + written, None)
 
+    def replace_files(self, files: Sequence[str], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of some files, in a table of one ``partition_by`` column."""
+        base, replaced = self.last_commit(), set(files)
+        opened = {file.rpartition("/")[0] for file in files}.intersection(base.folders)
+        parts = [folder for folder in base.folders if folder not in opened]
+        for folder in sorted(opened):
+            names = self._files.names(f"{self.path}/{folder}", "part-*")
+            parts += [f"{folder}/{name}" for name in names]
+        kept = [part for part in parts if part not in replaced]
+        self._commit(base, _all_columns(base, rows), kept + self._write(rows), None)
+
+    def writes_by_partition(self) -> Counter[str]:
+        """Count the writes that each partition is made up of."""
+        writes = {tuple(folder.split("/")[:2]) for folder in self.last_commit().folders}
+        return Counter(_partition_of("/".join(write)) for write in sorted(writes))
+
     def compact(self) -> None:
         """Rewrite what appends have left in several pieces, so that it is read from fewer files."""
-        folders = self.last_commit().folders
         if self.partition_by:
-            pieces = Counter(map(_partition_of, folders))
-            if scattered := [partition for partition, count in pieces.items() if count > 1]:
+            if scattered := [name for name, n in self.writes_by_partition().items() if n > 1]:
                 self.replace_partitions(self.read(scattered))
-        elif len(folders) > 1:
+        elif len(self.last_commit().folders) > 1:
             self.replace(self.read())
 
     def superseded_paths(self) -> list[str]:
@@ -156,14 +205,25 @@ class StoredTable:
         commits = self._files.names(f"{self.path}/_commits", "*.json")[:-1]
         return [f"{self.path}/{name}" for name in writes + [f"_commits/{c}" for c in commits]]
 
+    def _scan(self, commit: Commit, parts: Sequence[str], *extra: str) -> DataFrame:
+        if commit.number == 0:
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        schema = StructType.fromJson({"fields": commit.columns})
+        if not parts:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{part}" for part in parts))
+        return rows.selectExpr(*map(quoted, schema.names), *extra)
+
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"write=w{uuid.uuid4().hex}"
         target = f"{self.path}/{name}"
-        if self.partition_by:
+        if self.sort_by:
+            order = [*self.partition_by, *self.sort_by]
+            rows = partition_in_order(rows, order).sortWithinPartitions(*order)
+        elif self.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *map(F.col, self.partition_by))
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.partitionBy(*self.partition_by).parquet(target)
         if not self.partition_by:
             return [name]
@@ -172,8 +232,17 @@ class StoredTable:
     def _commit(
         self, base: Commit, columns: list[dict], folders: list[str], batch: Batch | None
     ) -> None:
-        last_batches = base.last_batches | ({batch.writer: batch.number} if batch else {})
-        commit = Commit(base.number + 1, columns, list(self.partition_by), folders, last_batches)
+        if base.number and not batch and (columns, folders) == (base.columns, base.folders):
+            return
+        commit = Commit(
+            base.number + 1,
+            columns,
+            list(self.partition_by),
+            list(self.sort_by),
+            folders,
+            base.last_batches | ({batch.writer: batch.number} if batch else {}),
+            base.stream_ids | ({batch.writer: batch.stream_id} if batch else {}),
+        )
         path = f"{self.path}/_commits/{commit.number:012d}.json"
         self._files.create_text(path, json.dumps(asdict(commit)))
 

@@ -3,16 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schema import SOURCE_SCHEMAS
+from tillbook.sources.files import Files
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a Parquet file or folder with the declared schema of the source table ``name``.
+
+    Spark would read an absent column as nulls, so a table that lacks one is refused.
+    """
+    rows = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
+    present = {column.lower() for column in spark.read.parquet(path).columns}
+    if missing := [column for column in rows.columns if column not in present]:
+        raise ValueError(f"{path} is no {name} table: it lacks {', '.join(missing)}")
+    return rows
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one source table, a single file or a folder of files, with its declared schema."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one source table, a single file or a folder of files."""
+    return read_as(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def stream_source(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Stream the files that land in a source table's folder, with its declared schema."""
+    """Stream a source table: a single file, or the files that are or land in its folder."""
+    path = f"{data_dir}/{name}.parquet"
+    files = Files(spark, path)
+    if files.is_file(path) or files.last_name(path, "[^._]*"):
+        read_as(spark, path, name)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.schema(SOURCE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    # Spark streams a single file only if it is named by a pattern.
+    pattern = f"{data_dir}/{{{name}}}.parquet" if files.is_file(path) else path
+    return reader.schema(SOURCE_SCHEMAS[name]).parquet(pattern)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.distributed.joins import attach
 from tillbook.functions.expressions import named
-from tillbook.sources.editions import current_edition
 from tillbook.sources.files import Files
 from tillbook.workspace import materialize
 
@@ -25,7 +24,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, or every file under a folder, with lines numbered from 1 in each file."""
-    text = spark.read.options(**_READ_OPTIONS).text(current_edition(spark, path))
+    text = spark.read.options(**_READ_OPTIONS).text(path)
     return number_lines(_with_origin(text))
 
 

@@ -1,8 +1,9 @@
 """The best customers, over the order history and the live feed together.
 
 Revenue counts each line once and ``orders`` each order once per customer and segment. Both are
-sums over *entries*, one for a line and one for an order, so a single table of the entries that
-have been counted keeps both exact.
+sums over *entries*, one for a line and one for an order. The state store holds the entries that
+have been counted and each account's totals, and looks up only those that a batch names, so a batch
+costs the same however long the history is and whatever its order ids look like.
 """
 
 from pyspark.sql import DataFrame
@@ -10,58 +11,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.distributed.joins import attach
-from tillbook.functions.dates import year_month
 from tillbook.functions.expressions import fingerprint, named
 from tillbook.operators.cleaning import conform, keep_valid_lines
 from tillbook.schema import LINE_COLUMNS, LINE_KEY
 from tillbook.sources.stored import Batch
 from tillbook.streaming.runner import start_stream
-from tillbook.streaming.totals import TOTAL_AMOUNT
 from tillbook.warehouse.layout import Warehouse
-from tillbook.workspace import materialize
 
 ACCOUNT_KEY = ("customer_name", "segment")
 
-# Entries are shelved so that a batch consults few shelves: lines by month, and orders by the
-# magnitude of their number, which puts recent ones together and makes at most 350 shelves.
-_ORDER_NUMBER = "try_cast(regexp_substr(order_id, '[0-9]+') AS bigint)"
-_ORDER_SHELF = f"concat_ws('-', 'orders', int(8 * log1p({_ORDER_NUMBER})))"
+# The feed's copies of one entry are thinned out by this many tasks before they meet in one.
+SALTS = 64
 
 
 def _entries(raw: DataFrame) -> DataFrame:
-    valid = keep_valid_lines(conform(raw))
-    lines = valid.select(
-        *fingerprint(LINE_COLUMNS),
-        *ACCOUNT_KEY,
-        *named(
-            shelf=year_month("order_date"),
-            revenue="sales",
-            profit="coalesce(profit, 0)",
-            orders="0L",
-        ),
-    )
-    orders = valid.where("order_id IS NOT NULL").select(
-        *fingerprint([*ACCOUNT_KEY, "order_id"]),
-        *ACCOUNT_KEY,
-        *named(shelf=_ORDER_SHELF, revenue="0", profit="0", orders="1L"),
-    )
-    return lines.unionByName(orders).distinct()
-
-
-def _sum_by_account(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*ACCOUNT_KEY).agg(
-        *named(
-            revenue=f"CAST(sum(revenue) AS {TOTAL_AMOUNT})",
-            profit=f"CAST(sum(profit) AS {TOTAL_AMOUNT})",
-            orders="sum(orders)",
-        )
+    line = named(revenue="sales", profit="coalesce(profit, 0)", orders="0L")
+    order = named(revenue="0BD", profit="0BD", orders="1L")
+    both = F.array(
+        F.struct(*fingerprint(LINE_COLUMNS), *line),
+        F.struct(*fingerprint([*ACCOUNT_KEY, "order_id"]), *order),
     )
+    entries = keep_valid_lines(conform(raw)).select(*ACCOUNT_KEY, "order_id", F.inline(both))
+    return entries.where("orders = 0 OR order_id IS NOT NULL").drop("order_id")
 
 
 def _leaders(accounts: DataFrame, n: int) -> DataFrame:
     best = (
         accounts.selectExpr(
-            *ACCOUNT_KEY, "round(revenue, 2) AS revenue", "round(profit, 2) AS profit", "orders"
+            *ACCOUNT_KEY,
+            "CAST(revenue AS decimal(28,2))",
+            "CAST(profit AS decimal(28,2))",
+            "orders",
         )
         .orderBy(F.desc("revenue"), *ACCOUNT_KEY)
         .limit(n)
@@ -79,26 +59,27 @@ def track_top_customers(
 ) -> StreamingQuery:
     """Publish the ``n`` best pairs of customer and segment as ``top_customers`` after each batch.
 
-    The raw ``history`` is counted once, before the first start. Revenue never falls, so the new
-    leaders are found among the old ones and the accounts that the batch touched.
+    The raw ``history`` is read at the first start only, and counted in the first batch. Revenue
+    never falls, so the new leaders are found among the old ones and the accounts just touched.
     """
-    counted = warehouse.table("customer_entries", ["shelf"])
-    accounts = warehouse.keyed_table("customer_totals", ACCOUNT_KEY)
-    leaders = warehouse.table("top_customers")
+    past, leaders = warehouse.table("history_entries"), warehouse.table("top_customers")
+    if not past.exists():
+        past.replace(_entries(history).distinct())
+    salt = F.spark_partition_id() % SALTS
+    live = _entries(feed).withColumn("salt", salt).dropDuplicates([*LINE_KEY, "salt"]).drop("salt")
+    totals = (
+        live.unionByName(past.stream())
+        .dropDuplicates(list(LINE_KEY))
+        .groupBy(*ACCOUNT_KEY)
+        .agg(*named(revenue="sum(revenue)", profit="sum(profit)", orders="sum(orders)"))
+    )
 
-    def handle(raw: DataFrame, batch: Batch) -> None:
-        entries = materialize(counted.unseen(_entries(raw), LINE_KEY))
-        changed = materialize(_sum_by_account(accounts.with_current(_sum_by_account(entries))))
+    def handle(changed: DataFrame, batch: Batch) -> None:
         contenders = changed
         if leaders.exists():
             unchanged = attach(leaders.read().drop("position"), changed, ACCOUNT_KEY, "left_anti")
             contenders = changed.unionByName(unchanged)
-        # Each table is written before those it was computed from, so a repeated batch computes
-        # the same rows for whichever tables it has not reached.
         leaders.replace(_leaders(contenders, n), batch)
-        accounts.upsert(changed, batch)
-        counted.append(entries.select(*LINE_KEY, "shelf"))
+        warehouse.keyed_table("customer_totals", ACCOUNT_KEY).upsert(changed, batch)
 
-    if not counted.exists():
-        handle(history, Batch("history", 0))
-    return start_stream(feed, warehouse, "top_customers", handle, interval)
+    return start_stream(totals, warehouse, "top_customers", handle, interval, stateful=True)

@@ -1,7 +1,8 @@
 """Streams into the fact table.
 
 Repeats are recognised against the stored table itself, so a line that some other job has loaded
-is not added again, and neither is a batch that Spark repeats after a stop.
+is not added again, and neither is a batch that Spark repeats after a stop. The published names
+follow each batch.
 """
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from tillbook.schema import LINE_COLUMNS, LINE_SCHEMA
 from tillbook.sources.stored import Batch
 from tillbook.sources.text_lines import number_lines, watch_text_files
 from tillbook.streaming.runner import start_stream
+from tillbook.warehouse import star
 from tillbook.warehouse.layout import Warehouse
 from tillbook.warehouse.loading import admit_records, load_lines
 from tillbook.warehouse.maintenance import append_new_lines
@@ -26,6 +28,7 @@ def load_feed(feed: DataFrame, warehouse: Warehouse, interval: str | None = None
         rejected = messages.select("*", *named(reason=REJECTION_REASON)).where("reason IS NOT NULL")
         warehouse.table("rejected_messages").append(rejected, batch)
         append_new_lines(warehouse, messages.selectExpr(*LINE_COLUMNS), f"feed-{batch.number}")
+        star.publish(warehouse)
 
     return start_stream(conform(feed), warehouse, "load_feed", handle, interval)
 
@@ -38,6 +41,7 @@ def load_landing_files(
     def handle(scanned: DataFrame, batch: Batch) -> None:
         raw = admit_records(warehouse, number_lines(scanned), batch)
         append_new_lines(warehouse, raw, f"files-{batch.number}")
+        star.publish(warehouse)
 
     if not warehouse.fact_table.exists():
         # Reports can then read the table even before the first file lands.

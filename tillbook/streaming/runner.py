@@ -1,5 +1,6 @@
 """Starting a stream whose micro-batches go to stored tables."""
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -7,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.session import runs_locally
+from tillbook.sources.files import Files
 from tillbook.sources.stored import Batch
 from tillbook.warehouse.layout import Warehouse
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize, scratch_scope
 
 # State lives on disk rather than in the heap, and each batch checkpoints only what it changed.
 STATE_SETTINGS = {
@@ -48,21 +50,31 @@ def start_stream(
 
     After a stop Spark repeats the unfinished batch with the same rows and number, so each write
     in ``handle`` must either be idempotent or pass the batch on to its table. A ``stateful``
-    stream hands over the rows that each batch updated.
+    stream hands over the rows that each batch updated. A batch's scratch tables go when it ends.
+
+    A stream whose checkpoint was lost or exchanged is refused before it writes anything.
     """
+    checkpoint = f"{warehouse.root}/_checkpoints/{name}"
+
+    def stream_id() -> str | None:
+        files, metadata = Files(warehouse.spark, checkpoint), f"{checkpoint}/metadata"
+        return json.loads(files.read_text(metadata))["id"] if files.is_file(metadata) else None
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        if stateful:
-            # State advances only when the rows are computed, even if a table then skips them.
-            # Reading them back in the warehouse's session also restores adaptive execution.
-            rows = materialize(rows, warehouse.spark)
-        handle(rows, Batch(name, number))
+        with scratch_scope(warehouse.spark):
+            if stateful:
+                # State advances only when the rows are computed, even if a table then skips them.
+                # Reading them back in the warehouse's session also restores adaptive execution.
+                rows = materialize(rows, warehouse.spark)
+            handle(rows, Batch(name, number, stream_id()))
 
+    for table in warehouse.tables():
+        table.last_commit().check_stream(name, stream_id())
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _stream_defaults(stream.sparkSession):
         return (
             stream.writeStream.outputMode("update" if stateful else "append")
-            .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(on_batch)
             .start()

@@ -1,23 +1,21 @@
-"""Files for web pages and BI tools: the KPI snapshot, endpoint payloads and an order sample.
+"""Files for web pages and BI tools: endpoint payloads and an order sample.
 
 Take KPIs from a stored fact table, so that all see the same lines and none repeats the load.
 """
 
-import json
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import named
 from tillbook.operators import kpis
 from tillbook.operators.cleaning import build_fact, fact_columns
 from tillbook.operators.orders import sample_orders, sampled_lines
+from tillbook.session import side_by_side
 from tillbook.sources.csv_files import export_csv
-from tillbook.sources.editions import current_edition, new_edition
-from tillbook.sources.files import Files
+from tillbook.sources.editions import new_edition
 from tillbook.workspace import materialize
 
 ENDPOINTS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -30,11 +28,6 @@ ENDPOINTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "discount-impact": lambda fact: kpis.discount_impact(fact).drop("line_items"),
 }
 
-# The snapshot is built in one piece, so its size is checked. Payloads can be of any size.
-MAX_SECTION_RECORDS = 100_000
-
-_KEEP_NULLS = {"ignoreNullFields": "false"}
-
 
 def endpoint_payload(fact: DataFrame, endpoint: str) -> DataFrame:
     """The records of one endpoint, in their order."""
@@ -44,7 +37,7 @@ def endpoint_payload(fact: DataFrame, endpoint: str) -> DataFrame:
 
 
 def export_kpi_json(fact: DataFrame, endpoint: str, path: str) -> None:
-    """Write one endpoint's records as JSON Lines, the new edition of the export at ``path``."""
+    """Write one endpoint's records to ``path`` as JSON Lines, in place of earlier ones."""
     _write_payload(endpoint_payload(fact, endpoint), path)
 
 
@@ -53,19 +46,13 @@ def export_payloads(
 ) -> None:
     """Write each endpoint to ``folder/<endpoint>``, side by side. An unknown name stops all."""
     payloads = {f"{folder}/{name}": endpoint_payload(fact, name) for name in endpoints}
-    in_session = inheritable_thread_target(fact.sparkSession)
-    with ThreadPoolExecutor(len(ENDPOINTS)) as pool:
-        writes = [
-            pool.submit(in_session(_write_payload), records, path)
-            for path, records in payloads.items()
-        ]
-    for write in writes:
-        write.result()
+    writes = [partial(_write_payload, records, path) for path, records in payloads.items()]
+    side_by_side(fact.sparkSession, writes)
 
 
 def _write_payload(records: DataFrame, path: str) -> None:
     with new_edition(records.sparkSession, path) as folder:
-        records.write.options(**_KEEP_NULLS).json(folder)
+        records.write.json(folder, ignoreNullFields=False)
 
 
 def describe_payloads(
@@ -73,10 +60,9 @@ def describe_payloads(
 ) -> DataFrame:
     """Check written payloads: each endpoint's record count, field names and summed revenue."""
     amounts = "from_json(value, 'revenue decimal(30,2), total_revenue decimal(30,2)')"
-    editions = [current_edition(spark, f"{folder}/{name}") for name in endpoints]
-    records = spark.read.text(editions).select(
+    records = spark.read.text([f"{folder}/{name}" for name in endpoints]).select(
         *named(
-            endpoint="split_part(_metadata.file_path, '/', -3)",
+            endpoint="split_part(_metadata.file_path, '/', -2)",
             fields="array_join(sort_array(json_object_keys(value)), ',')",
             revenue=f"coalesce({amounts}.revenue, {amounts}.total_revenue)",
         )
@@ -89,73 +75,6 @@ def describe_payloads(
     )
 
 
-def _section(name: str, records: DataFrame) -> Column:
-    """Sorted records as one array. One record more than fits is enough to fail on."""
-    in_order = "sort_array(collect_list(struct(place, record))).record"
-    refusal = f"raise_error('{name} has too many records for a snapshot; export its payload')"
-    return (
-        records.limit(MAX_SECTION_RECORDS + 1)
-        .selectExpr("monotonically_increasing_id() AS place", "struct(*) AS record")
-        .selectExpr(f"IF(count(*) <= {MAX_SECTION_RECORDS}, {in_order}, {refusal})")
-        .scalar()
-        .alias(name)
-    )
-
-
-def kpi_snapshot(fact: DataFrame) -> DataFrame:
-    """One row with a column for each endpoint: ``summary`` a record, the rest ordered arrays.
-
-    Only finished KPI rows are gathered: one per month, region, sub-category, segment and band.
-    """
-    sections = [kpis.summary(fact).selectExpr("struct(*)").scalar().alias("summary")]
-    sections += [
-        _section(name.replace("-", "_"), payload(fact))
-        for name, payload in ENDPOINTS.items()
-        if name != "summary"
-    ]
-    return fact.sparkSession.range(1, numPartitions=1).select(*sections)
-
-
-def write_snapshot(fact: DataFrame, path: str) -> None:
-    """Write the snapshot as a single JSON file, in place of the previous one."""
-    [(document,)] = kpi_snapshot(fact).select(F.to_json(F.struct("*"), _KEEP_NULLS)).collect()
-    indented = json.dumps(json.loads(document), indent=2, ensure_ascii=False)
-    Files(fact.sparkSession, path).replace_text(path, indented + "\n")
-
-
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Flatten a snapshot file to one row for each field of each record."""
-    records = "coalesce(try_cast(content AS array<variant>), array(content))"
-    is_text = "schema_of_variant(cell) = 'STRING'"
-    return (
-        spark.read.text(path, wholetext=True)
-        .selectExpr("explode(parse_json(value)::map<string, variant>) AS (section, content)")
-        .selectExpr("section", f"posexplode({records}) AS (place, record)")
-        .selectExpr("section", "place", "explode(record::map<string, variant>) AS (field, cell)")
-        .selectExpr(
-            "section",
-            "place + 1 AS position",
-            "field",
-            f"IF({is_text}, cell::string, NULL) AS text_value",
-            f"IF({is_text}, NULL, cell::double) AS number_value",
-        )
-    )
-
-
-def snapshot_headlines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a snapshot file's summary, and the number of months that its trend covers."""
-    schema = """
-        summary struct<
-            total_revenue: double, total_profit: double, profit_margin_pct: double,
-            total_orders: bigint, avg_order_value: double, unique_customers: bigint
-        >,
-        monthly_trend array<struct<order_ym: string>>
-    """
-    return spark.read.json(path, schema, multiLine=True).selectExpr(
-        "summary.*", "bigint(size(array_compact(monthly_trend.order_ym))) AS months"
-    )
-
-
 def export_order_sample(raw: DataFrame, path: str, one_in: int = 20) -> DataFrame:
     """Write the cleaned lines of a sample of orders as CSV, with weights; return the orders."""
     fact = fact_columns(raw, "order_id", "order_date", "sales")

@@ -1,6 +1,7 @@
 """Where the warehouse keeps its tables, and how the fact table is arranged."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,34 +12,38 @@ from tillbook.schema import LINE_KEY
 from tillbook.sources.files import Files
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.stored import StoredTable
-from tillbook.warehouse.catalog import register_views
 
 # Stored beside each line so that it can be maintained: its fingerprint as it was delivered, the
 # delivery, the correction that last replaced it, and whether a notice supplied its ship date.
 BOOKKEEPING_COLUMNS = (*LINE_KEY, "batch", "change_id", "shipped_by_notice")
 
+# Within a month, files hold ranges of these columns, so Parquet statistics skip most of a lookup.
+FACT_ORDER = ("region", "category", "order_date")
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of stored tables, with the checkpoints of the streams that write to them."""
+    """A folder of stored tables, with its models and the checkpoints of its streams."""
 
     spark: SparkSession
     root: str
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
+    def table(
+        self, name: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> StoredTable:
         """A table that is replaced or appended to."""
-        return StoredTable(self.spark, f"{self.root}/{name}", partition_by)
+        return StoredTable(self.spark, f"{self.root}/{name}", partition_by, sort_by)
 
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """A table that is upserted by key."""
         return KeyedTable(self.spark, f"{self.root}/{name}", keys)
 
     def tables(self) -> list[StoredTable]:
-        """Every table that has been written, partitioned as it is stored."""
+        """Every table that has been written, arranged as it is stored."""
         names = Files(self.spark, self.root).names(self.root, "*")
         commits = {name: self.table(name).last_commit() for name in names}
         return [
-            self.table(name, commit.partition_by)
+            self.table(name, commit.partition_by, commit.sort_by)
             for name, commit in commits.items()
             if commit.number > 0
         ]
@@ -46,15 +51,36 @@ class Warehouse:
     @property
     def fact_table(self) -> StoredTable:
         """The fact table with its bookkeeping columns, one partition per order month."""
-        return self.table("fact_sales", ["order_ym"])
+        return self.table("fact_sales", ["order_ym"], FACT_ORDER)
+
+    @property
+    def retired_lines(self) -> StoredTable:
+        """The fingerprints of lines that were loaded and then replaced, so that none returns."""
+        return self.table("retired_lines", ["order_ym"])
 
     def fact(self) -> DataFrame:
         """The fact table as reports see it."""
         return self.fact_table.read().drop(*BOOKKEEPING_COLUMNS)
 
-    def publish(self) -> None:
-        """Make the fact table, as it is now, and its dimensions available to SQL."""
-        register_views(self.fact())
+    def store_model(self, name: str, save: Callable[[str], None]) -> None:
+        """Have ``save`` write a new version of a model, and then make that the current one."""
+        version = uuid.uuid4().hex
+        save(f"{self.root}/models/{name}/{version}")
+        Files(self.spark, self.root).replace_text(self._model_pointer(name), version)
+
+    def has_model(self, name: str) -> bool:
+        """Tell whether a model has been stored whole."""
+        return Files(self.spark, self.root).is_file(self._model_pointer(name))
+
+    def model_path(self, name: str) -> str:
+        """The folder of a model's current version."""
+        if not self.has_model(name):
+            raise FileNotFoundError(f"No model named {name} has been stored in {self.root}")
+        version = Files(self.spark, self.root).read_text(self._model_pointer(name))
+        return f"{self.root}/models/{name}/{version}"
+
+    def _model_pointer(self, name: str) -> str:
+        return f"{self.root}/models/{name}/_CURRENT"
 
 
 def storable_lines(raw: DataFrame, batch: str) -> DataFrame:

@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.sources.csv_records import parse_records, well_formed
-from tillbook.sources.stored import Batch, StoredTable
-from tillbook.warehouse.exports import write_snapshot
+from tillbook.sources.stored import Batch
+from tillbook.warehouse import star
 from tillbook.warehouse.layout import Warehouse, storable_lines
+from tillbook.warehouse.snapshot import write_snapshot
 from tillbook.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 
-def write_fact(fact: DataFrame, path: str) -> DataFrame:
-    """Replace a stand-alone fact table, one that is only ever rebuilt whole, and return it."""
-    table = StoredTable(fact.sparkSession, path)
-    table.replace(fact)
-    return table.read()
+def load_lines(warehouse: Warehouse, raw: DataFrame, batch: str = "initial") -> None:
+    """Replace the warehouse's fact table with the cleaned and enriched ``raw`` lines.
 
-
-def load_lines(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Replace the warehouse's fact table with the cleaned and enriched ``raw`` lines."""
-    warehouse.fact_table.replace(storable_lines(raw, "initial"))
+    This starts a new history, so lines that were retired from the old one may be appended again.
+    """
+    warehouse.fact_table.replace(storable_lines(raw, batch))
+    if (retired := warehouse.retired_lines).exists():
+        retired.replace(retired.read().limit(0))
 
 
 def _split_records(text_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -60,7 +59,7 @@ def load_csv(warehouse: Warehouse, text_lines: DataFrame, run: int | None = None
         quarantine.replace(malformed)
         load_lines(warehouse, raw)
         report.replace(_row_counts(quarantine.read(), raw, warehouse.fact()), batch)
-    warehouse.publish()
+    star.publish(warehouse)
     counts = report.read()
     if logger.isEnabledFor(logging.INFO):
         logger.info("Loaded %s: %s", warehouse.root, counts.first().asDict())

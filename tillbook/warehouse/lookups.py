@@ -1,7 +1,7 @@
 """A copy of the fact table arranged so that narrow lookups read little of it.
 
-Folders by year, region and category do the work of indexes, and the rows in each are sorted by
-date, so Parquet statistics skip the rest. Regions and categories are hashed to a fixed number
+Folders by year, region and category do the work of indexes, and each file in them holds one
+range of dates, so Parquet skips the rest. Regions and categories are hashed to a fixed number
 of buckets, which keeps stray or very long values from creating folders of their own.
 """
 

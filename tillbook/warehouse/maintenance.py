@@ -1,4 +1,4 @@
-"""Changes to the stored fact table that leave untouched months alone.
+"""Changes to the stored fact table that rewrite only the files, or months, that they concern.
 
 Each job changes the table in a single commit, and leaves the same lines when it is run again.
 """
@@ -10,21 +10,33 @@ from tillbook.distributed.joins import attach
 from tillbook.functions.expressions import fingerprint, named
 from tillbook.operators.cleaning import add_fulfillment_days, enrich
 from tillbook.operators.corrections import CHANGE_ORDER, latest_changes, upserted_lines
+from tillbook.operators.shipping import first_dispatches
 from tillbook.schema import LINE_COLUMNS, LINE_KEY
 from tillbook.warehouse.layout import Warehouse, storable_lines, with_bookkeeping
 from tillbook.workspace import materialize
 
 
 def append_new_lines(warehouse: Warehouse, raw: DataFrame, batch: str) -> None:
-    """Append the lines of a delivery that the table doesn't hold yet, labelled ``batch``."""
+    """Append the lines of a delivery that the table has never held, labelled ``batch``."""
     table = warehouse.fact_table
-    table.append(table.unseen(storable_lines(raw, batch), LINE_KEY))
+    lines = warehouse.retired_lines.unseen(storable_lines(raw, batch), LINE_KEY)
+    table.append(table.unseen(lines, LINE_KEY))
+
+
+def _retire(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Remember lines just before they go. After a stop in between, they are known twice over."""
+    retired = warehouse.retired_lines
+    retired.append(retired.unseen(lines.select(*LINE_KEY, "order_ym"), LINE_KEY))
 
 
 def reload_months(warehouse: Warehouse, raw: DataFrame, batch: str) -> None:
     """Replace every order month that has a valid line in ``raw`` by its lines there."""
-    dated = raw.where("order_date IS NOT NULL")
-    warehouse.fact_table.replace_partitions(storable_lines(dated, batch))
+    table = warehouse.fact_table
+    lines = materialize(storable_lines(raw.where("order_date IS NOT NULL"), batch))
+    if table.exists():
+        replaced = table.read(table.partitions_of(lines))
+        _retire(warehouse, replaced.join(lines.select(*LINE_KEY), list(LINE_KEY), "left_anti"))
+    table.replace_partitions(lines)
 
 
 def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
@@ -46,38 +58,35 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     keyed = upserted_lines(changes).select("*", *fingerprint(LINE_COLUMNS))
     added = with_bookkeeping(enrich(keyed), "correction", change_id="change_id")
     changed_ids = changes.select("row_id")
-    removed = attach(table.read(), changed_ids, ["row_id"], "left_semi")
-    months = table.partitions_of(removed.select("order_ym").union(added.select("order_ym")))
-    kept = attach(table.read(months), changed_ids, ["row_id"], "left_anti")
-    table.replace_partitions(kept.unionByName(added, allowMissingColumns=True), months)
+    files = table.files_holding(lambda lines: attach(lines, changed_ids, ["row_id"], "left_semi"))
+    touched = table.read_files(files)
+    _retire(warehouse, attach(touched, changed_ids, ["row_id"], "left_semi"))
+    kept = attach(touched, changed_ids, ["row_id"], "left_anti")
+    table.replace_files(files, kept.unionByName(added, allowMissingColumns=True))
 
-    # This comes second: after a stop in between, the same changes are simply merged again.
+    # This comes last: after a stop in between, the same changes are simply merged again.
     applied.upsert(changes.select("row_id", *named(last_change=CHANGE_ORDER)))
 
 
 def apply_shipment_notices(warehouse: Warehouse, notices: DataFrame) -> None:
     """Give each line that was delivered without a ship date its order's earliest dispatch."""
     table = warehouse.fact_table
-    dispatches = materialize(
-        notices.dropna(subset=["order_id", "shipped_at"])
-        .groupBy("order_id")
-        .agg(*named(dispatched_on="date(min(shipped_at))"))
-    )
+    dispatches = materialize(first_dispatches(notices))
     applies = """
         dispatched_on IS NOT NULL
         AND (ship_date IS NULL OR (shipped_by_notice AND dispatched_on < ship_date))
     """
-    waiting = (
-        table.read()
-        .where("ship_date IS NULL OR shipped_by_notice")
-        .select("order_ym", "order_id", "ship_date", "shipped_by_notice")
-        .distinct()
-    )
-    months = table.partitions_of(attach(waiting, dispatches, ["order_id"]).where(applies))
-    updated = attach(table.read(months), dispatches, ["order_id"], "left").withColumns(
+
+    def affected(lines: DataFrame) -> DataFrame:
+        waiting = lines.where("ship_date IS NULL OR shipped_by_notice")
+        orders = waiting.select("_file", "order_id", "ship_date", "shipped_by_notice").distinct()
+        return attach(orders, dispatches, ["order_id"]).where(applies)
+
+    files = table.files_holding(affected)
+    updated = attach(table.read_files(files), dispatches, ["order_id"], "left").withColumns(
         {
             "ship_date": F.expr(f"IF({applies}, dispatched_on, ship_date)"),
             "shipped_by_notice": F.expr(f"shipped_by_notice OR ({applies})"),
         }
     )
-    table.replace_partitions(add_fulfillment_days(updated).drop("dispatched_on"))
+    table.replace_files(files, add_fulfillment_days(updated).drop("dispatched_on"))

@@ -1,42 +1,49 @@
-"""Publishing the warehouse in the cluster's catalog, where it outlasts the session."""
+"""Showing stored tables in the cluster's catalog, where they outlast the session."""
+
+import zlib
 
 from tillbook.functions.expressions import quoted
-from tillbook.operators.dimensions import DIMENSIONS
 from tillbook.sources.files import Files
-from tillbook.sources.stored import NULL_PARTITION
-from tillbook.warehouse.layout import Warehouse
+from tillbook.sources.stored import NULL_PARTITION, StoredTable
 
 
-def publish_to_catalog(warehouse: Warehouse, database: str) -> None:
-    """Create or replace the views ``fact_sales`` and its three dimensions in ``database``.
+def expose_table(table: StoredTable, columns: list[str], database: str, name: str) -> None:
+    """Create or replace the view ``database.name`` of some columns of the table as it is now.
 
-    No data is copied. An external table lists the fact table's folders, and the view picks those
-    of the last commit, so readers go from one whole state to the next when it is replaced.
+    No data is copied. An external table lists the table's folders, and the view picks the folders
+    and files of the last commit, so readers go from one whole state to the next.
     """
-    spark, table, schema = warehouse.spark, warehouse.fact_table, quoted(database)
-    folders = table.last_commit().folders
-    types = {quoted(name): kind for name, kind in warehouse.fact().dtypes}
-    files = f"{schema}.fact_sales_files"
+    spark, view = table.spark, f"{quoted(database)}.{name}"
+    location = Files(spark, table.path).qualified(table.path)
+    types = {quoted(column): kind for column, kind in table.read().dtypes if column in columns}
+    declared = ", ".join(f"{column} {kind}" for column, kind in types.items())
+    levels = ["write", *table.partition_by]
+    # Sessions cache a table's definition, so another definition gets another name.
+    files = f"{view}_files_{zlib.crc32(f'{location} {declared}'.encode()):08x}"
 
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
-    declared = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {files} ({declared}, write string) "
-        "USING parquet PARTITIONED BY (write, order_ym) LOCATION :path",
-        args={"path": Files(spark, table.path).qualified(table.path)},
+        f"USING parquet PARTITIONED BY ({', '.join(levels)}) LOCATION :path",
+        args={"path": location},
     )
-    for name in types.keys() - set(map(quoted, spark.table(files).columns)):
-        spark.sql(f"ALTER TABLE {files} ADD COLUMN {name} {types[name]}")
     spark.catalog.recoverPartitions(files)
-
-    folder = f"concat('write=', write, '/order_ym=', coalesce(order_ym, '{NULL_PARTITION}'))"
-    is_live = f"{folder} IN ({', '.join(map(repr, folders))})" if folders else "false"
     spark.sql(
-        f"CREATE OR REPLACE VIEW {schema}.fact_sales "
-        f"AS SELECT {', '.join(types)} FROM {files} WHERE {is_live}"
+        f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(types)} FROM {files} "
+        f"WHERE {_lies_in(table.last_commit().folders, levels)}"
     )
-    for name, columns in DIMENSIONS.items():
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {schema}.{name} "
-            f"AS SELECT DISTINCT {', '.join(columns)} FROM {schema}.fact_sales"
-        )
+
+
+def _lies_in(parts: list[str], levels: list[str]) -> str:
+    """Test whether a row comes from one of a commit's folders or single files."""
+    names = (f"'{level}=' || coalesce({level}, '{NULL_PARTITION}')" for level in levels)
+    folder = f"concat_ws('/', {', '.join(names)})"
+    folders = sorted({"/".join(part.split("/")[: len(levels)]) for part in parts})
+    if set(parts) == set(folders):
+        return _among(folder, folders)
+    file = f"{folder} || '/' || _metadata.file_name"
+    return f"{_among(folder, folders)} AND ({_among(folder, parts)} OR {_among(file, parts)})"
+
+
+def _among(value: str, options: list[str]) -> str:
+    return f"{value} IN ({', '.join(map(repr, options))})" if options else "false"

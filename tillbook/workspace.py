@@ -1,30 +1,51 @@
 """Scratch space on shared storage, for results that must outlive any one executor."""
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.session import runs_locally
+from tillbook.sources.files import Files
+
+_scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not runs_locally(spark):
+    folder = spark.conf.get("spark.sql.warehouse.dir")
+    if folder.startswith("file:") and not runs_locally(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
-    return spark.sparkContext.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Name a new, unused path under ``spark.checkpoint.dir``.
+    """Name a new, unused path under ``spark.checkpoint.dir``, or else the catalog's folder.
 
     All paths of one application share a parent folder, which can expire once it has ended.
     """
     application = spark.conf.get("spark.app.id")
-    return f"{_shared_folder(spark)}/tillbook-{application}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{_shared_folder(spark)}/tillbook-{application}/{purpose}-{uuid.uuid4().hex}"
+    if (scoped := _scoped_paths.get()) is not None:
+        scoped.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch paths that this thread names within the block, as soon as it ends."""
+    paths = []
+    outer = _scoped_paths.set(paths)
+    try:
+        yield
+    finally:
+        _scoped_paths.reset(outer)
+        for path in paths:
+            Files(spark, path).remove(path)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

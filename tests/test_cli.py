@@ -75,7 +75,8 @@ def test_maintenance_commands_work_on_one_warehouse(warehouse, export, tmp_path)
     }
     assert warehouse.table("malformed_records").read().count() == 1
     logged = tuples(load_log(warehouse), "action", "rows_in", "rows_dropped")
-    assert logged == [("append", 4, 2), ("reload-months", 4, 2), ("merge", 1, None), ("ship", 1, None)]
+    assert logged[:2] == [("append", 4, 2), ("reload-months", 4, 2)]
+    assert logged[2:] == [("merge", 1, None), ("ship", 1, None)]
 
 
 @pytest.mark.parametrize(

@@ -274,7 +274,8 @@ def test_a_broad_shift_is_found_although_some_prices_are_off_by_ten(spark):
 def test_a_small_noisy_segment_stays_near_the_overall_slope(spark):
     dice, rows = np.random.default_rng(3), []
     # The small segment buys in lots of five, which makes its own steep slope a noisy one.
-    for name, slope, count, lot in [("A", 1.2, 30_000, 1), ("B", 0.8, 30_000, 1), ("Small", 3.3, 100, 5)]:
+    segments = [("A", 1.2, 30_000, 1), ("B", 0.8, 30_000, 1), ("Small", 3.3, 100, 5)]
+    for name, slope, count, lot in segments:
         discounts = dice.choice([0, 0.1, 0.2, 0.3], count)
         units = lot * dice.poisson(2 / lot * np.exp(slope * discounts))
         rows.append(pd.DataFrame({"segment": name, "discount": discounts, "units": units}))
@@ -289,7 +290,8 @@ def test_a_small_noisy_segment_stays_near_the_overall_slope(spark):
 def test_demand_curves_beat_flat_ones_on_the_following_year(spark, data_dir, source):
     names = {"quantity": "units", "order_date": "offered_on"}
     rows = read_source(spark, data_dir, source).distinct().withColumnsRenamed(names)
-    rows = rows.selectExpr("'all' AS sub_category", "segment", "product_name", "discount", *names.values())
+    used = ("segment", "product_name", "discount", *names.values())
+    rows = rows.selectExpr("'all' AS sub_category", *used)
     rows = rows.dropna().where("discount >= 0 AND discount < 1 AND units >= 0")
     curves = demand_curves(rows.where(f"offered_on < '{CUTOFF}'")).toPandas()
     seen = rows.toPandas()

@@ -141,6 +141,7 @@ def test_two_weeks_overlap_few_files_of_a_large_partition(uncoalesced, tmp_path)
 
 
 def test_the_star_report_reads_stored_dimensions(spark, data_dir):
-    tables = [file.split("/write=")[0] for file in publishing.publish_star_model(spark, data_dir).inputFiles()]
+    files = publishing.publish_star_model(spark, data_dir).inputFiles()
+    tables = [file.split("/write=")[0] for file in files]
     names = {table.rpartition("/")[2] for table in tables}
     assert names == {"fact_sales", "dim_product", "dim_customer", "dim_date"}

@@ -133,7 +133,8 @@ def test_seasons_count_only_the_days_of_the_period(report):
 
 
 def test_a_chart_place_is_compared_with_any_place_of_the_month_before(report):
-    lines = table("product_name order_date", *((name, day(0)) for name in "ABCDEFG"), ("G", day(31)))
+    january = [(name, day(0)) for name in "ABCDEFG"]
+    lines = table("product_name order_date", *january, ("G", day(31)))
     found = report(products.top_products_by_region_month, lines)
     places = sorted(tuples(found, "product_name", "position", "previous_position"))
     assert places == [*zip("ABCDE", range(1, 6), [None] * 5), ("G", 1, 7)]
@@ -155,9 +156,11 @@ def test_a_cap_keeps_only_the_discount_above_it(report):
 
 
 def test_price_volume_and_mix_add_up_to_the_change(report):
-    sold = [("A", 10, 100), ("B", 10, 300), ("Old", 1, 7), ("A", 10, 120), ("B", 20, 600), ("New", 1, 9)]
+    sold = [("A", 10, 100), ("B", 10, 300), ("Old", 1, 7)]
+    sold += [("A", 10, 120), ("B", 20, 600), ("New", 1, 9)]
     dated = [(*row, f"{2024 + place // 3}-06-01") for place, row in enumerate(sold)]
-    found = report(revenue.price_volume_mix, table("product_name quantity sales order_date", *dated))
+    lines = table("product_name quantity sales order_date", *dated)
+    found = report(revenue.price_volume_mix, lines)
     assert tuples(found.drop("category")) == [approx((322, 20, 200, 100, 9, 7))]
 
 
@@ -192,7 +195,8 @@ def test_slices_include_their_bounds_and_reversed_ones_match_nothing(report):
 def test_the_cube_tells_totals_from_nulls_and_counts_an_order_once(report):
     found = report(publishing.measures_cube, table("region", ["North"], [None]))
     assert found.count() == 8 * 2 + 8
-    cells = tuples(found.where("rolled_up IN (11, 15)"), "rolled_up", "region", "total_revenue", "orders")
+    by_region = found.where("rolled_up IN (11, 15)")
+    cells = tuples(by_region, "rolled_up", "region", "total_revenue", "orders")
     assert set(cells) == {(11, "North", 100, 1), (11, None, 100, 1), (15, None, 200, 1)}
 
 

@@ -220,7 +220,8 @@ def test_snapshot_is_one_ordered_document_with_its_nulls(uncoalesced, tmp_path):
 
 def test_a_snapshot_of_any_size_is_complete_and_ordered(uncoalesced, tmp_path):
     count, path = 150_000, tmp_path / "snapshot.json"
-    numbers = frame(uncoalesced, [line(1)]).withColumn("sales", F.expr(f"explode(sequence(1, {count}))"))
+    amounts = F.expr(f"explode(sequence(1, {count}))")
+    numbers = frame(uncoalesced, [line(1)]).withColumn("sales", amounts)
     write_snapshot(build_fact(numbers.withColumn("sub_category", F.hex("sales"))), str(path))
     records = json.loads(path.read_text())["by_category"]
     assert [record["revenue"] for record in records] == list(range(count, 0, -1))

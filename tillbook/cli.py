@@ -157,8 +157,14 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that appends have left, and list the paths that are safe to expire."""
-    for table in Warehouse(spark, args.warehouse).tables():
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in warehouse.tables():
         table.compact()
+    if warehouse.fact_table.exists():
+        # The catalog must let go of the old files before they are listed.
+        star.store_derived_tables(warehouse)
+        star.publish(warehouse)
+    for table in warehouse.tables():
         for path in table.superseded_paths():
             print(path)
 
@@ -198,6 +204,8 @@ def run(spark: SparkSession, args: Namespace) -> None:
     if args.warehouse and not stores:
         raise SystemExit(f"{args.job} stores nothing, so it takes no --warehouse")
     _deliver(job(spark, args.input, **{"location": args.warehouse} if stores else {}), args.output)
+    if args.warehouse and (warehouse := Warehouse(spark, args.warehouse)).fact_table.exists():
+        star.publish(warehouse)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -61,8 +61,9 @@ def recommend_offers(
 ) -> DataFrame:
     """For each sold product and segment of a price test, the level that earns most per offer.
 
-    ``offers`` were made at random discounts, and many led to no order, so they show the whole effect
-    of a discount. Repeats count once and lost outcomes are left out. ``fact`` gives prices and costs.
+    ``offers`` were made at random discounts, and many led to no order, so they show the whole
+    effect of a discount. Repeats count once and lost outcomes are left out. ``fact`` gives prices
+    and costs.
     """
     distinct = offers.select("offer_id", "segment", "product_name", "discount", "units").distinct()
     return _best_levels(fact, distinct, levels, "offer").withColumnRenamed("occasions", "offers")
@@ -99,7 +100,8 @@ def _best_levels(
     )
     profit = "units * (sales - expected_cost)"
     outcome = f"struct({profit} AS profit, -discount AS saving, discount, units)"
-    shown = ("product_name", "segment", "occasions", "usual_discount", "demand_slope", "slope_error")
+    shown = ["product_name", "segment", "occasions", "usual_discount"]
+    shown += ["demand_slope", "slope_error"]
     return (
         CostModel.fit(fact)
         .add_expected_cost(candidates)

@@ -1,9 +1,9 @@
 """Finding the few slices of the business that account for a change in its margin.
 
 A line contributes its profit above the old overall margin, as a share of its period's revenue; with
-the earlier lines counted negatively, contributions add up to the change. Each has two parts: ``mix``
-is what the line would earn at its product's usual cost, so it moves with what is sold and at what
-discount, and ``cost`` is the rest. Apart, neither drowns in the noise of the other.
+the earlier lines counted negatively, contributions add up to the change. Each has two parts:
+``mix`` is what the line would earn at its product's usual cost, so it moves with what is sold and
+at what discount, and ``cost`` is the rest. Apart, neither drowns in the noise of the other.
 """
 
 import math
@@ -36,7 +36,8 @@ CLUSTERING_ALLOWANCE = 1.5
 _GROUPINGS = [
     [name for name in chosen if name]
     for chosen in product(
-        *([name, None] for name in DIMENSIONS if name not in PRODUCT_LEVELS), [*PRODUCT_LEVELS, None]
+        *([name, None] for name in DIMENSIONS if name not in PRODUCT_LEVELS),
+        [*PRODUCT_LEVELS, None],
     )
 ]
 _EVERYTHING = f"rolled_up = {2 ** len(DIMENSIONS) - 1}"
@@ -129,13 +130,15 @@ def _slices(cells: DataFrame, figures: Sequence[str]) -> DataFrame:
     sums = {name: f"sum({name})" for name in figures}
     # Each cell is about to be counted in every grouping, so even few cells are worth spreading.
     spread = cells.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return spread.groupingSets(_GROUPINGS, *DIMENSIONS).agg(*named(rolled_up="grouping_id()", **sums))
+    grouped = spread.groupingSets(_GROUPINGS, *DIMENSIONS)
+    return grouped.agg(*named(rolled_up="grouping_id()", **sums))
 
 
 def _set_aside(best: Row, slices: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Take the chosen effect of the chosen cells out of all slices and cells."""
     figures, key = _figures(best.effect), ["rolled_up", *DIMENSIONS]
-    taken = _slices(cells.where(_within(best)), figures).select(*key, F.struct(*figures).alias("taken"))
+    explained = _slices(cells.where(_within(best)), figures)
+    taken = explained.select(*key, F.struct(*figures).alias("taken"))
     less = {name: F.expr(f"{name} - coalesce(taken.{name}, 0)") for name in figures}
     rest = attach(slices, taken, key, "left").withColumns(less).drop("taken")
     emptied = {name: F.when(_within(best), 0.0).otherwise(F.col(name)) for name in figures}

@@ -125,7 +125,8 @@ def frequent_product_bundles(
         .selectExpr(f"{_NO_STEM} AS stem", "later", "1L AS orders")
     )
     in_large = attach(items, oversized, ["order_id"], "left_semi")
-    in_large = _grow(in_large.selectExpr("order_id", f"{_NO_STEM} AS stem", "product AS last"), pairs)
+    singles = in_large.selectExpr("order_id", f"{_NO_STEM} AS stem", "product AS last")
+    in_large = _grow(singles, pairs)
     for _ in range(3, max_size + 1):
         known_sets = levels[-1].count()
         if known_sets == 0:

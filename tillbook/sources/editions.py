@@ -22,8 +22,8 @@ SUPERSEDED = "_superseded"
 def new_edition(spark: SparkSession, path: str) -> Iterator[str]:
     """Name a new folder to write to, and publish its files in ``path`` once that has succeeded.
 
-    ``_SUCCESS`` is absent while files are being exchanged. Earlier editions are kept for a retention
-    job in ``_superseded``, under names that no reader takes for data.
+    ``_SUCCESS`` is absent while files are being exchanged. Earlier editions are kept for a
+    retention job in ``_superseded``, under names that no reader takes for data.
     """
     files, edition = Files(spark, path), uuid.uuid4().hex
     staged, superseded = f"{path}/_staged-{edition}", f"{path}/{SUPERSEDED}/{edition}"

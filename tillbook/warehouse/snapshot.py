@@ -49,7 +49,7 @@ def write_snapshot(fact: DataFrame, path: str) -> None:
             writer.text(f"{folder}/{name}", compression="none", lineSep=SEPARATOR)
 
         def write_alone(name: str, kpi: DataFrame) -> None:
-            write(name, kpi.select(F.lit(name).alias("section"), _json(kpi.columns).alias("record")))
+            write(name, kpi.withColumns({"section": F.lit(name), "record": _json(kpi.columns)}))
 
         def write_breakdowns() -> None:
             with scratch_scope(spark):
@@ -69,7 +69,7 @@ def _breakdown_records(fact: DataFrame) -> DataFrame:
     """Each ``section`` of ``BREAKDOWNS`` with its KPI's rows as JSON, in that KPI's order."""
     groupings = [keys for keys, _ in BREAKDOWNS.values()]
     keys = [key for grouping in groupings for key in grouping]
-    cases = (f"WHEN grouping({key}) = 0 THEN '{name}'" for name, ([key, *_], _) in BREAKDOWNS.items())
+    cases = (f"WHEN grouping({by[0]}) = 0 THEN '{name}'" for name, by in zip(BREAKDOWNS, groupings))
     figures = named(
         section=f"CASE {' '.join(cases)} END",
         sales="sum(sales)",

@@ -54,7 +54,7 @@ def load_log(warehouse: Warehouse) -> DataFrame:
 
 
 def run_step(warehouse: Warehouse, action: str, rows: DataFrame, step: int | None = None) -> None:
-    """Apply one of ``DELIVERIES`` or ``CHANGES``, bring the published tables up to date, and log it.
+    """Apply one of ``DELIVERIES`` or ``CHANGES``, update the published tables, and log it.
 
     A step is finished once it is in the log, and is then skipped; until then it can be run again.
     Without a number, it is the step after the last finished one.

@@ -40,7 +40,8 @@ def test_texts_of_the_same_few_blocks_are_told_apart(uncoalesced, monkeypatch, c
 
 
 def test_a_block_in_most_rows_is_sorted_in_many_tasks(spark):
-    blocks = spark.range(3000).selectExpr("id AS doc_id", "0 AS variant", "0 AS place", "X'AB' AS block")
+    columns = ("id AS doc_id", "0 AS variant", "0 AS place", "X'AB' AS block")
+    blocks = spark.range(3000).selectExpr(*columns)
     sizes = [row["count"] for row in exact_copies._route(blocks).groupBy("route").count().collect()]
     assert len(sizes) == 8 and max(sizes) < 500
 

@@ -49,7 +49,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
     *filtered, mixed, encoded = (table.collect() for table in tables)
     ids = [{row.doc_id for row in stage} for stage in filtered]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [set(range(60, 76)), {1}, {82}]
+    removed = [before - after for before, after in zip(ids, ids[1:])]
+    assert removed == [set(range(60, 76)), {1}, {82}]
 
     before, after = (sum(len(words_of(row.text)) for row in rows) for rows in (filtered[-1], mixed))
     assert after == pytest.approx(1.5 * before, abs=2)

@@ -18,7 +18,7 @@ def expected_targets(sizes):
     while True:
         rest = [source for source in sizes if source not in targets]
         level = (1.5 * sum(sizes.values()) - sum(targets.values())) / sum(map(weights.get, rest))
-        over = {source: 2 * sizes[source] for source in rest if level * weights[source] > 2 * sizes[source]}
+        over = {name: 2 * sizes[name] for name in rest if level * weights[name] > 2 * sizes[name]}
         if not over:
             return targets | {source: level * weights[source] for source in rest}
         targets |= over

@@ -9,7 +9,7 @@ from tests.llm.corpus import documents, in_any_order, odd_rows, prose, words_of
 from tillbook.llm import jobs
 from tillbook.llm.quality_rules import jensen_shannon_distance, judge_quality, language_references
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 GERMAN = ("der", "die", "und", "zu", "ist")
 
 
@@ -81,5 +81,6 @@ def test_the_job_agrees_with_labels_that_it_never_reads(spark, sample_dir):
     docs = jobs.read_table(spark, sample_dir, "documents").collect()
     found = verdicts[list(BASE)].itertuples(index=False)
     assert in_any_order(found) == in_any_order(base_measures(*row) for row in docs)
-    labelled = verdicts[~verdicts.base_failed].merge(jobs.read_table(spark, sample_dir, "labels").toPandas())
+    labels = jobs.read_table(spark, sample_dir, "labels").toPandas()
+    labelled = verdicts[~verdicts.base_failed].merge(labels)
     assert (labelled.kept == labelled.quality).mean() > 0.98

@@ -18,7 +18,8 @@ from tillbook.llm.sorted_runs import common_prefix, front_code, merge_runs
 
 def expected_cuts(rows, length):
     texts = [(doc_id, (text or "").encode()) for doc_id, text, *_ in rows]
-    counts = Counter(text[n : n + length] for _, text in texts for n in range(len(text) - length + 1))
+    windows = (text[n : n + length] for _, text in texts for n in range(len(text) - length + 1))
+    counts = Counter(windows)
     for doc_id, text in texts:
         marks = bytearray(len(text))
         for start in range(len(text) - length + 1):
@@ -30,7 +31,7 @@ def expected_cuts(rows, length):
 
 def assert_cut_as_expected(docs, rows, length=200, **sizes):
     found = remove_repeated_passages(docs, length, **sizes).collect()
-    cuts = ((row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in found)
+    cuts = ((doc_id, size, list(map(tuple, spans)), kept) for doc_id, size, spans, kept in found)
     assert in_any_order(cuts) == in_any_order(expected_cuts(rows, length))
 
 
@@ -46,18 +47,22 @@ def test_a_repeat_needs_the_full_length_within_one_text(spark):
     assert in_any_order(found, "doc_id", "kept") == [(0, b"<>"), (1, b"")]
 
 
-@pytest.mark.parametrize(("length", "per_bucket"), [(1, 999), (5, 999), (14, 9999), (14, 150), (30, 99)])
+@pytest.mark.parametrize(
+    ("length", "per_bucket"), [(1, 999), (5, 999), (14, 9999), (14, 150), (30, 99)]
+)
 def test_texts_over_two_letters(uncoalesced, length, per_bucket):
     dice = random.Random(length)
     motifs = ["".join(dice.choices("ab", k=dice.randint(1, 25))) for _ in range(40)]
-    rows = [(n, "".join(dice.choices(motifs, k=dice.randrange(9))) + chr(200 + n)) for n in range(99)]
-    assert_cut_as_expected(documents(uncoalesced, rows), rows, length, suffixes_per_bucket=per_bucket)
+    texts = ("".join(dice.choices(motifs, k=dice.randrange(9))) + chr(200 + n) for n in range(99))
+    rows = list(enumerate(texts))
+    docs = documents(uncoalesced, rows)
+    assert_cut_as_expected(docs, rows, length, suffixes_per_bucket=per_bucket)
 
 
 @pytest.mark.parametrize("per_bucket", [20, 9999], ids=["hot", "not hot"])
 def test_overlapping_parts_of_a_passage_that_many_texts_share(uncoalesced, per_bucket):
     dice, passage = random.Random(4), prose(0, 90)
-    parts = (passage[start : start + dice.randint(150, 260)] for start in dice.choices(range(350), k=90))
+    parts = (passage[at : at + dice.randint(150, 260)] for at in dice.choices(range(350), k=90))
     rows = [(n, prose(n, 9) + part + prose(-n, 9)) for n, part in enumerate(parts, 1)]
     assert_cut_as_expected(documents(uncoalesced, rows), rows, suffixes_per_bucket=per_bucket)
 

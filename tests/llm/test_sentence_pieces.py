@@ -27,7 +27,7 @@ def unigram_model(folder, scores):
         return bytes([field << 3 | 2, len(content)]) + content
 
     def piece(text, score, kind):
-        fields = message(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind])
+        fields = message(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind)
         return message(1, fields)
 
     pieces = [piece("<unk>", 0, 2), *(piece(text, score, 1) for text, score in scores.items())]
@@ -62,7 +62,7 @@ def test_the_best_paths_are_those_of_brute_force(model, text):
     scores = {processor.id_to_piece(id_): score for id_, score in piece_scores(processor).items()}
     expected = sorted(all_paths(processor.normalize(text), scores), reverse=True)[:12]
     found = best_paths(PieceCodec(model), text, 12)
-    assert [score for score, _ in found] == pytest.approx([score for score, _ in expected], abs=1e-4)
+    assert [path[0] for path in found] == pytest.approx([path[0] for path in expected], abs=1e-4)
     assert len({tuple(ids) for _, ids in found}) == len(found)
     for score, ids in found:
         assert sum(map(scores.get, processor.id_to_piece(ids))) == pytest.approx(score, abs=1e-4)

@@ -71,5 +71,5 @@ def test_an_empty_table_gives_no_rows(no_docs):
 
 def test_the_job_equals_comparing_all_pairs(spark, sample_dir):
     rows = jobs.read_table(spark, sample_dir, "documents").collect()
-    expected = [(doc_id, f"{value:016x}", leader) for doc_id, value, leader in expected_groups(rows)]
+    expected = [(n, f"{value:016x}", leader) for n, value, leader in expected_groups(rows)]
     assert in_any_order(jobs.near_copies(spark, sample_dir).drop("kept")) == in_any_order(expected)

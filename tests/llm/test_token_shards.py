@@ -18,7 +18,7 @@ from tillbook.llm import jobs
 from tillbook.llm.seekable_zstd import DamagedFile, FrameReader, FrameWriter
 from tillbook.llm.token_shards import TextEncoder, read_token_shards, write_token_shards
 
-FRAGMENTS = (" ", "  ", "\n", "a", "Zé", "'s", "'", ".", ",", "7", "\xa0", "\u2003", "\x1c", "×", "漢")
+FRAGMENTS = (*" \na'.,7\xa0\u2003\x1c×漢", "  ", "Zé", "'s")
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,9 @@ def stored_rows(rows, tokenizer_path, end_id):
     return [(row[0], start, len(own), own) for row, start, own in zip(rows, starts, ids)]
 
 
-@pytest.mark.parametrize(("file", "end_id"), [(jobs.BYTE_BPE_FILE, 0), ("word_bpe_49k.json", 70_000)])
+@pytest.mark.parametrize(
+    ("file", "end_id"), [(jobs.BYTE_BPE_FILE, 0), ("word_bpe_49k.json", 70_000)]
+)
 def test_odd_rows_read_back_as_the_tokenizer_encodes_them(odd_docs, tmp_path, file, end_id):
     path = jobs.vocabulary_path(file)
     write_token_shards(odd_docs, str(tmp_path), path, end_id, shards=4)
@@ -83,7 +85,8 @@ def test_a_plain_zstandard_reader_gets_the_frames_end_to_end():
     assert plain.read() == b"one" + b"three" * 999
 
     reader = FrameReader(pa.BufferReader(out.getvalue()))
-    assert (reader.index, reader.plain_sizes.tolist(), reader.read(0)) == (b"index", [3, 0, 4995], b"one")
+    assert (reader.index, reader.read(0)) == (b"index", b"one")
+    assert reader.plain_sizes.tolist() == [3, 0, 4995]
     with pytest.raises(DamagedFile):
         FrameReader(pa.BufferReader(out.getvalue()[:-1]))
 

@@ -62,7 +62,8 @@ def test_stems_and_exceptions_are_learned_and_copies_count_once(spark):
     assert "teapot" not in lexicon.weights and "grobnet" in lexicon.exceptions
 
     unseen = [f"{prose(200, 60)}{f' {word}' * 3}" for word in ("GR0BNAZZ", "grobnet", "teapot")]
-    assert in_any_order(drop_toxic(documents(spark, enumerate(unseen)), lexicon), "doc_id") == [(1,), (2,)]
+    kept = drop_toxic(documents(spark, enumerate(unseen)), lexicon)
+    assert in_any_order(kept, "doc_id") == [(1,), (2,)]
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(1, 1)]])

@@ -59,6 +59,8 @@ def test_the_longest_of_many_rules_wins(spark, tmp_path, digest_bits):
 
 def test_unusable_rules_are_left_out_and_no_pages_give_no_rows(spark, tmp_path):
     rules = [(None, "/", "block"), ("", "", "block"), ("a", "/", None), ("a", "/", "maybe")]
-    assert in_any_order(judged(spark, tmp_path / "a", rules, ["x://a/", None]), "verdict") == [("allow",)] * 2
-    assert judged(spark, tmp_path / "b", [("A", None, "block")], ["x://a"]).first().verdict == "block"
+    unruled = judged(spark, tmp_path / "a", rules, ["x://a/", None])
+    assert in_any_order(unruled, "verdict") == [("allow",)] * 2
+    whole_host = judged(spark, tmp_path / "b", [("A", None, "block")], ["x://a"])
+    assert whole_host.first().verdict == "block"
     assert judged(spark, tmp_path / "c", jobs.URL_RULES, []).collect() == []

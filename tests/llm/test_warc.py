@@ -30,7 +30,8 @@ ODD_PAGES = [
 
 def foreign_record(kind, uri, block):
     uri_line = f"warc-target-uri: {uri}\r\n" if uri else ""
-    head = f"WARC/1.0\r\nWARC-Type: {kind}\r\n{uri_line}Content-Type: application/http;\r\n\tx=1\r\n"
+    folded_line = "Content-Type: application/http;\r\n\tx=1\r\n"
+    head = f"WARC/1.0\r\nWARC-Type: {kind}\r\n{uri_line}{folded_line}"
     return f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
@@ -88,7 +89,8 @@ def test_an_empty_table_gives_no_records(spark, tmp_path):
 def test_files_of_other_crawlers_are_planned_and_decoded(spark, crawl):
     expected = [("request", None, b""), ("metadata", None, b""), ("response", 404, b"hello world")]
     records = read_warc(spark, crawl)
-    assert in_any_order(records, "record_type", "http_status", "payload") == in_any_order(expected * 2)
+    found = in_any_order(records, "record_type", "http_status", "payload")
+    assert found == in_any_order(expected * 2)
     assert records.rdd.getNumPartitions() == 1
     assert read_warc(spark, crawl, partition_bytes=100).rdd.getNumPartitions() == 2
 
@@ -116,7 +118,8 @@ def test_a_condition_does_not_stick_to_the_next_query(spark, crawl):
 
 def test_unwanted_payloads_are_not_decoded(spark, tmp_path):
     # The damage, far into the first record's block, is made up for the test.
-    damaged = bytearray(pack_record({"WARC-Type": "resource"}, random.Random(1).randbytes(99_999), 6))
+    block = random.Random(1).randbytes(99_999)
+    damaged = bytearray(pack_record({"WARC-Type": "resource"}, block, 6))
     damaged[-99] ^= 1
     (tmp_path / "a.warc.gz").write_bytes(damaged + pack_record({"WARC-Type": "metadata"}, b"ok", 6))
     wanted = read_warc(spark, str(tmp_path)).where("record_type = 'metadata'")

@@ -69,7 +69,8 @@ def shingles_of(words: Column, length: int) -> Column:
 def fetch_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, str]:
     """Join each row of ``wanted`` to one of the rows of ``docs`` whose ``key`` equals its own.
 
-    The result has the columns of ``docs`` and a struct of the wanted row, whose name is returned too.
+    The result has the columns of ``docs`` and a struct of the wanted row, whose name is returned
+    too.
     """
     spare = "_" * max(map(len, docs.columns))
     own_key, copy, request = f"{spare}key", f"{spare}copy", f"{spare}request"

@@ -44,7 +44,8 @@ URL_RULES = (
 # What two of the jobs return, stated independently for DuckDB.
 EXACT_COPIES_SQL = f"""
     WITH folded AS (
-        SELECT doc_id, translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS text
+        SELECT
+            doc_id, translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS text
         FROM documents
     )
     SELECT

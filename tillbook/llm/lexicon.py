@@ -86,7 +86,8 @@ class LexiconMatcher:
         for last, spellings in found:
             for pattern, weight in spellings:
                 start = last + 1 - len(pattern)
-                if all(seen in (letter, "1") for letter, seen in zip(pattern, folded[start:last + 1])):
+                letters = zip(pattern, folded[start : last + 1])
+                if all(seen in (letter, "1") for letter, seen in letters):
                     matches.append((start, weight is not None, last, weight))
         weights, excused_until = {}, -1
         for start, is_term, last, weight in sorted(matches, key=lambda match: match[:2]):

@@ -47,7 +47,7 @@ HARMLESS_PHRASES = (
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Return for every row ``doc_id``, the lexicon's ``matches``, their ``density`` and a ``score``.
+    """For every row: ``doc_id``, the lexicon's ``matches``, their ``density`` and a ``score``.
 
     The score rises with the density from 0 towards 1, and is 0.5 at the lexicon's threshold. It
     depends on the whole text and on nothing else, so null ids, repeated rows and other columns make
@@ -74,8 +74,8 @@ def learn_lexicon(
     lexicon keeps the ``max_terms`` words and stems with the most evidence. Words that begin with a
     toxic stem but occur mostly in clean texts are added to ``exceptions``.
 
-    Null labels and ids are left out, and a document with conflicting labels counts as toxic. Without
-    examples of both kinds the lexicon is empty and matches nothing.
+    Null labels and ids are left out, and a document with conflicting labels counts as toxic.
+    Without examples of both kinds the lexicon is empty and matches nothing.
     """
     examples = _examples(docs, labels, max_examples)
     words = F.size(words_of(F.col("text")))

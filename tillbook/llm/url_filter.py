@@ -36,7 +36,9 @@ def write_url_rules(
     spark = rules.sparkSession
     folder = new_folder(spark, folder)
     rules = rules.where(F.col("verdict").isin(*VERDICTS) & (F.col("host") != "")).select(
-        lower_ascii(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
+        lower_ascii(F.col("host")).alias("host"),
+        F.coalesce("path", F.lit("")).alias("path"),
+        "verdict",
     )
     verdicts = rules.groupBy(F.concat_ws(RULE_MARK, "host", "path").alias("key")).agg(
         F.max("verdict").alias("value")
@@ -92,7 +94,7 @@ def _best_rules(index: DigestArray, hosts: list[str], paths: list[str], longest:
     domains = {host: _domains(host, longest) for host in set(hosts)}
     distinct = list({domain for parents in domains.values() for domain in parents})
     listed = index.get([domain + HOST_MARK for domain in distinct])
-    lengths = {domain: list(map(int, (text or "").split())) for domain, text in zip(distinct, listed)}
+    lengths = {name: list(map(int, (text or "").split())) for name, text in zip(distinct, listed)}
     candidates = [
         (row, domain, path[:length])
         for row, (host, path) in enumerate(zip(hosts, paths))

@@ -23,7 +23,11 @@ from tillbook.workspace import materialize
 
 COMPRESSION_LEVEL = 3
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
+# The digits in which Spark writes base 32, and those of RFC 4648.
+BASE32_DIGITS = ("0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 # Extension headers: the page, the page that a revisit repeats, and the size of the full payload.
 PAGE_ID = "Page-Id"
 REFERS_TO_PAGE_ID = "Refers-To-Page-Id"
@@ -37,8 +41,8 @@ def write_warc(
 
     Of pages whose payloads are equal and have ``min_revisit_bytes`` or more, the one with the
     smallest id is a response and the others are revisits of it. ``folder`` must hold no files yet;
-    it gets one file per task, and ``_SUCCESS`` once all are there. Records are dated ``captured_at``,
-    by default now.
+    it gets one file per task, and ``_SUCCESS`` once all are there. Records are dated
+    ``captured_at``, by default now.
 
     A null ``html`` is an empty payload, and a null URL is ``about:blank``. Blanks and control
     characters in URLs are percent-encoded. A null id is left out of the record and counts as the
@@ -49,8 +53,9 @@ def write_warc(
     prepare_workers(spark)
     folder = new_folder(spark, folder)
     page_id, url = F.col("page_id").cast("long"), F.coalesce("url", F.lit("about:blank"))
+    page = F.struct(page_id.isNull().alias("unnamed"), page_id.alias("id"), url.alias("url"))
     rows = pages.select(
-        F.struct(page_id.isNull().alias("unnamed"), page_id.alias("id"), url.alias("url")).alias("page"),
+        page.alias("page"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     )
     # SHA-1, which the format expects in headers, has known collisions and so does not decide this.
@@ -83,7 +88,7 @@ def base32_sha1(payload: Column) -> Column:
         return F.concat(*(F.lpad(part, 8, "0") for part in parts))
 
     digits = let(F.sha1(payload), regrouped)
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(digits, *BASE32_DIGITS)
 
 
 def _write_file(

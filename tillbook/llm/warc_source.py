@@ -142,7 +142,7 @@ def _header_row(path: str, record: Record) -> dict[str, Any]:
     headers = record.headers
     row = {column: headers.get(name) for column, name in HEADER_COLUMNS.items()}
     length = int(headers["content-length"])
-    return {"file": path, "offset": record.offset, "content_length": length, "headers": headers, **row}
+    return dict(row, file=path, offset=record.offset, content_length=length, headers=headers)
 
 
 def _payload_columns(record: Record) -> dict[str, Any]:

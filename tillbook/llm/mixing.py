@@ -78,7 +78,7 @@ def mix_sources(
     shuffled = [F.xxhash64(F.lit(seed), *KEY), *KEY]
     laid_out = materialize(number_rows(sizes, shuffled, ["source"], accumulate="size"))
     slots = _fill_slots(targets, seed, block_tokens, blocks_per_shard)
-    spans = _spans(laid_out, slots, block_tokens)
+    spans = materialize(_spans(laid_out, slots, block_tokens))
 
     taken = spans.groupBy("source", "position").agg(F.sum("words").alias("taken"))
     documents = attach(attach(laid_out, taken, ["source", "position"], "left"), targets, ["source"])
@@ -193,7 +193,8 @@ def _fill_slots(targets: DataFrame, seed: int, block_tokens: int, per_shard: int
     )
     draw = ["source", "epoch", "block"]
     order = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), *draw), *draw)
-    return drawn.withColumn("slot", F.row_number().over(order) - 1)
+    # Unwritten, the slots would be taken for as small as the quotas that they come from.
+    return materialize(drawn.withColumn("slot", F.row_number().over(order) - 1))
 
 
 def _draw_blocks(

@@ -43,8 +43,8 @@ class Mixture(NamedTuple):
     """Which words a mix takes, and where it puts them.
 
     ``documents`` has for every input row ``doc_id, variant, source, size, source_size``, its
-    source's ``target``, and the words ``taken`` of it, repeats counted. ``spans`` has a row for each
-    stretch of a document in a block: ``shard, slot, epoch``, the document's ``doc_id, variant,
+    source's ``target``, and the words ``taken`` of it, repeats counted. ``spans`` has a row for
+    each stretch of a document in a block: ``shard, slot, epoch``, the document's ``doc_id, variant,
     source`` and ``position`` in its source, and ``first_word`` (from 0) and ``words``.
     """
 
@@ -64,8 +64,8 @@ def mix_sources(
     """Plan a mix of ``scale`` times the corpus's words, shared out by ``weights(source, weight)``.
 
     No source or document is taken more than ``max_epochs`` times; what a source cannot give is
-    shared among the others by weight. Each source gives its target, rounded to a whole word. Only
-    a source's last block of an epoch can be short. The result depends on the rows and ``seed`` only.
+    shared among the others by weight. Each source gives its target, rounded to a whole word. Only a
+    source's last block of an epoch can be short. The result depends on the rows and ``seed`` only.
 
     A null source is a source like any other, and one without a positive weight gives nothing. Null
     and blank texts have size 0 and are never taken. Repeated rows are separate documents. Other
@@ -173,7 +173,8 @@ def _fill_slots(targets: DataFrame, seed: int, block_tokens: int, per_shard: int
         )
         .selectExpr(
             "*",
-            f"tokens DIV source_size * blocks + ceil(tokens % source_size / {block_tokens}) AS quota",
+            f"tokens DIV source_size * blocks + ceil(tokens % source_size / {block_tokens})"
+            " AS quota",
         )
     )
     sources, total = quotas.agg(F.count("*"), F.sum("quota")).first()

@@ -23,13 +23,17 @@ def _shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Name a new, unused path under ``spark.checkpoint.dir``, or else the catalog's folder.
+def application_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``, or else under the catalog's.
 
-    All paths of one application share a parent folder, which can expire once it has ended.
+    It can expire once the application has ended.
     """
-    application = spark.conf.get("spark.app.id")
-    path = f"{_shared_folder(spark)}/tillbook-{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/tillbook-{spark.conf.get('spark.app.id')}"
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """Name a new, unused path in the application's folder."""
+    path = f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     if (scoped := _scoped_paths.get()) is not None:
         scoped.append(path)
     return path

@@ -14,7 +14,7 @@ from tillbook.llm.mixing import mixed_documents
 from tillbook.llm.sentence_pieces import encode_pieces
 from tillbook.llm.simhash import drop_near_copies
 from tillbook.llm.toxicity import drop_toxic
-from tillbook.workspace import materialize
+from tillbook.workspace import scratch_path, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +62,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table, storing each one's result as Parquet."""
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

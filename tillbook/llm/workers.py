@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from tillbook.llm.shared_files import create_file, qualified
-from tillbook.workspace import scratch_path
+from tillbook.workspace import application_folder
 
 LIBRARY_ARCHIVE = "tillbook-for-workers.zip"
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -35,7 +35,7 @@ def prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = qualified(spark, f"{scratch_path(spark, 'library')}/{LIBRARY_ARCHIVE}")
+    path = qualified(spark, f"{application_folder(spark)}/{LIBRARY_ARCHIVE}")
     with create_file(path) as out:
         out.write(content.getvalue())
     spark.sparkContext.addPyFile(path)

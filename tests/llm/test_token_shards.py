@@ -12,6 +12,7 @@ import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from xxhash import xxh64_digest
 
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose
 from tillbook.llm import jobs
@@ -26,9 +27,13 @@ def byte_bpe():
     return jobs.vocabulary_path(jobs.BYTE_BPE_FILE)
 
 
+def text_hash(text):
+    return int.from_bytes(xxh64_digest((text or "").encode(), 42), signed=True)
+
+
 def stored_rows(rows, tokenizer_path, end_id):
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    rows = sorted(rows, key=lambda row: (row[0] is not None, row[0], (row[1] or "").encode()))
+    rows = sorted(rows, key=lambda row: (row[0] is not None, row[0], text_hash(row[1])))
     ids = [tokenizer.encode(row[1] or "", add_special_tokens=False).ids + [end_id] for row in rows]
     starts = accumulate(map(len, ids), initial=0)
     return [(row[0], start, len(own), own) for row, start, own in zip(rows, starts, ids)]
@@ -75,6 +80,14 @@ def test_only_the_frames_of_wanted_documents_are_read(spark, byte_bpe, tmp_path)
         read_token_shards(spark, str(tmp_path)).collect()
 
 
+def test_an_id_that_most_rows_share_spans_shards_and_is_found_in_all(spark, byte_bpe, tmp_path):
+    rows = [(1, "first"), *((5, str(n)) for n in range(30)), (9, "last")]
+    write_token_shards(documents(spark, rows), str(tmp_path), byte_bpe, 0, shards=4)
+    found = read_token_shards(spark, str(tmp_path), documents(spark, [(5,)]))
+    assert len(list(tmp_path.glob("*.zst"))) == 4
+    assert in_any_order(found) == in_any_order(stored_rows(rows, byte_bpe, 0)[1:-1])
+
+
 def test_a_plain_zstandard_reader_gets_the_frames_end_to_end():
     out = io.BytesIO()
     frames = FrameWriter(out)

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tillbook.llm.documents import text_or_empty
+from tillbook.distributed.ranking import partition_in_order
+from tillbook.llm.documents import KEY, key_columns, text_or_empty
 from tillbook.llm.seekable_zstd import FrameReader, FrameWriter
 from tillbook.llm.shared_files import create_file, new_folder, open_file, qualified
 from tillbook.llm.word_memo import WordMemo, cut_into_words
@@ -41,16 +42,16 @@ def write_token_shards(
     no files yet. There are at most ``shards`` files, by default one per shuffle partition.
 
     A null or empty text is stored as the end id alone. Null ids come first, and rows that share an
-    id are all stored, in the order of their texts. An empty table gives an empty manifest.
+    id are all stored, ordered by their texts' hashes. An empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
     folder = new_folder(spark, folder)
     write = partial(_write_shard, folder=folder, tokenizer_path=tokenizer_path, end_id=end_id)
+    texts = docs.select(*key_columns(), text_or_empty().alias("text"))
     (
-        docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-        .repartitionByRange(shards or shuffle_partitions(spark), "doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        partition_in_order(texts, KEY, shards or shuffle_partitions(spark))
+        .sortWithinPartitions(*KEY)
         .mapInArrow(write, MANIFEST_SCHEMA)
         .write.parquet(f"{folder}/{MANIFEST}")
     )
@@ -184,16 +185,17 @@ def _write_shard(
 
 
 def _ids_by_shard(wanted: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Group the wanted ids by the shard whose range holds them; one number per shard is sent."""
-    ranges = manifest.where("last_id IS NOT NULL").orderBy("shard").select("shard", "last_id")
-    shards, last_ids = (column.to_numpy() for column in ranges.toArrow().columns)
+    """Group the wanted ids by the shards whose ranges hold them; one row per shard is sent."""
+    ranges = manifest.select("shard", "first_id", "last_id").dropna().orderBy("shard")
+    shards, first_ids, last_ids = (column.to_numpy() for column in ranges.toArrow().columns)
 
-    @F.arrow_udf("long")
-    def shard_of(doc_ids: pa.Array) -> pa.Array:
-        return pa.array(np.append(shards, -1)[last_ids.searchsorted(doc_ids.to_numpy())])
+    @F.arrow_udf("array<long>")
+    def shards_of(doc_ids: pa.Array) -> pa.Array:
+        bounds = zip(last_ids.searchsorted(doc_ids), first_ids.searchsorted(doc_ids, "right"))
+        return pa.array([shards[first:end] for first, end in bounds], pa.list_(pa.int64()))
 
     ids = wanted.select(F.col("doc_id").cast("long")).dropna()
-    placed = ids.withColumn("shard", shard_of("doc_id")).where("shard >= 0")
+    placed = ids.withColumn("shard", F.explode(shards_of("doc_id")))
     return placed.groupBy("shard").agg(F.collect_set("doc_id").alias("doc_ids"))
 
 

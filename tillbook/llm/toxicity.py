@@ -107,9 +107,8 @@ def learn_lexicon(
     )
     learned = sorted({row.word for row in harmless.collect()})
     lexicon = Lexicon(dict(terms.collect()), (*exceptions, *learned))
-    scored = examples.select(_assess(examples, lexicon).density, "toxic").toArrow()
-    threshold = _best_threshold(*(column.to_numpy() for column in scored.columns))
-    return replace(lexicon, threshold=threshold or lexicon.threshold)
+    scored = examples.select(_assess(examples, lexicon).density.alias("density"), "toxic")
+    return replace(lexicon, threshold=_best_threshold(scored) or lexicon.threshold)
 
 
 def _assess(docs: DataFrame, lexicon: Lexicon) -> Column:
@@ -183,11 +182,12 @@ def _log_ratio(observed: Column, expected: Column) -> Column:
     return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
 
 
-def _best_threshold(density: np.ndarray, toxic: np.ndarray) -> float | None:
+def _best_threshold(scored: DataFrame) -> float | None:
     """The cut with the fewest wrong verdicts, halfway between two neighbouring densities."""
-    levels, level_of = np.unique(density, return_inverse=True)
+    # Learned densities are below 1, so at most 100,000 rounded ones are collected.
+    by_level = scored.groupBy(F.round("density", 5)).agg(F.expr("sum(IF(toxic, -1, 1))"))
+    levels, gains = np.reshape(sorted(by_level.collect()), (-1, 2)).T
     if len(levels) < 2:
         return None
-    gain_below = np.bincount(level_of, np.where(toxic, -1, 1)).cumsum()[:-1]
-    best = gain_below.argmax()
+    best = gains.cumsum()[:-1].argmax()
     return float(levels[best : best + 2].mean())

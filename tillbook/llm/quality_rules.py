@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import BLANKS, let, shingles_of, text_or_empty, words_of
+from tillbook.llm.documents import BLANKS, indexes, let, text_or_empty, words_of
 from tillbook.workspace import materialize
 
 COMMON_WORDS = 24
@@ -22,8 +22,10 @@ OTHER_LANGUAGES = 8
 SHARE_DIGITS = 4
 REPEAT_WINDOW = 3
 SYMBOLS = "[#*$%&|<>]"
-# Lower-case letters and blanks are classes as well, and so is whatever none of these matches.
-RARER_CLASSES = (
+# The first two hold "a" to "z" and the space. Whatever none matches is one more class.
+CHARACTER_CLASSES = (
+    r"\p{Ll}",
+    BLANKS,
     r"\p{Lu}\p{Lt}",
     r"\p{Lo}\p{Lm}\p{M}",
     r"\p{N}",
@@ -57,6 +59,8 @@ def language_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> Da
     their ``word_counts``, then that of all other words. ``class_shares`` has each character class's
     median share of a text, which the junk in the corpus hardly moves.
     """
+    if not 0 < common_words < 256:
+        raise ValueError("common_words must be from 1 to 255")
     texts = docs.where("lang IS NOT NULL").select("lang", text_or_empty().alias("text"))
     text = F.col("text")
     counts = materialize(
@@ -188,21 +192,18 @@ def _terms(text: Column) -> Column:
 
 
 def _class_counts(text: Column) -> Column:
-    """Only two searches read the whole text; the others read the little that those leave."""
+    """Plain letters and spaces are taken out first, which leaves little for the slower classes."""
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
 
-    def without(value: Column, members: str) -> Column:
-        return F.regexp_replace(value, f"[{members}]+", "")
+    def counts(rest: Column) -> Column:
+        lower, blank, *others = (
+            F.length(rest) - F.length(F.regexp_replace(rest, f"[{members}]+", ""))
+            for members in CHARACTER_CLASSES
+        )
+        plain_letters = F.length(text) - F.length(rest) - spaces
+        return F.array(lower + plain_letters, blank + spaces, *others)
 
-    def counts(not_lower: Column, rest: Column) -> Column:
-        rarer = [F.length(rest) - F.length(without(rest, members)) for members in RARER_CLASSES]
-        lower, blank = F.length(text) - F.length(not_lower), F.length(not_lower) - F.length(rest)
-        return F.array(lower, blank, *rarer)
-
-    listed = let(
-        without(text, r"\p{Ll}"),
-        lambda not_lower: let(without(not_lower, BLANKS), lambda rest: counts(not_lower, rest)),
-    )
-    return _with_rest(listed, F.length(text))
+    return _with_rest(let(F.regexp_replace(text, "[a-z ]+", ""), counts), F.length(text))
 
 
 def _char_distance(classes: Column, reference: Column) -> Column:
@@ -210,12 +211,18 @@ def _char_distance(classes: Column, reference: Column) -> Column:
 
 
 def _word_distance(terms: Column, reference: Column) -> Column:
+    """Each term's rank is written as one character, since a string is counted fastest."""
     common = reference.common_words
-    ranks = F.array_remove(F.transform(terms, lambda term: F.array_position(common, term)), 0)
+
+    def ranks_in(listed: Column) -> Column:
+        return F.concat_ws("", F.transform(terms, lambda term: F.char(F.find_in_set(term, listed))))
 
     def histogram(found: Column) -> Column:
-        return F.transform(common, lambda _, n: F.size(found) - F.size(F.array_remove(found, n + 1)))
+        return F.transform(
+            common, lambda _, place: F.length(found) - F.length(F.replace(found, F.char(place + 1)))
+        )
 
+    ranks = F.replace(let(F.concat_ws(",", common), ranks_in), F.char(F.lit(0)))
     counts = _with_rest(let(ranks, histogram), F.size(terms))
     return jensen_shannon_distance(counts, reference.word_counts)
 
@@ -240,19 +247,40 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting a text's runs of words puts equal ones side by side, however long the text is."""
-    runs = F.transform(
-        shingles_of(words, REPEAT_WINDOW),
-        lambda run, start: F.struct(run.alias("run"), start.alias("start")),
-    )
+    """Sorting puts equal runs of words side by side, however long the text is.
 
-    def starts_of_repeats(ordered: Column) -> Column:
-        def has_twin(item: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (before.run == item.run) | (after.run == item.run)
+    All runs are sorted as numbers, a hash above the position. Only the few that share a hash are
+    then sorted by their words, which decides.
+    """
+
+    def starts_of_repeats(bound: Column) -> Column:
+        def run_at(start: Column) -> list[Column]:
+            return [bound[start + step] for step in range(REPEAT_WINDOW)]
+
+        def numbered(start: Column) -> Column:
+            return F.shiftleft(F.xxhash64(*run_at(start)), 32) + start
 
-        return F.filter(ordered, has_twin).start
+        def spelled(number: Column) -> Column:
+            start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+            return F.struct(F.concat_ws(" ", *run_at(start)).alias("run"), start.alias("start"))
 
-    starts = let(F.sort_array(runs), starts_of_repeats)
+        numbers = F.transform(indexes(F.size(bound) - (REPEAT_WINDOW - 1)), numbered)
+        suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
+        return _with_twins(F.transform(suspects, spelled), lambda item: item.run).start
+
+    starts = let(words, starts_of_repeats)
     covered = F.transform(starts, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1))
     return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, by which they sort first, another item has too."""
+
+    def neighbours(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+            return (key(before) == key(item)) | (key(after) == key(item))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), neighbours)

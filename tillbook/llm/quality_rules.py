@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.distributed.joins import broadcast_if_small
 from tillbook.llm.documents import BLANKS, indexes, let, text_or_empty, words_of
 from tillbook.workspace import materialize
 
@@ -39,8 +40,8 @@ class Limits:
     """When a text fails.
 
     A distance counts only for texts of ``min_characters``, or of ``min_terms`` runs of letters. Its
-    limit is widened by ``chance_factor`` times the divergence that chance alone gives a text of that
-    length, so that short texts are not dropped for being a small sample.
+    limit is widened by ``chance_factor`` times the divergence that chance alone gives a text of
+    that length, so that short texts are not dropped for being a small sample.
     """
 
     min_words: int = 50
@@ -97,8 +98,9 @@ def judge_quality(
 
     ``references`` come from ``language_references``, by default of ``docs`` itself. Each row gets:
 
-    - ``n_words``, their ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal
-      an earlier line) and ``n_repeat_words`` (words in runs of three that occur twice or more);
+    - ``n_words``, their ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that
+      equal an earlier line) and ``n_repeat_words`` (words in runs of three that occur twice or
+      more);
     - ``base_failed``, if it has too few words or too many of them repeat;
     - ``char_distance`` and ``word_distance``, each null if the text is too short to tell;
     - ``kept``, unless it failed the base rule or a distance is above its limit.
@@ -110,13 +112,14 @@ def judge_quality(
     """
     references = language_references(docs) if references is None else references
     reference = F.struct("class_shares", "common_words", "word_counts")
+    by_language = broadcast_if_small(references.select("lang", reference.alias("own")), 10_000)
     largest = references.orderBy(F.desc("terms"), "lang").limit(OTHER_LANGUAGES)
     others = largest.agg(F.collect_list(reference)).scalar()
     text, words, terms = F.col("text"), F.col("words"), F.col("terms")
 
     parsed = (
         docs.select("doc_id", "lang", text_or_empty().alias("text"))
-        .join(references.select("lang", reference.alias("own")), "lang", "left")
+        .join(by_language, "lang", "left")
         .withColumns({"words": words_of(text), "terms": _terms(text), "others": others})
         .withColumns({"classes": _class_counts(text), "characters": F.length(text)})
     )

@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from tillbook.llm.workers import binary_array, flat_bytes
 
-MEMO_BYTES = 96 << 20
+MEMO_BYTES = 64 << 20
 ENTRY_OVERHEAD_BYTES = 130
 WORDS_PER_CALL = 4096
 

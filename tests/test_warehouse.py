@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import fact_of, frame, line, tuples
 from tillbook.operators.cleaning import build_fact
 from tillbook.sources.csv_files import export_csv
-from tillbook.warehouse import catalog, exports, maintenance, marts, steps
+from tillbook.warehouse import catalog, exports, maintenance, marts, star, steps
 from tillbook.warehouse.layout import FACT_ORDER, Warehouse
 from tillbook.warehouse.loading import load_lines
 from tillbook.warehouse.snapshot import write_snapshot
@@ -130,6 +130,20 @@ def test_a_stopped_step_is_finished_and_logged_once(spark, loaded, stop_before_c
     assert tuples(steps.load_log(loaded), *logged) == [(1, 2, 1, 4, 4, 2)]
 
 
+def test_derived_tables_follow_changes_without_being_rebuilt(uncoalesced, tmp_path):
+    warehouse = Warehouse(uncoalesced, str(tmp_path))
+    history = [line(n, order_id=str(n), order_date=date(2024, n, 1)) for n in range(1, 13)]
+    steps.run_step(warehouse, "load", frame(uncoalesced, history))
+    before = set(warehouse.table("fact_orders").read().inputFiles())
+    steps.run_step(warehouse, "append", frame(uncoalesced, [line(13, order_id="1", city=None)]))
+    steps.run_step(warehouse, "merge", changes(uncoalesced, (5, "delete", {"row_id": 12})))
+
+    assert len(before - set(warehouse.table("fact_orders").read().inputFiles())) == 2
+    for name, statement in star.DERIVED_TABLES.items():
+        rebuilt = uncoalesced.sql(statement, fact=warehouse.fact())
+        assert Counter(tuples(warehouse.table(name).read())) == Counter(tuples(rebuilt))
+
+
 def test_corrections_can_be_merged_again_after_a_full_load(spark, loaded):
     log = changes(spark, (5, "upsert", line(1, sales=70)))
     maintenance.merge_corrections(loaded, log)

@@ -58,7 +58,7 @@ def build_fact_sales(spark: SparkSession, data_dir: str, location: str | None =
 def build_order_fact(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store one row per order, marking those whose lines contradict each other."""
     columns = ("order_id", "ship_date", "quantity", "sales", "profit", *orders.ORDER_ATTRIBUTES)
-    table = warehouse_at(spark, location).table("fact_orders")
+    table = warehouse_at(spark, location).table("history_orders")
     table.replace(orders.order_fact(history(spark, data_dir, *columns)))
     return as_doubles(table.read())
 

@@ -98,9 +98,7 @@ class StoredTable:
     def last_commit(self) -> Commit:
         """Read the commit in force; its number is 0 if the table was never written."""
         name = self._files.last_name(f"{self.path}/_commits", "*.json")
-        if name is None:
-            return Commit()
-        return Commit(**json.loads(self._files.read_text(f"{self.path}/_commits/{name}")))
+        return self._read_commit(int(name.removesuffix(".json"))) if name else Commit()
 
     def exists(self) -> bool:
         """Tell whether any write has been committed."""
@@ -116,7 +114,7 @@ class StoredTable:
         return self._scan(commit, folders)
 
     def read_files(self, files: Sequence[str]) -> DataFrame:
-        """Read only the files that ``files_holding`` has named."""
+        """Read only the files that ``files_holding`` or ``changes_since`` has named."""
         return self._scan(self.last_commit(), files)
 
     def stream(self) -> DataFrame:
@@ -133,6 +131,21 @@ class StoredTable:
         found = choose(self._scan(commit, commit.folders, file)).select("_file").distinct()
         return [unquote(name) for (name,) in found.collect()]
 
+    def changes_since(self, number: int) -> tuple[list[str], list[str]] | None:
+        """The files that have left and that have joined the table since an earlier commit.
+
+        None if nothing is left of that commit, or if it or its files have been expired.
+        """
+        if not self._files.is_file(self._commit_path(number)):
+            return None
+        old, new = set(self._read_commit(number).folders), set(self.last_commit().folders)
+        listings = [self._files_of(part) for part in old - new]
+        before = {file for listing in listings for file in listing}
+        after = {file for part in new - old for file in self._files_of(part)}
+        if not all(listings) or not (old & new or before & after):
+            return None
+        return sorted(before - after), sorted(after - before)
+
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """Name the partitions that ``rows`` belong in."""
         names = rows.selectExpr(f"string({self.partition_by[0]})").distinct()
@@ -171,16 +184,16 @@ class StoredTable:
         kept = [folder for folder in base.folders if _partition_of(folder) not in replaced]
         self._commit(base, _all_columns(base, rows), kept + written, None)
 
-    def replace_files(self, files: Sequence[str], rows: DataFrame) -> None:
-        """Put ``rows`` in the place of some files, in a table of one ``partition_by`` column."""
+    def replace_files(
+        self, files: Sequence[str], rows: DataFrame, batch: Batch | None = None
+    ) -> None:
+        """Put ``rows`` in the place of some files, in a table of at most one partition column."""
         base, replaced = self.last_commit(), set(files)
-        opened = {file.rpartition("/")[0] for file in files}.intersection(base.folders)
-        parts = [folder for folder in base.folders if folder not in opened]
-        for folder in sorted(opened):
-            names = self._files.names(f"{self.path}/{folder}", "part-*")
-            parts += [f"{folder}/{name}" for name in names]
-        kept = [part for part in parts if part not in replaced]
-        self._commit(base, _all_columns(base, rows), kept + self._write(rows), None)
+        opened = {file.rpartition("/")[0] for file in files}
+        listings = (self._files_of(part) if part in opened else [part] for part in base.folders)
+        kept = [part for listing in listings for part in listing if part not in replaced]
+        if not base.includes(batch):
+            self._commit(base, _all_columns(base, rows), kept + self._write(rows), batch)
 
     def writes_by_partition(self) -> Counter[str]:
         """Count the writes that each partition is made up of."""
@@ -205,6 +218,17 @@ class StoredTable:
         commits = self._files.names(f"{self.path}/_commits", "*.json")[:-1]
         return [f"{self.path}/{name}" for name in writes + [f"_commits/{c}" for c in commits]]
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:012d}.json"
+
+    def _read_commit(self, number: int) -> Commit:
+        return Commit(**json.loads(self._files.read_text(self._commit_path(number))))
+
+    def _files_of(self, part: str) -> list[str]:
+        folder, _, name = part.rpartition("/")
+        folder, pattern = (folder, name) if name.startswith("part-") else (part, "part-*")
+        return [f"{folder}/{file}" for file in self._files.names(f"{self.path}/{folder}", pattern)]
+
     def _scan(self, commit: Commit, parts: Sequence[str], *extra: str) -> DataFrame:
         if commit.number == 0:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
@@ -243,8 +267,7 @@ class StoredTable:
             base.last_batches | ({batch.writer: batch.number} if batch else {}),
             base.stream_ids | ({batch.writer: batch.stream_id} if batch else {}),
         )
-        path = f"{self.path}/_commits/{commit.number:012d}.json"
-        self._files.create_text(path, json.dumps(asdict(commit)))
+        self._files.create_text(self._commit_path(commit.number), json.dumps(asdict(commit)))
 
 
 def _all_columns(base: Commit, rows: DataFrame) -> list[dict]:

@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from functools import partial
 
+from tillbook.distributed.joins import attach
 from tillbook.functions.expressions import quoted
 from tillbook.operators.dimensions import DIMENSIONS
 from tillbook.operators.orders import ORDER_FIGURES
@@ -11,6 +12,7 @@ from tillbook.sources.files import Files
 from tillbook.sources.stored import Batch
 from tillbook.warehouse.layout import Warehouse
 from tillbook.warehouse.metastore import expose_table
+from tillbook.workspace import materialize, scratch_scope
 
 _ORDER_COLUMNS = ", ".join(f"{sql} AS {name}" for name, sql in ORDER_FIGURES.items())
 
@@ -25,10 +27,33 @@ DATABASE_FILE = "_DATABASE"
 
 
 def store_derived_tables(warehouse: Warehouse, names: Collection[str] = DERIVED_TABLES) -> None:
-    """Rebuild the dimensions and the order table, unless the fact table has not changed since."""
-    spark, fact, state = warehouse.spark, warehouse.fact(), _fact_state(warehouse)
-    derived = {name: spark.sql(DERIVED_TABLES[name], fact=fact) for name in names}
-    side_by_side(spark, [partial(warehouse.table(n).replace, derived[n], state) for n in names])
+    """Bring the stored dimensions and the order table up to date with the fact table."""
+    side_by_side(warehouse.spark, [partial(_update, warehouse, name) for name in names])
+
+
+def _update(warehouse: Warehouse, name: str) -> None:
+    """Derive anew the keys in those files of the fact that have changed; after a full load, all."""
+    spark, fact_table, state = warehouse.spark, warehouse.fact_table, _fact_state(warehouse)
+    # Orders lie in the order of their dates, so those that change together share files.
+    table = warehouse.table(name, sort_by=[] if name in DIMENSIONS else ["order_date"])
+    key, stored = DIMENSIONS.get(name, ["order_id"]), table.last_commit()
+    if stored.includes(state):
+        return
+    changes = fact_table.changes_since(stored.last_batches.get(state.writer, 0))
+    if changes is None:
+        table.replace(spark.sql(DERIVED_TABLES[name], fact=fact_table.read()), state)
+        return
+
+    removed, added = changes
+    with scratch_scope(spark):
+        touched = materialize(fact_table.read_files(removed + added).select(*key).distinct())
+        if name in DIMENSIONS and not removed:
+            table.append(attach(touched, table.read(), key, "left_anti"), state)
+            return
+        lines = attach(fact_table.read(), touched, key, "left_semi")
+        files = table.files_holding(lambda rows: attach(rows, touched, key, "left_semi"))
+        kept = attach(table.read_files(files), touched, key, "left_anti")
+        table.replace_files(files, kept.union(spark.sql(DERIVED_TABLES[name], fact=lines)), state)
 
 
 def publish(warehouse: Warehouse, database: str | None = None) -> None:

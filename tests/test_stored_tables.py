@@ -108,6 +108,8 @@ def test_single_files_are_replaced_in_partitions_of_any_name(spark, tmp_path):
     files = table.files_holding(lambda stored: stored.where("n < 3"))
     table.replace_files(files, table.read_files(files).selectExpr("part", "-n AS n"))
     assert set(tuples(table.read())) == {("b/c %", -1), (None, -2), ("d", 3)}
+    superseded = [Path(path).name for path in table.superseded_paths()]
+    assert superseded[:-1] == ["part=__HIVE_DEFAULT_PARTITION__", "part=b%2Fc %25"]
 
 
 def test_a_batch_from_another_checkpoint_is_refused(spark, warehouse):

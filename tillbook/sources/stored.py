@@ -9,7 +9,7 @@ from its own rows. A table has one writer at a time.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -209,14 +209,21 @@ class StoredTable:
             self.replace(self.read())
 
     def superseded_paths(self) -> list[str]:
-        """List the folders and commit files that are no longer used, for a retention job.
+        """List the folders and files that are no longer used, for a retention job.
 
         Call it while no job writes to the table: an uncommitted write is listed too.
         """
-        live = {folder.partition("/")[0] for folder in self.last_commit().folders}
-        writes = [name for name in self._files.names(self.path, "write=*") if name not in live]
+        parts = set(self.last_commit().folders)
+        parents = {"/".join(part.split("/")[:depth]) for part in parts for depth in (1, 2)}
+
+        def unused(prefix: str) -> Iterator[str]:
+            for name in self._files.names(f"{self.path}/{prefix}", "{*=*,part-*}"):
+                if (entry := prefix + name) not in parts:
+                    yield from unused(f"{entry}/") if entry in parents else [entry]
+
         commits = self._files.names(f"{self.path}/_commits", "*.json")[:-1]
-        return [f"{self.path}/{name}" for name in writes + [f"_commits/{c}" for c in commits]]
+        names = [*unused(""), *(f"_commits/{name}" for name in commits)]
+        return [f"{self.path}/{name}" for name in names]
 
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/_commits/{number:012d}.json"

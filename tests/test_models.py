@@ -21,7 +21,7 @@ from tillbook.models.lateness import fit_lateness_model, score_lateness
 from tillbook.models.losses import LossModel
 from tillbook.models.margin_change import explain_margin_change
 from tillbook.models.recommendations import recommend_products
-from tillbook.plans import predictions
+from tillbook.plans import live, predictions
 from tillbook.plans.inputs import history
 from tillbook.sources.tables import read_source
 
@@ -81,6 +81,16 @@ def test_a_stored_lateness_model_scores_new_lines_and_ignores_later_ones(spark,
     assert risk["Far"] > 0.9 > risk[None] > 0.1 > risk["Near"]
 
 
+def test_live_scores_are_discriminating_and_calibrated(spark, data_dir):
+    scored = live.stream_score_lines(spark, data_dir).toPandas()
+    for risk in ("loss", "late"):
+        known = scored.dropna(subset=f"is_{risk}")
+        outcome, probability = known[f"is_{risk}"].astype(bool), known[f"{risk}_probability"]
+        bar = area_under_curve(outcome, known.discount) if risk == "loss" else 0.65
+        assert area_under_curve(outcome, probability) > bar
+        assert probability.mean() == pytest.approx(outcome.mean(), abs=0.04)
+
+
 def test_profit_estimates_beat_a_flat_margin(spark, data_dir, lines):
     estimates = predictions.estimate_missing_profit(spark, data_dir).toPandas()
     assert estimates.profit.isna().any() and (estimates.estimated_profit <= estimates.sales).all()

@@ -8,10 +8,20 @@ from shutil import copytree, ignore_patterns
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import arrow_table, frame, line, tuples
+from tests.builders import arrow_table, frame, line, tuples, write_tables
+from tillbook.models.risks import RiskModels
+from tillbook.plans.live import stream_hourly_revenue
 from tillbook.schema import SOURCE_SCHEMAS
 from tillbook.sources.files import Files
-from tillbook.streaming import alerts, corrections, fulfillment, leaderboard, loading, totals
+from tillbook.streaming import (
+    alerts,
+    corrections,
+    fulfillment,
+    leaderboard,
+    loading,
+    scoring,
+    totals,
+)
 from tillbook.streaming.replay import replay
 from tillbook.streaming.runner import start_stream
 from tillbook.warehouse.layout import Warehouse
@@ -254,12 +264,36 @@ def test_a_late_line_revises_an_alert(feed, warehouse, stop_before_commit):
     assert run() == [(datetime(2026, 3, 8, 10), 150, 3)]
 
 
-def test_replay_delivers_every_row_in_order(spark, warehouse, tmp_path):
+def test_replay_delivers_every_row_in_order(spark, warehouse):
     batches = []
     archive = spark.range(0, 90, numPartitions=2).selectExpr("id * 7 % 90 AS arrival")
-    stream = replay(archive, "arrival", str(tmp_path / "replay"))
+    stream = replay(archive, "arrival", warehouse, "arrivals")
     start_stream(
         stream, warehouse, "replay", lambda rows, _: batches.append(sorted(tuples(rows)))
     ).awaitTermination()
     assert len(batches) == 3
     assert [arrival for batch in batches for (arrival,) in batch] == list(range(90))
+
+
+def test_a_backfill_that_is_run_again_adds_nothing(spark, warehouse, tmp_path):
+    tables = write_tables(tmp_path, order_feed=[message(1), message(2, sent=None)])
+    for _ in range(2):
+        assert tuples(stream_hourly_revenue(spark, tables, warehouse.root), "revenue") == [(100,)]
+    assert warehouse.table("late_messages").read().count() == 1
+
+
+def test_each_line_is_scored_once_across_a_stop(spark, feed, warehouse, stop_before_commit):
+    def run():
+        scoring.score_feed(feed.stream, warehouse).awaitTermination()
+
+    RiskModels.fit(frame(spark, [line(1)]), frame(spark, [], "ship_terms")).save(warehouse)
+    feed.deliver(message(1), message(1))
+    run()
+    feed.deliver(message(1), message(2, product_name=None, order_date=None), message(3, sales=0))
+    with stop_before_commit("scored_lines"):
+        run()
+    run()
+    stored = scoring.scored_lines(warehouse).read()
+    scores = sorted(tuples(stored, "row_id", *scoring.PROBABILITIES))
+    assert [row_id for row_id, *_ in scores] == [1, 2]
+    assert all(0 <= probability <= 1 for _, *both in scores for probability in both)

@@ -74,7 +74,7 @@ def predict_loss_lines(
     """Learn and store a model of which lines lose money, and score the later lines."""
     fact = materialize(history(spark, data_dir, "row_id", "order_id", "is_loss", *COST_COLUMNS))
     model = losses.LossModel.fit(fact, cutoff)
-    warehouse_at(spark, location).store_model(f"loss_before_{cutoff}", model.save)
+    warehouse_at(spark, location).store_folder(f"models/loss_before_{cutoff}", model.save)
     later = fact.where(f"reported_profit IS NOT NULL AND order_date >= {date_literal(cutoff)}")
     return model.score(later).select(
         "row_id", "order_id", "product_name", "discount", "is_loss", "loss_probability"
@@ -89,7 +89,7 @@ def predict_late_shipments(
     fact = history(spark, data_dir, *shown, "region", "city", "fulfillment_days")
     labelled = lateness.label_lateness(fact, read_source(spark, data_dir, "ship_terms"))
     model = lateness.fit_lateness_model(labelled, cutoff)
-    warehouse_at(spark, location).store_model(f"lateness_before_{cutoff}", model.save)
+    warehouse_at(spark, location).store_folder(f"models/lateness_before_{cutoff}", model.save)
     later = labelled.where(f"order_date >= {date_literal(cutoff)}")
     return lateness.score_lateness(later, model).select(*shown, "is_late", "late_probability")
 

@@ -1,6 +1,7 @@
 """Replaying an archived feed as a stream, to backfill the tables that streaming jobs keep."""
 
 import time
+from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.ranking import partition_in_order
 from tillbook.sources.files import Files
+from tillbook.sources.text_lines import restore_csv_files
+from tillbook.warehouse.layout import Warehouse
 
 REPLAY_BATCHES = 3
 
@@ -20,19 +23,37 @@ def files_per_batch(files: int, batches: int = REPLAY_BATCHES) -> int:
     return min(max(1, ceil(files / batches)), MAX_FILES_PER_BATCH)
 
 
-def replay(archive: DataFrame, order: str, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream every row of ``archive``, unchanged and by the ``order`` column, via a new folder."""
-    spark = archive.sparkSession
+def replay(
+    archive: DataFrame, order: str, warehouse: Warehouse, name: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Stream every row of ``archive``, unchanged and by the ``order`` column.
+
+    The rows are packed into files once, under ``name`` in the warehouse, so a backfill that is
+    started again finds the files that its checkpoint knows.
+    """
+    spark, name = archive.sparkSession, f"replays/{name}"
+    pack = partial(_pack, archive, order, batches)
+    folder = warehouse.stored_folder(name) or warehouse.store_folder(name, pack)
+    count = len(Files(spark, folder).names(folder, "part-*"))
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch(count, batches))
+    return reader.schema(archive.schema).parquet(folder)
+
+
+def replay_csv_files(text_lines: DataFrame, warehouse: Warehouse) -> tuple[str, int]:
+    """Restore archived CSV lines as files, once; return their folder and how many make a batch."""
+    name, restore = "replays/csv_files", partial(restore_csv_files, text_lines)
+    folder = warehouse.stored_folder(name) or warehouse.store_folder(name, restore)
+    return folder, files_per_batch(len(Files(warehouse.spark, folder).names(folder, "*/*/part-*")))
+
+
+def _pack(archive: DataFrame, order: str, batches: int, folder: str) -> None:
     file_count = batches * max(1, archive.rdd.getNumPartitions())
     # The hash spreads a burst of messages that all arrived in the same instant.
     content = F.xxhash64(*archive.columns)
     partition_in_order(archive, [order, content], file_count).write.parquet(folder)
 
     # The file source goes by modification time, and the files were written side by side.
-    files = Files(spark, folder)
+    files = Files(archive.sparkSession, folder)
     names = files.names(folder, "part-*")
     for moment, name in enumerate(names, start=int(time.time()) - len(names)):
         files.set_modified(f"{folder}/{name}", moment)
-
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch(len(names), batches))
-    return reader.schema(archive.schema).parquet(folder)

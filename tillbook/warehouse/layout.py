@@ -62,25 +62,17 @@ class Warehouse:
         """The fact table as reports see it."""
         return self.fact_table.read().drop(*BOOKKEEPING_COLUMNS)
 
-    def store_model(self, name: str, save: Callable[[str], None]) -> None:
-        """Have ``save`` write a new version of a model, and then make that the current one."""
+    def store_folder(self, name: str, write: Callable[[str], object]) -> str:
+        """Have ``write`` fill a new version of a folder, such as a model, and make that current."""
         version = uuid.uuid4().hex
-        save(f"{self.root}/models/{name}/{version}")
-        Files(self.spark, self.root).replace_text(self._model_pointer(name), version)
-
-    def has_model(self, name: str) -> bool:
-        """Tell whether a model has been stored whole."""
-        return Files(self.spark, self.root).is_file(self._model_pointer(name))
-
-    def model_path(self, name: str) -> str:
-        """The folder of a model's current version."""
-        if not self.has_model(name):
-            raise FileNotFoundError(f"No model named {name} has been stored in {self.root}")
-        version = Files(self.spark, self.root).read_text(self._model_pointer(name))
-        return f"{self.root}/models/{name}/{version}"
-
-    def _model_pointer(self, name: str) -> str:
-        return f"{self.root}/models/{name}/_CURRENT"
+        write(f"{self.root}/{name}/{version}")
+        Files(self.spark, self.root).replace_text(f"{self.root}/{name}/_CURRENT", version)
+        return f"{self.root}/{name}/{version}"
+
+    def stored_folder(self, name: str) -> str | None:
+        """The path of a folder's current version, if any has been written whole."""
+        files, pointer = Files(self.spark, self.root), f"{self.root}/{name}/_CURRENT"
+        return f"{self.root}/{name}/{files.read_text(pointer)}" if files.is_file(pointer) else None
 
 
 def storable_lines(raw: DataFrame, batch: str) -> DataFrame:

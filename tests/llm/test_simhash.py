@@ -43,7 +43,7 @@ def test_odd_rows_get_their_fingerprints_and_groups(odd_docs):
     assert in_any_order(found) == in_any_order(expected_groups(odd_rows()))
 
 
-@pytest.mark.parametrize(("distance", "tile_side"), [(3, 512), (3, 16), (0, 8), (1, 512), (4, 64)])
+@pytest.mark.parametrize(("distance", "tile_side"), [(3, 512), (3, 4), (0, 8), (1, 512), (4, 64)])
 def test_links_connect_what_all_near_pairs_connect(uncoalesced, distance, tile_side):
     dice = random.Random(5)
     centres = [0, 2**64 - 1, *(dice.getrandbits(64) for _ in range(4))]

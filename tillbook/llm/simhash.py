@@ -27,7 +27,7 @@ from tillbook.llm.documents import (
     text_or_empty,
     words_of,
 )
-from tillbook.llm.workers import prepare_workers
+from tillbook.llm.workers import prepare_workers, shuffle_partitions
 from tillbook.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -101,35 +101,54 @@ def near_links(
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
-    signed = _signatures(materialize(prints.select("fingerprint").distinct()), max_distance)
-    shared = signed.groupBy("signature").count().where("count > 1")
-    cuts = shared.select("signature", F.ceil(F.col("count") / tile_side).alias("strips"))
-    strips = (
-        attach(signed, cuts, ["signature"])
-        .groupBy("signature", "strips", F.pmod(F.xxhash64("fingerprint"), "strips").alias("strip"))
+    prepare_workers(prints.sparkSession)
+    # A fixed number of partitions, as each of these short rows is about to become dozens.
+    partitions = shuffle_partitions(prints.sparkSession)
+    distinct = prints.select("fingerprint").distinct().repartition(partitions)
+    signed = _signatures(distinct, max_distance)
+    heights, widths = F.count_if(~F.col("is_right")), F.count_if("is_right")
+    grids = (
+        signed.groupBy("signature", "is_whole")
+        .agg(heights.alias("height"), widths.alias("width"))
+        .where("least(height, width) > int(is_whole)")
+        .selectExpr("signature", f"ceil(height / {tile_side}) ys", f"ceil(width / {tile_side}) xs")
+    )
+    strip = F.expr("pmod(xxhash64(fingerprint), IF(is_right, xs, ys))").alias("strip")
+    strips = materialize(
+        attach(signed, grids, ["signature"])
+        .groupBy("signature", "ys", "xs", "is_right", strip)
         .agg(F.collect_list("fingerprint").alias("members"))
     )
-    strips = materialize(strips)
-    rows = strips.selectExpr(
-        "signature", "strip AS y", "explode(sequence(strip, strips - 1)) AS x", "members AS left"
+    rows = strips.where("NOT is_right").selectExpr(
+        "signature", "strip AS y", "explode(sequence(0, xs - 1)) AS x", "members AS left"
     )
-    columns = strips.selectExpr(
-        "signature", "explode(sequence(0, strip)) AS y", "strip AS x", "members AS right"
+    columns = strips.where("is_right").selectExpr(
+        "signature", "explode(sequence(0, ys - 1)) AS y", "strip AS x", "members AS right"
     )
     tiles = rows.join(columns.hint("merge"), ["signature", "y", "x"]).select("left", "right")
     return tiles.mapInArrow(partial(_verify, max_distance=max_distance), "a long, b long")
 
 
 def _signatures(prints: DataFrame, max_distance: int) -> DataFrame:
-    """One row for each bit: a hash of its place and of the other bits of its segment."""
+    """Each fingerprint's signatures, and on which side of the join it stands with them.
+
+    With a bit blanked, the side is that bit, so only segments that differ in it meet. Equal
+    segments meet once, under the signature of the whole segment, which stands on both sides.
+    """
     segments = max_distance // 2 + 1
-    masks = [
-        ((1 << end) - (1 << start)) ^ (1 << bit)
-        for start, end in pairwise(BITS * cut // segments for cut in range(segments + 1))
-        for bit in range(start, end)
-    ]
-    masked = prints.withColumn("mask", F.explode(F.lit(np.array(masks, np.uint64).view(np.int64))))
-    return masked.selectExpr("fingerprint", "xxhash64(mask, fingerprint & mask) AS signature")
+    variants = []
+    for start, end in pairwise(BITS * cut // segments for cut in range(segments + 1)):
+        whole = (1 << end) - (1 << start)
+        variants += [(whole, 0, 0), (whole, 0, 1)]
+        variants += [(whole ^ 1 << bit, 1 << bit, 0) for bit in range(start, end)]
+    table = np.array(variants, np.uint64).view(np.int64).T
+    listed = F.inline(F.arrays_zip(*map(F.lit, table))).alias("kept", "blanked", "side")
+    return prints.select("fingerprint", listed).selectExpr(
+        "fingerprint",
+        "xxhash64(kept, fingerprint & kept) AS signature",
+        "(fingerprint & blanked | side) <> 0 AS is_right",
+        "blanked = 0 AS is_whole",
+    )
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

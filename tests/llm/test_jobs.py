@@ -64,3 +64,11 @@ def test_the_pipeline_takes_odd_and_empty_tables(spark, tmp_path, rows):
     data_dir = write_corpus(documents(spark, rows, clashing=True), [], tmp_path)
     verdicts = corpus_pipeline.run(spark, data_dir).select("round_trip").distinct()
     assert in_any_order(verdicts) == [(True,)] * bool(rows)
+
+
+def test_bytes_that_are_not_utf_8_do_not_stop_the_python_workers(spark, tmp_path):
+    # The broken text is made up for the test.
+    docs = documents(spark, [(1,)]).withColumn("text", F.expr("string(X'61FF62')"))
+    data_dir = write_corpus(docs, [(1, 0)], tmp_path)
+    for job in (jobs.store_token_ids, jobs.piece_segmentations, jobs.toxicity_scores):
+        assert len(job(spark, data_dir).collect()) == 1

@@ -29,6 +29,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def decodable_text() -> Column:
+    """``text_or_empty`` for Python workers: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def key_columns() -> list[Column]:
     """The columns of ``KEY``, computed from a row's ``doc_id`` and ``text``."""
     return [F.col("doc_id").cast("long"), F.xxhash64(text_or_empty()).alias("variant")]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
-from tillbook.llm.documents import text_or_empty
+from tillbook.llm.documents import decodable_text
 from tillbook.llm.piece_lattice import SCORE_UNIT, PieceLattice
 from tillbook.llm.word_memo import WordMemo, cut_into_words
 from tillbook.llm.workers import binary_array, flat_bytes, prepare_workers
@@ -72,7 +72,7 @@ def encode_pieces(docs: DataFrame, model_path: str, n_best: int = N_BEST) -> Dat
             columns = [batch["doc_id"], ids.value_lengths(), ids, scores, alternatives, intact]
             yield pa.record_batch(columns, schema=_ENCODED)
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), decodable_text().alias("text"))
     return texts.mapInArrow(encode, from_arrow_schema(_ENCODED))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tillbook.distributed.ranking import partition_in_order
-from tillbook.llm.documents import KEY, key_columns, text_or_empty
+from tillbook.llm.documents import KEY, decodable_text, key_columns
 from tillbook.llm.seekable_zstd import FrameReader, FrameWriter
 from tillbook.llm.shared_files import create_file, new_folder, open_file, qualified
 from tillbook.llm.word_memo import WordMemo, cut_into_words
@@ -48,7 +48,7 @@ def write_token_shards(
     prepare_workers(spark)
     folder = new_folder(spark, folder)
     write = partial(_write_shard, folder=folder, tokenizer_path=tokenizer_path, end_id=end_id)
-    texts = docs.select(*key_columns(), text_or_empty().alias("text"))
+    texts = docs.select(*key_columns(), decodable_text().alias("text"))
     (
         partition_in_order(texts, KEY, shards or shuffle_partitions(spark))
         .sortWithinPartitions(*KEY)

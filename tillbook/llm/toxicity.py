@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import named
-from tillbook.llm.documents import shingles_of, text_or_empty, words_of
+from tillbook.llm.documents import decodable_text, shingles_of, words_of
 from tillbook.llm.lexicon import STEM_MARK, Lexicon, LexiconMatcher, fold
 from tillbook.llm.workers import prepare_workers
 from tillbook.workspace import materialize
@@ -122,7 +122,7 @@ def _assess(docs: DataFrame, lexicon: Lexicon) -> Column:
             columns = [matches.astype(np.int64), density, density / (density + lexicon.threshold)]
             yield pa.StructArray.from_arrays(columns, ["matches", "density", "score"])
 
-    return assess(text_or_empty())
+    return assess(decodable_text())
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -137,7 +137,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sample), "doc_id")
+    texts = docs.select("doc_id", decodable_text().alias("text")).join(F.broadcast(sample), "doc_id")
     hashes = F.transform(shingles_of(words_of(F.col("text")), 5), lambda run: F.xxhash64(run))
     family = F.coalesce(F.array_min(hashes), F.xxhash64("text"))
     return materialize(

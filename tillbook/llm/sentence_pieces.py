@@ -110,6 +110,12 @@ class PieceCodec:
         self._by_word = not any(
             re.search(f"[^{SPACE_MARK}]{SPACE_MARK}", piece) for piece in self._lattice.pieces
         )
+        # Two ASCII characters that no piece has side by side, such as a letter and a full stop.
+        self._never_joined = np.zeros((256, 256), bool)
+        self._never_joined[:128, :128] = True
+        for piece in self._lattice.pieces:
+            for pair in pairwise(piece.encode()):
+                self._never_joined[pair] = False
         self._adds_space = processor.normalize("a").startswith(SPACE_MARK)
         self._memo = WordMemo(self._encode_words)
         spellings = [*map(self._spelling, range(len(processor))), b""]
@@ -155,12 +161,13 @@ class PieceCodec:
         return pa.array(texts, pa.string())
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        """Mark the first of each run of space marks."""
+        """Mark the first of each run of space marks, and other places that no piece spans."""
         marks = np.zeros(len(data), bool)
         if self._by_word:
             first, second, third = SPACE_MARK.encode()
             marks[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
             marks[3:] &= ~marks[:-3]
+        marks[1:] |= self._never_joined[data[:-1], data[1:]]
         return marks
 
     def _encode_words(self, words: list[str]) -> list[bytes]:

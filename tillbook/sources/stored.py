@@ -164,11 +164,11 @@ class StoredTable:
         known = stored.join(rows.select(*keys), list(keys), "left_semi")
         return rows.join(known, list(keys), "left_anti")
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, rows: DataFrame, batch: Batch | None = None, ranged: bool = False) -> None:
+        """Make ``rows`` the whole table. If they are already ``ranged``, they are only sorted."""
         base = self.last_commit()
         if not base.includes(batch):
-            self._commit(base, rows.schema.jsonValue()["fields"], self._write(rows), batch)
+            self._commit(base, rows.schema.jsonValue()["fields"], self._write(rows, ranged), batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows`` without rewriting anything. New columns are null in the older rows."""
@@ -246,12 +246,12 @@ class StoredTable:
         rows = reader.parquet(*(f"{self.path}/{part}" for part in parts))
         return rows.selectExpr(*map(quoted, schema.names), *extra)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, ranged: bool = False) -> list[str]:
         name = f"write=w{uuid.uuid4().hex}"
         target = f"{self.path}/{name}"
         if self.sort_by:
             order = [*self.partition_by, *self.sort_by]
-            rows = partition_in_order(rows, order).sortWithinPartitions(*order)
+            rows = (rows if ranged else partition_in_order(rows, order)).sortWithinPartitions(*order)
         elif self.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *map(F.col, self.partition_by))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.distributed.ranking import partition_in_order
 from tillbook.operators.cleaning import add_line_key, distinct_valid_lines, enrich
 from tillbook.schema import LINE_KEY
 from tillbook.sources.files import Files
@@ -75,9 +76,15 @@ class Warehouse:
         return f"{self.root}/{name}/{files.read_text(pointer)}" if files.is_file(pointer) else None
 
 
-def storable_lines(raw: DataFrame, batch: str) -> DataFrame:
-    """Clean and enrich the raw lines of a delivery, and add the bookkeeping columns."""
-    return with_bookkeeping(enrich(add_line_key(distinct_valid_lines(raw))), batch)
+def storable_lines(raw: DataFrame, batch: str, ranged: bool = False) -> DataFrame:
+    """Clean and enrich the raw lines of a delivery, and add the bookkeeping columns.
+
+    If ``ranged``, they are cut into the fact table's ranges while they are still narrow.
+    """
+    lines = distinct_valid_lines(raw)
+    if ranged:
+        lines = partition_in_order(lines, [F.trunc("order_date", "MM"), *FACT_ORDER])
+    return with_bookkeeping(enrich(add_line_key(lines)), batch)
 
 
 def with_bookkeeping(fact: DataFrame, batch: str, change_id: str = "NULL") -> DataFrame:

@@ -20,7 +20,7 @@ def load_lines(warehouse: Warehouse, raw: DataFrame, batch: str = "initial") ->
 
     This starts a new history, so lines that were retired from the old one may be appended again.
     """
-    warehouse.fact_table.replace(storable_lines(raw, batch))
+    warehouse.fact_table.replace(storable_lines(raw, batch, ranged=True), ranged=True)
     if (retired := warehouse.retired_lines).exists():
         retired.replace(retired.read().limit(0))
 

@@ -40,13 +40,9 @@ def find_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
     the largest id, one of them is kept. Rows that repeat both id and text are each counted and
     get the same verdict. Other columns are ignored, and an empty table gives no rows.
     """
-    text = lower_ascii(text_or_empty())
-    identities = name_texts(docs.select(*key_columns(), text.alias("text")), block_bytes)
-    rows = docs.select(*key_columns(), F.sha2(text, 256).alias("text_sha256"))
-    rows = materialize(attach(rows, identities, KEY))
-    groups = rows.groupBy("level", "name").agg(
-        F.max(F.struct(*KEY)).alias("keeper"), F.count("*").alias("group_size")
-    )
+    rows = docs.select(*key_columns(), F.sha2(_folded(), 256).alias("text_sha256"))
+    rows = materialize(attach(rows, _identities(docs, block_bytes), KEY))
+    groups = rows.groupBy("level", "name").agg(_keeper(), F.count("*").alias("group_size"))
     return attach(rows, groups, ["level", "name"]).select(
         *KEY,
         F.col("keeper.doc_id").alias("keep_id"),
@@ -58,8 +54,20 @@ def find_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
 
 def drop_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of ``find_exact_copies``."""
-    verdicts = find_exact_copies(docs, block_bytes)
-    return keep_documents(docs, materialize(verdicts.where("kept").select(*KEY)))
+    groups = _identities(docs, block_bytes).groupBy("level", "name").agg(_keeper())
+    return keep_documents(docs, groups.select("keeper.*"))
+
+
+def _folded() -> Column:
+    return lower_ascii(text_or_empty())
+
+
+def _identities(docs: DataFrame, block_bytes: int) -> DataFrame:
+    return name_texts(docs.select(*key_columns(), _folded().alias("text")), block_bytes)
+
+
+def _keeper() -> Column:
+    return F.max(F.struct(*KEY)).alias("keeper")
 
 
 def name_texts(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import in_any_order, odd_rows
-from tillbook.llm import jobs, word_memo
+from tillbook.llm import jobs, sentence_pieces
 from tillbook.llm.piece_lattice import SCORE_UNIT, PieceLattice, piece_scores
 from tillbook.llm.sentence_pieces import PieceCodec, alternative_ids, decode_pieces, encode_pieces
 
@@ -116,7 +116,7 @@ def test_damaged_ids_decode_to_something_defined(spark, model):
 
 def test_a_full_memo_changes_no_result(model, monkeypatch):
     expected = best_paths(PieceCodec(model), "one two three two one", 3)
-    monkeypatch.setattr(word_memo, "MEMO_BYTES", 400)
+    monkeypatch.setattr(sentence_pieces, "MEMO_BYTES", 400)
     codec = PieceCodec(model)
     assert [best_paths(codec, "one two three two one", 3) for _ in range(3)] == [expected] * 3
 

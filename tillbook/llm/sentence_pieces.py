@@ -22,9 +22,12 @@ from sentencepiece import SentencePieceProcessor
 from tillbook.llm.documents import decodable_text
 from tillbook.llm.piece_lattice import SCORE_UNIT, PieceLattice
 from tillbook.llm.word_memo import WordMemo, cut_into_words
-from tillbook.llm.workers import binary_array, flat_bytes, prepare_workers
+from tillbook.llm.workers import binary_array, flat_bytes, in_steps, prepare_workers
 
 N_BEST = 4
+# What a worker keeps of words that it has seen, and how much text it works on at once.
+MEMO_BYTES = 40 << 20
+STEP_BYTES = 1 << 20
 # SentencePiece writes a space as this character.
 SPACE_MARK = "▁"
 
@@ -66,7 +69,7 @@ def encode_pieces(docs: DataFrame, model_path: str, n_best: int = N_BEST) -> Dat
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model_path)
-        for batch in batches:
+        for batch in in_steps(batches, STEP_BYTES):
             ids, scores, alternatives = codec.encode(batch["text"], n_best)
             intact = pc.equal(codec.decode(ids), batch["text"])
             columns = [batch["doc_id"], ids.value_lengths(), ids, scores, alternatives, intact]
@@ -117,7 +120,7 @@ class PieceCodec:
             for pair in pairwise(piece.encode()):
                 self._never_joined[pair] = False
         self._adds_space = processor.normalize("a").startswith(SPACE_MARK)
-        self._memo = WordMemo(self._encode_words)
+        self._memo = WordMemo(self._encode_words, MEMO_BYTES)
         spellings = [*map(self._spelling, range(len(processor))), b""]
         self._spellings = pa.array(spellings, pa.large_binary())
 

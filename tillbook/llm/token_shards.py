@@ -31,6 +31,7 @@ MANIFEST_SCHEMA = "shard long, documents long, tokens long, first_id long, last_
 # A shard's index: bytes per token, the number of leading documents without an id, then the ids.
 INDEX_HEADER = struct.Struct("<qq")
 TOKENS_PER_BATCH = 1 << 20
+MEMO_BYTES = 64 << 20
 
 
 def write_token_shards(
@@ -115,7 +116,8 @@ class TextEncoder:
         # A byte-level token is written with one character for each of its bytes.
         self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._memo = WordMemo(self._encode_words if self._by_word else self._encode_each)
+        encode = self._encode_words if self._by_word else self._encode_each
+        self._memo = WordMemo(encode, MEMO_BYTES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets that delimit the texts."""

@@ -151,7 +151,8 @@ def _count_terms(examples: DataFrame) -> DataFrame:
 
     @F.arrow_udf("map<string, int>")
     def uses_by_term(texts: pa.Array) -> pa.Array:
-        return pa.array(map(_terms_of, texts.to_pylist()), pa.map_(pa.string(), pa.int32()))
+        kind = pa.map_(pa.string(), pa.int32())
+        return pa.concat_arrays([pa.array([_terms_of(text)], kind) for text in texts.to_pylist()])
 
     counts = named(
         texts="count(*)",

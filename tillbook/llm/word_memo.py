@@ -12,7 +12,6 @@ import pyarrow as pa
 
 from tillbook.llm.workers import binary_array, flat_bytes
 
-MEMO_BYTES = 64 << 20
 ENTRY_OVERHEAD_BYTES = 130
 WORDS_PER_CALL = 4096
 
@@ -46,15 +45,16 @@ class WordMemo:
     When it is full it forgets the newer half: the frequent words are those that came first.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_bytes: int):
         self._encode = encode
+        self._max_bytes = max_bytes
         self._known: dict[bytes, bytes] = {}
         self._bytes = 0
 
     def look_up(self, words: list[bytes]) -> pa.Array:
         """The encoded form of each of the distinct ``words``."""
-        if self._bytes > MEMO_BYTES:
-            while self._bytes > MEMO_BYTES // 2:
+        if self._bytes > self._max_bytes:
+            while self._bytes > self._max_bytes // 2:
                 self._bytes -= sum(map(len, self._known.popitem())) + ENTRY_OVERHEAD_BYTES
         found = list(map(self._known.get, words))
         missing = [place for place, value in enumerate(found) if value is None]

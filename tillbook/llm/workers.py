@@ -46,6 +46,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_steps(batches: Iterable[pa.RecordBatch], step_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into ones of about ``step_bytes``, going by their mean row size."""
+    for batch in batches:
+        rows = max(1, len(batch) * step_bytes // max(1, batch.nbytes))
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches, as tuples of Python values."""
     for batch in batches:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import quoted
 from tillbook.schema import LINE_COLUMNS, LINE_TYPES
-from tillbook.sources.editions import new_edition
+from tillbook.sources.editions import FILE_PREFIX, new_edition
 
 # How spreadsheets, databases and numeric libraries commonly spell a missing value.
 COMMON_NULL_TOKENS = (
@@ -57,7 +57,8 @@ def ingest_csv(
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read back what ``export_csv`` wrote. Only empty fields are null."""
-    return _read(spark, path, "yyyy-MM-dd", [""], multiLine=True, lineSep="\n")
+    options = {"multiLine": True, "lineSep": "\n", "pathGlobFilter": f"{FILE_PREFIX}*"}
+    return _read(spark, path, "yyyy-MM-dd", [""], **options)
 
 
 def _read(

@@ -60,8 +60,8 @@ def language_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> Da
     their ``word_counts``, then that of all other words. ``class_shares`` has each character class's
     median share of a text, which the junk in the corpus hardly moves.
     """
-    if not 0 < common_words < 256:
-        raise ValueError("common_words must be from 1 to 255")
+    if not 0 < common_words < 128:
+        raise ValueError("common_words must be from 1 to 127")
     texts = docs.where("lang IS NOT NULL").select("lang", text_or_empty().alias("text"))
     text = F.col("text")
     counts = materialize(
@@ -121,7 +121,8 @@ def judge_quality(
         docs.select("doc_id", "lang", text_or_empty().alias("text"))
         .join(by_language, "lang", "left")
         .withColumns({"words": words_of(text), "terms": _terms(text), "others": others})
-        .withColumns({"classes": _class_counts(text), "characters": F.length(text)})
+        .withColumn("classes", _class_counts(text))
+        .withColumn("characters", _sum(F.col("classes")).cast("long"))
     )
     sample = {"char": F.col("characters"), "word": F.size(terms)}
     bins = {"char": F.size("classes"), "word": F.size(F.get("others", 0).word_counts)}
@@ -137,7 +138,7 @@ def judge_quality(
     measured = parsed.select(
         "doc_id",
         F.size(words).cast("long").alias("n_words"),
-        F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
+        (sample["char"] - F.col("classes")[CHARACTER_CLASSES.index(BLANKS)]).alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         _duplicate_lines(text).cast("long").alias("n_dup_lines"),
         _repeated_words(words).cast("long").alias("n_repeat_words"),
@@ -196,17 +197,23 @@ def _terms(text: Column) -> Column:
 
 def _class_counts(text: Column) -> Column:
     """Plain letters and spaces are taken out first, which leaves little for the slower classes."""
-    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
 
-    def counts(rest: Column) -> Column:
+    def counts(spaces: Column, rest: Column, rest_length: Column) -> Column:
         lower, blank, *others = (
-            F.length(rest) - F.length(F.regexp_replace(rest, f"[{members}]+", ""))
+            rest_length - F.length(F.regexp_replace(rest, f"[{members}]+", ""))
             for members in CHARACTER_CLASSES
         )
-        plain_letters = F.length(text) - F.length(rest) - spaces
-        return F.array(lower + plain_letters, blank + spaces, *others)
+        plain = F.octet_length(text) - F.octet_length(rest)
+        listed = F.array(lower + plain - spaces, blank + spaces, *others)
+        return _with_rest(listed, plain + rest_length)
+
+    def with_spaces(spaces: Column) -> Column:
+        return let(
+            F.regexp_replace(text, "[a-z ]+", ""),
+            lambda rest: let(F.length(rest), lambda length: counts(spaces, rest, length)),
+        )
 
-    return _with_rest(let(F.regexp_replace(text, "[a-z ]+", ""), counts), F.length(text))
+    return let(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))), with_spaces)
 
 
 def _char_distance(classes: Column, reference: Column) -> Column:
@@ -214,16 +221,15 @@ def _char_distance(classes: Column, reference: Column) -> Column:
 
 
 def _word_distance(terms: Column, reference: Column) -> Column:
-    """Each term's rank is written as one character, since a string is counted fastest."""
+    """Each term's rank is written as one byte, since a string is counted fastest."""
     common = reference.common_words
 
     def ranks_in(listed: Column) -> Column:
         return F.concat_ws("", F.transform(terms, lambda term: F.char(F.find_in_set(term, listed))))
 
     def histogram(found: Column) -> Column:
-        return F.transform(
-            common, lambda _, place: F.length(found) - F.length(F.replace(found, F.char(place + 1)))
-        )
+        without = F.transform(common, lambda _, n: F.octet_length(F.replace(found, F.char(n + 1))))
+        return F.transform(without, lambda left: F.octet_length(found) - left)
 
     ranks = F.replace(let(F.concat_ws(",", common), ranks_in), F.char(F.lit(0)))
     counts = _with_rest(let(ranks, histogram), F.size(terms))

@@ -137,7 +137,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    texts = docs.select("doc_id", decodable_text().alias("text")).join(F.broadcast(sample), "doc_id")
+    texts = docs.select("doc_id", decodable_text().alias("text"))
+    texts = texts.join(F.broadcast(sample), "doc_id")
     hashes = F.transform(shingles_of(words_of(F.col("text")), 5), lambda run: F.xxhash64(run))
     family = F.coalesce(F.array_min(hashes), F.xxhash64("text"))
     return materialize(

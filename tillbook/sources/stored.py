@@ -251,7 +251,8 @@ class StoredTable:
         target = f"{self.path}/{name}"
         if self.sort_by:
             order = [*self.partition_by, *self.sort_by]
-            rows = (rows if ranged else partition_in_order(rows, order)).sortWithinPartitions(*order)
+            rows = rows if ranged else partition_in_order(rows, order)
+            rows = rows.sortWithinPartitions(*order)
         elif self.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *map(F.col, self.partition_by))

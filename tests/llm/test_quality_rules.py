@@ -66,6 +66,11 @@ def test_short_texts_and_texts_without_any_reference_are_not_measured(spark, no_
     assert in_any_order(unreferenced, *columns)[1] == (2, None, None, True)
 
 
+def test_an_endless_run_of_letters_is_counted_but_is_no_common_word(spark):
+    references = language_references(documents(spark, [(1, f"to be, {'a' * 99_999} To", "en")]))
+    assert in_any_order(references, "common_words", "word_counts") == [(["to", "be"], [2, 1, 1])]
+
+
 def test_distances_of_hand_worked_histograms(spark):
     pairs = [([1, 3], [2, 6]), ([5, 0], [0, 1]), ([1, 0], [1, 1]), ([0, 0], [1, 1])]
     distances = spark.range(1).select(*(jensen_shannon_distance(*map(F.lit, p)) for p in pairs))

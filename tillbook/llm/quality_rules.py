@@ -17,6 +17,8 @@ from tillbook.llm.documents import BLANKS, indexes, let, text_or_empty, words_of
 from tillbook.workspace import materialize
 
 COMMON_WORDS = 24
+# A longer run of letters counts among the other words, which bounds the size of a reference.
+LONGEST_COMMON_WORD = 32
 # A text that does not read like its stated language is also held against this many of the largest.
 OTHER_LANGUAGES = 8
 # Shares are rounded before their median is taken, which bounds the values that it has to count.
@@ -69,7 +71,8 @@ def language_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> Da
     )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "term"))
     common = (
-        counts.withColumn("rank", rank)
+        counts.where(F.length("term") <= LONGEST_COMMON_WORD)
+        .withColumn("rank", rank)
         .where(F.col("rank") <= common_words)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "term", "count"))).alias("common"))

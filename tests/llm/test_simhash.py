@@ -1,13 +1,15 @@
 """SimHash fingerprints and groups against comparing all pairs."""
 
 import random
+import re
 
 import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import in_any_order, odd_rows, words_of
-from tillbook.llm import jobs
+from tillbook.llm import jobs, simhash
 from tillbook.llm.simhash import drop_near_copies, find_near_copies, near_links
+from tillbook.workspace import materialize
 
 
 def fingerprint(text):
@@ -65,6 +67,24 @@ def test_exactly_one_row_of_each_group_stays(odd_docs):
     assert in_any_order(kept, "doc_id") == in_any_order(zip([1, 1, 3, 6, 7, 8, 9, -10, None]))
 
 
+@pytest.fixture
+def signature_joins(monkeypatch, capsys):
+    """Tell by which methods the steps stored so far have joined signatures."""
+
+    def explained(rows):
+        rows.collect()
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(simhash, "materialize", explained)
+    return lambda: set(re.findall(r"(\w+Join) \S*signature", capsys.readouterr().out))
+
+
+def test_dropping_near_copies_broadcasts_no_signatures(odd_docs, signature_joins):
+    drop_near_copies(odd_docs)
+    assert signature_joins() == {"SortMergeJoin"}
+
+
 def test_an_empty_table_gives_no_rows(no_docs):
     assert find_near_copies(no_docs).count() == 0
 

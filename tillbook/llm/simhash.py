@@ -114,8 +114,9 @@ def near_links(
         .selectExpr("signature", f"ceil(height / {tile_side}) ys", f"ceil(width / {tile_side}) xs")
     )
     strip = F.expr("pmod(xxhash64(fingerprint), IF(is_right, xs, ys))").alias("strip")
+    # Spark takes the signatures for as small as their fingerprints, and would broadcast them all.
     strips = materialize(
-        attach(signed, grids, ["signature"])
+        attach(signed, grids.hint("merge"), ["signature"])
         .groupBy("signature", "ys", "xs", "is_right", strip)
         .agg(F.collect_list("fingerprint").alias("members"))
     )

@@ -85,6 +85,12 @@ def test_dropping_near_copies_broadcasts_no_signatures(odd_docs, signature_joins
     assert signature_joins() == {"SortMergeJoin"}
 
 
+def test_the_job_broadcasts_no_signatures(spark, odd_docs, tmp_path, signature_joins):
+    odd_docs.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    jobs.near_copies(spark, str(tmp_path))
+    assert signature_joins() == {"SortMergeJoin"}
+
+
 def test_an_empty_table_gives_no_rows(no_docs):
     assert find_near_copies(no_docs).count() == 0
 

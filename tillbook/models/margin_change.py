@@ -7,7 +7,8 @@ at what discount, and ``cost`` is the rest. Apart, neither drowns in the noise o
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import reduce
 from itertools import product
@@ -31,6 +32,8 @@ EFFECTS = ("cost", "mix")
 OUTLIER_FACTOR = 3
 # The lines of an order move together, so chance reaches this much further than with separate ones.
 CLUSTERING_ALLOWANCE = 1.5
+# A task holds the slices of about this many cells at once.
+CELLS_PER_TASK = 50_000
 
 # Every combination of the dimensions, with the product at no more than one of its levels.
 _GROUPINGS = [
@@ -67,14 +70,16 @@ def explain_margin_change(fact: DataFrame, cutoff: date, n: int = 5) -> DataFram
         return _describe(fact.sparkSession, [], 0.0)
 
     cells = materialize(_cells(lines.where("NOT is_outlier"), sound))
-    figures = [name for effect in EFFECTS for name in _figures(effect)]
-    slices = materialize(_slices(cells, [*_AMOUNTS, *figures]))
-    by_chance = CLUSTERING_ALLOWANCE * math.sqrt(2 * math.log(len(EFFECTS) * slices.count()))
+    figures = [*_AMOUNTS, *(name for effect in EFFECTS for name in _figures(effect))]
+    broad = materialize(_broad_slices(cells, figures))
     parts = []
-    while len(parts) < n and (best := _most_telling(slices)):
-        parts.append({**best.asDict(), "beyond_chance": best.evidence > by_chance})
-        if len(parts) < n:
-            slices, cells = _set_aside(best, slices, cells)
+    with _held_by_product(cells) as cells:
+        scores = len(EFFECTS) * (broad.count() + _product_slices(cells, figures).count())
+        by_chance = CLUSTERING_ALLOWANCE * math.sqrt(2 * math.log(scores))
+        while len(parts) < n and (best := _most_telling(broad, _product_slices(cells, figures))):
+            parts.append({**best.asDict(), "beyond_chance": best.evidence > by_chance})
+            if len(parts) < n:
+                broad, cells = _set_aside(best, broad, cells)
     overall, explained = _change(totals[None]), sum(part["contribution"] for part in parts)
     parts.append({"label": "price outliers", "contribution": overall - _change(sound)})
     parts.append({"label": "remainder", "contribution": _change(sound) - explained})
@@ -126,18 +131,60 @@ def _cells(lines: DataFrame, totals: Row) -> DataFrame:
     return lines.groupBy(*DIMENSIONS).agg(*named(**sums))
 
 
-def _slices(cells: DataFrame, figures: Sequence[str]) -> DataFrame:
-    sums = {name: f"sum({name})" for name in figures}
+def _sums(figures: Sequence[str]) -> list[Column]:
+    return named(**{name: f"sum({name})" for name in figures})
+
+
+def _broad_slices(cells: DataFrame, figures: Sequence[str]) -> DataFrame:
+    """The slices that name no single product."""
+    unnamed = cells.withColumn("product_name", F.expr("IF(false, product_name, NULL)"))
+    merged = unnamed.groupBy(*DIMENSIONS).agg(*_sums(figures))
     # Each cell is about to be counted in every grouping, so even few cells are worth spreading.
-    spread = cells.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    grouped = spread.groupingSets(_GROUPINGS, *DIMENSIONS)
-    return grouped.agg(*named(rolled_up="grouping_id()", **sums))
+    spread = merged.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    groupings = [names for names in _GROUPINGS if "product_name" not in names]
+    grouped = spread.groupingSets(groupings, *DIMENSIONS)
+    return grouped.agg(*named(rolled_up="grouping_id()"), *_sums(figures))
+
+
+@contextmanager
+def _held_by_product(cells: DataFrame) -> Iterator[DataFrame]:
+    """Cache the cells for the length of a block, with each product's in one partition."""
+    usual = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(usual, math.ceil(cells.count() / CELLS_PER_TASK))
+    held = cells.repartition(partitions, "product_name").persist()
+    try:
+        # Spark plans with a cache's partitioning only once it has been filled.
+        held.count()
+        yield held
+    finally:
+        held.unpersist()
+
+
+def _product_slices(cells: DataFrame, figures: Sequence[str]) -> DataFrame:
+    """The slices of single products.
+
+    They outnumber the lines, so they are neither stored nor shuffled: for each search they are
+    summed anew, where their product's cells are held.
+    """
+    flags = {name: 1 << place for place, name in enumerate(reversed(DIMENSIONS))}
+    ids = [
+        sum(flag for name, flag in flags.items() if name not in names)
+        for names in _GROUPINGS
+        if "product_name" in names
+    ]
+    others = {
+        name: f"IF((rolled_up & {flag}) = 0, {name}, NULL)"
+        for name, flag in flags.items()
+        if name != "product_name"
+    }
+    counted = cells.withColumn("rolled_up", F.explode(F.lit(ids)))
+    return counted.groupBy("product_name", "rolled_up", *named(**others)).agg(*_sums(figures))
 
 
 def _set_aside(best: Row, slices: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Take the chosen effect of the chosen cells out of all slices and cells."""
+    """Take the chosen effect of the chosen cells out of the broad slices and the cells."""
     figures, key = _figures(best.effect), ["rolled_up", *DIMENSIONS]
-    explained = _slices(cells.where(_within(best)), figures)
+    explained = _broad_slices(cells.where(_within(best)), figures)
     taken = explained.select(*key, F.struct(*figures).alias("taken"))
     less = {name: F.expr(f"{name} - coalesce(taken.{name}, 0)") for name in figures}
     rest = attach(slices, taken, key, "left").withColumns(less).drop("taken")
@@ -155,10 +202,11 @@ def _evidence(effect: str) -> str:
     return f"round(least({from_share}, {from_nothing}), 4)"
 
 
-def _most_telling(slices: DataFrame) -> Row | None:
+def _most_telling(broad: DataFrame, of_products: DataFrame) -> Row | None:
     effects = ", ".join(f"'{effect}', {effect}, {_evidence(effect)}" for effect in EFFECTS)
     return (
-        slices.withColumn("whole", slices.where(_EVERYTHING).selectExpr("struct(*)").scalar())
+        broad.unionByName(of_products)
+        .withColumn("whole", broad.where(_EVERYTHING).selectExpr("struct(*)").scalar())
         .selectExpr("*", f"stack({len(EFFECTS)}, {effects}) AS (effect, contribution, evidence)")
         .select("rolled_up", *DIMENSIONS, *_AMOUNTS, "effect", "contribution", "evidence")
         .where(f"evidence > 0 AND NOT {_EVERYTHING}")

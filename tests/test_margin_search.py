@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 
-from tests.builders import fact_of, line, tuples
+from tests.builders import fact_of, line, tuples, write_tables
 from tillbook.models import margin_change
+from tillbook.plans import predictions
 from tillbook.workspace import materialize
 
 PLANTED = ("region = South and product_name = P7", "cost", pytest.approx(-60 * 9 / 416))
@@ -44,3 +45,11 @@ def test_no_scratch_table_has_more_rows_than_there_are_lines(spark, stored_rows)
     found = margin_change.explain_margin_change(fact_of(spark, rows), date(2025, 1, 1), n=2)
     assert tuples(found, "slice", "effect", "contribution_pts")[0] == PLANTED
     assert max(stored_rows) == len(rows)
+
+
+def test_later_margins_are_searched_without_storing_product_slices(spark, tmp_path, stored_rows):
+    earlier, later = year_of_lines(2025), year_of_lines(2026, changed=True)
+    data_dir = write_tables(tmp_path, order_lines=earlier, later_lines=later)
+    found = predictions.explain_later_margins(spark, data_dir)
+    assert tuples(found, "slice", "effect", "contribution_pts")[0] == PLANTED
+    assert max(stored_rows) == len(earlier + later)

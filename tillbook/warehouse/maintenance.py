@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import attach
+from tillbook.distributed.sieve import Sieve
 from tillbook.functions.expressions import fingerprint, named
 from tillbook.operators.cleaning import add_fulfillment_days, enrich
 from tillbook.operators.corrections import CHANGE_ORDER, latest_changes, upserted_lines
@@ -58,11 +59,13 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     keyed = upserted_lines(changes).select("*", *fingerprint(LINE_COLUMNS))
     added = with_bookkeeping(enrich(keyed), "correction", change_id="change_id")
     changed_ids = changes.select("row_id")
-    files = table.files_holding(lambda lines: attach(lines, changed_ids, ["row_id"], "left_semi"))
-    touched = table.read_files(files)
-    _retire(warehouse, attach(touched, changed_ids, ["row_id"], "left_semi"))
-    kept = attach(touched, changed_ids, ["row_id"], "left_anti")
-    table.replace_files(files, kept.unionByName(added, allowMissingColumns=True))
+    sieve = Sieve(changed_ids)
+    files = table.files_holding(sieve.wanted)
+    suspects = materialize(sieve.passing(table.read_files(files)))
+    _retire(warehouse, attach(suspects, changed_ids, ["row_id"], "left_semi"))
+    spared = attach(suspects, changed_ids, ["row_id"], "left_anti")
+    moved = spared.unionByName(added, allowMissingColumns=True)
+    table.replace_files(files, moved, keep=sieve.failing)
 
     # This comes last: after a stop in between, the same changes are simply merged again.
     applied.upsert(changes.select("row_id", *named(last_change=CHANGE_ORDER)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tests.builders import frame, line, tuples
 from tillbook.distributed import ranking, sieve
 from tillbook.sources import stored
-from tillbook.warehouse import maintenance
+from tillbook.warehouse import maintenance, star, steps
 from tillbook.warehouse.layout import storable_lines
 from tillbook.warehouse.loading import load_lines
 
@@ -61,3 +61,31 @@ def test_a_merge_does_not_shuffle_the_lines_that_stay(spark, warehouse, monkeypa
     maintenance.merge_corrections(warehouse, upserts(spark, [line(7, sales=70)]))
     assert shuffled == [1]
     assert Counter(tuples(warehouse.fact(), "sales")) == {(100,): 99, (70,): 1}
+
+
+def test_a_merge_derives_only_its_own_orders_anew(spark, warehouse, monkeypatch):
+    history = [line(n, order_id=str(n // 2)) for n in range(100)]
+    steps.run_step(warehouse, "load", frame(spark, history))
+    shuffled = rows_given_to(monkeypatch, star, "aggregate_in_order")
+    steps.run_step(warehouse, "merge", upserts(spark, [line(7, order_id="3", sales=70)]))
+    assert shuffled == [2]
+    assert Counter(tuples(spark.table("fact_orders"), "revenue")) == {(200,): 49, (170,): 1}
+
+
+def test_keys_that_pass_a_sieve_by_chance_change_nothing(spark, warehouse, monkeypatch):
+    def lines(numbers, **values):
+        named = ((n, {"order_id": str(n // 3), "customer_name": str(n)}) for n in numbers)
+        return [line(n, ship_date=None, **names | values) for n, names in named]
+
+    monkeypatch.setattr(sieve, "WORDS", 1)
+    notices = [{"order_id": str(n), "shipped_at": "2024-03-07"} for n in range(20, 40)]
+    steps.run_step(warehouse, "load", frame(spark, lines(range(200))))
+    steps.run_step(warehouse, "append", frame(spark, lines(range(180, 240))))
+    steps.run_step(warehouse, "merge", upserts(spark, lines(range(20), customer_name=None)))
+    steps.run_step(warehouse, "ship", frame(spark, notices, "shipment_notices"))
+
+    expected = [(n, 2 if 60 <= n < 120 else None) for n in range(240)]
+    assert sorted(tuples(warehouse.fact(), "row_id", "fulfillment_days")) == expected
+    for name, statement in star.DERIVED_TABLES.items():
+        rebuilt = spark.sql(statement, fact=warehouse.fact())
+        assert Counter(tuples(warehouse.table(name).read())) == Counter(tuples(rebuilt))

@@ -9,19 +9,46 @@ from pyspark.sql import functions as F
 from tillbook.distributed.joins import attach
 from tillbook.distributed.sieve import Sieve
 from tillbook.functions.expressions import fingerprint, named
-from tillbook.operators.cleaning import add_fulfillment_days, enrich
+from tillbook.operators.cleaning import (
+    add_date_parts,
+    add_line_key,
+    conform,
+    enrich,
+    keep_valid_lines,
+)
 from tillbook.operators.corrections import CHANGE_ORDER, latest_changes, upserted_lines
 from tillbook.operators.shipping import first_dispatches
-from tillbook.schema import LINE_COLUMNS, LINE_KEY
-from tillbook.warehouse.layout import Warehouse, storable_lines, with_bookkeeping
+from tillbook.schema import DERIVED_COLUMNS, LINE_COLUMNS, LINE_KEY
+from tillbook.sources.stored import files_named
+from tillbook.warehouse.layout import ChangedLines, Warehouse, storable_lines, with_bookkeeping
 from tillbook.workspace import materialize
 
 
 def append_new_lines(warehouse: Warehouse, raw: DataFrame, batch: str) -> None:
     """Append the lines of a delivery that the table has never held, labelled ``batch``."""
-    table = warehouse.fact_table
-    lines = warehouse.retired_lines.unseen(storable_lines(raw, batch), LINE_KEY)
-    table.append(table.unseen(lines, LINE_KEY))
+    lines = _never_held(warehouse, materialize(keep_valid_lines(conform(raw))))
+    warehouse.fact_table.append(storable_lines(lines, batch, ranged=True), ranged=True)
+
+
+def _never_held(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Drop the raw lines that are stored or retired, going by the fingerprints of their months."""
+    tables = [table for table in (warehouse.fact_table, warehouse.retired_lines) if table.exists()]
+    if not tables:
+        return lines
+    months, keyed = warehouse.fact_table.partitions_of(add_date_parts(lines)), add_line_key(lines)
+    delivered = Sieve(keyed.select(*LINE_KEY))
+    keys = keyed.selectExpr(*LINE_KEY, "false AS is_held")
+    for table in tables:
+        keys = keys.union(delivered.passing(table.read(months)).selectExpr(*LINE_KEY, "true"))
+    sides = named(is_held="any(is_held)", is_delivered="any(NOT is_held)")
+    verdicts = materialize(keys.groupBy(*LINE_KEY).agg(*sides).where("is_delivered"))
+    held, new = verdicts.selectExpr("count_if(is_held)", "count_if(NOT is_held)").first()
+    if not held:
+        return lines
+    # Only the lines of the rarer kind go through a join.
+    if held < new:
+        return Sieve(verdicts.where("is_held").select(*LINE_KEY)).unwanted(keyed).drop(*LINE_KEY)
+    return Sieve(verdicts.where("NOT is_held").select(*LINE_KEY)).wanted(keyed).drop(*LINE_KEY)
 
 
 def _retire(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -40,13 +67,14 @@ def reload_months(warehouse: Warehouse, raw: DataFrame, batch: str) -> None:
     table.replace_partitions(lines)
 
 
-def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
+def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> ChangedLines:
     """Apply a log of upserts and deletes; the newest change of each ``row_id`` wins.
 
     The ``applied_changes`` table remembers the winners, so an older change that arrives with a
     later merge can neither undo a newer one nor revive a deleted line.
     """
     table = warehouse.fact_table
+    since = table.last_commit().number
     applied = warehouse.keyed_table("applied_changes", ["row_id"])
     changes = materialize(latest_changes(corrections))
     if applied.exists():
@@ -69,27 +97,44 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
 
     # This comes last: after a stop in between, the same changes are simply merged again.
     applied.upsert(changes.select("row_id", *named(last_change=CHANGE_ORDER)))
+    return ChangedLines(since, suspects.unionByName(added, allowMissingColumns=True))
 
 
-def apply_shipment_notices(warehouse: Warehouse, notices: DataFrame) -> None:
+def apply_shipment_notices(warehouse: Warehouse, notices: DataFrame) -> ChangedLines:
     """Give each line that was delivered without a ship date its order's earliest dispatch."""
     table = warehouse.fact_table
+    since = table.last_commit().number
     dispatches = materialize(first_dispatches(notices))
     applies = """
         dispatched_on IS NOT NULL
         AND (ship_date IS NULL OR (shipped_by_notice AND dispatched_on < ship_date))
     """
-
-    def affected(lines: DataFrame) -> DataFrame:
-        waiting = lines.where("ship_date IS NULL OR shipped_by_notice")
-        orders = waiting.select("_file", "order_id", "ship_date", "shipped_by_notice").distinct()
-        return attach(orders, dispatches, ["order_id"]).where(applies)
-
-    files = table.files_holding(affected)
-    updated = attach(table.read_files(files), dispatches, ["order_id"], "left").withColumns(
-        {
-            "ship_date": F.expr(f"IF({applies}, dispatched_on, ship_date)"),
-            "shipped_by_notice": F.expr(f"shipped_by_notice OR ({applies})"),
-        }
+    waiting = table.read_located().where("ship_date IS NULL OR shipped_by_notice")
+    orders = waiting.select("_file", "order_id", "ship_date", "shipped_by_notice").distinct()
+    affected = attach(orders, dispatches, ["order_id"]).where(applies)
+    due = materialize(affected.select("_file", "order_id", "dispatched_on"))
+
+    if files := files_named(due):
+        lines = table.read_located(files).drop(*DERIVED_COLUMNS)
+        updated = _with_dispatches(lines, due, len(files)).withColumns(
+            {
+                "ship_date": F.expr(f"IF({applies}, dispatched_on, ship_date)"),
+                "shipped_by_notice": F.expr(f"shipped_by_notice OR ({applies})"),
+            }
+        )
+        table.replace_files(files, enrich(updated.drop("dispatched_on")), ranged=True)
+    return ChangedLines(since, due.select("order_id"))
+
+
+def _with_dispatches(lines: DataFrame, due: DataFrame, files: int) -> DataFrame:
+    """Add ``dispatched_on`` in one shuffle that keeps each file's range of lines whole."""
+    both = lines.unionByName(due, allowMissingColumns=True).withColumn("_file", F.xxhash64("_file"))
+    earliest = "min(dispatched_on) OVER (PARTITION BY _file, order_id)"
+    # With twice as many ranges as files, no two large files share one.
+    return (
+        both.repartitionByRange(2 * files, "_file")
+        .withColumn("_is_line", F.isnull("dispatched_on"))
+        .withColumn("dispatched_on", F.expr(earliest))
+        .where("_is_line")
+        .drop("_file", "_is_line")
     )
-    table.replace_files(files, add_fulfillment_days(updated).drop("dispatched_on"))

@@ -3,14 +3,18 @@
 from collections.abc import Collection
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from tillbook.distributed.joins import attach
+from tillbook.distributed.ranking import aggregate_in_order
+from tillbook.distributed.sieve import Sieve
 from tillbook.functions.expressions import quoted
 from tillbook.operators.dimensions import DIMENSIONS
 from tillbook.operators.orders import ORDER_FIGURES
 from tillbook.session import side_by_side
 from tillbook.sources.files import Files
 from tillbook.sources.stored import Batch
-from tillbook.warehouse.layout import Warehouse
+from tillbook.warehouse.layout import ChangedLines, Warehouse
 from tillbook.warehouse.metastore import expose_table
 from tillbook.workspace import materialize, scratch_scope
 
@@ -26,34 +30,60 @@ DERIVED_TABLES = {
 DATABASE_FILE = "_DATABASE"
 
 
-def store_derived_tables(warehouse: Warehouse, names: Collection[str] = DERIVED_TABLES) -> None:
+def store_derived_tables(
+    warehouse: Warehouse,
+    names: Collection[str] = DERIVED_TABLES,
+    changed: ChangedLines | None = None,
+) -> None:
     """Bring the stored dimensions and the order table up to date with the fact table."""
-    side_by_side(warehouse.spark, [partial(_update, warehouse, name) for name in names])
+    side_by_side(warehouse.spark, [partial(_update, warehouse, name, changed) for name in names])
+
 
+def _update(warehouse: Warehouse, name: str, changed: ChangedLines | None) -> None:
+    """Derive anew the keys of the changed lines; after a full load, all.
 
-def _update(warehouse: Warehouse, name: str) -> None:
-    """Derive anew the keys in those files of the fact that have changed; after a full load, all."""
-    spark, fact_table, state = warehouse.spark, warehouse.fact_table, _fact_state(warehouse)
-    # Orders lie in the order of their dates, so those that change together share files.
-    table = warehouse.table(name, sort_by=[] if name in DIMENSIONS else ["order_date"])
-    key, stored = DIMENSIONS.get(name, ["order_id"]), table.last_commit()
+    Unless ``changed`` holds all that the table has missed, every line of a changed file counts.
+    """
+    fact_table, state = warehouse.fact_table, _fact_state(warehouse)
+    key = DIMENSIONS.get(name, ["order_id"])
+    table = warehouse.table(name, sort_by=[] if name in DIMENSIONS else key)
+    stored = table.last_commit()
     if stored.includes(state):
         return
-    changes = fact_table.changes_since(stored.last_batches.get(state.writer, 0))
-    if changes is None:
-        table.replace(spark.sql(DERIVED_TABLES[name], fact=fact_table.read()), state)
+    since = stored.last_batches.get(state.writer, 0)
+    if changed and changed.since == since:
+        lines, only_added = changed.lines, False
+    elif changes := fact_table.changes_since(since):
+        removed, added = changes
+        lines, only_added = fact_table.read_files(removed + added), not removed
+    else:
+        table.replace(_derive(name, fact_table.read()), state, ranged=True)
+        return
+    if not set(key) <= set(lines.columns):
+        table.append(table.read().limit(0), state)
         return
 
-    removed, added = changes
-    with scratch_scope(spark):
-        touched = materialize(fact_table.read_files(removed + added).select(*key).distinct())
-        if name in DIMENSIONS and not removed:
-            table.append(attach(touched, table.read(), key, "left_anti"), state)
+    with scratch_scope(warehouse.spark):
+        touched = Sieve(lines.select(*key))
+        if name in DIMENSIONS and only_added:
+            known = touched.passing(table.read())
+            table.append(attach(_derive(name, lines), known, key, "left_anti"), state)
             return
-        lines = attach(fact_table.read(), touched, key, "left_semi")
-        files = table.files_holding(lambda rows: attach(rows, touched, key, "left_semi"))
-        kept = attach(table.read_files(files), touched, key, "left_anti")
-        table.replace_files(files, kept.union(spark.sql(DERIVED_TABLES[name], fact=lines)), state)
+        # A key that passes by chance is derived anew as well, and comes out as it was.
+        rows = _derive(name, touched.passing(fact_table.read()))
+        files = table.files_holding(touched.passing)
+        table.replace_files(files, rows, state, ranged=True, keep=touched.failing)
+
+
+def _derive(name: str, lines: DataFrame) -> DataFrame:
+    """A derived table's rows for some lines. Orders come in ranges of their ids."""
+
+    def statement(fact: DataFrame) -> DataFrame:
+        return fact.sparkSession.sql(DERIVED_TABLES[name], fact=fact)
+
+    if name in DIMENSIONS:
+        return statement(lines)
+    return aggregate_in_order(lines, ["order_id"], statement)
 
 
 def publish(warehouse: Warehouse, database: str | None = None) -> None:

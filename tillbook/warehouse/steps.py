@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.sources.stored import Batch
 from tillbook.warehouse import maintenance, star
-from tillbook.warehouse.layout import Warehouse
+from tillbook.warehouse.layout import ChangedLines, Warehouse
 from tillbook.warehouse.loading import load_lines
 from tillbook.workspace import scratch_scope
 
@@ -65,14 +65,14 @@ def run_step(warehouse: Warehouse, action: str, rows: DataFrame, step: int | Non
         star.publish(warehouse)
         return
     with scratch_scope(warehouse.spark):
-        rows_in, rows_dropped = rows.count(), None
+        rows_in, rows_dropped, changed = rows.count(), None, None
         if action in DELIVERIES:
             label = f"{action}-{step}"
             DELIVERIES[action](warehouse, rows, label)
             rows_dropped = rows_in - warehouse.fact_table.read().where(f"batch = '{label}'").count()
         else:
-            CHANGES[action](warehouse, rows)
-    finish_step(warehouse, step, action, rows_in, rows_dropped)
+            changed = CHANGES[action](warehouse, rows)
+        finish_step(warehouse, step, action, rows_in, rows_dropped, changed)
 
 
 def last_step(warehouse: Warehouse) -> int:
@@ -81,10 +81,15 @@ def last_step(warehouse: Warehouse) -> int:
 
 
 def finish_step(
-    warehouse: Warehouse, step: int, action: str, rows_in: int, rows_dropped: int | None
+    warehouse: Warehouse,
+    step: int,
+    action: str,
+    rows_in: int,
+    rows_dropped: int | None,
+    changed: ChangedLines | None = None,
 ) -> None:
     """Publish the changed fact table with its derived tables, and log what they now hold."""
-    star.store_derived_tables(warehouse)
+    star.store_derived_tables(warehouse, changed=changed)
     star.publish(warehouse)
     counts = {"step": step, "action": action, "rows_in": rows_in, "rows_dropped": rows_dropped}
     entry = warehouse.spark.sql(_LOG_ENTRY, counts | dict(zip(("first", "last"), WATCHED_DATES)))

@@ -7,6 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import in_any_order, odd_rows, words_of
+from tillbook.distributed import graphs
 from tillbook.llm import jobs, simhash
 from tillbook.llm.simhash import drop_near_copies, find_near_copies, near_links
 from tillbook.workspace import materialize
@@ -91,6 +92,21 @@ def test_the_job_broadcasts_no_signatures(spark, odd_docs, tmp_path, signature_j
     assert signature_joins() == {"SortMergeJoin"}
 
 
+def test_groups_are_formed_without_broadcasting_any_fingerprint(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.collect()
+        rows.explain()
+        return materialize(rows)
+
+    rows = [(1, 0, 0b111111), (2, 0, 0b111), (3, 0, 0), (4, 0, -1)]
+    prints = spark.createDataFrame(rows, "doc_id long, variant long, fingerprint long")
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, shingle_words: docs)
+    monkeypatch.setattr(graphs, "materialize", explained)
+    groups = explained(find_near_copies(prints))
+    assert dict(groups.select("doc_id", "component_id").collect()) == {1: 1, 2: 1, 3: 1, 4: 4}
+    assert set(re.findall(r"\w+Join", capsys.readouterr().out)) == {"SortMergeJoin"}
+
+
 def test_an_empty_table_gives_no_rows(no_docs):
     assert find_near_copies(no_docs).count() == 0
 

@@ -1,4 +1,8 @@
-"""Chains and connected components, in a number of passes logarithmic in their size."""
+"""Chains and connected components, in a number of passes logarithmic in their size.
+
+Nodes are always joined by a shuffle. Spark judges a stored table by its compressed size, and would
+otherwise gather all nodes for a broadcast in every pass, at many times that size.
+"""
 
 from functools import reduce
 
@@ -30,7 +34,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 def _jump(paths: DataFrame) -> DataFrame:
     onward = paths.selectExpr(
         "node AS target", "target AS next_target", "hops AS next_hops", "arrived AS next_arrived"
-    )
+    ).hint("merge")
     moving = paths.where("NOT arrived")
     for _ in range(JUMPS_PER_PASS):
         moving = attach(moving, onward, ["target"], "left").selectExpr(
@@ -56,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = follow_pointers(hooks).drop("hops")
         forests.append(roots)
         for end, other in ("ab", "ba"):
-            moved = attach(edges, roots.withColumnRenamed("node", end), [end], "left")
+            moved = attach(edges, roots.withColumnRenamed("node", end).hint("merge"), [end], "left")
             edges = moved.selectExpr(f"coalesce(root, {end}) AS {end}", other)
         edges = _distinct_edges(edges)
         if edges.isEmpty():

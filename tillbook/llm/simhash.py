@@ -53,11 +53,12 @@ def find_near_copies(
     are ignored, and an empty table gives no rows.
     """
     prints = materialize(fingerprints(docs, shingle_words))
-    roots = connected_components(near_links(prints, max_distance))
+    # Both lookups grow with the corpus, so neither may be gathered for a broadcast.
+    roots = connected_components(near_links(prints, max_distance)).hint("merge")
     rooted = attach(prints, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
     members = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *KEY)
-    leaders = members.groupBy("root").agg(F.min(rank).alias("leader"))
+    leaders = members.groupBy("root").agg(F.min(rank).alias("leader")).hint("merge")
     return attach(members, leaders, ["root"]).select(
         *KEY,
         "fingerprint",

@@ -53,3 +53,34 @@ def test_later_margins_are_searched_without_storing_product_slices(spark, tmp_pa
     found = predictions.explain_later_margins(spark, data_dir)
     assert tuples(found, "slice", "effect", "contribution_pts")[0] == PLANTED
     assert max(stored_rows) == len(earlier + later)
+
+
+def test_later_margins_store_nothing_per_product_but_the_lines(spark, tmp_path, stored_rows):
+    earlier, later = year_of_lines(2025), year_of_lines(2026, changed=True)
+    data_dir = write_tables(tmp_path, order_lines=earlier, later_lines=later)
+    predictions.explain_later_margins(spark, data_dir)
+    assert [count for count in stored_rows if count >= 200] == [len(earlier + later)]
+
+
+def test_one_shuffle_serves_the_medians_and_the_sums(spark, capsys):
+    lines = margin_change._dated_lines(fact_of(spark, year_of_lines(2024)), date(2025, 1, 1))
+    margin_change._sums_by_product(lines).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_frequent_products_are_summed_apart_with_the_same_result(spark, monkeypatch, capsys):
+    rows = year_of_lines(2024) + year_of_lines(2025, changed=True)
+    rows += [line(n, product_name=None, sales=90 + n) for n in range(30)]
+    rows += [line(1, product_name=name, sales=1000) for name in ("P7", "P9")]
+    fact, cutoff = fact_of(spark, rows), date(2025, 1, 1)
+    expected = tuples(margin_change.explain_margin_change(fact, cutoff, n=1))
+    monkeypatch.setattr(margin_change, "LINES_PER_TASK", 25)
+    found = tuples(margin_change.explain_margin_change(fact, cutoff, n=1))
+    assert found == [pytest.approx(row) for row in expected]
+
+    sums = margin_change._sums_by_product(margin_change._dated_lines(fact, cutoff))
+    with margin_change._held(sums) as held:
+        held.groupBy("product_name").count().explain()
+        assert held.groupBy("product_name").count().count() == 201
+    search, _, cached = capsys.readouterr().out.partition("InMemoryRelation")
+    assert "Union" in cached and "Exchange" not in search

@@ -32,8 +32,8 @@ EFFECTS = ("cost", "mix")
 OUTLIER_FACTOR = 3
 # The lines of an order move together, so chance reaches this much further than with separate ones.
 CLUSTERING_ALLOWANCE = 1.5
-# A task holds the slices of about this many cells at once.
-CELLS_PER_TASK = 50_000
+# A task holds about this many lines, or their slices, at once.
+LINES_PER_TASK = 50_000
 
 # Every combination of the dimensions, with the product at no more than one of its levels.
 _GROUPINGS = [
@@ -49,6 +49,12 @@ _AMOUNTS = {
     for age, period in (("old", "NOT is_new"), ("new", "is_new"))
     for amount in ("sales", "profit")
 }
+_LIST_SALES = f"(double(sales) / IF({PLAUSIBLE_DISCOUNT}, 1 - discount, 1))"
+# Rounding bounds the distinct values that a median has to count.
+_USUAL = {
+    "log_price": f"median(round(ln({_LIST_SALES} / quantity), 2))",
+    "cost_share": f"median(round(greatest(-9, least(9, (sales - profit) / {_LIST_SALES})), 3))",
+}
 
 
 def explain_margin_change(fact: DataFrame, cutoff: date, n: int = 5) -> DataFrame:
@@ -62,18 +68,17 @@ def explain_margin_change(fact: DataFrame, cutoff: date, n: int = 5) -> DataFram
     Two last rows hold the lines with slipped prices and the remainder, so ``contribution_pts`` adds
     up to ``overall_change_pts``. Without sound lines in both periods there are no rows.
     """
-    lines = _priced_lines(fact, cutoff)
-    totals = lines.rollup("is_outlier").agg(*named(**_AMOUNTS)).collect()
-    totals = {row.is_outlier: row for row in totals}
-    sound = totals.get(False)
-    if not (sound and sound.old_sales and sound.new_sales):
-        return _describe(fact.sparkSession, [], 0.0)
-
-    cells = materialize(_cells(lines.where("NOT is_outlier"), sound))
-    figures = [*_AMOUNTS, *(name for effect in EFFECTS for name in _figures(effect))]
-    broad = materialize(_broad_slices(cells, figures))
-    parts = []
-    with _held_by_product(cells) as cells:
+    with _held(_sums_by_product(_dated_lines(fact, cutoff))) as sums:
+        totals = sums.rollup("is_outlier").agg(*named(**_AMOUNTS)).collect()
+        totals = {row.is_outlier: row for row in totals}
+        sound = totals.get(False)
+        if not (sound and sound.old_sales and sound.new_sales):
+            return _describe(fact.sparkSession, [], 0.0)
+
+        cells = _cells(sums.where("NOT is_outlier"), sound)
+        figures = [*_AMOUNTS, *(name for effect in EFFECTS for name in _figures(effect))]
+        broad = materialize(_broad_slices(cells, figures))
+        parts = []
         scores = len(EFFECTS) * (broad.count() + _product_slices(cells, figures).count())
         by_chance = CLUSTERING_ALLOWANCE * math.sqrt(2 * math.log(scores))
         while len(parts) < n and (best := _most_telling(broad, _product_slices(cells, figures))):
@@ -95,40 +100,80 @@ def _figures(effect: str) -> tuple[str, str, str]:
     return effect, f"{effect}_squares", f"{effect}_weight"
 
 
-def _priced_lines(fact: DataFrame, cutoff: date) -> DataFrame:
-    """The dated lines with ``is_new``, ``is_outlier`` and their ``usual_cost``."""
-    list_sales = f"double(sales) / IF({PLAUSIBLE_DISCOUNT}, 1 - discount, 1)"
-    lines = materialize(
-        add_discount_band(fact.where("order_date IS NOT NULL")).select(
-            "*", *named(is_new=f"order_date >= {date_literal(cutoff)}", list_sales=list_sales)
-        )
-    )
-    # Rounding bounds the distinct values that a median has to count.
-    usual = named(
-        usual_log_price="median(round(ln(list_sales / quantity), 2))",
-        usual_cost_share="median(round(greatest(-9, least(9, (sales - profit) / list_sales)), 3))",
+def _dated_lines(fact: DataFrame, cutoff: date) -> DataFrame:
+    """The lines that have a date, with ``is_new`` in its place."""
+    dated = add_discount_band(fact.where("order_date IS NOT NULL"))
+    period = named(is_new=f"order_date >= {date_literal(cutoff)}")
+    return materialize(
+        dated.select(*DIMENSIONS, *period, "quantity", "discount", "sales", "profit")
     )
-    products = materialize(lines.groupBy("product_name").agg(*usual))
-    slipped = f"abs(ln(list_sales / quantity) - usual_log_price) > ln({OUTLIER_FACTOR})"
-    return attach(lines, products, ["product_name"]).selectExpr(
+
+
+def _sums_by_product(lines: DataFrame) -> DataFrame:
+    """The ``_period_sums`` of the lines, with each product's in one partition.
+
+    One shuffle of the lines serves the products' medians, these sums and every search. Products
+    with more lines than a task should hold are summed where their lines lie, and only then moved.
+    """
+    usual = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(usual, math.ceil(lines.count() / LINES_PER_TASK))
+    key = F.xxhash64("product_name")
+    frequent = dict(lines.groupBy(key).count().where(F.col("count") > LINES_PER_TASK).collect())
+    is_frequent = key.isin(*frequent)
+
+    gathered = lines.where(~is_frequent).repartition(partitions, "product_name")
+    medians = {name: f"{sql} OVER (PARTITION BY product_name)" for name, sql in _USUAL.items()}
+    sums = _period_sums(gathered.select("*", *named(**medians)))
+    if not frequent:
+        return sums
+    spread = lines.where(is_frequent)
+    products = spread.groupBy("product_name").agg(*named(**_USUAL))
+    others = _period_sums(attach(spread, F.broadcast(products), ["product_name"]))
+    # A union keeps the partitioning that both its sides have.
+    return sums.union(others.repartition(partitions, "product_name"))
+
+
+def _period_sums(lines: DataFrame) -> DataFrame:
+    """Sum lines that carry their product's ``_USUAL`` figures, by cell, period and ``is_outlier``.
+
+    The mix effect depends on the old margin of the sound lines, which is not known yet. So the
+    three terms of its square are summed apart.
+    """
+    slipped = f"abs(ln({_LIST_SALES} / quantity) - log_price) > ln({OUTLIER_FACTOR})"
+    priced = lines.selectExpr(
         "*",
         f"product_name IS NOT NULL AND {slipped} AS is_outlier",
-        "list_sales * usual_cost_share AS usual_cost",
+        f"{_LIST_SALES} * cost_share AS usual_cost",
+    )
+    sums = named(
+        sales="sum(sales)",
+        profit="sum(profit)",
+        usual_cost="sum(usual_cost)",
+        saving="sum(usual_cost - (sales - profit))",
+        saving_squares="sum(pow(usual_cost - (sales - profit), 2))",
+        sales_squares="sum(pow(sales, 2))",
+        sales_by_usual="sum(sales * usual_cost)",
+        usual_squares="sum(pow(usual_cost, 2))",
     )
+    return priced.groupBy(*DIMENSIONS, "is_new", "is_outlier").agg(*sums)
 
 
-def _cells(lines: DataFrame, totals: Row) -> DataFrame:
+def _cells(period_sums: DataFrame, totals: Row) -> DataFrame:
     old_sales, new_sales = totals.old_sales, totals.new_sales
-    excess = {
-        "cost": "usual_cost - (sales - profit)",
-        "mix": f"{1 - totals.old_profit / old_sales}D * sales - usual_cost",
+    share = 1 - totals.old_profit / old_sales
+    excess = {"cost": "saving", "mix": f"{share}D * sales - usual_cost"}
+    squares = {
+        "cost": "saving_squares",
+        "mix": f"{share**2}D * sales_squares - {2 * share}D * sales_by_usual + usual_squares",
     }
+    revenue = f"IF(is_new, {new_sales}D, {-old_sales}D)"
     sums = dict(_AMOUNTS)
     for effect in EFFECTS:
-        part = f"({excess[effect]}) / IF(is_new, {new_sales}D, {-old_sales}D)"
+        total = f"sum(({excess[effect]}) / {revenue})"
+        squared = f"sum(({squares[effect]}) / pow({revenue}, 2))"
         weight = f"sum(sales) / {old_sales + new_sales}D"
-        sums.update(zip(_figures(effect), (f"sum({part})", f"sum(pow({part}, 2))", weight)))
-    return lines.groupBy(*DIMENSIONS).agg(*named(**sums))
+        sums.update(zip(_figures(effect), (total, squared, weight)))
+    return period_sums.groupBy(*DIMENSIONS).agg(*named(**sums))
 
 
 def _sums(figures: Sequence[str]) -> list[Column]:
@@ -147,11 +192,9 @@ def _broad_slices(cells: DataFrame, figures: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def _held_by_product(cells: DataFrame) -> Iterator[DataFrame]:
-    """Cache the cells for the length of a block, with each product's in one partition."""
-    usual = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(usual, math.ceil(cells.count() / CELLS_PER_TASK))
-    held = cells.repartition(partitions, "product_name").persist()
+def _held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache the rows, partitioned as they are, for the length of a block."""
+    held = rows.persist()
     try:
         # Spark plans with a cache's partitioning only once it has been filled.
         held.count()

@@ -173,13 +173,14 @@ class PieceCodec:
         marks[1:] |= self._never_joined[data[:-1], data[1:]]
         return marks
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        paths = map(self._lattice.best, words)
-        return [struct.pack(f"=qq{len(ids)}i", score, lead, *ids) for score, lead, ids in paths]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        paths = map(self._lattice.best, words.to_numpy(zero_copy_only=False))
+        packed = [struct.pack(f"=qq{len(ids)}i", score, lead, *ids) for score, lead, ids in paths]
+        return pa.array(packed, pa.large_binary())
 
-    def _detours(self, word: bytes, n_best: int) -> list[tuple[int, list[int]]]:
+    def _detours(self, word: pa.Scalar, n_best: int) -> list[tuple[int, list[int]]]:
         """A word's next best paths, each with the score that it loses."""
-        text = word.decode()
+        text = word.as_py().decode()
         top_score, _, top_ids = self._lattice.best(text)
         others = (path for path in self._lattice.paths(text) if path[1] != top_ids)
         return [(top_score - score, ids) for score, ids in islice(others, n_best - 1)]

@@ -10,10 +10,11 @@ import struct
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import chain, compress, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,13 @@ from tillbook.llm.documents import KEY, decodable_text, key_columns
 from tillbook.llm.seekable_zstd import FrameReader, FrameWriter
 from tillbook.llm.shared_files import create_file, new_folder, open_file, qualified
 from tillbook.llm.word_memo import WordMemo, cut_into_words
-from tillbook.llm.workers import binary_array, prepare_workers, rows_of, shuffle_partitions
+from tillbook.llm.workers import (
+    binary_array,
+    flat_bytes,
+    prepare_workers,
+    rows_of,
+    shuffle_partitions,
+)
 
 MANIFEST = "manifest.parquet"
 MANIFEST_SCHEMA = "shard long, documents long, tokens long, first_id long, last_id long"
@@ -32,6 +39,8 @@ MANIFEST_SCHEMA = "shard long, documents long, tokens long, first_id long, last_
 INDEX_HEADER = struct.Struct("<qq")
 TOKENS_PER_BATCH = 1 << 20
 MEMO_BYTES = 64 << 20
+# The tokenizer is fastest on texts of about this many words.
+WORDS_PER_TEXT = 64
 
 
 def write_token_shards(
@@ -137,21 +146,21 @@ class TextEncoder:
             starts[1:] = visible & (byte == ord(" ")) | letter & stop
         return starts
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Words that keep their cuts side by side are encoded as one text, at half the cost."""
-        joinable = [word[0] == " " and not word[-1].isspace() for word in words]
-        joined = list(compress(words, joinable))
-        alone = [word for word, joins in zip(words, joinable) if not joins]
-        ids, *ids_alone = self._encode_each(["".join(joined), *alone])
-        token_ends = self._token_bytes[np.frombuffer(ids, np.int32)].cumsum()
-        word_ends = np.cumsum([0, *map(len, map(str.encode, joined))])
-        cuts = pairwise((4 * token_ends.searchsorted(word_ends, "right")).tolist())
-        results = {True: (ids[start:end] for start, end in cuts), False: iter(ids_alone)}
-        return [next(results[joins]) for joins in joinable]
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([array("i", each.ids).tobytes() for each in encodings], pa.large_binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words that keep their cuts side by side are encoded as longer texts, at half the cost."""
+        ends_blank = pc.utf8_is_space(pc.utf8_slice_codeunits(words, -1))
+        alone = pc.or_(pc.invert(pc.starts_with(words, " ")), ends_blank)
+        data, word_ends = flat_bytes(words.filter(pc.invert(alone)))
+        texts = binary_array(data, np.append(word_ends[:-1:WORDS_PER_TEXT], len(data)))
+        ids, _ = flat_bytes(self._encode_each(texts.cast(pa.large_string())))
+        token_ends = self._token_bytes[ids.view(np.int32)].cumsum()
+        joined = binary_array(ids, 4 * token_ends.searchsorted(word_ends, "right"))
+        results = pa.concat_arrays([joined, self._encode_each(words.filter(alone))])
+        return results.take(pc.sort_indices(pc.sort_indices(alone)))
 
 
 @lru_cache(maxsize=1)

@@ -9,17 +9,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillbook.llm.workers import binary_array, flat_bytes
 
-ENTRY_OVERHEAD_BYTES = 130
 WORDS_PER_CALL = 4096
 
 
 class Words(NamedTuple):
     """Texts cut into words: text t consists of ``distinct[codes[bounds[t] : bounds[t + 1]]]``."""
 
-    distinct: list[bytes]
+    distinct: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
@@ -36,31 +36,57 @@ def cut_into_words(texts: pa.Array, word_starts: Callable[[np.ndarray], np.ndarr
     marks[offsets] = True
     cuts = np.flatnonzero(marks)
     coded = binary_array(data, cuts).dictionary_encode()
-    return Words(coded.dictionary.to_pylist(), coded.indices.to_numpy(), cuts.searchsorted(offsets))
+    return Words(coded.dictionary, coded.indices.to_numpy(), cuts.searchsorted(offsets))
 
 
 class WordMemo:
     """Remembers the bytes that ``encode`` gives for each word.
 
+    Entries lie in arrays, which take far less memory and time than a dictionary. A word is found by
+    its hash and then compared, so a collision costs only a second encoding.
+
     When it is full it forgets the newer half: the frequent words are those that came first.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_bytes: int):
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int):
         self._encode = encode
         self._max_bytes = max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+        # The first entry equals no word and has the greatest hash, so every search finds a place.
+        self._words = self._values = pa.nulls(1, pa.large_binary())
+        self._hashes = np.array([np.iinfo(np.int64).max])
+        self._entries = np.zeros(1, np.int32)
 
-    def look_up(self, words: list[bytes]) -> pa.Array:
+    def look_up(self, words: pa.Array) -> pa.Array:
         """The encoded form of each of the distinct ``words``."""
-        if self._bytes > self._max_bytes:
-            while self._bytes > self._max_bytes // 2:
-                self._bytes -= sum(map(len, self._known.popitem())) + ENTRY_OVERHEAD_BYTES
-        found = list(map(self._known.get, words))
-        missing = [place for place, value in enumerate(found) if value is None]
-        for start in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[start : start + WORDS_PER_CALL]
-            for place, value in zip(places, self._encode([words[at].decode() for at in places])):
-                found[place] = self._known[words[place]] = value
-                self._bytes += len(words[place]) + len(value) + ENTRY_OVERHEAD_BYTES
-        return pa.array(found, pa.large_binary())
+        while self._bytes() > self._max_bytes and len(self._words) > 1:
+            self._keep_first(len(self._words) // 2)
+        hashes = _hashes(words)
+        order = hashes.argsort()
+        hashes, words = hashes[order], words.take(order)
+        places = self._hashes.searchsorted(hashes)
+        entries = self._entries[places]
+        missing = np.flatnonzero(pc.not_equal(self._words.take(entries), words).fill_null(True))
+        if len(missing):
+            entries[missing] = len(self._words) + np.arange(len(missing))
+            self._append(words.take(missing))
+            self._hashes = np.insert(self._hashes, places[missing], hashes[missing])
+            self._entries = np.insert(self._entries, places[missing], entries[missing])
+        return self._values.take(entries[order.argsort()])
+
+    def _bytes(self) -> int:
+        return sum(part.nbytes for part in (self._words, self._values, self._hashes, self._entries))
+
+    def _append(self, words: pa.Array) -> None:
+        texts, starts = words.cast(pa.large_string()), range(0, len(words), WORDS_PER_CALL)
+        values = [self._encode(texts.slice(start, WORDS_PER_CALL)) for start in starts]
+        self._values = pa.concat_arrays([self._values, *values])
+        self._words = pa.concat_arrays([self._words, words])
+
+    def _keep_first(self, count: int) -> None:
+        kept = self._entries < count
+        self._hashes, self._entries = self._hashes[kept], self._entries[kept]
+        self._words, self._values = self._words[:count], self._values[:count]
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words))
